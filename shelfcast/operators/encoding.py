@@ -14,6 +14,8 @@ SMOOTHING = {"art": 500.0, "category": 12.0}
 # A level with this many rows lies halfway between its own mean and the overall mean.
 HALF_TRUST_ROWS = 20
 
+ENCODED_NAMES = [f"{feature}_encoded" for feature in SMOOTHING]
+
 
 def shrunk_mean(feature: str, row_count: Column, total: Column, prior: Column) -> Column:
     """A level's mean, drawn towards ``prior`` the fewer rows it has. No rows give ``prior``."""

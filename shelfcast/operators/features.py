@@ -1,6 +1,6 @@
 """The feature table: calendar, harmonic, lag, exponential and rolling features per product day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -13,6 +13,7 @@ from shelfcast.operators.rolling import add_lags, add_rolling_statistics
 
 CALENDAR_NAMES = [*dates.calendar_parts(), "is_holiday"]
 HARMONIC_NAMES = list(dates.harmonics())
+DAY_OF_YEAR = "_day_of_year"
 
 
 def add_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -29,12 +30,21 @@ def add_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFram
     )
 
 
+def harmonics_of_year(spark: SparkSession) -> DataFrame:
+    """``HARMONIC_NAMES`` for each ``DAY_OF_YEAR``, so that no row has to compute them itself."""
+    year = spark.range(1, 367, numPartitions=1).selectExpr(f"int(id) AS {DAY_OF_YEAR}")
+    return with_expressions(year, dates.harmonics(DAY_OF_YEAR))
+
+
+def join_day_of_year(rows: DataFrame, year: DataFrame) -> DataFrame:
+    """Join on a table of one row per ``DAY_OF_YEAR``. Its 366 rows can always be broadcast."""
+    same_day = F.dayofyear("date") == F.col(DAY_OF_YEAR)
+    return rows.join(F.broadcast(year), same_day, "left").drop(DAY_OF_YEAR)
+
+
 def add_harmonics(rows: DataFrame) -> DataFrame:
-    """Add ``HARMONIC_NAMES``, computed once for each of the 366 days of a year and broadcast."""
-    year = rows.sparkSession.range(1, 367, numPartitions=1).selectExpr("int(id) AS _day_of_year")
-    waves = F.broadcast(with_expressions(year, dates.harmonics("_day_of_year")))
-    same_day = F.dayofyear("date") == F.col("_day_of_year")
-    return rows.join(waves, same_day, "left").drop("_day_of_year")
+    """Add ``HARMONIC_NAMES``."""
+    return join_day_of_year(rows, harmonics_of_year(rows.sparkSession))
 
 
 def add_date_features(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:

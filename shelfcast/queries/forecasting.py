@@ -56,7 +56,7 @@ def train_demand_model(spark: SparkSession, data_dir: str, boosting: Boosting =
     """Every demand row beside the value that one model for all products fits to it."""
     data = _model_data(spark, data_dir)
     model = train_model(data, boosting)
-    fitted = model.predict(data.inputs(data.observed, model.encodings))
+    fitted = model.predict(data.vectorize(data.observed, model.encodings.apply))
     return fitted.select("art", "date", "orders", "prediction")
 
 

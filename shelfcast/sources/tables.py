@@ -19,6 +19,7 @@ from shelfcast.operators.loading import (
     key_conflicts,
     rename_by_position,
 )
+from shelfcast.schemas import require_columns
 from shelfcast.sources.paths import StoragePath
 from shelfcast.workspace import checkpointed, scratch_folder, unique_name
 
@@ -139,6 +140,7 @@ class Table(_CatalogTable):
     def update_where(self, condition: Column, assignments: Mapping[str, Column]) -> None:
         """Set columns where the condition is true. All expressions see the row's old values."""
         stored = self.read()
+        require_columns(stored, list(assignments))
         updates = {
             name: F.when(condition, value).otherwise(F.col(quoted(name)))
             for name, value in assignments.items()

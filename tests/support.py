@@ -2,7 +2,11 @@
 
 import datetime
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +18,8 @@ from shelfcast import schemas
 
 NAN = float("nan")
 
+Rows = DataFrame | pa.Table
+
 
 def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -43,6 +49,29 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+@contextmanager
+def stop_after(calls: int, owner: object, name: str) -> Iterator[None]:
+    """Let a function work this many times, and then raise ``InterruptedError`` in its place."""
+    real, made = getattr(owner, name), count()
+
+    def limited(*arguments, **options):
+        if next(made) >= calls:
+            raise InterruptedError(f"stopped at {name}")
+        return real(*arguments, **options)
+
+    with mock.patch.object(owner, name, limited):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each dataset of a folder as a view."""
     with duckdb.connect() as connection:
@@ -52,7 +81,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance=1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Compare names, types and rows in any order. Doubles may differ by ``tolerance``."""
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
