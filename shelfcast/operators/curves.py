@@ -21,23 +21,30 @@ def monthly_curves(rows: DataFrame, key: str, day: str, value: str, months: Colu
     The curve has mean 0 and population deviation 1. If the totals are constant, ``is_flat`` is set
     and the curve is all zeros. Months without rows count as 0; other months are left out.
     """
-    by_month = (
+    on_axis = F.when(F.array_contains(months, F.col("month")), F.col("total"))
+    curves = (
         rows.where(F.col(key).isNotNull() & F.col(day).isNotNull())
         .groupBy(F.col(key).alias("name"), F.trunc(day, "month").alias("month"))
         .agg(total(value).alias("total"))
+        .withColumn("total", on_axis)
         .groupBy("name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("by_month"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("by_month"),
+            F.count("total").alias("active_months"),
+            F.zeroifnull(F.avg("total")).alias("active_mean"),
+            F.zeroifnull(F.var_pop("total")).alias("active_variance"),
+        )
+        .withColumn("months", months)
     )
+    # The months without rows are all 0, which gives the moments of the whole curve directly.
     steps = {
-        "totals": "transform(months, month -> coalesce(try_element_at(by_month, month), 0D))",
-        "mean": "aggregate(totals, 0D, (so_far, y) -> so_far + y) / size(totals)",
-        "deviation": (
-            "sqrt(aggregate(totals, 0D, (so_far, y) -> so_far + pow(y - mean, 2)) / size(totals))"
-        ),
+        "share": "active_months / size(months)",
+        "mean": "share * active_mean",
+        "deviation": "sqrt(share * (active_variance + (1 - share) * active_mean * active_mean))",
         "is_flat": f"deviation <= {_FLATNESS}D * abs(mean)",
+        "totals": "transform(months, month -> coalesce(try_element_at(by_month, month), 0D))",
         "curve": "transform(totals, y -> if(is_flat, 0D, (y - mean) / deviation))",
     }
-    curves = by_month.withColumn("months", months).where("months IS NOT NULL")
     for name, sql in steps.items():
         curves = curves.withColumn(name, F.expr(sql))
     return curves.select("name", "months", "totals", "curve", "is_flat")

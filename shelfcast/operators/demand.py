@@ -158,9 +158,9 @@ def add_horizon(demand: DataFrame, last_date: Column, days: int = HORIZON_DAYS)
     )
 
 
-def demand_with_horizon(lines: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
+def demand_with_horizon(lines: DataFrame) -> DataFrame:
     """Prepare demand from order lines and extend it by the days to forecast."""
-    return add_horizon(prepare_demand(lines, threshold), last_demand_date(lines))
+    return add_horizon(prepare_demand(lines), last_demand_date(lines))
 
 
 def fill_idle_days(days: DataFrame, last_date: Column) -> DataFrame:

@@ -18,16 +18,14 @@ DAY_OF_YEAR = "_day_of_year"
 
 def add_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Add ``CALENDAR_NAMES``. Without a table of holiday dates, the fixed holidays are used."""
-    rows = with_expressions(rows, dates.calendar_parts())
     if holidays is None:
-        return rows.withColumn("is_holiday", dates.is_public_holiday("date").cast("int"))
-    # Distinct days are bounded by the calendar, so they can always be broadcast.
-    days_off = schemas.conform(holidays, schemas.HOLIDAYS).toDF("_holiday").distinct()
-    return (
-        rows.join(F.broadcast(days_off), F.col("date") == F.col("_holiday"), "left")
-        .withColumn("is_holiday", F.col("_holiday").isNotNull().cast("int"))
-        .drop("_holiday")
-    )
+        is_holiday = dates.is_public_holiday("date")
+    else:
+        # Distinct days are bounded by the calendar. Unlike a join, a subquery copies no wide rows.
+        days_off = schemas.conform(holidays, schemas.HOLIDAYS).agg(F.collect_set("date"))
+        is_holiday = F.array_contains(days_off.scalar(), F.col("date"))
+    parts = with_expressions(rows, dates.calendar_parts())
+    return parts.withColumn("is_holiday", is_holiday.cast("int"))
 
 
 def harmonics_of_year(spark: SparkSession) -> DataFrame:
@@ -49,7 +47,7 @@ def add_harmonics(rows: DataFrame) -> DataFrame:
 
 def add_date_features(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Add all features that follow from the date. They are wide, so add them after any shuffle."""
-    return add_harmonics(add_calendar(rows, holidays))
+    return add_calendar(add_harmonics(rows), holidays)
 
 
 def demand_features(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:

@@ -31,12 +31,17 @@ PLAN_COLUMNS = {
 }
 
 _FORECAST_AGAINST_PLAN = """
-SELECT c.division, trunc(f.date, 'month'), count(*), sum(f.orders), sum(p.orders)
-FROM IDENTIFIER(:sku_forecasts) f
-LEFT JOIN IDENTIFIER(:sku_plans) p ON p.art = f.art AND p.date = f.date
-LEFT JOIN IDENTIFIER(:category_catalog) c ON c.category = f.category
-WHERE f.date BETWEEN :first_day AND :last_day
-GROUP BY 1, 2
+WITH by_category AS (
+    SELECT f.category, trunc(f.date, 'month') AS month, count(*) AS days,
+           sum(f.orders) AS forecast, sum(p.orders) AS planned
+    FROM IDENTIFIER(:sku_forecasts) f
+    LEFT JOIN IDENTIFIER(:sku_plans) p ON p.art = f.art AND p.date = f.date
+    WHERE f.date BETWEEN :first_day AND :last_day
+    GROUP BY 1, 2
+)
+SELECT division, month, sum(days), sum(forecast), sum(planned)
+FROM by_category LEFT JOIN IDENTIFIER(:category_catalog) USING (category)
+GROUP BY division, month
 """
 
 

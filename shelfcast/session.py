@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # The JVM does not compile methods above this size, which generated code for wide rows can exceed.
 _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
 
@@ -44,16 +46,29 @@ def local_session(cores: int = 8, memory: str = "12g") -> SparkSession:
     )
 
 
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session has its own limit."""
-    if spark.conf.get(_METHOD_SIZE_SETTING, None) is None:
-        spark.conf.set(_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
-
-
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for a stage whose cost is computation rather than bytes.
 
     Adaptive execution sizes stages by their input bytes and would leave cores idle on these.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_WIDTH)), context.defaultParallelism)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Keep generated code small enough to be compiled, unless the session has its own limit."""
+    set_default(spark, _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
+
+
+def set_default(spark: SparkSession, name: str, value: str | int) -> bool:
+    """Change a setting only if the session has none of its own, and tell whether that happened."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    return is_unset

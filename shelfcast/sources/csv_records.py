@@ -17,8 +17,9 @@ WHOLE_FILE_LIMIT_BYTES = 64 * 2**20
 
 
 def has_large_file(spark: SparkSession, path: str) -> bool:
-    sizes = spark.read.format("binaryFile").load(path)
-    return (sizes.agg(F.max("length")).first()[0] or 0) > WHOLE_FILE_LIMIT_BYTES
+    # Spark settles this filter from the listing, so no small file is opened.
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_LIMIT_BYTES
+    return not spark.read.format("binaryFile").load(path).where(is_large).isEmpty()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

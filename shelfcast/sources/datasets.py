@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shelfcast.session import set_default, task_count
 from shelfcast.sources.paths import StoragePath
 
 # A stream takes in at most this much at a time, which bounds the work of any one of its tasks.
 BYTES_PER_BATCH = 8 * 2**30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -20,6 +23,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that, unlike Spark's default, also takes files with an old timestamp."""
+    # Spark would otherwise start one task for each new file, merely to look up its size.
+    set_default(spark, _LISTING_TASKS, task_count(spark))
     return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
 
 

@@ -1,7 +1,5 @@
 """Paths on any file system that Spark can reach, for the few operations Spark has no API for."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -34,16 +32,10 @@ class StoragePath:
         mine, theirs = f"{str(self).rstrip('/')}/", f"{str(other).rstrip('/')}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def files_up_to(self, size: int) -> Iterator["StoragePath"]:
-        """Yield the files in this folder that hold at most ``size`` bytes."""
-        for status in self._files.listStatus(self._path):
-            if status.getLen() <= size and status.isFile():
-                yield StoragePath(self._spark, status.getPath().toString())
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode(errors="replace")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.session import SHUFFLE_WIDTH, set_default, task_count
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -24,10 +26,12 @@ class StreamRun:
         After a stop, the last batch may be passed again. ``store`` must then have no further effect.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(store)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
+        # A stream fixes the number of its state partitions when it first starts.
+        spark = stream.sparkSession
+        width_was_unset = set_default(spark, SHUFFLE_WIDTH, task_count(spark))
+        try:
+            return writer.start(checkpointLocation=self.checkpoint)
+        finally:
+            if width_was_unset:
+                spark.conf.unset(SHUFFLE_WIDTH)
