@@ -1,3 +1,10 @@
 """Demand forecasting for marketplace products on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code travels with the tasks that use it, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

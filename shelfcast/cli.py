@@ -70,6 +70,8 @@ def _add_forecast_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--trees", type=int, default=search.trees, **span)
     job.add_argument("--depth", type=int, default=search.depth, **span)
     job.add_argument("--learning-rate", type=float, default=search.learning_rate, **span)
+    job.add_argument("--min-leaf-rows", type=int, default=search.min_leaf_rows, **span)
+    job.add_argument("--input-share", type=float, default=search.input_share_per_split, **span)
     job.add_argument("--trials", type=int, default=search.trials)
     job.add_argument("--blocks", type=int, default=default.blocks, help="31-day blocks to predict")
     job.add_argument("--uplift", type=float, default=publication.uplift)
@@ -78,11 +80,18 @@ def _add_forecast_options(job: argparse.ArgumentParser) -> None:
 
 
 def _settings(options: argparse.Namespace) -> ForecastSettings:
-    ranges = (tuple(span) for span in (options.trees, options.depth, options.learning_rate))
+    search = SearchSpace(
+        trees=tuple(options.trees),
+        depth=tuple(options.depth),
+        learning_rate=tuple(options.learning_rate),
+        trials=options.trials,
+        min_leaf_rows=tuple(options.min_leaf_rows),
+        input_share_per_split=tuple(options.input_share),
+    )
     return ForecastSettings(
         spike_threshold=options.spike_threshold,
         features=FeatureSpec(gap=options.frame_gap),
-        search=SearchSpace(*ranges, trials=options.trials),
+        search=search,
         blocks=options.blocks,
         publication=Publication(options.uplift, options.days_earlier, options.end_date),
     )

@@ -1 +1 @@
-"""Column expressions, and the two small numeric kernels that run inside tasks."""
+"""Column expressions, and the three small numeric kernels that run inside tasks."""

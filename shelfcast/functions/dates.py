@@ -1,8 +1,4 @@
-"""Parsing of days, and the features that follow from a day alone.
-
-Wide groups of features are SQL expressions by name: one ``selectExpr`` builds a hundred of them
-far faster than a hundred ``Column`` trees can be assembled.
-"""
+"""Parsing of days, and the features that follow from a day alone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +10,14 @@ HARMONIC_PERIODS = (365, 180, 90, 60, 28, 14)
 HARMONIC_ORDERS = (1, 2, 3)
 HARMONIC_SHIFT_DAYS = 28
 
+HARMONIC_NAMES = [
+    form.format(f"{wave}_{period}_{order}")
+    for period in HARMONIC_PERIODS
+    for order in HARMONIC_ORDERS
+    for wave in ("sin", "cos")
+    for form in ("{}", "{}_shift", "log_{}")
+]
+
 # Russia's fixed public holidays as month and day, used when no holiday table is given.
 PUBLIC_HOLIDAYS = (
     "01-01",
@@ -48,7 +52,7 @@ def is_public_holiday(day: Column | str) -> Column:
 
 
 def calendar_parts(day: str = "date") -> dict[str, str]:
-    """Weekday (Monday is 0), month, ISO week and the like."""
+    """Weekday (Monday is 0), month, ISO week and the like, as SQL expressions by name."""
     return {
         "day_of_week": f"weekday({day})",
         "month": f"month({day})",
@@ -62,17 +66,19 @@ def calendar_parts(day: str = "date") -> dict[str, str]:
     }
 
 
-def harmonics(day_of_year: str = "day_of_year") -> dict[str, str]:
-    """Sine and cosine waves over the day of the year: plain, shifted, and as log magnitudes."""
-    waves = {}
-    for period in HARMONIC_PERIODS:
-        for order in HARMONIC_ORDERS:
-            for wave in ("sin", "cos"):
-                name = f"{wave}_{period}_{order}"
-                plain, shifted = (
-                    f"{wave}(2 * pi() * {order} * ({day_of_year} + {lead}) / {period})"
-                    for lead in (0, HARMONIC_SHIFT_DAYS)
-                )
-                waves |= {name: plain, f"{name}_shift": shifted}
-                waves[f"log_{name}"] = f"log1p(abs({plain}))"
-    return waves
+def harmonics(day_of_year: str) -> str:
+    """SQL for the array of ``HARMONIC_NAMES``: each wave plain, shifted and as log magnitude."""
+    cycles = ", ".join(
+        f"named_struct('days', {period}, 'overtone', {order})"
+        for period in HARMONIC_PERIODS
+        for order in HARMONIC_ORDERS
+    )
+    plain, shifted = (
+        f"2 * pi() * cycle.overtone * ({day_of_year} + {lead}) / cycle.days"
+        for lead in (0, HARMONIC_SHIFT_DAYS)
+    )
+    waves = ", ".join(
+        f"{wave}({plain}), {wave}({shifted}), log1p(abs({wave}({plain})))"
+        for wave in ("sin", "cos")
+    )
+    return f"flatten(transform(array({cycles}), cycle -> array({waves})))"

@@ -12,6 +12,7 @@ from shelfcast.operators.model import Boosting, forecast_horizon, train_model
 from shelfcast.operators.model_data import FeatureBuilder, ModelData
 from shelfcast.operators.publishing import first_date_of
 from shelfcast.operators.splits import find_folds
+from shelfcast.session import small_table
 from shelfcast.workspace import checkpointed
 
 
@@ -25,7 +26,8 @@ def naive_fold_scores(training: DataFrame) -> DataFrame:
     by_fold = dict(rows.groupBy(folds.test_fold).agg(rmse(rows.orders, rows.naive)).collect())
     errors = [by_fold.get(fold) for fold in range(folds.sizes.count)]
     score = None if None in errors else fmean(errors)
-    return rows.sparkSession.createDataFrame(
+    return small_table(
+        rows.sparkSession,
         [
             (fold, folds.sizes.train_rows(fold), folds.sizes.test_rows, error, score)
             for fold, error in enumerate(errors)

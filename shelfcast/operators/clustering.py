@@ -55,7 +55,8 @@ def _spread_out_seeds(curves: CurveSet, clusters: int, band: int) -> Medoids:
     for draw in range(clusters):
         uniform = (F.pmod(F.xxhash64("name", F.lit(draw)), F.lit(2**40)) + 0.5) / 2**40
         waiting_time = F.try_divide(-F.log(uniform), F.pow("distance", 2))
-        winner = candidates.where(F.col("distance") > _SAME_CURVE).orderBy(waiting_time, "name").first()
+        apart = candidates.where(F.col("distance") > _SAME_CURVE)
+        winner = apart.orderBy(waiting_time, "name").first()
         if winner is None:
             break
         medoids[winner.name] = winner.curve

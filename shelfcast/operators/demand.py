@@ -4,11 +4,14 @@ Raw lines are always summed per day first. A product that holds a large share of
 shrinks to one row per day on the map side, before anything is partitioned by product.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.aggregates import last_present, total
+from shelfcast.functions.batches import without_repeats
 from shelfcast.functions.numeric import is_positive, nan_to_null, row_mean
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.series import backward_fill, fill_missing_days, forward_fill
@@ -47,7 +50,11 @@ def feed_lines(feed: DataFrame) -> DataFrame:
     On a stream there is no watermark, so a line is recognised however late it comes again.
     """
     lines = schemas.conform(feed, schemas.ORDER_FEED).withColumnRenamed("feed_id", "line_id")
-    return usable_lines(lines).dropDuplicates(["line_id"])
+    usable = usable_lines(lines)
+    if usable.isStreaming:
+        # Unlike a batch, a stream would send every copy of a line to the task that remembers it.
+        usable = usable.mapInArrow(partial(without_repeats, key="line_id"), usable.schema)
+    return usable.dropDuplicates(["line_id"])
 
 
 def trim_lines(lines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class TargetEncodings:
         totals = checkpointed(merged_totals(by_feature, "feature", "level"))
         prior = overall_mean(totals.where("feature = 'art'")).first()[0]
         parts = F.col("row_count"), F.col("total"), F.col("prior")
-        encoded = [F.when(F.col("feature") == name, shrunk_mean(name, *parts)) for name in SMOOTHING]
+        encoded = [F.when(totals.feature == name, shrunk_mean(name, *parts)) for name in SMOOTHING]
         levels = totals.withColumn("prior", F.lit(prior).cast("double"))
         return cls(levels.withColumn("encoded", F.coalesce(*encoded)).drop("total"), prior)
 
@@ -93,10 +93,8 @@ def encode_out_of_fold(rows: DataFrame, folds: Folds) -> DataFrame:
     """
     rows = rows.withColumn("fold", folds.test_fold)
     totals = checkpointed(level_totals(rows, *SMOOTHING, "fold"))
-    priors = Lookup.computed(
-        _totals_before_fold(totals).select("fold", F.try_divide("total", "row_count").alias("prior")),
-        ["fold"],
-    )
+    prior = F.try_divide("total", "row_count").alias("prior")
+    priors = Lookup.computed(_totals_before_fold(totals).select("fold", prior), ["fold"])
     tested = rows.where("fold IS NOT NULL")
     for feature in SMOOTHING:
         encoded = shrunk_mean(feature, F.col("row_count"), F.col("total"), F.col("prior"))
@@ -107,7 +105,7 @@ def encode_out_of_fold(rows: DataFrame, folds: Folds) -> DataFrame:
 
 
 def _totals_before_fold(totals: DataFrame, *keys: str) -> DataFrame:
-    """A window partition here has one row per fold; the stretch that is never tested comes first."""
+    """A window partition here has one row per fold; the untested stretch comes first."""
     earlier = Window.partitionBy(*keys).orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
     running = {name: F.sum(name).over(earlier) for name in ("row_count", "total")}
     return merged_totals(totals, *keys, "fold").withColumns(running)

@@ -1,19 +1,18 @@
 """The feature table: calendar, harmonic, lag, exponential and rolling features per product day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions import dates
 from shelfcast.functions.expressions import with_expressions
-from shelfcast.operators.demand import HORIZON_DAYS, product_timeline
+from shelfcast.operators.demand import HORIZON_DAYS
 from shelfcast.operators.ewm import add_exponential_means
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
+from shelfcast.operators.packing import PACKED, Packed
 from shelfcast.operators.rolling import add_lags, add_rolling_statistics
 
 CALENDAR_NAMES = [*dates.calendar_parts(), "is_holiday"]
-HARMONIC_NAMES = list(dates.harmonics())
-DAY_OF_YEAR = "_day_of_year"
 
 
 def add_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -28,21 +27,16 @@ def add_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFram
     return parts.withColumn("is_holiday", is_holiday.cast("int"))
 
 
-def harmonics_of_year(spark: SparkSession) -> DataFrame:
-    """``HARMONIC_NAMES`` for each ``DAY_OF_YEAR``, so that no row has to compute them itself."""
-    year = spark.range(1, 367, numPartitions=1).selectExpr(f"int(id) AS {DAY_OF_YEAR}")
-    return with_expressions(year, dates.harmonics(DAY_OF_YEAR))
-
+def add_harmonics(rows: DataFrame) -> DataFrame:
+    """Add ``dates.HARMONIC_NAMES``."""
+    return Packed(rows.withColumn(PACKED, harmonic_array(rows)), dates.HARMONIC_NAMES).unpacked()
 
-def join_day_of_year(rows: DataFrame, year: DataFrame) -> DataFrame:
-    """Join on a table of one row per ``DAY_OF_YEAR``. Its 366 rows can always be broadcast."""
-    same_day = F.dayofyear("date") == F.col(DAY_OF_YEAR)
-    return rows.join(F.broadcast(year), same_day, "left").drop(DAY_OF_YEAR)
 
-
-def add_harmonics(rows: DataFrame) -> DataFrame:
-    """Add ``HARMONIC_NAMES``."""
-    return join_day_of_year(rows, harmonics_of_year(rows.sparkSession))
+def harmonic_array(rows: DataFrame) -> Column:
+    """Each row's ``dates.HARMONIC_NAMES``, looked up among those of the 366 days of a year."""
+    year = F.expr(f"transform(sequence(1, 366), day -> {dates.harmonics('day')})")
+    computed_once = rows.sparkSession.range(1, numPartitions=1).select(year).scalar()
+    return F.get(computed_once, F.dayofyear("date") - 1)
 
 
 def add_date_features(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -52,25 +46,8 @@ def add_date_features(rows: DataFrame, holidays: DataFrame | None = None) -> Dat
 
 def demand_features(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """Derive ``spec.names`` from series of ``art, date, orders, category``."""
-    rows = add_rolling_statistics(_add_long_range_features(series, spec), spec)
-    return rows.selectExpr(*schemas.ORDERS.names, *spec.names)
-
-
-def latest_demand_features(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """``demand_features`` for only the rows from each product's first row marked ``changed``.
-
-    The costly rolling statistics skip the history that those rows cannot see.
-    """
-    timeline = product_timeline()
-    wanted = F.max("changed").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
-    in_sight = F.lead("changed", spec.memory, True).over(timeline)
-    rows = (
-        _add_long_range_features(series.withColumn("changed", wanted), spec)
-        .withColumn("_in_sight", in_sight)
-        .where("_in_sight")
-    )
-    rows = add_rolling_statistics(rows, spec).where("changed")
-    return rows.selectExpr(*schemas.ORDERS.names, *spec.names)
+    rows = add_exponential_means(add_lags(series, spec), spec.ewm_decays, HORIZON_DAYS)
+    return add_rolling_statistics(rows, spec).selectExpr(*schemas.ORDERS.names, *spec.names)
 
 
 def feature_table(
@@ -78,7 +55,3 @@ def feature_table(
 ) -> DataFrame:
     """Derive every feature (191 by default) from series of ``art, date, orders, category``."""
     return add_date_features(demand_features(series, spec), holidays)
-
-
-def _add_long_range_features(series: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return add_exponential_means(add_lags(series, spec), spec.ewm_decays, HORIZON_DAYS)

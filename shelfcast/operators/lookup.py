@@ -44,6 +44,9 @@ class Lookup:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
 
         shares = F.broadcast(self._frequent_keys(facts))
+        if shares.isEmpty():
+            return self._join(facts, self.rows.hint("merge"), self.keys, how)
+
         share_count = F.coalesce("_shares", F.lit(1))
         # Salting by content sends a row to the same task when a lost task is run again.
         salt = F.pmod(F.xxhash64(*map(quoted, facts.columns)), share_count)

@@ -57,7 +57,8 @@ def approximate_neighbours(
 
 def _cut_into_runs(curves: CurveSet, orderings: int, run_curves: int, band: int) -> DataFrame:
     """Each curve once per ordering, with the number of the ``run`` it falls into."""
-    drawn = curves.rows.orderBy(F.xxhash64("name"), "name").take(orderings * _LANDMARKS_PER_ORDERING)
+    shuffled = curves.rows.orderBy(F.xxhash64("name"), "name")
+    drawn = shuffled.take(orderings * _LANDMARKS_PER_ORDERING)
     own = f"slice(distances, ordering * {_LANDMARKS_PER_ORDERING} + 1, {_LANDMARKS_PER_ORDERING})"
     by_distance = f"sort_array(transform({own}, (distance, landmark) -> (distance, landmark)))"
     ranked = checkpointed(

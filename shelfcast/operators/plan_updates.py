@@ -44,7 +44,9 @@ def winning_values(calls: DataFrame, settable: Sequence[str] = SETTABLE) -> Data
     return _effective(_with_values(calls, settable)).groupBy(*PLAN_KEY).agg(*winners)
 
 
-def call_outcomes(calls: DataFrame, plans: DataFrame, settable: Sequence[str] = SETTABLE) -> DataFrame:
+def call_outcomes(
+    calls: DataFrame, plans: DataFrame, settable: Sequence[str] = SETTABLE
+) -> DataFrame:
     """Whether each call was ``invalid``, had ``no_match``, was ``superseded`` or was ``applied``.
 
     ``columns_kept`` counts the columns of an applied call that no later call sets again.
@@ -82,7 +84,8 @@ def _with_values(calls: DataFrame, settable: Sequence[str]) -> DataFrame:
         for name in settable
     ]
     is_valid = call_problem(settable).isNull().alias("is_valid")
-    return schemas.conform(calls, schemas.PLAN_UPDATES).select("update_id", *PLAN_KEY, is_valid, *values)
+    checked = schemas.conform(calls, schemas.PLAN_UPDATES)
+    return checked.select("update_id", *PLAN_KEY, is_valid, *values)
 
 
 def _effective(calls: DataFrame) -> DataFrame:

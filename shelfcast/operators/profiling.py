@@ -74,7 +74,7 @@ def _issues_per_day(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .attach(copies)
         .groupBy("art", "date")
         .agg(
-            *[F.expr(f"sum(if({test}, lines, 0))").alias(name) for name, test in conditions.items()],
+            *[F.expr(f"sum(if({test}, lines, 0)) AS {name}") for name, test in conditions.items()],
             F.expr("sum(lines - 1)").alias("repeated_line"),
             F.min("first_id").alias("first_id"),
             F.max("last_id").alias("last_id"),

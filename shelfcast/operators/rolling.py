@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expressions import with_expressions
+from shelfcast.functions.frames import QUANTILES
 from shelfcast.operators.demand import product_timeline
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
 from shelfcast.session import prepare_for_wide_rows
@@ -23,7 +24,6 @@ from shelfcast.session import prepare_for_wide_rows
 TIMELINE = "PARTITION BY art ORDER BY date"
 
 _PIECE_ROWS = 30
-_QUANTILES = {"quantile_25": 0.25, "median": 0.5, "quantile_75": 0.75}
 
 
 class _Summary(NamedTuple):
@@ -63,50 +63,6 @@ def add_rolling_statistics(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATUR
     return rows.selectExpr(*series.columns, *spec.rolling_names)
 
 
-def add_rolling_statistics_ahead(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the same statistics to future rows, from an array instead of a window.
-
-    ``recent`` holds the product's last ``spec.memory`` values, padded with nulls in front, and
-    ``ahead`` says how many rows after the last of them the row lies.
-    """
-
-    def frame(n: int, lag: int) -> str:
-        start = spec.memory - spec.gap - lag - n + 1
-        return f"if(ahead <= {spec.gap}, slice(recent, ahead + {start}, {n}), NULL)"
-
-    def total(values: str, term: str = "y") -> str:
-        return f"aggregate({values}, 0D, (so_far, y) -> so_far + {term})"
-
-    frames, summaries, variances = {}, {}, {}
-    for n in spec.frames:
-        own = f"_values_{n}"
-        frames[own] = frame(n, 0)
-        summaries |= {
-            f"_count_{n}": f"if({own}[0] IS NULL, 0, {n})",
-            f"_first_row_{n}": "0",
-            f"_sum_{n}": total(own),
-            f"_moment_{n}": total(f"transform({own}, (y, i) -> y * i)"),
-            f"_squares_{n}": total(own, "y * y"),
-            f"_min_{n}": f"array_min({own})",
-            f"_max_{n}": f"array_max({own})",
-            f"_product_{n}": f"aggregate({own}, 1D, (so_far, y) -> so_far * y)",
-        }
-        for k in spec.lags:
-            other = f"_earlier_values_{k}_{n}"
-            frames[other] = frame(n, k)
-            summaries[f"_cross_{k}_{n}"] = total(f"zip_with({own}, {other}, (a, b) -> a * b)")
-            summaries[f"_earlier_sum_{k}_{n}"] = total(other)
-            variances[f"_earlier_variance_{k}_{n}"] = _variance(
-                n,
-                f"_earlier_sum_{k}_{n}",
-                total(other, "y * y"),
-                is_constant=f"array_min({other}) = array_max({other})",
-            )
-    result = with_expressions(with_expressions(rows, frames), summaries)
-    result = _add_frame_statistics(with_expressions(result, variances), spec)
-    return _add_autocorrelations(result, spec).selectExpr(*rows.columns, *spec.rolling_names)
-
-
 def _add_summaries(series: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add ``_<summary>_<n>`` for every frame length n."""
     summaries = {
@@ -137,10 +93,10 @@ def _add_summaries(series: DataFrame, spec: FeatureSpec) -> DataFrame:
     return with_expressions(numbered.withColumns(pieces), frames).drop(*pieces)
 
 
-def _variance(n: int, total: str, squares: str, is_constant: str) -> str:
-    """The sample variance: null for an incomplete frame, and exactly 0 for a constant one."""
-    spread = f"greatest({n} * {squares} - {total} * {total}, 0D) / {n * (n - 1)}"
-    return f"CASE WHEN {total} IS NULL THEN NULL WHEN {is_constant} THEN 0D ELSE {spread} END"
+def _variance(n: int) -> str:
+    """The sample variance, which is exactly 0 for a constant frame."""
+    spread = f"greatest({n} * _squares_{n} - _sum_{n} * _sum_{n}, 0D) / {n * (n - 1)}"
+    return f"if(_min_{n} = _max_{n}, 0D, {spread})"
 
 
 def _quantile(values: str, n: int, share: float) -> str:
@@ -156,7 +112,7 @@ def _add_frame_statistics(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
             f"sum_{n}": f"_sum_{n}",
             f"min_{n}": f"_min_{n}",
             f"max_{n}": f"_max_{n}",
-            f"variance_{n}": _variance(n, f"_sum_{n}", f"_squares_{n}", f"_min_{n} = _max_{n}"),
+            f"variance_{n}": _variance(n),
             # NaN arises only when an overflow meets a zero; adding 0 turns -0 into 0.
             f"cumprod_{n}": f"nanvl(_product_{n}, 0D) + 0D",
             f"_sorted_{n}": f"sort_array(_values_{n})",
@@ -176,7 +132,7 @@ def _add_frame_statistics(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
             f"std_{n}": f"sqrt(variance_{n})",
             f"cv_{n}": f"try_divide(sqrt(variance_{n}), sum_{n} / {n})",
         }
-        for name, share in _QUANTILES.items():
+        for name, share in QUANTILES.items():
             derived[f"{name}_{n}"] = _quantile(f"_sorted_{n}", n, share)
     return with_expressions(with_expressions(summaries, basic), derived)
 

@@ -11,11 +11,11 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dtw
+from shelfcast.functions.batches import as_lists, as_matrix
 from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
 
@@ -27,9 +27,6 @@ TIE_DECIMALS = 6
 
 NEIGHBOURS = "name STRING, neighbour STRING, distance DOUBLE"
 
-# The kernel travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(dtw)
-
 # Turns two tiles, each sorted by name, and the matrix of their distances into result rows.
 TileSummary = Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], pd.DataFrame]
 
@@ -144,9 +141,6 @@ def distances_to(landmarks: Sequence[Sequence[float]], band: int = BAND) -> Colu
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def measure(curves: pa.Array) -> pa.Array:
-        points = curves.flatten().to_numpy().reshape(len(curves), -1)
-        distances = dtw.distance_matrix(points, targets, band)
-        offsets = np.arange(len(curves) + 1, dtype=np.int32) * len(targets)
-        return pa.ListArray.from_arrays(offsets, distances.ravel())
+        return as_lists(dtw.distance_matrix(as_matrix(curves), targets, band))
 
     return measure("curve")

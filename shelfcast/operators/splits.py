@@ -92,7 +92,7 @@ def find_folds(rows: DataFrame, count: int = FOLDS) -> Folds:
 
 
 def assign_folds(rows: DataFrame, count: int = FOLDS) -> DataFrame:
-    """Add each row's ``position`` in date and product order, and the ``test_fold`` that tests it."""
+    """Add each row's ``position`` by date and product, and the ``test_fold`` that tests it."""
     numbered = number_rows(rows, _TIME_ORDER)
     firsts = FoldSizes(numbered.row_count, count).first_positions
     test_fold = _last_reached([F.col("position") >= first for first in firsts])

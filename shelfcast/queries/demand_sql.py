@@ -97,7 +97,9 @@ flags AS (
         art IS NOT NULL AND date < max(date) OVER (PARTITION BY art ORDER BY line_id) AS late_line
     FROM lines
 ),
-found AS (SELECT * FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE art) INTO NAME issue VALUE hit) WHERE hit),
+found AS (
+    SELECT * FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE art) INTO NAME issue VALUE hit) WHERE hit
+),
 issues AS (
     SELECT unnest(['null_art', 'null_date', 'null_category', 'missing_orders', 'negative_orders',
                    'unknown_category', 'repeated_line', 'before_first_sale', 'late_line']) AS issue

@@ -66,7 +66,7 @@ def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_folders(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str]:
-    """Restore the archived files of one kind. Returns their folder, and one for their quarantine."""
+    """Restore the archived files of one kind. Returns their folder and a quarantine folder."""
     root = scratch_folder(spark, "deliveries")
     archived = read_dataset(spark, data_dir, "csv_files").where(F.col("kind") == kind)
     deliveries.unpack_contents(archived, f"{root}/{kind}")

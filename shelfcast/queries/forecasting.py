@@ -45,22 +45,25 @@ def forecast_correct_and_store_job(
 ) -> DataFrame:
     """The stored table after the whole chain of forecast, seasonal correction and load."""
     table = Table(spark, scratch_schema(spark, "chain"), "adjusted_forecast")
-    orders, history, holidays = (
-        dataset_path(data_dir, name) for name in ("order_lines", "category_history", "holiday_dates")
-    )
+    orders, holidays = (dataset_path(data_dir, name) for name in ("order_lines", "holiday_dates"))
+    history = dataset_path(data_dir, "category_history")
     run_chain(spark, orders, history, table, holidays, settings)
     return table.read()
 
 
-def train_demand_model(spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL) -> DataFrame:
+def train_demand_model(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
     """Every demand row beside the value that one model for all products fits to it."""
     data = _model_data(spark, data_dir)
     model = train_model(data, boosting)
-    fitted = model.predict(data.vectorize(data.observed, model.encodings.apply))
+    fitted = model.predict(data.with_rows(data.observed).inputs(model.encodings))
     return fitted.select("art", "date", "orders", "prediction")
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
     """The test error after each tree on every fold, up to where it stops falling."""
     (trial,) = tuning.run_trials(_model_data(spark, data_dir), [boosting])
     return tuning.curve_report(spark, trial)
@@ -70,10 +73,13 @@ def tune_demand_model(
     spark: SparkSession, data_dir: str, search: tuning.SearchSpace = SMALL_SEARCH
 ) -> DataFrame:
     """Three seeded trials of model sizes, each scored on three time-ordered folds."""
-    return tuning.trial_report(spark, tuning.run_trials(_model_data(spark, data_dir), search.draw()))
+    trials = tuning.run_trials(_model_data(spark, data_dir), search.draw())
+    return tuning.trial_report(spark, trials)
 
 
-def predict_next_block(spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL) -> DataFrame:
+def predict_next_block(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
     """Every product's predicted demand for the next 31 days."""
     data = _model_data(spark, data_dir)
     return forecast_horizon(train_model(data, boosting), data)
@@ -96,7 +102,9 @@ def score_with_saved_model(
     return fresh.join(reloaded, ["art", "date"])
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL) -> DataFrame:
+def recursive_forecast(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
     """403 days per product, with each predicted block fed back in as if it had been observed."""
     return recursion.recursive_forecast(_model_data(spark, data_dir), boosting, RunFolder(spark))
 
@@ -107,7 +115,9 @@ def recursive_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return recursion.baseline_forecast(series, RunFolder(spark)).drop("category")
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL) -> DataFrame:
+def holdout_backtest(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
     """The last 31 days as forecast without seeing them, beside actual demand and a baseline."""
     holidays = read_dataset(spark, data_dir, "holiday_dates")
     return accuracy.backtest(prepare_daily_demand(spark, data_dir), holidays, boosting)
@@ -116,7 +126,7 @@ def holdout_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = SM
 def lagged_frames_backtest(
     spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
 ) -> DataFrame:
-    """``holdout_backtest`` with frames that end 31 rows back, so that no forecast day lacks them."""
+    """``holdout_backtest`` with frames that end 31 rows back, which every forecast day has."""
     holidays, spec = read_dataset(spark, data_dir, "holiday_dates"), FeatureSpec(gap=HORIZON_DAYS)
     return accuracy.backtest(prepare_daily_demand(spark, data_dir), holidays, boosting, spec)
 

@@ -14,7 +14,8 @@ from shelfcast.workspace import checkpointed, scratch_folder
 def seasonal_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with its categories' weekly patterns, as read back from the job's CSV output."""
     output = f"{scratch_folder(spark, 'seasonal')}/adjusted"
-    history, forecast = (dataset_path(data_dir, name) for name in ("category_history", "sku_forecasts"))
+    history = dataset_path(data_dir, "category_history")
+    forecast = dataset_path(data_dir, "sku_forecasts")
     run_seasonal_correction(spark, history, forecast, output)
     return read_csv(spark, output, schemas.ADJUSTED_FORECAST)
 

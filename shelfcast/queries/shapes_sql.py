@@ -13,7 +13,8 @@ totals AS (
     FROM category_history WHERE category IS NOT NULL AND period IS NOT NULL GROUP BY ALL
 ),
 grid AS (
-    SELECT category, unnest((FROM months))::DATE AS month FROM (SELECT DISTINCT category FROM totals)
+    SELECT category, unnest((FROM months))::DATE AS month
+    FROM (SELECT DISTINCT category FROM totals)
 ),
 points AS (
     SELECT category, month, coalesce(total, 0) AS sales

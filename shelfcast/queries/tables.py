@@ -9,6 +9,7 @@ from shelfcast import schemas
 from shelfcast.operators import loading, plan_updates
 from shelfcast.operators.plan_updates import PLAN_KEY
 from shelfcast.plans import plan_maintenance
+from shelfcast.session import small_table
 from shelfcast.sources.database import Database, embedded_database
 from shelfcast.sources.datasets import read_dataset
 from shelfcast.sources.tables import (
@@ -140,7 +141,7 @@ def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in stored.items()
         for position, column in enumerate(table.columns(), start=1)
     ]
-    return spark.createDataFrame(columns, "table_name STRING, position INT, column_name STRING")
+    return small_table(spark, columns, "table_name STRING, position INT, column_name STRING")
 
 
 def table_list(
@@ -159,13 +160,12 @@ def table_list(
     for schema, label in labels.items():
         _store(spark, data_dir, *layout[label], schema=schema)
     found = list_tables(spark, [schema for schema in labels if labels[schema] in searched], prefix)
-    return spark.createDataFrame(
-        [(labels[schema], name) for schema, name in found], "schema_name STRING, table_name STRING"
-    )
+    rows = [(labels[schema], name) for schema, name in found]
+    return small_table(spark, rows, "schema_name STRING, table_name STRING")
 
 
 def table_truncate_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of a table after each step of its life: load, truncate, append, drop, drop again."""
+    """The state of a table after each of five steps: load, truncate, append, drop, drop again."""
     table = Table(spark, scratch_schema(spark, "plans"), "sku_plans").create(PLAN_COLUMNS)
     actions = [
         ("load", lambda: table.append(read_dataset(spark, data_dir, "sku_plans"), clean=False)),
@@ -184,7 +184,8 @@ def table_truncate_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
         exists = table.exists()
         size = (table.read().count(), len(table.columns())) if exists else (None, None)
         states.append((step, name, succeeded, exists, *size))
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         states,
         "step INT, action STRING, succeeded BOOLEAN, table_exists BOOLEAN, row_count BIGINT,"
         " column_count INT",
@@ -223,4 +224,6 @@ def _store(
     spark: SparkSession, data_dir: str, *datasets: str, schema: str | None = None
 ) -> dict[str, Table]:
     schema = schema or scratch_schema(spark, "stored")
-    return {name: copy_as_table(read_dataset(spark, data_dir, name), schema, name) for name in datasets}
+    return {
+        name: copy_as_table(read_dataset(spark, data_dir, name), schema, name) for name in datasets
+    }

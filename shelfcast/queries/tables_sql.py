@@ -98,7 +98,8 @@ WITH {_CALLS} SELECT update_id, art, date, problem FROM calls WHERE problem IS N
 """
 
 PLANS_CAPPED_AT_STOCK = """
-SELECT art, date, if(stock < orders, stock, orders) AS orders, if(stock < orders, 0, stock) AS stock,
+SELECT art, date, if(stock < orders, stock, orders) AS orders,
+       if(stock < orders, 0, stock) AS stock,
        price, note
 FROM sku_plans
 """

@@ -1,13 +1,17 @@
 """Spark sessions with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 # The JVM does not compile methods above this size, which generated code for wide rows can exceed.
 _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
+# Batch work on one machine cares about throughput, not about the length of collector pauses.
+_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +42,7 @@ def local_session(cores: int = 8, memory: str = "12g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": _THROUGHPUT_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
@@ -61,6 +66,13 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """The few rows of a report as a DataFrame. Passed as Arrow, they start no Python workers."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
+
+
 def prepare_for_wide_rows(spark: SparkSession) -> None:
     """Keep generated code small enough to be compiled, unless the session has its own limit."""
     set_default(spark, _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)

@@ -37,7 +37,8 @@ def records_of_contents(files: DataFrame) -> DataFrame:
         files.select(*others, split_records(F.col("content")).alias("records"))
         .withColumn("header", header_names(F.get("records", 0)))
         .select(*others, "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no").cast("long"), "fields": split_fields(F.col("record"))})
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .withColumn("fields", split_fields(F.col("record")))
         .drop("record")
     )
 
@@ -54,11 +55,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     placed = _place_lines(lines)
     pieces = placed.where("continues OR has_text")
     is_whole = F.expr("NOT continues AND flips = 0")
-    rejoined = (
-        pieces.where(~is_whole)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "line"))).line, "\n"))
-    )
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    rejoined = pieces.where(~is_whole).groupBy("file", "record_no").agg(F.array_join(parts, "\n"))
     records = (
         pieces.where(is_whole)
         .select("file", "record_no", "line")
@@ -68,7 +66,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     first_records = records.where("record_no = 0").select(
         "file", header_names(F.col("record")).alias("header")
     )
-    headers = Lookup.computed(placed.select("file").distinct().join(first_records, "file", "left"), ["file"])
+    files = placed.select("file").distinct()
+    headers = Lookup.computed(files.join(first_records, "file", "left"), ["file"])
     return (
         headers.attach(records)
         .select("file", "header", "record_no", split_fields(F.col("record")).alias("fields"))
@@ -84,27 +83,22 @@ def _place_lines(lines: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("file", "block").orderBy("place")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    counts = {
+        f"records_if_{parity}": F.count_if(F.expr(f"has_text AND parity = {parity}")).over(so_far)
+        for parity in (0, 1)
+    }
     counted = checkpointed(
-        lines.withColumns(
-            {
-                "place": F.monotonically_increasing_id(),
-                "flips": (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2,
-                "has_text": ~F.col("line").isin("", "\r"),
-            }
-        )
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumns({"flips": quotes % 2, "has_text": ~F.col("line").isin("", "\r")})
         .withColumn("parity", (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-        .withColumns(
-            {
-                f"records_if_{parity}": F.count_if(F.expr(f"has_text AND parity = {parity}")).over(so_far)
-                for parity in (0, 1)
-            }
-        )
+        .withColumns(counts)
     )
     records = F.expr("if(block_parity = 0, records_if_0, records_if_1)")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         counted.groupBy("file", "block")
-        .agg(F.sum("flips").alias("flips"), *[F.max(f"records_if_{p}").alias(f"records_if_{p}") for p in (0, 1)])
+        .agg(F.sum("flips").alias("flips"), *[F.max(name).alias(name) for name in counts])
         .withColumn("block_parity", F.zeroifnull(F.sum("flips").over(before)) % 2)
         .withColumn("records_before", F.zeroifnull(F.sum(records).over(before)))
         .select("file", "block", "block_parity", "records_before")

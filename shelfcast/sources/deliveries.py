@@ -24,7 +24,11 @@ from shelfcast.sources.paths import StoragePath
 from shelfcast.workspace import checkpointed
 
 # The columns that each kind of file must have.
-KINDS = {"orders": schemas.ORDERS, "history": schemas.CATEGORY_HISTORY, "forecast": schemas.FORECAST}
+KINDS = {
+    "orders": schemas.ORDERS,
+    "history": schemas.CATEGORY_HISTORY,
+    "forecast": schemas.FORECAST,
+}
 
 # The faults of a record, in the order in which they decide the status of its file.
 _RECORD_FAULTS = ("bad_shape", "bad_date", "bad_number")
@@ -53,7 +57,8 @@ def file_verdicts(records: DataFrame, fault: Column, *file_keys: str) -> DataFra
     ``bad_number`` and ``ok``.
     """
     faults = ("bad_header", *_RECORD_FAULTS)
-    firsts = [F.min(F.when(F.col("fault") == name, F.col("record_no"))).alias(name) for name in faults]
+    firsts = [F.expr(f"min(if(fault = '{name}', record_no, NULL)) AS {name}") for name in faults]
+    first_bad_record = F.when(F.col("bad_header").isNull(), F.coalesce(*_RECORD_FAULTS))
     status = F.coalesce(
         F.when(F.col("records").isNull(), "empty"),
         *[F.when(F.col(name).isNotNull(), name) for name in faults],
@@ -66,7 +71,7 @@ def file_verdicts(records: DataFrame, fault: Column, *file_keys: str) -> DataFra
         .select(
             *file_keys,
             status.alias("status"),
-            F.when(F.col("bad_header").isNull(), F.coalesce(*_RECORD_FAULTS)).alias("first_bad_record"),
+            first_bad_record.alias("first_bad_record"),
             F.when(status == "ok", F.col("records")).alias("records"),
         )
     )
@@ -149,10 +154,12 @@ def _fault(schema: T.StructType) -> Column:
     """The gravest fault of a record, or null."""
     days = [_text(field) for field in schema if field.dataType == T.DateType()]
     amounts = [_text(field) for field in schema if field.dataType == T.DoubleType()]
+    bad_days = [day.isNotNull() & parse_day(day).isNull() for day in days]
+    bad_amounts = [~amount.rlike(csv_text.PLAIN_NUMBER) for amount in amounts]
     good_header = reduce(and_, map(csv_text.header_has_once, schema.names))
     return (
         F.when(F.col("record_no") == 0, F.when(~good_header, "bad_header"))
         .when(F.array_size("fields") != F.array_size("header"), "bad_shape")
-        .when(reduce(or_, [day.isNotNull() & parse_day(day).isNull() for day in days]), "bad_date")
-        .when(reduce(or_, [~amount.rlike(csv_text.PLAIN_NUMBER) for amount in amounts]), "bad_number")
+        .when(reduce(or_, bad_days), "bad_date")
+        .when(reduce(or_, bad_amounts), "bad_number")
     )

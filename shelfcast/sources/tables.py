@@ -5,7 +5,7 @@ A table expects one writer at a time.
 
 import datetime
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,10 +71,11 @@ class _CatalogTable:
             raise MissingTable(self.identifier)
         self.spark.sql(f"DROP TABLE {self.identifier}")
 
-    def _create(self, columns: Mapping[str, DataType], key: Sequence[str], layout: str = "") -> None:
-        if unknown := set(key) - set(columns):
-            raise ValueError(f"key columns {sorted(unknown)} are not among {list(columns)}")
-        declared = ", ".join(f"{quoted(name)} {kind.simpleString()}" for name, kind in columns.items())
+    def _create(self, columns: Columns, key: Sequence[str], layout: str = "") -> None:
+        types = _typed(columns)
+        if unknown := set(key) - set(types):
+            raise ValueError(f"key columns {sorted(unknown)} are not among {list(types)}")
+        declared = ", ".join(f"{quoted(name)} {types[name].simpleString()}" for name in types)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({declared}) USING parquet {layout}"
             f" TBLPROPERTIES ('{_KEY_PROPERTY}' = {string_literal(json.dumps(list(key)))})"
@@ -117,7 +118,7 @@ class Table(_CatalogTable):
 
     def create(self, columns: Columns, key: Sequence[str] = ()) -> Self:
         """Create the table if it is absent. An existing one keeps its rows and its definition."""
-        self._create(_typed(columns), key)
+        self._create(columns, key)
         return self
 
     def append(self, rows: DataFrame, clean: bool = True) -> None:
@@ -151,11 +152,11 @@ class Table(_CatalogTable):
         self._rewrite(rows)
 
     def update_by_key(self, changes: DataFrame) -> None:
-        """Set the non-null values of ``changes`` on the rows with their key. Nothing is inserted."""
+        """Set the non-null values of ``changes`` on the rows with their key. Insert nothing."""
         self._merge(changes, "left", lambda new: new.isNotNull())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Set the columns of ``rows``, nulls included, on the rows with their key; insert the rest."""
+        """Set the given columns, nulls included, on the rows with their key. Insert the rest."""
         self._merge(rows, "full", lambda _: F.col("_new").isNotNull())
 
     def drop(self) -> None:
@@ -165,7 +166,7 @@ class Table(_CatalogTable):
         super().drop()
         self._own_version = None
 
-    def _merge(self, rows: DataFrame, how: str, takes_effect) -> None:
+    def _merge(self, rows: DataFrame, how: str, takes_effect: Callable[[Column], Column]) -> None:
         stored, key = self.read(), self._required_key()
         given = [name for name in map(stored_name, rows.columns) if name not in key]
         rows = checkpointed(align_by_name(rows, stored.schema))
@@ -215,12 +216,12 @@ class MonthlyTable(_CatalogTable):
 
     def __init__(self, spark: SparkSession, schema: str, name: str, day: str = "date"):
         super().__init__(spark, schema, name)
-        self._day = day
+        self._month = F.trunc(day, "month")
 
     def create(self, columns: Columns, key: Sequence[str]) -> Self:
         """Create the table if it is absent."""
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_MONTH} DATE)"
-        self._create(_typed(columns), key, layout)
+        self._create(columns, key, layout)
         return self
 
     def read(self, months: Iterable[datetime.date] | None = None) -> DataFrame:
@@ -234,19 +235,25 @@ class MonthlyTable(_CatalogTable):
 
     def months_of(self, rows: DataFrame) -> set[datetime.date]:
         """The months in which ``rows`` would be stored."""
-        return {row[0] for row in rows.select(F.trunc(self._day, "month")).distinct().collect()}
+        return {row[0] for row in rows.select(self._month).distinct().collect()}
 
     def upsert(self, rows: DataFrame) -> None:
         """Store whole rows, unique by key, in place of any stored rows with the same key."""
         rows = checkpointed(rows)
         if months := self.months_of(rows):
             kept = self.read(months).join(rows, self._required_key(), "anti")
-            self.overwrite_months(kept.unionByName(rows), compact=True)
+            self.overwrite_months(kept.unionByName(rows))
 
-    def overwrite_months(self, rows: DataFrame, compact: bool = False) -> None:
-        """Replace each month that occurs in ``rows``. ``compact`` shuffles them into few files."""
-        rows = align_by_name(rows, self.read().schema).withColumn(_MONTH, F.trunc(self._day, "month"))
-        self._insert(rows.hint("rebalance", _MONTH) if compact else rows, overwrite=True)
+    def overwrite_months(self, rows: DataFrame, arrange: bool = True) -> None:
+        """Replace each month that occurs in ``rows``. Skip ``arrange`` if they are ``by_month``."""
+        rows = align_by_name(rows, self.read().schema)
+        rows = self.by_month(rows) if arrange else rows
+        self._insert(rows.withColumn(_MONTH, self._month), overwrite=True)
+
+    def by_month(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that they make few files. Spark splits a large month among tasks."""
+        balanced = rows.withColumn(_MONTH, self._month).hint("rebalance", _MONTH).drop(_MONTH)
+        return balanced.sortWithinPartitions(self._month)
 
     def delete_months(self, months: Iterable[datetime.date]) -> None:
         for month in months:
@@ -272,8 +279,10 @@ def copy_as_table(rows: DataFrame, schema: str, name: str, key: Sequence[str] =
     return table
 
 
-def list_tables(spark: SparkSession, schemas: Iterable[str], prefix: str = "") -> list[tuple[str, str]]:
-    """The schema and name of each stored table whose name starts with ``prefix``, taken literally."""
+def list_tables(
+    spark: SparkSession, schemas: Iterable[str], prefix: str = ""
+) -> list[tuple[str, str]]:
+    """The schema and name of each table whose name starts with ``prefix``, taken literally."""
     return [
         (schema, table.tableName)
         for schema in schemas

@@ -34,7 +34,7 @@ def follow_cleaned_demand(
     run: StreamRun,
     threshold: float = demand.SPIKE_THRESHOLD,
 ) -> StreamingQuery:
-    """Keep ``art, date, total, orders`` current in ``cleaned``: trimmed, before and after smoothing.
+    """Keep each trimmed day current in ``cleaned``, with its ``total`` and smoothed ``orders``.
 
     A line can move a first sale or change a spike's neighbours, so the products of each batch are
     cleaned again from their raw days, which are kept in ``totals``.
@@ -71,7 +71,7 @@ def follow_demand_levels(
 
 
 def demand_levels(days: DataFrame) -> DataFrame:
-    """Per product: the mean and deviation of its last 31 days, and a slow exponential mean of all."""
+    """Per product: the mean and deviation of its last 31 days, and an exponential mean of all."""
     age = F.row_number().over(Window.partitionBy("art").orderBy(F.desc("date"))) - 1
     recent = F.when(F.col("age") < _LEVEL_ROWS, F.col("orders"))
     has_enough = F.count("*") >= _LEVEL_ROWS
@@ -108,7 +108,7 @@ def follow_forecast_error(
         changed = checkpointed(paired(days, forecast.where(F.col("date").between(first, last))))
         pairs.upsert(changed)
         reopened = pairs.read(pairs.months_of(changed))
-        weeks.overwrite_months(accuracy.weekly_accuracy(reopened), compact=True)
+        weeks.overwrite_months(accuracy.weekly_accuracy(reopened))
 
     pairs.create(paired(forecast, forecast).schema, _KEY)
     weeks.create(accuracy.weekly_accuracy(pairs.read()).schema, ["category", "week_start"])

@@ -62,5 +62,5 @@ def _add_once(table: MonthlyTable, totals: DataFrame, batch: int) -> None:
     stored = table.read(table.months_of(totals))
     unseen = totals.join(stored.where(F.col("last_batch") >= batch), _KEY, "anti")
     sums = [F.sum(name).alias(name) for name in _SUMS]
-    merged = stored.unionByName(unseen).groupBy(*_KEY).agg(*sums, F.max("last_batch").alias("last_batch"))
-    table.overwrite_months(merged, compact=True)
+    last_batch = F.max("last_batch").alias("last_batch")
+    table.overwrite_months(stored.unionByName(unseen).groupBy(*_KEY).agg(*sums, last_batch))

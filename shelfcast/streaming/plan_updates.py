@@ -18,4 +18,5 @@ def follow_plan_updates(
     The stream's state holds the highest ``update_id`` seen for each row and column, so an older
     call that arrives later undoes nothing, and applying a batch again changes nothing.
     """
-    return run.start(winning_values(calls, settable), lambda winners, _: plans.update_by_key(winners))
+    winners = winning_values(calls, settable)
+    return run.start(winners, lambda changes, _: plans.update_by_key(changes))

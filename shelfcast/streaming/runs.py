@@ -23,7 +23,7 @@ class StreamRun:
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass the new and changed rows of each batch, and its number, to ``store``.
 
-        After a stop, the last batch may be passed again. ``store`` must then have no further effect.
+        After a stop, the last batch may be passed again. ``store`` must then change nothing more.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)

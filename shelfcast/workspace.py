@@ -52,13 +52,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for large results that are read in parts afterwards."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class RunFolder:
     """The stages of one run of a job, kept so that a stopped run can continue where it was.
 

@@ -115,7 +115,7 @@ def read_delivery(kind: str, content: str | None) -> tuple[str, int | None, list
     checks = {
         "bad_shape": lambda row: len(row) == len(header),
         "bad_date": lambda row: not row[header.index(day)] or _is_day(row[header.index(day)]),
-        "bad_number": lambda row: re.fullmatch(r"(-?\d+(\.\d+)?)?", row[header.index(amount)], re.A),
+        "bad_number": lambda row: re.fullmatch(r"(?a)(-?\d+(\.\d+)?)?", row[header.index(amount)]),
     }
     for status, passes in checks.items():
         for number, row in enumerate(rows, start=1):

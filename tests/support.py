@@ -83,7 +83,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Compare names, types and rows in any order. Doubles may differ by ``tolerance``."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
     assert tables[0].num_rows == tables[1].num_rows
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import demand, features, product_state
 from shelfcast.operators.ewm import add_exponential_means
+from shelfcast.operators.feature_arrays import next_block_features, series_features
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
-from tests.support import assert_same_rows, column, day, series_of
+from tests.support import assert_same_rows, column, day, series_of, setting
 
 SHORT = FeatureSpec(frames=(3,), lags=(3,))
+SPECS = [DEFAULT_FEATURES, FeatureSpec(gap=31), FeatureSpec((4,), (2,), 3)]
 
 
 def random_values(count: int, seed: int = 0) -> list[float]:
@@ -21,8 +23,20 @@ def random_values(count: int, seed: int = 0) -> list[float]:
     return [dice.uniform(-1, 30) for _ in range(count)]
 
 
-def last_row(spark, values, spec=SHORT):
-    return features.demand_features(series_of(spark, a=values), spec).orderBy(F.desc("date")).first()
+@pytest.fixture(params=["windows", "arrays"])
+def derive(request):
+    """Either of the two ways to the features of demand."""
+    if request.param == "windows":
+        return features.demand_features
+    return lambda series, spec: series_features(series, spec).unpacked()
+
+
+@pytest.fixture
+def last_row(spark, derive):
+    def of(values, spec=SHORT):
+        return derive(series_of(spark, a=values), spec).orderBy(F.desc("date")).first()
+
+    return of
 
 
 def test_the_feature_table_has_191_features(spark):
@@ -31,7 +45,7 @@ def test_the_feature_table_has_191_features(spark):
     assert len(set(table.columns[4:])) == len(table.columns[4:]) == 191
 
 
-def test_statistics_of_a_known_frame(spark):
+def test_statistics_of_a_known_frame(last_row):
     expected = {
         "weighted_ma_3": 2.666667,
         "sum_3": 7,
@@ -47,25 +61,25 @@ def test_statistics_of_a_known_frame(spark):
         "corr_orders_lag3_3": 0.327327,
         "cov_orders_lag3_3": 0.5,
     }
-    row = last_row(spark, [2, 4, 3, 1, 2, 4, 1000])
+    row = last_row([2, 4, 3, 1, 2, 4, 1000])
     assert {name: row[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
 
-def test_constant_frames_have_exactly_no_spread(spark):
-    row = last_row(spark, [1, 2, 3, 0.1, 0.1, 0.1, 5])
+def test_constant_frames_have_exactly_no_spread(last_row):
+    row = last_row([1, 2, 3, 0.1, 0.1, 0.1, 5])
     assert (row.variance_3, row.trend_3, row.cov_orders_lag3_3) == (0, 0, 0)
     assert row.corr_orders_lag3_3 is None
-    assert last_row(spark, [0, 0, 0, 5]).cv_3 is None
+    assert last_row([0, 0, 0, 5]).cv_3 is None
 
 
-def test_products_overflow_to_infinity_but_never_to_nan(spark):
-    assert last_row(spark, [1e200, -1e200, 1, 0]).cumprod_3 == -inf
-    assert last_row(spark, [1e200, 1e200, 0, 0]).cumprod_3 == 0
+def test_products_overflow_to_infinity_but_never_to_nan(last_row):
+    assert last_row([1e200, -1e200, 1, 0]).cumprod_3 == -inf
+    assert last_row([1e200, 1e200, 0, 0]).cumprod_3 == 0
 
 
-def test_an_outlier_leaves_no_trace_once_it_is_out_of_sight(spark):
+def test_an_outlier_leaves_no_trace_once_it_is_out_of_sight(last_row):
     values, names = random_values(200), DEFAULT_FEATURES.rolling_names
-    calm, disturbed = (last_row(spark, [first, *values], DEFAULT_FEATURES) for first in (1, -1e15))
+    calm, disturbed = (last_row([first, *values], DEFAULT_FEATURES) for first in (1, -1e15))
     assert [disturbed[name] for name in names] == [calm[name] for name in names]
 
 
@@ -80,7 +94,10 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_sight(spark):
 def test_any_frame_matches_pandas(spark, seed, holes, frame, lag, gap):
     values = [None if i in holes else value for i, value in enumerate(random_values(200, seed))]
     spec = FeatureSpec((frame,), (lag,), gap)
-    found = features.demand_features(series_of(spark, a=values), spec).orderBy("date").toPandas()
+    series = series_of(spark, a=values)
+    by_windows = features.demand_features(series, spec).orderBy("date").toArrow()
+    assert_same_rows(series_features(series, spec).unpacked(), by_windows, tolerance=1e-6)
+    found = by_windows.to_pandas()
 
     orders = pd.Series(values, dtype=float)
     window, earlier = orders.shift(gap).rolling(frame), orders.shift(gap + lag)
@@ -120,18 +137,33 @@ def test_calendar_at_the_turn_of_a_year_with_the_fixed_holidays(spark):
     assert rows == [(2024, 1, 0, 0, 5, 0), (2025, 2, 1, 0, 2, 1), (2025, 2, 3, 0, 2, 0)]
 
 
-@pytest.mark.parametrize("spec", [DEFAULT_FEATURES, FeatureSpec(gap=31), FeatureSpec((4,), (2,), 3)])
+@pytest.mark.parametrize("spec", SPECS)
 def test_features_from_the_product_state_equal_a_full_rebuild(spark, spec):
     lengths = {f"p{length}": random_values(length, length) for length in (1, 31, 62, 150, 400)}
     history = series_of(spark, flat=[0.7] * 300, pausing=[3] + [0] * 100 + [1, 2] * 20, **lengths)
     series = demand.add_horizon(history, F.lit(day(399)))
     state = product_state.initial_state(series, spec.memory, list(spec.ewm_decays.values()))
     rebuilt = features.demand_features(series, spec).where("orders IS NULL")
-    assert_same_rows(product_state.next_block_features(state, spec), rebuilt)
+    assert_same_rows(next_block_features(state, spec).unpacked(), rebuilt)
 
 
 def test_latest_features_equal_the_tail_of_a_full_rebuild(spark):
     series = series_of(spark, a=random_values(400), b=random_values(400, 1), same=[1] * 50)
     since = F.expr("CASE art WHEN 'a' THEN DATE '2024-12-01' WHEN 'b' THEN DATE '2024-01-09' END")
-    latest = features.latest_demand_features(series.withColumn("changed", F.col("date") == since))
+    latest = series_features(series, wanted=F.col("date") >= since).unpacked()
     assert_same_rows(latest, features.demand_features(series).where(F.col("date") >= since))
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "400", "10000"])
+def test_arrays_equal_windows_wherever_the_batches_are_cut(spark, batch_rows):
+    lengths = {f"p{length}": random_values(length, length) for length in (*range(1, 40), 400, 4000)}
+    series = series_of(spark, **lengths)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        found = series_features(series).unpacked().toArrow()
+    assert_same_rows(found, features.demand_features(series))
+
+
+def test_a_limit_makes_missing_and_infinite_features_finite(spark):
+    series = series_of(spark, a=[1e200, 1e200, 1, -1e200, 5])
+    limited = series_features(series, SHORT, limit=1e300).unpacked()
+    assert column(limited, "cumprod_3") == [-1e300, -1e300, -1e300, 1e300, -1e300]

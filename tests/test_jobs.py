@@ -98,7 +98,8 @@ def test_a_stopped_chain_keeps_its_forecast_and_the_old_table(spark, schema, tmp
 
 
 def test_the_command_line_corrects_a_forecast(spark, odd_dir, tmp_path):
-    history, forecast = (dataset_path(odd_dir, name) for name in ("category_history", "sku_forecasts"))
+    history = dataset_path(odd_dir, "category_history")
+    forecast = dataset_path(odd_dir, "sku_forecasts")
     cli.main(["correct", "--history", history, "--forecast", forecast, "--output", str(tmp_path)])
     written = read_csv(spark, str(tmp_path), schemas.ADJUSTED_FORECAST)
     assert_same_rows(written, seasonal_correction_job(spark, odd_dir))

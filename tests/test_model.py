@@ -2,19 +2,22 @@ from math import inf, isfinite
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import rmse
 from shelfcast.operators import demand, splits, tuning
 from shelfcast.operators.encoding import TargetEncodings
+from shelfcast.operators.feature_arrays import series_features
 from shelfcast.operators.feature_spec import FeatureSpec
-from shelfcast.operators.features import add_date_features
+from shelfcast.operators.features import add_date_features, demand_features
 from shelfcast.operators.model import Boosting, DemandModel, forecast_horizon, train_model
 from shelfcast.operators.model_data import ModelData
 from shelfcast.queries import forecasting
 from shelfcast.queries.demand import future_horizon, prepare_daily_demand
 from shelfcast.schemas import SchemaError
-from tests.support import assert_same_rows, day, sample_folder, series_of
+from shelfcast.workspace import RunFolder
+from tests.support import assert_same_rows, day, sample_folder, series_of, stop_after
 
 TINY = Boosting(trees=2, depth=2, learning_rate=0.5)
 
@@ -26,8 +29,8 @@ def data(spark, odd_dir):
 
 def test_vectors_hold_the_193_named_inputs(data):
     encodings = TargetEncodings.fit(data.training)
-    rows = data.rows.where("art = 'hot'")
-    inputs = data.vectorize(rows, encodings.apply)
+    rows = series_features(data.rows).unpacked().where("art = 'hot'")
+    inputs = data.inputs(encodings, wanted=F.col("art") == "hot")
     wide = add_date_features(encodings.apply(rows)).orderBy("date").select(*inputs.names).toPandas()
     assert len(set(inputs.names)) == 193
     vectors = [row.features.toArray() for row in inputs.rows.orderBy("date").collect()]
@@ -72,8 +75,10 @@ def test_a_reloaded_model_scores_the_same(spark, odd_dir):
 def test_saving_overwrites_an_older_model_and_other_inputs_are_refused(spark, data, tmp_path):
     series = demand.add_horizon(series_of(spark, a=[1e200, -1e200, 3, 4]), F.lit(day(3)))
     short = ModelData.build(series, features=FeatureSpec(frames=(2,), lags=(1,)))
-    assert short.rows.agg(F.min("cumprod_2")).first()[0] == -inf
-    train_model(ModelData(short.rows.where("abs(orders) < 5")), TINY).save(str(tmp_path))
+    assert demand_features(short.rows, short.features).agg(F.min("cumprod_2")).first()[0] == -inf
+    encodings = TargetEncodings.fit(short.training)
+    modest = short.inputs(encodings, wanted=F.expr("abs(orders) < 5"))
+    DemandModel.fit(modest, encodings, TINY).save(str(tmp_path))
 
     model = train_model(data, TINY)
     model.save(str(tmp_path))
@@ -106,14 +111,36 @@ def test_trials_are_repeatable_and_within_their_ranges():
 def test_a_learning_curve_is_the_error_on_the_held_out_rows(data):
     (trial,) = tuning.run_trials(data, [TINY])
     folds = splits.find_folds(data.training)
-    training, testing = folds.training(data.training, 1), folds.testing(data.training, 1)
+    training = folds.training(data.training, 1)
     encodings = TargetEncodings.fit(training)
-    model = DemandModel.fit(data.vectorize(training, encodings.apply), encodings, TINY)
-    scored = model.predict(data.vectorize(testing, encodings.apply))
+    model = DemandModel.fit(data.with_rows(training).inputs(encodings), encodings, TINY)
+    scored = folds.testing(model.predict(data.with_rows(data.training).inputs(encodings)), 1)
     error = scored.agg(rmse(scored.orders, scored.prediction)).first()[0]
     assert trial.curves[1].rmse[-1] == pytest.approx(error)
 
 
+@pytest.mark.parametrize("labels", ["id % 50", "25 + (25 - id % 50) / 100"])
+def test_the_short_first_fit_does_not_change_a_curve(spark, labels):
+    rows = spark.range(500).withColumn("features", array_to_vector(F.array(F.col("id") % 50)))
+    training, testing = (rows.withColumn("label", F.expr(sql)) for sql in ("id % 50", labels))
+    boosting = Boosting(trees=7, depth=1, learning_rate=0.1)
+    full = np.sqrt(boosting.fit(training).evaluateEachIteration(testing, "squared"))
+    expected = tuning.stop_early(list(full), patience=2)
+    with stop_after(1 if len(expected) < 4 else 2, Boosting, "fit"):
+        found = tuning.errors_until_stop(boosting, training, testing, patience=2)
+    assert found == pytest.approx(expected)
+
+
+def test_stopped_tuning_keeps_its_finished_folds(spark, data, tmp_path):
+    def tune():
+        return tuning.run_trials(data, [TINY], concurrent_fits=1, run=RunFolder(spark, tmp_path))
+
+    with stop_after(2, Boosting, "fit"), pytest.raises(InterruptedError):
+        tune()
+    with stop_after(1, Boosting, "fit"):
+        assert [curve.fold for curve in tune()[0].curves] == [0, 1, 2]
+
+
 def test_each_fold_marks_its_best_number_of_trees(spark, sample_dir):
     curves = forecasting.early_stopping_curve(spark, sample_dir).toPandas()
     assert sorted(set(curves.fold)) == [0, 1, 2]

@@ -74,7 +74,7 @@ def test_each_block_equals_a_forecast_from_the_whole_history(spark, odd_dir, tmp
     for block in (1, 2):
         series = demand.add_horizon(history, demand.last_date_of(history))
         rebuilt = ModelData.build(series, features=features)
-        inputs = rebuilt.vectorize(rebuilt.horizon, TargetEncodings.fit(history).apply)
+        inputs = rebuilt.inputs(TargetEncodings.fit(history), wanted=F.col("orders").isNull())
         found = blocks.where(F.col("block") == block).drop("block")
         assert_same_rows(found, refitted.forecast(inputs))
         history = history.union(found)

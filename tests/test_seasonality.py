@@ -66,13 +66,15 @@ def test_awkward_series_fall_back_without_touching_others(spark):
 def test_category_factors_match_plain_stl(spark, odd_dir):
     factors = queries.category_seasonal_factors(spark, odd_dir)
     days = ["category", "period", "sales"]
-    assert_same_rows(factors.select(days), queries.category_daily_series(spark, odd_dir).select(days))
+    series = queries.category_daily_series(spark, odd_dir)
+    assert_same_rows(factors.select(days), series.select(days))
     assert factors.where("sales <= 0 AND trend IS NOT NULL").isEmpty()
     for rows in grouped(factors.where("sales > 0"), "category", order="period").values():
         sales = [row.sales for row in rows]
         _, seasonal = brute_force.weekly_parts(sales)
         assert [row.seasonal_factor for row in rows] == pytest.approx(seasonal, rel=1e-5)
-        assert [row.trend * row.seasonal_factor * row.residual for row in rows] == pytest.approx(sales)
+        products = [row.trend * row.seasonal_factor * row.residual for row in rows]
+        assert products == pytest.approx(sales)
 
 
 def test_own_factors_match_plain_stl(spark, data_dir):
@@ -84,11 +86,13 @@ def test_own_factors_match_plain_stl(spark, data_dir):
             assert {(row.own_factor, row.deseasonalized) for row in rows} == {(None, None)}
         elif len(rows) >= 56:
             _, seasonal = brute_force.weekly_parts([row.orders for row in rows])
-            assert [row.orders / row.deseasonalized for row in rows] == pytest.approx(seasonal, rel=1e-5)
+            factors = [row.orders / row.deseasonalized for row in rows]
+            assert factors == pytest.approx(seasonal, rel=1e-5)
 
 
 def test_misses_are_filled_forward_and_then_backward(spark):
-    market = spark.createDataFrame([(day(1), 1.1, "of a"), (day(3), 0.9, "of a")], schemas.CATEGORY_HISTORY)
+    sales = [(day(1), 1.1, "of a"), (day(3), 0.9, "of a")]
+    market = spark.createDataFrame(sales, schemas.CATEGORY_HISTORY)
     found = seasonality.look_up_same_day(series_of(spark, a=[1] * 4, b=[1]), market, "sales")
     assert column(found, "sales", "art", "date") == [1.1, 1.1, 1.1, 0.9, None]
     sources = ["backward", "direct", "forward", "direct", "none"]
@@ -96,9 +100,10 @@ def test_misses_are_filled_forward_and_then_backward(spark):
 
 
 def test_the_job_equals_its_steps_put_together_by_hand(spark, data_dir):
+    factors = queries.category_seasonal_factors(spark, data_dir)
     market = {
         (row.category, row.period.month, row.period.day): row.seasonal_factor
-        for row in queries.category_seasonal_factors(spark, data_dir).where("year(period) = 2024").collect()
+        for row in factors.where("year(period) = 2024").collect()
     }
     expected = {}
     own = queries.deseasonalize_forecast(spark, data_dir)
@@ -121,9 +126,10 @@ def test_the_job_equals_its_steps_put_together_by_hand(spark, data_dir):
 
 def test_the_skip_report_lists_exactly_the_unchanged_series(spark, odd_dir):
     adjusted = queries.seasonal_correction_job(spark, odd_dir)
-    changed = adjusted.groupBy("category", "art").agg(F.expr("any(orders != adjusted_orders) AS changed"))
+    changed = F.expr("any(orders != adjusted_orders) AS changed")
+    unchanged = adjusted.groupBy("category", "art").agg(changed).where("NOT changed")
     skipped = queries.seasonal_skip_report(spark, odd_dir).where("level = 'product'")
-    assert_same_rows(skipped.select("category", "art"), changed.where("NOT changed").drop("changed"))
+    assert_same_rows(skipped.select("category", "art"), unchanged.drop("changed"))
 
 
 def test_the_job_swaps_the_pattern_and_reports_what_it_skips(spark, tmp_path):
@@ -132,7 +138,8 @@ def test_the_job_swaps_the_pattern_and_reports_what_it_skips(spark, tmp_path):
     market = series_of(spark, good=weeks, short=weeks, broken=weeks, young=[1] * 6)
     write_csv(market.selectExpr("category", "orders AS sales", "date AS period"), history)
     weeks = [10 * factor for factor in OWN_WEEK * 8]
-    write_csv(series_of(spark, good=weeks, short=[1] * 6, broken=[*weeks, inf], young=weeks), forecast)
+    predicted = series_of(spark, good=weeks, short=[1] * 6, broken=[*weeks, inf], young=weeks)
+    write_csv(predicted, forecast)
 
     report = run_seasonal_correction(spark, history, forecast, output)
 

@@ -64,7 +64,8 @@ def test_every_pair_of_categories_has_its_distance(spark, data_dir, tile_size):
     curves, _ = market_curves(data_dir)
     pairs = combinations(sorted(curves), 2)
     expected = {(a, b): warped_distance(curves[a], curves[b]) for a, b in pairs}
-    assert distances_by_key(shapes.category_dtw_distances(spark, data_dir)) == pytest.approx(expected)
+    found = shapes.category_dtw_distances(spark, data_dir)
+    assert distances_by_key(found) == pytest.approx(expected)
 
 
 def test_nearest_categories(spark, data_dir, tile_size):
@@ -94,7 +95,8 @@ def test_many_curves_get_nearly_their_nearest_even_if_a_third_are_equal(spark):
     found = approximate_neighbours(curve_set(spark, points), 5).orderBy("name", "rank").toPandas()
 
     assert list(found["rank"]) == [1, 2, 3, 4, 5] * 4500
-    assert (found.name != found.neighbour).all() and not found.duplicated(["name", "neighbour"]).any()
+    assert (found.name != found.neighbour).all()
+    assert not found.duplicated(["name", "neighbour"]).any()
     assert (np.diff(found.distance.to_numpy().reshape(-1, 5)) >= 0).all()
     assert (found.distance[found.name >= "03000"] == 0).all()
     checked = found[: 5 * 400].astype({"name": int, "neighbour": int})
@@ -130,7 +132,8 @@ def test_planted_clusters_are_recovered_in_any_row_order(spark):
 
 def test_equal_curves_make_fewer_clusters(spark):
     clusters = cluster_curves(curve_set(spark, np.tile(np.eye(2), (5, 1))))
-    assert [row[1:] for row in tuples(clusters.groupBy("medoid", "distance").count())] == [(0, 5)] * 2
+    sizes = tuples(clusters.groupBy("medoid", "distance").count())
+    assert [row[1:] for row in sizes] == [(0, 5)] * 2
 
 
 @pytest.mark.parametrize(

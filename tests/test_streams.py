@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -59,25 +60,22 @@ def deliver_in_pieces(data_dir: str, dataset: str, inbox: Path, follow: Callable
 
 def test_daily_totals(spark, odd_dir, schema, inbox, feed):
     table = MonthlyTable(spark, schema, "totals")
-    deliver_in_pieces(
-        odd_dir, "order_feed", inbox, lambda run: order_feed.follow_daily_totals(feed, table, run)
-    )
+    follow = partial(order_feed.follow_daily_totals, feed, table)
+    deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(table.read(), run_sql(odd_dir, streams_sql.FEED_TOTALS))
 
 
 def test_cleaned_demand(spark, odd_dir, schema, inbox, feed):
     tables = [MonthlyTable(spark, schema, name) for name in ("totals", "cleaned")]
-    deliver_in_pieces(
-        odd_dir, "order_feed", inbox, lambda run: order_feed.follow_cleaned_demand(feed, *tables, run)
-    )
+    follow = partial(order_feed.follow_cleaned_demand, feed, *tables)
+    deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(tables[1].read(), run_sql(odd_dir, streams_sql.CLEANED_FEED))
 
 
 def test_demand_levels(spark, odd_dir, schema, inbox, feed):
     tables = MonthlyTable(spark, schema, "totals"), Table(spark, schema, "levels")
-    deliver_in_pieces(
-        odd_dir, "order_feed", inbox, lambda run: order_feed.follow_demand_levels(feed, *tables, run)
-    )
+    follow = partial(order_feed.follow_demand_levels, feed, *tables)
+    deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(tables[1].read(), run_sql(odd_dir, streams_sql.DEMAND_LEVELS))
 
 
@@ -95,7 +93,7 @@ def test_forecast_error(spark, odd_dir, schema, inbox, feed):
 def test_plan_updates(spark, odd_dir, inbox):
     plans = stored_plans(spark, odd_dir, ("art", "date"))
     calls = stream_parquet(spark, str(inbox), schemas.PLAN_UPDATES)
-    deliver_in_pieces(odd_dir, "plan_updates", inbox, lambda run: follow_plan_updates(calls, plans, run))
+    deliver_in_pieces(odd_dir, "plan_updates", inbox, partial(follow_plan_updates, calls, plans))
     assert_same_rows(plans.read(), run_sql(odd_dir, tables_sql.CORRECTED_PLANS))
 
 
@@ -131,9 +129,24 @@ def test_each_order_file_counts_once(spark, schema, inbox):
     os.utime(inbox / "old.csv", (1e9, 1e9))
     work_off(inbox, follow)
 
-    assert tuples(table.read().drop("last_batch")) == [("a", day(0), 6, 6, 3), ("b", day(31), 1, 1, 1)]
+    totals = tuples(table.read().drop("last_batch"))
+    assert totals == [("a", day(0), 6, 6, 3), ("b", day(31), 1, 1, 1)]
     rejected = spark.read.parquet(quarantine).collect()
     assert sorted((Path(row.file).name, row.status) for row in rejected) == [
         ("blank.csv", "empty"),
         ("faulty.csv", "bad_date"),
     ]
+
+
+def test_copies_of_a_line_are_thinned_out_before_the_shuffle(spark, schema, inbox, feed):
+    copies = spark.range(30_000, numPartitions=1).selectExpr(
+        "7L AS feed_id", "'a' AS art", "DATE '2024-01-01' AS date", "2D AS orders", "'' AS category"
+    )
+    copies.write.mode("append").parquet(str(inbox))
+    table, run = MonthlyTable(spark, schema, "totals"), StreamRun(str(inbox.parent / "checkpoint"))
+    stream = order_feed.follow_daily_totals(feed, table, run)
+    stream.awaitTermination()
+
+    assert tuples(table.read()) == [("a", day(0), 2, "", 1)]
+    operators = {state.operatorName: state for state in stream.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, column, day, series_of
 def test_encodings_of_known_rows(spark):
     rows = [("a", day(0), 2.0, None), ("a", day(1), 4.0, None), ("b", day(0), 12.0, "b")]
     encodings = TargetEncodings.fit(spark.createDataFrame(rows, schemas.ORDERS))
-    asked = spark.createDataFrame([("a", None), ("b", "b"), ("c", "a")], "art STRING, category STRING")
+    asked = spark.createDataFrame([("a", None), ("b", "b"), ("c", "a")], ["art", "category"])
     encoded = encodings.apply(asked)
     assert column(encoded, "art_encoded", "art") == pytest.approx([4.526997, 8.943007, 6])
     assert column(encoded, "category_encoded", "art") == pytest.approx([5.452723, 7.021944, 6])
