@@ -115,6 +115,18 @@ def clean_totals(totals: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataF
     return smooth_spikes(trim_days(totals), threshold).select(*schemas.ORDERS.names)
 
 
+def clean_since(totals: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
+    """Trim and smooth totals, but keep only the rows that new lines can have changed.
+
+    The column ``since`` holds the date of each product's earliest new line. The rows just before
+    that date are kept too, as they may be spikes with a new neighbour.
+    """
+    last_neighbour = F.lead("date", max(_NEIGHBOURS.values())).over(product_timeline())
+    days = trim_days(totals).withColumn("_last_neighbour", last_neighbour)
+    in_reach = F.expr("_last_neighbour IS NULL OR _last_neighbour >= since")
+    return smooth_spikes(days, threshold).where(in_reach).drop("_last_neighbour", "since")
+
+
 def prepare_demand(lines: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
     """Turn order lines into demand: summed per day, trimmed before the first sale, smoothed."""
     return clean_totals(daily_totals(lines), threshold)

@@ -1,5 +1,7 @@
 """Reports on raw order lines: what cleaning will do to them, and how much history they give."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +17,15 @@ from shelfcast.operators.demand import (
 from shelfcast.operators.lookup import Lookup
 from shelfcast.workspace import checkpointed
 
-ISSUES = (
-    "null_art",
-    "null_date",
-    "null_category",
-    "missing_orders",
-    "negative_orders",
-    "unknown_category",
-    "repeated_line",
-    "before_first_sale",
-    "late_line",
-)
+_FAULTY_VALUES = {
+    "null_art": "art IS NULL",
+    "null_date": "date IS NULL",
+    "null_category": "category IS NULL",
+    "missing_orders": "orders IS NULL",
+    "negative_orders": "orders < 0",
+    "unknown_category": "category IS NOT NULL AND listed IS NULL",
+}
+ISSUES = (*_FAULTY_VALUES, "repeated_line", "before_first_sale", "late_line")
 
 _REPORTED_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -37,10 +37,9 @@ def audit_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     with a lower ``line_id`` has a later date.
     """
     lines = schemas.conform(lines, schemas.ORDER_LINES).withColumn("orders", nan_to_null("orders"))
-    days = checkpointed(_issues_per_day(lines, catalog))
-    counts = days.select("art", *ISSUES).unionByName(
-        _late_lines_of_mixed_days(lines, days), allowMissingColumns=True
-    )
+    timing = checkpointed(_issues_of_timing(lines))
+    parts = [_issues_of_values(lines, catalog), timing, _late_lines_of_mixed_days(lines, timing)]
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     per_product = counts.groupBy("art").agg(*[F.sum(issue).alias(issue) for issue in ISSUES])
     rows = [
         f"named_struct('issue', '{issue}', 'lines', coalesce(sum({issue}), 0L),"
@@ -51,53 +50,52 @@ def audit_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return report.select(F.inline("report"))
 
 
-def _issues_per_day(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Issue counts per product and day. ``late_line`` covers the days that are late as a whole."""
-    copies = lines.groupBy("art", "date", "orders", "category").agg(
-        F.count("*").alias("lines"),
-        F.min("line_id").alias("first_id"),
-        F.max("line_id").alias("last_id"),
-    )
+def _issues_of_values(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Counts of the issues that equal lines show by themselves, for each set of equal lines."""
+    copies = lines.groupBy("art", "date", "orders", "category").agg(F.count("*").alias("lines"))
     listed = catalog.select("category", F.lit(True).alias("listed")).distinct()
-    conditions = {
-        "null_art": "art IS NULL",
-        "null_date": "date IS NULL",
-        "null_category": "category IS NULL",
-        "missing_orders": "orders IS NULL",
-        "negative_orders": "orders < 0",
-        "unknown_category": "category IS NOT NULL AND listed IS NULL",
-        "dated": "art IS NOT NULL AND date IS NOT NULL",
-        "sales": "date IS NOT NULL AND orders > 0",
+    counts = [f"if({test}, lines, 0) AS {issue}" for issue, test in _FAULTY_VALUES.items()]
+    marked = Lookup.computed(listed, ["category"]).attach(copies)
+    return marked.selectExpr("art", *counts, "lines - 1 AS repeated_line")
+
+
+def _issues_of_timing(lines: DataFrame) -> DataFrame:
+    """Per product, the lines before its first sale and those of days that are late as a whole.
+
+    A day with both timely and late lines gets a row of its own, with its ``date`` and the id that
+    its lines are ``late_after``.
+    """
+    newest_first = Window.partitionBy("art").orderBy(F.desc("date"))
+    all_days = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    limits = {
+        "first_sale": F.min(F.when(F.col("sold"), F.col("date"))).over(all_days),
+        "late_after": F.min("first_id").over(later_days),
     }
-    days = (
-        Lookup.computed(listed, ["category"])
-        .attach(copies)
+    is_mixed = F.expr("first_id <= late_after AND last_id > late_after")
+    mixed_day = [F.when(is_mixed, F.col(name)).alias(name) for name in ("date", "late_after")]
+    return (
+        usable_lines(lines)
         .groupBy("art", "date")
         .agg(
-            *[F.expr(f"sum(if({test}, lines, 0)) AS {name}") for name, test in conditions.items()],
-            F.expr("sum(lines - 1)").alias("repeated_line"),
-            F.min("first_id").alias("first_id"),
-            F.max("last_id").alias("last_id"),
+            F.count("*").alias("lines"),
+            F.max(is_positive("orders")).alias("sold"),
+            F.min("line_id").alias("first_id"),
+            F.max("line_id").alias("last_id"),
+        )
+        .withColumns(limits)
+        .groupBy("art", *mixed_day)
+        .agg(
+            F.expr("sum(if(date >= first_sale, 0, lines))").alias("before_first_sale"),
+            F.expr("sum(if(first_id > late_after, lines, 0))").alias("late_line"),
         )
-    )
-    so_far = product_timeline().rowsBetween(Window.unboundedPreceding, 0)
-    newest_first = Window.partitionBy("art").orderBy(F.desc("date"))
-    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumns(
-        {"sales": F.sum("sales").over(so_far), "late_after": F.min("first_id").over(later_days)}
-    ).withColumns(
-        {
-            "before_first_sale": F.expr("if(sales = 0, dated, 0)"),
-            "late_line": F.expr("if(first_id > late_after, dated, 0)"),
-        }
     )
 
 
-def _late_lines_of_mixed_days(lines: DataFrame, days: DataFrame) -> DataFrame:
+def _late_lines_of_mixed_days(lines: DataFrame, timing: DataFrame) -> DataFrame:
     """Only the few days with both timely and late lines need their lines looked at one by one."""
-    mixed = days.where("dated > 0 AND first_id <= late_after AND last_id > late_after")
-    limits = Lookup.of(mixed.select("art", "date", "late_after"), ["art", "date"])
-    late = limits.attach(lines.select("art", "date", "line_id"), "inner")
+    mixed = timing.where("date IS NOT NULL").select("art", "date", "late_after")
+    late = Lookup.of(mixed, ["art", "date"]).attach(lines.select("art", "date", "line_id"), "inner")
     return late.where("line_id > late_after").select("art", F.lit(1).alias("late_line"))
 
 

@@ -4,30 +4,65 @@ Record 0 is the header itself. A file without any record has one row in which al
 null. Fields are still in their quotes.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_text import header_names, split_fields, split_records
 from shelfcast.operators.lookup import Lookup
+from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
 
-# One task reads a file up to this size. If any file is larger, files are read in blocks.
+# One task reads a file up to this size. Larger files are read in blocks.
 WHOLE_FILE_LIMIT_BYTES = 64 * 2**20
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILE = "_metadata.file_path AS file"
 
-def has_large_file(spark: SparkSession, path: str) -> bool:
-    # Spark settles this filter from the listing, so no small file is opened.
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_LIMIT_BYTES
-    return not spark.read.format("binaryFile").load(path).where(is_large).isEmpty()
+
+def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """One row per file that has any bytes. A file is opened only if its content is asked for."""
+    return reader.format("binaryFile").schema(_BINARY_FILE).load(path)
+
+
+def has_large_file(scan: DataFrame) -> bool:
+    return not scan.where(_is_large()).isEmpty()
+
+
+def contents_of(scan: DataFrame) -> DataFrame:
+    """Each ``file`` with its ``content``, which is null for a file that is too large."""
+    small = scan.where(~_is_large()).selectExpr(_FILE, "string(content) AS content")
+    return small.unionByName(scan.where(_is_large()).selectExpr(_FILE), allowMissingColumns=True)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file or of all files in a folder."""
-    if has_large_file(spark, path):
-        return records_of_lines(read_lines(spark.read, path))
-    files = spark.read.text(path, wholetext=True)
-    return records_of_contents(files.selectExpr("_metadata.file_path AS file", "value AS content"))
+    scan = scan_files(spark.read, path)
+    small = contents_of(scan).where("content IS NOT NULL").union(files_without_bytes(scan))
+    if not has_large_file(scan):
+        return records_of_contents(small)
+    return records_of_contents(small).union(read_in_blocks(spark, path, _is_large()))
+
+
+def records_of_batch(contents: DataFrame, path: str) -> DataFrame:
+    """The records of one batch of a stream's ``contents_of`` the folder ``path``."""
+    contents = checkpointed(contents)
+    records = records_of_contents(contents.where("content IS NOT NULL"))
+    # A batch is limited in bytes, so it has few large files.
+    large = [row.file for row in contents.where("content IS NULL").collect()]
+    if not large:
+        return records
+    in_batch = F.col("_metadata.file_path").isin(large)
+    return records.union(read_in_blocks(contents.sparkSession, path, in_batch))
+
+
+def files_without_bytes(scan: DataFrame) -> DataFrame:
+    """The ``file`` and empty ``content`` of the files that Spark has listed but passes over."""
+    names = pa.array([name.replace(":///", ":/", 1) for name in scan.inputFiles()], pa.string())
+    listed = scan.sparkSession.createDataFrame(pa.table({"file": names}))
+    scanned = scan.selectExpr(_FILE).coalesce(task_count(scan.sparkSession))
+    return checkpointed(listed.join(scanned, "file", "anti")).withColumn("content", F.lit(""))
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
@@ -43,16 +78,13 @@ def records_of_contents(files: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``line``s of text files in their order, with their ``file`` and their ``block`` of it."""
-    return reader.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
+def read_in_blocks(spark: SparkSession, path: str, chosen: Column | None = None) -> DataFrame:
+    """The records of all files or those ``chosen`` by ``_metadata``, read a block per task."""
+    chosen = F.lit(True) if chosen is None else chosen
+    text = spark.read.text(path, lineSep="\n").where(chosen)
+    placed = _place_lines(
+        text.selectExpr(_FILE, "_metadata.file_block_start AS block", "value AS line")
     )
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records in the result of ``read_lines``. No task has to hold more than a block."""
-    placed = _place_lines(lines)
     pieces = placed.where("continues OR has_text")
     is_whole = F.expr("NOT continues AND flips = 0")
     parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
@@ -66,7 +98,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     first_records = records.where("record_no = 0").select(
         "file", header_names(F.col("record")).alias("header")
     )
-    files = placed.select("file").distinct()
+    files = scan_files(spark.read, path).where(chosen).selectExpr(_FILE)
     headers = Lookup.computed(files.join(first_records, "file", "left"), ["file"])
     return (
         headers.attach(records)
@@ -75,6 +107,11 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_large() -> Column:
+    # Spark settles a filter on this from the listing, without opening a file.
+    return F.col("_metadata.file_size") > WHOLE_FILE_LIMIT_BYTES
+
+
 def _place_lines(lines: DataFrame) -> DataFrame:
     """Tell for each line whether it ``continues`` a quoted field, and its ``record_no``.
 

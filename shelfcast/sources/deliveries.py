@@ -18,7 +18,6 @@ from shelfcast.functions import csv_text
 from shelfcast.functions.dates import parse_day
 from shelfcast.functions.text import stored_name_of
 from shelfcast.operators.lookup import Lookup
-from shelfcast.session import task_count
 from shelfcast.sources.csv_records import read_records, records_of_contents
 from shelfcast.sources.paths import StoragePath
 from shelfcast.workspace import checkpointed
@@ -98,23 +97,7 @@ def accept_files(records: DataFrame, schema: T.StructType, quarantine: str) -> D
 
 def ingest_folder(spark: SparkSession, folder: str, kind: str, quarantine: str) -> DataFrame:
     """Load a folder of files of one of the ``KINDS``; see ``accept_files``."""
-    records = read_records(spark, folder).unionByName(blank_files(spark, folder))
-    return accept_files(records, KINDS[kind], quarantine)
-
-
-def blank_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Records for the files without a single character, which Spark's readers pass over."""
-    scan = spark.read.format("binaryFile").load(folder)
-    names = [name.replace(":///", ":/", 1) for name in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
-    size, mark = F.col("_metadata.file_size"), csv_text.BYTE_ORDER_MARK.encode()
-    longer, short_but_written = (
-        scan.where(test).select(F.col("_metadata.file_path").alias("file"))
-        for test in (size > len(mark), (size <= len(mark)) & (F.col("content") != mark))
-    )
-    written = longer.union(short_but_written).coalesce(task_count(spark))
-    blank = listed.join(written, "file", "anti")
-    return records_of_contents(checkpointed(blank).withColumn("content", F.lit("")))
+    return accept_files(read_records(spark, folder), KINDS[kind], quarantine)
 
 
 def unpack_contents(files: DataFrame, folder: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from shelfcast.functions.text import quoted, stored_name, string_literal
 from shelfcast.operators.loading import (
     align_by_name,
+    changed_rows,
     incoming_rows,
     key_conflicts,
     rename_by_position,
@@ -244,6 +245,11 @@ class MonthlyTable(_CatalogTable):
             kept = self.read(months).join(rows, self._required_key(), "anti")
             self.overwrite_months(kept.unionByName(rows))
 
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """``upsert`` for rows of which many are stored already. Their months are not rewritten."""
+        rows = checkpointed(rows)
+        self.upsert(changed_rows(rows, self.read(self.months_of(rows)), self._required_key()))
+
     def overwrite_months(self, rows: DataFrame, arrange: bool = True) -> None:
         """Replace each month that occurs in ``rows``. Skip ``arrange`` if they are ``by_month``."""
         rows = align_by_name(rows, self.read().schema)

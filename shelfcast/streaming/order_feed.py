@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators import accuracy, demand
 from shelfcast.operators.feature_spec import EWM_ALPHAS
-from shelfcast.operators.loading import changed_rows
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sources.tables import MonthlyTable, Table
 from shelfcast.streaming.runs import StreamRun
@@ -40,18 +39,14 @@ def follow_cleaned_demand(
     cleaned again from their raw days, which are kept in ``totals``.
     """
 
-    def clean(days: DataFrame) -> DataFrame:
-        trimmed = demand.trim_days(days).selectExpr(*_KEY, "orders AS total", "orders")
-        return demand.smooth_spikes(trimmed, threshold)
-
     def store(days: DataFrame, _: int) -> None:
-        products = _store_days(days, totals)
-        fresh = clean(products.attach(totals.read(), "semi"))
-        cleaned.upsert(changed_rows(fresh, products.attach(cleaned.read(), "semi"), _KEY))
+        raw = _store_days(days, totals).attach(totals.read(), "inner")
+        revised = demand.clean_since(raw.withColumn("total", F.col("orders")), threshold)
+        cleaned.upsert_changed(revised)
 
     stream = _running_totals(feed).select(*_KEY, "orders", "sold")
     totals.create(stream.schema, _KEY)
-    cleaned.create(clean(totals.read()).schema, _KEY)
+    cleaned.create({"art": "STRING", "date": "DATE", "total": "DOUBLE", "orders": "DOUBLE"}, _KEY)
     return run.start(stream, store)
 
 
@@ -120,7 +115,7 @@ def _running_totals(feed: DataFrame) -> DataFrame:
 
 
 def _store_days(days: DataFrame, totals: MonthlyTable) -> Lookup:
-    """Upsert the changed days and return the products that they belong to."""
+    """Upsert the changed days. Returns their products, each with its earliest as ``since``."""
     days = checkpointed(days)
     totals.upsert(days)
-    return Lookup.computed(days.select("art").distinct(), ["art"])
+    return Lookup.computed(days.groupBy("art").agg(F.min("date").alias("since")), ["art"])

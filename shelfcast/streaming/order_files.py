@@ -33,16 +33,18 @@ def follow_order_files(
     stop adds nothing. Rejected files are listed by batch under ``quarantine``.
     """
 
-    def store(lines: DataFrame, batch: int) -> None:
-        records = csv_records.records_of_lines(lines)
+    def store(files: DataFrame, batch: int) -> None:
+        records = csv_records.records_of_batch(files, folder)
         accepted = deliveries.accept_files(records, schemas.ORDERS, f"{quarantine}/batch={batch}")
-        # Files without a character are in no batch, so they are listed under a number of their own.
-        blank = deliveries.blank_files(table.spark, folder)
-        deliveries.quarantine_files(blank, schemas.ORDERS, f"{quarantine}/batch=-1")
+        # Files without a byte are in no batch, so they are listed under a number of their own.
+        blank = csv_records.files_without_bytes(csv_records.scan_files(table.spark.read, folder))
+        no_records = csv_records.records_of_contents(blank)
+        deliveries.quarantine_files(no_records, schemas.ORDERS, f"{quarantine}/batch=-1")
         _add_once(table, _totals(accepted), batch)
 
     table.create(_COLUMNS, _KEY)
-    return run.start(csv_records.read_lines(file_stream(table.spark), folder), store)
+    arrivals = csv_records.scan_files(file_stream(table.spark), folder)
+    return run.start(csv_records.contents_of(arrivals), store)
 
 
 def _totals(records: DataFrame) -> DataFrame:

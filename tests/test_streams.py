@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast import schemas
 from shelfcast.queries import streams_sql, tables_sql
 from shelfcast.queries.tables import stored_plans
+from shelfcast.sources import csv_records
 from shelfcast.sources.datasets import read_dataset, stream_parquet
 from shelfcast.sources.tables import MonthlyTable, Table
 from shelfcast.streaming import order_feed
@@ -112,7 +113,9 @@ def test_a_running_stream_picks_up_new_files(spark, odd_dir, schema, inbox, feed
     assert_same_rows(tables[1].read(), run_sql(odd_dir, streams_sql.CLEANED_FEED))
 
 
-def test_each_order_file_counts_once(spark, schema, inbox):
+@pytest.mark.parametrize("whole_file_limit", [2**20, 70])
+def test_each_order_file_counts_once(spark, schema, inbox, monkeypatch, whole_file_limit):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_LIMIT_BYTES", whole_file_limit)
     table, quarantine = MonthlyTable(spark, schema, "totals"), str(inbox.parent / "quarantine")
 
     def follow(run):
