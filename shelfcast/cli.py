@@ -3,11 +3,14 @@
 import argparse
 import datetime
 import importlib
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast import queries
 from shelfcast.operators.feature_spec import FeatureSpec
 from shelfcast.operators.publishing import Publication
 from shelfcast.operators.seasonality import REFERENCE_YEAR
@@ -16,6 +19,7 @@ from shelfcast.plans.forecast_job import ForecastSettings, run_forecast
 from shelfcast.plans.scheduled_chain import run_chain
 from shelfcast.plans.seasonal_job import run_seasonal_correction
 from shelfcast.session import build_session
+from shelfcast.sources.database import Database
 from shelfcast.sources.tables import Table
 
 _INPUTS = "An input is headed CSV, a path ending in .parquet, or table:<name>."
@@ -48,12 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     for job in (forecast, correct):
         job.add_argument("--output", required=True, help="folder to overwrite with CSV")
     chain.add_argument("--table", required=True, nargs=2, metavar=("SCHEMA", "NAME"))
+    chain.add_argument("--database", help="JDBC URL; without it, the table is in Spark's catalog")
     for job in (forecast, correct, chain):
         job.add_argument("--work-dir", help="new shared folder; give it again to resume the run")
 
-    query = commands.add_parser("query", help="run a function of shelfcast.queries")
+    purposes = [f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in _queries().items()]
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query; its --help lists them",
+        epilog="\n".join(purposes),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(run=_query)
-    query.add_argument("function", type=_query_named, help="such as demand.spike_report")
+    query.add_argument("name", choices=_queries(), metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of Parquet datasets")
     query.add_argument("--output", help="new folder for Parquet; without it, some rows are shown")
     return parser
@@ -62,21 +73,27 @@ def _parser() -> argparse.ArgumentParser:
 def _add_forecast_options(job: argparse.ArgumentParser) -> None:
     default = ForecastSettings()
     search, publication = default.search, default.publication
-    span = {"nargs": 2, "metavar": ("LOW", "HIGH")}
     job.add_argument("--orders", required=True, help="raw order lines")
     job.add_argument("--holidays", help="holiday dates; without them, the fixed public holidays")
-    job.add_argument("--spike-threshold", type=float, default=default.spike_threshold)
-    job.add_argument("--frame-gap", type=int, default=default.features.gap)
-    job.add_argument("--trees", type=int, default=search.trees, **span)
-    job.add_argument("--depth", type=int, default=search.depth, **span)
-    job.add_argument("--learning-rate", type=float, default=search.learning_rate, **span)
-    job.add_argument("--min-leaf-rows", type=int, default=search.min_leaf_rows, **span)
-    job.add_argument("--input-share", type=float, default=search.input_share_per_split, **span)
-    job.add_argument("--trials", type=int, default=search.trials)
-    job.add_argument("--blocks", type=int, default=default.blocks, help="31-day blocks to predict")
-    job.add_argument("--uplift", type=float, default=publication.uplift)
-    job.add_argument("--days-earlier", type=int, default=publication.days_earlier)
     job.add_argument("--end-date", type=datetime.date.fromisoformat, help="last day to publish")
+    for flag, value, meaning in [
+        ("--spike-threshold", default.spike_threshold, "daily orders above this are smoothed"),
+        ("--frame-gap", default.features.gap, "how many rows back the rolling frames end"),
+        ("--trials", search.trials, "how many model sizes to try"),
+        ("--blocks", default.blocks, "how many 31-day blocks to predict"),
+        ("--uplift", publication.uplift, "factor on the published quantities"),
+        ("--days-earlier", publication.days_earlier, "lead of the published dates"),
+    ]:
+        job.add_argument(flag, type=type(value), default=value, help=f"{meaning} ({value})")
+    for flag, span, meaning in [
+        ("--trees", search.trees, "number of trees"),
+        ("--depth", search.depth, "depth of a tree"),
+        ("--learning-rate", search.learning_rate, "weight of each further tree"),
+        ("--min-leaf-rows", search.min_leaf_rows, "fewest rows in a leaf"),
+        ("--input-share", search.input_share_per_split, "share of the inputs tried at a split"),
+    ]:
+        ends = {"nargs": 2, "metavar": ("LOW", "HIGH"), "type": type(span[0])}
+        job.add_argument(flag, default=span, help=f"range of the {meaning} {span}", **ends)
 
 
 def _settings(options: argparse.Namespace) -> ForecastSettings:
@@ -97,12 +114,16 @@ def _settings(options: argparse.Namespace) -> ForecastSettings:
     )
 
 
-def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    topic, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"shelfcast.queries.{topic}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions in ``shelfcast.queries`` that return rows, as ``<topic>.<name>``."""
+    found = {}
+    for topic in pkgutil.iter_modules(queries.__path__):
+        module = importlib.import_module(f"{queries.__name__}.{topic.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and inspect.signature(function).return_annotation is DataFrame:
+                found[f"{topic.name}.{name}"] = function
+    return found
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,11 +149,15 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _chain(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.database:
+        table = Database(spark, options.database).table(*options.table)
+    else:
+        table = Table(spark, *options.table)
     run_chain(
         spark,
         options.orders,
         options.history,
-        Table(spark, *options.table),
+        table,
         options.holidays,
         _settings(options),
         options.reference_year,
@@ -141,7 +166,7 @@ def _chain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.function(spark, options.data)
+    result = _queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

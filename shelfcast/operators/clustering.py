@@ -33,6 +33,24 @@ def cluster_curves(curves: CurveSet, clusters: int = CLUSTERS, band: int = BAND)
         medoids = improved
 
 
+def cluster_profiles(points: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per cluster and month: its ``members``, their ``sales``, and the band of their curves.
+
+    ``points`` are the ``curves.curve_points`` of the curves that ``clusters`` assigns.
+    """
+    return (
+        points.join(clusters, "name")
+        .groupBy("medoid", "month")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("total").alias("sales"),
+            F.min("standardized").alias("lowest"),
+            F.avg("standardized").alias("mean"),
+            F.max("standardized").alias("highest"),
+        )
+    )
+
+
 def _assign(curves: CurveSet, medoids: Medoids, band: int) -> DataFrame:
     """Add each curve's nearest ``medoid`` and its ``distance``. A medoid is always its own."""
     names = sorted(medoids)

@@ -1,6 +1,6 @@
 """Getting incoming rows ready for a stored table: their values, their columns and their keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,14 @@ from shelfcast.operators.lookup import Lookup
 from shelfcast.schemas import SchemaError
 
 
+class KeyViolation(ValueError):
+    """Rows would break a table's key. ``conflicts`` lists the keys at fault."""
+
+    def __init__(self, table: str, conflicts: DataFrame):
+        super().__init__(f"the rows offered to {table} have null, repeated or already stored keys")
+        self.conflicts = conflicts
+
+
 def incoming_rows(
     rows: DataFrame, target: T.StructType, by_position: bool = False, clean: bool = True
 ) -> DataFrame:
@@ -80,12 +88,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
     return latest.select(*key, "latest.*")
 
 
-def key_conflicts(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that keep ``rows`` from being added to ``stored``: incomplete, taken or repeated."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("offered"))
-    taken = stored.select(*key, F.lit(True).alias("is_stored"))
-    marked = counts.join(taken, list(key), "left")
-    return marked.where(~has_key(key) | F.col("is_stored") | (F.col("offered") > 1))
+def require_key(
+    rows: DataFrame, key: Sequence[str], table: str, stored: DataFrame | None = None
+) -> None:
+    """Raise ``KeyViolation`` if a key of ``rows`` is incomplete, repeated or among ``stored``."""
+    conflicts = _key_conflicts(rows, rows.limit(0) if stored is None else stored, key)
+    if not conflicts.isEmpty():
+        raise KeyViolation(table, conflicts.select(*key))
 
 
 def key_violations(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -94,9 +103,7 @@ def key_violations(rows: DataFrame, stored: DataFrame, key: Sequence[str], order
     The reason is the first that applies of ``null_key``, ``stored_key`` and ``repeated_key``. Of
     the rows that share a new key, the first in ``order`` is not at fault.
     """
-    keyed = rows.select(order, *key).where(has_key(key))
-    firsts = keyed.groupBy(*key).agg(F.min(order).alias("first"))
-    conflicts = key_conflicts(keyed, stored, key).join(firsts, list(key))
+    conflicts = _key_conflicts(rows.where(has_key(key)), stored, key, F.min(order).alias("first"))
     reason = (
         F.when(~has_key(key), "null_key")
         .when(F.col("is_stored"), "stored_key")
@@ -106,6 +113,42 @@ def key_violations(rows: DataFrame, stored: DataFrame, key: Sequence[str], order
     return marked.select(order, *key, reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def _key_conflicts(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    counts = rows.groupBy(*key).agg(F.count("*").alias("offered"), *aggregates)
+    taken = stored.select(*key, F.lit(True).alias("is_stored"))
+    marked = counts.join(taken, list(key), "left")
+    return marked.where(~has_key(key) | F.col("is_stored") | (F.col("offered") > 1))
+
+
+def updated_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, with the non-null values of ``changes`` set on those with their key."""
+    return _merged(stored, changes, key, "left", lambda new: new.isNotNull())
+
+
+def upserted_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with the columns of ``changes`` set, nulls included, and the new rows."""
+    return _merged(stored, changes, key, "full", lambda _: F.col("_new").isNotNull())
+
+
+def _merged(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    how: str,
+    takes_effect: Callable[[Column], Column],
+) -> DataFrame:
+    values = {name: F.col("_new")[name] for name in changes.columns if name not in key}
+    updates = {
+        name: F.when(takes_effect(new), new).otherwise(F.col(quoted(name)))
+        for name, new in values.items()
+    }
+    packed = changes.select(*key, F.struct(*map(quoted, values)).alias("_new"))
+    merged = stored.join(packed, list(key), how).withColumns(updates)
+    return merged.select(*map(quoted, stored.columns))
+
+
 def changed_rows(fresh: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``fresh`` that are not stored exactly as they are."""
     tests = [

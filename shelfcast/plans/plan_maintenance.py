@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import loading, plan_updates
-from shelfcast.sources.tables import KeyViolation, Table
+from shelfcast.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def offer_uploads(table: Table, uploads: DataFrame) -> DataFrame:
     cleaned = loading.clean_values(uploads)
     try:
         table.append(cleaned.drop("upload_id"), clean=False)
-    except KeyViolation as refusal:
+    except loading.KeyViolation as refusal:
         log.warning("%s", refusal)
         refused = cleaned
     else:

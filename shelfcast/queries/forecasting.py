@@ -61,6 +61,13 @@ def train_demand_model(
     return fitted.select("art", "date", "orders", "prediction")
 
 
+def model_input_importance(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
+    """How much the trained model owes to each of its inputs, to see which are worth keeping."""
+    return train_model(_model_data(spark, data_dir), boosting).importances()
+
+
 def early_stopping_curve(
     spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import curves
-from shelfcast.operators.clustering import cluster_curves
+from shelfcast.operators.clustering import cluster_curves, cluster_profiles
 from shelfcast.operators.neighbours import approximate_neighbours
 from shelfcast.operators.similarity import CurveSet, distance_table, nearest_curves
 from shelfcast.sources.datasets import read_dataset
+from shelfcast.workspace import checkpointed
 
 
 def category_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,13 @@ def category_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_curves(_categories(spark, data_dir)).withColumnRenamed("name", "category")
 
 
+def category_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly shape of each group of categories, which shows in which season it sells."""
+    history = read_dataset(spark, data_dir, "category_history")
+    monthly = checkpointed(curves.category_curves(history))
+    return cluster_profiles(curves.curve_points(monthly), cluster_curves(CurveSet.of(monthly)))
+
+
 def sku_nearest_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market category whose curve each product follows most closely, however it is filed."""
     months = curves.month_axis(read_dataset(spark, data_dir, "category_history"), "period")

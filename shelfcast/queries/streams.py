@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast import schemas
 from shelfcast.operators.plan_updates import PLAN_KEY
 from shelfcast.queries.files import delivery_folders
-from shelfcast.queries.tables import stored_plans
+from shelfcast.queries.tables import PLAN_COLUMNS
 from shelfcast.sources.datasets import dataset_path, read_dataset, stream_parquet
 from shelfcast.sources.tables import MonthlyTable, Table, scratch_schema
 from shelfcast.streaming import order_feed
@@ -49,7 +49,9 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_plan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plans after a stream of corrections, in which no older call undoes a newer one."""
-    plans = stored_plans(spark, data_dir, PLAN_KEY)
+    plans = MonthlyTable(spark, scratch_schema(spark, "stream"), "sku_plans")
+    plans.create(PLAN_COLUMNS, PLAN_KEY)
+    plans.overwrite_months(read_dataset(spark, data_dir, "sku_plans"))
     calls = stream_parquet(spark, dataset_path(data_dir, "plan_updates"), schemas.PLAN_UPDATES)
     follow_plan_updates(calls, plans, _run(spark)).awaitTermination()
     return plans.read()

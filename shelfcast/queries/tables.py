@@ -193,27 +193,19 @@ def table_truncate_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_round_trip(
-    spark: SparkSession,
-    data_dir: str,
-    database: Database | None = None,
-    schema: str = "APP",
-    text_type: str = "CLOB",
+    spark: SparkSession, data_dir: str, database: Database | None = None, schema: str = "APP"
 ) -> DataFrame:
     """A database table after an append, a replacement by the plans, and the same append again.
 
-    The defaults suit the embedded database; for PostgreSQL, pass a schema and the type ``TEXT``.
+    Without a ``database``, an embedded one stands in, which works in local mode only.
     """
-    database = database or embedded_database(spark)
-    own_types = {"STRING": text_type, "DOUBLE": "DOUBLE PRECISION"}
-    columns = {name: own_types.get(kind, kind) for name, kind in PLAN_COLUMNS.items()}
     plans = read_dataset(spark, data_dir, "sku_plans").select(*PLAN_COLUMNS)
     uploads = _uploaded_rows(spark, data_dir)
-
-    database.create_table(schema, "sku_plans", columns)
-    database.append(uploads, schema, "sku_plans")
-    database.replace(plans, schema, "sku_plans")
-    database.append(uploads, schema, "sku_plans")
-    return database.read(schema, "sku_plans", split_by="date")
+    table = (database or embedded_database(spark)).table(schema, "sku_plans").create(plans.schema)
+    table.append(uploads)
+    table.replace(plans)
+    table.append(uploads)
+    return table.read(split_by="date")
 
 
 def _uploaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ A table expects one writer at a time.
 
 import datetime
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfcast.functions.text import quoted, stored_name, string_literal
-from shelfcast.operators.loading import (
-    align_by_name,
-    changed_rows,
-    incoming_rows,
-    key_conflicts,
-    rename_by_position,
-)
+from shelfcast.operators import loading
 from shelfcast.schemas import require_columns
 from shelfcast.sources.paths import StoragePath
 from shelfcast.workspace import checkpointed, scratch_folder, unique_name
@@ -35,14 +29,6 @@ class MissingTable(LookupError):
     """A table that was to be dropped does not exist."""
 
 
-class KeyViolation(ValueError):
-    """Rows would break a table's key. ``conflicts`` lists the keys at fault."""
-
-    def __init__(self, table: str, conflicts: DataFrame):
-        super().__init__(f"the rows offered to {table} have null, repeated or already stored keys")
-        self.conflicts = conflicts
-
-
 class _CatalogTable:
     def __init__(self, spark: SparkSession, schema: str, name: str):
         self.spark = spark
@@ -90,6 +76,18 @@ class _CatalogTable:
             return key
         raise ValueError(f"{self.identifier} has no key to match rows by")
 
+    def _check_key(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        if key := self.key():
+            loading.require_key(rows, key, self.identifier, stored)
+
+    def _checked(self, changes: DataFrame) -> DataFrame:
+        """Changes in the table's types, computed once, and known to have one row per key."""
+        given = dict.fromkeys([*self._required_key(), *map(stored_name, changes.columns)])
+        aligned = loading.align_by_name(changes, self.read().schema)
+        changes = checkpointed(aligned.select(*map(quoted, given)))
+        self._check_key(changes)
+        return changes
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # The rows of a streaming batch belong to a session with its own view of the catalog.
         rows.sparkSession.catalog.refreshTable(self.identifier)
@@ -125,13 +123,13 @@ class Table(_CatalogTable):
     def append(self, rows: DataFrame, clean: bool = True) -> None:
         """Add rows, matching columns by name. If any row breaks the key, none is added."""
         stored = self.read()
-        rows = incoming_rows(rows, stored.schema, clean=clean)
+        rows = loading.incoming_rows(rows, stored.schema, clean=clean)
         self._check_key(rows, stored)
         self._insert(rows, overwrite=False)
 
     def replace(self, rows: DataFrame, clean: bool = True) -> None:
         """Replace all rows, matching columns by position."""
-        rows = incoming_rows(rows, self.read().schema, by_position=True, clean=clean)
+        rows = loading.incoming_rows(rows, self.read().schema, by_position=True, clean=clean)
         self._check_key(rows)
         self._rewrite(rows)
 
@@ -147,18 +145,18 @@ class Table(_CatalogTable):
             name: F.when(condition, value).otherwise(F.col(quoted(name)))
             for name, value in assignments.items()
         }
-        rows = align_by_name(stored.withColumns(updates), stored.schema)
+        rows = loading.align_by_name(stored.withColumns(updates), stored.schema)
         if set(assignments) & set(self.key()):
             self._check_key(rows)
         self._rewrite(rows)
 
     def update_by_key(self, changes: DataFrame) -> None:
         """Set the non-null values of ``changes`` on the rows with their key. Insert nothing."""
-        self._merge(changes, "left", lambda new: new.isNotNull())
+        self._rewrite(loading.updated_rows(self.read(), self._checked(changes), self.key()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Set the given columns, nulls included, on the rows with their key. Insert the rest."""
-        self._merge(rows, "full", lambda _: F.col("_new").isNotNull())
+        self._rewrite(loading.upserted_rows(self.read(), self._checked(rows), self.key()))
 
     def drop(self) -> None:
         if self.exists():
@@ -167,25 +165,6 @@ class Table(_CatalogTable):
         super().drop()
         self._own_version = None
 
-    def _merge(self, rows: DataFrame, how: str, takes_effect: Callable[[Column], Column]) -> None:
-        stored, key = self.read(), self._required_key()
-        given = [name for name in map(stored_name, rows.columns) if name not in key]
-        rows = checkpointed(align_by_name(rows, stored.schema))
-        self._check_key(rows)
-        packed = rows.select(*key, F.struct(*map(quoted, given)).alias("_new"))
-        updates = {}
-        for name in given:
-            new = F.col("_new")[name]
-            updates[name] = F.when(takes_effect(new), new).otherwise(F.col(quoted(name)))
-        merged = stored.join(packed, key, how).withColumns(updates)
-        self._rewrite(merged.select(*map(quoted, stored.columns)))
-
-    def _check_key(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        if key := self.key():
-            conflicts = key_conflicts(rows, rows.limit(0) if stored is None else stored, key)
-            if not conflicts.isEmpty():
-                raise KeyViolation(self.identifier, conflicts.select(*key))
-
     def _root(self) -> str:
         details = self._details()
         if details["provider"] != "parquet" or details.get("partition_columns"):
@@ -212,7 +191,8 @@ class Table(_CatalogTable):
 class MonthlyTable(_CatalogTable):
     """A keyed table partitioned by month, in which a change rewrites only the months it touches.
 
-    Spark swaps the months in once all of them are written, so a failed job changes nothing.
+    Rows with the same key must have the same ``day``. Spark swaps the months in once all of them
+    are written, so a job that fails before that changes nothing.
     """
 
     def __init__(self, spark: SparkSession, schema: str, name: str, day: str = "date"):
@@ -248,11 +228,18 @@ class MonthlyTable(_CatalogTable):
     def upsert_changed(self, rows: DataFrame) -> None:
         """``upsert`` for rows of which many are stored already. Their months are not rewritten."""
         rows = checkpointed(rows)
-        self.upsert(changed_rows(rows, self.read(self.months_of(rows)), self._required_key()))
+        stored = self.read(self.months_of(rows))
+        self.upsert(loading.changed_rows(rows, stored, self._required_key()))
+
+    def update_by_key(self, changes: DataFrame) -> None:
+        """Set the non-null values of ``changes`` on the rows with their key. Insert nothing."""
+        changes = self._checked(changes)
+        if months := self.months_of(changes):
+            self.overwrite_months(loading.updated_rows(self.read(months), changes, self.key()))
 
     def overwrite_months(self, rows: DataFrame, arrange: bool = True) -> None:
         """Replace each month that occurs in ``rows``. Skip ``arrange`` if they are ``by_month``."""
-        rows = align_by_name(rows, self.read().schema)
+        rows = loading.align_by_name(rows, self.read().schema)
         rows = self.by_month(rows) if arrange else rows
         self._insert(rows.withColumn(_MONTH, self._month), overwrite=True)
 
@@ -305,4 +292,4 @@ def run_query(
 ) -> DataFrame:
     """Run SQL with bound ``:name`` arguments, and optionally rename its columns by position."""
     result = spark.sql(sql, args=dict(arguments or {}))
-    return result if column_names is None else rename_by_position(result, column_names)
+    return result if column_names is None else loading.rename_by_position(result, column_names)

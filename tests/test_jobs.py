@@ -18,6 +18,7 @@ from shelfcast.queries.demand import future_horizon, spike_report
 from shelfcast.queries.seasonality import seasonal_correction_job
 from shelfcast.queries.validation import time_split
 from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.database import embedded_database
 from shelfcast.sources.datasets import dataset_path, read_dataset
 from shelfcast.sources.tables import Table, copy_as_table
 from shelfcast.workspace import RunFolder
@@ -97,6 +98,18 @@ def test_a_stopped_chain_keeps_its_forecast_and_the_old_table(spark, schema, tmp
     assert [row.adjusted_orders for row in rows] == pytest.approx([3.9] * 31)
 
 
+def test_the_chain_stores_into_a_database(spark, tmp_path):
+    orders, history = str(tmp_path / "orders"), str(tmp_path / "history")
+    lines = series_of(spark, a=[3] * 20)
+    write_csv(lines, orders)
+    write_csv(lines.selectExpr("date AS period", "orders AS sales", "category"), history)
+    table = embedded_database(spark).table("APP", "forecast")
+
+    scheduled_chain.run_chain(spark, orders, history, table, settings=replace(TINY, blocks=1))
+
+    assert tuples(table.read()) == [(day(19), 3 * 1.3, "a", "of a", 5, 3 * 1.3)]
+
+
 def test_the_command_line_corrects_a_forecast(spark, odd_dir, tmp_path):
     history = dataset_path(odd_dir, "category_history")
     forecast = dataset_path(odd_dir, "sku_forecasts")
@@ -111,3 +124,11 @@ def test_the_command_line_runs_a_query(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), spike_report(spark, odd_dir))
     with pytest.raises(SystemExit):
         cli.main(["query", "demand.nothing", "--data", odd_dir])
+
+
+def test_the_command_line_lists_the_queries_and_no_helpers(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listing = capsys.readouterr().out
+    assert f"demand.spike_report\n    {spike_report.__doc__}" in listing
+    assert "stored_plans" not in listing and "features.future_horizon" not in listing

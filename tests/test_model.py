@@ -45,6 +45,21 @@ def test_the_model_fits_much_better_than_the_mean(spark, sample_dir):
     assert (error**2).mean() < (spread**2).mean()
 
 
+def test_the_input_that_decides_demand_gets_all_the_importance(spark):
+    def with_hint(series):
+        return series.withColumn("hint", F.col("orders"))
+
+    orders = np.random.default_rng(0).integers(1, 5, size=200)
+    data = ModelData.build(series_of(spark, a=orders), features=with_hint)
+    shares = dict(train_model(data, Boosting(1, 2, 1.0)).importances().collect())
+    assert shares.pop("hint") == 1 and set(shares.values()) == {0}
+
+
+def test_the_importances_of_the_193_inputs_add_up(spark, odd_dir):
+    shares = dict(forecasting.model_input_importance(spark, odd_dir, TINY).collect())
+    assert len(shares) == 193 and sum(shares.values()) == pytest.approx(1)
+
+
 def test_the_first_predicted_day_follows_recent_demand(spark, sample_dir):
     history = prepare_daily_demand(spark, sample_dir).orderBy("date").toPandas().groupby("art")
     recent = history.orders.agg(lambda orders: orders.tail(31).mean())[history.size() >= 31]

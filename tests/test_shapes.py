@@ -120,6 +120,19 @@ def test_no_category_and_no_medoid_could_do_better(spark, data_dir, tile_size):
         assert totals[medoid] <= min(totals.values()) + 1e-6
 
 
+def test_a_profile_is_the_band_of_its_members_curves(spark, data_dir):
+    curves, members = market_curves(data_dir)[0], defaultdict(list)
+    for row in shapes.category_clustering_job(spark, data_dir).collect():
+        members[row.medoid].append(curves[row.category])
+    profiles = shapes.category_cluster_profiles(spark, data_dir).orderBy("month").toPandas()
+    assert set(profiles.medoid) == set(members)
+    for medoid, profile in profiles.groupby("medoid"):
+        own = np.array(members[medoid])
+        assert set(profile.members) == {len(own)}
+        expected = [own.min(axis=0), own.mean(axis=0), own.max(axis=0)]
+        np.testing.assert_allclose(profile[["lowest", "mean", "highest"]].T, expected, atol=1e-9)
+
+
 def test_planted_clusters_are_recovered_in_any_row_order(spark):
     dice = np.random.default_rng(0)
     points = np.tile(dice.normal(size=(4, 24)), (40, 1)) + dice.normal(size=(160, 24)) / 50
@@ -142,6 +155,7 @@ def test_equal_curves_make_fewer_clusters(spark):
         shapes.category_dtw_distances,
         shapes.nearest_categories,
         shapes.category_clustering_job,
+        shapes.category_cluster_profiles,
         shapes.sku_nearest_category,
         shapes.approx_similar_skus,
     ],

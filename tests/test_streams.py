@@ -98,6 +98,15 @@ def test_plan_updates(spark, odd_dir, inbox):
     assert_same_rows(plans.read(), run_sql(odd_dir, tables_sql.CORRECTED_PLANS))
 
 
+def test_plan_updates_by_month(spark, odd_dir, schema, inbox):
+    stored = read_dataset(spark, odd_dir, "sku_plans")
+    plans = MonthlyTable(spark, schema, "plans").create(stored.schema, ["art", "date"])
+    plans.overwrite_months(stored)
+    calls = stream_parquet(spark, str(inbox), schemas.PLAN_UPDATES)
+    deliver_in_pieces(odd_dir, "plan_updates", inbox, partial(follow_plan_updates, calls, plans))
+    assert_same_rows(plans.read(), run_sql(odd_dir, tables_sql.CORRECTED_PLANS))
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, schema, inbox, feed):
     tables = [MonthlyTable(spark, schema, name) for name in ("totals", "cleaned")]
     run = StreamRun(str(inbox.parent / "checkpoint"), interval="100 milliseconds")
