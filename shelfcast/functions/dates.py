@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_OF_DAY = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?\z"
 
 # Cycle lengths in days, the overtones taken of each, and the lead of the shifted waves in days.
 HARMONIC_PERIODS = (365, 180, 90, 60, 28, 14)
@@ -42,6 +43,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def parse_day_or_time(text: Column) -> Column:
+    """``parse_day`` for text in which a time of day may follow, as in exported timestamps."""
+    return F.coalesce(parse_day(text), parse_day(F.regexp_replace(text, _TIME_OF_DAY, "")))
+
+
 def month_and_day(day: Column | str) -> Column:
     """A day without its year, as a number: 8 March is 308."""
     return F.month(day) * 100 + F.dayofmonth(day)

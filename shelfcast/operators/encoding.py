@@ -80,8 +80,8 @@ class TargetEncodings:
         lookups = {}
         for feature in SMOOTHING:
             own = self.levels.where(F.col("feature") == feature).select("level", "encoded")
-            name = f"{feature}_encoded"
-            lookups[name] = Lookup.of(own.toDF(feature, name), [feature], match_nulls=True)
+            name, may_be_null = f"{feature}_encoded", feature == "category"
+            lookups[name] = Lookup.of(own.toDF(feature, name), [feature], match_nulls=may_be_null)
         return lookups
 
 

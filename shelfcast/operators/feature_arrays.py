@@ -19,6 +19,7 @@ from shelfcast.functions.batches import as_lists, as_matrix, whole_series
 from shelfcast.operators.demand import HORIZON_DAYS, by_product
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
 from shelfcast.operators.packing import PACKED, Packed
+from shelfcast.workspace import checkpointed
 
 # Each of these states grows into a block of days, which together make a batch of the usual size.
 _STATES_AT_A_TIME = 128
@@ -31,11 +32,12 @@ def series_features(
     spec: FeatureSpec = DEFAULT_FEATURES,
     wanted: Column | None = None,
     limit: float | None = None,
+    cut_lineage: bool = False,
 ) -> Packed:
     """Add ``spec.names`` to series with at most one row per ``art`` and ``date``.
 
     Only the ``wanted`` rows are returned; the others serve as their history. For ``limit``, see
-    ``packing.array_of``.
+    ``packing.array_of``. ``cut_lineage`` checkpoints the sorted rows while they are still narrow.
     """
     columns = series.columns
 
@@ -53,6 +55,8 @@ def series_features(
 
     is_wanted = F.lit(True) if wanted is None else wanted.eqNullSafe(True)
     ordered = by_product(series).sortWithinPartitions("art", "date")
+    if cut_lineage:
+        ordered = checkpointed(ordered)
     derived = ordered.withColumn("_wanted", is_wanted).mapInArrow(derive, _packed(series.schema))
     return Packed(derived, spec.names)
 

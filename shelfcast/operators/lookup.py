@@ -48,8 +48,7 @@ class Lookup:
             return self._join(facts, self.rows.hint("merge"), self.keys, how)
 
         share_count = F.coalesce("_shares", F.lit(1))
-        # Salting by content sends a row to the same task when a lost task is run again.
-        salt = F.pmod(F.xxhash64(*map(quoted, facts.columns)), share_count)
+        salt = F.pmod(_repeatable_hash(facts), share_count)
         salted = self._join(facts, shares, self.keys, "left").withColumn("_salt", salt)
         copies = self._join(self.rows, shares, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), share_count - 1))
@@ -73,6 +72,16 @@ class Lookup:
         return left.eqNullSafe(right) if self.match_nulls else left == right
 
 
+def _repeatable_hash(rows: DataFrame) -> Column:
+    """A hash of each row's content, which sends it the same way when a lost task is run again.
+
+    Floating-point values are left out, as a sum may then come out with another last digit.
+    """
+    exact = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    columns = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, exact)]
+    return F.xxhash64(F.lit(0), *columns)
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The size of the rows in memory: a slot for each value, plus the length of each text."""
     sizes = [str(16 + 8 * len(rows.columns))]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.dates import parse_day
+from shelfcast.functions.dates import parse_day_or_time
 from shelfcast.functions.text import quoted
 
 
@@ -74,6 +74,7 @@ def _converted(found: T.StructField, wanted: T.StructField) -> Column:
         raise SchemaError(f"column {found.name} is {found_type}, but {wanted_type} is needed")
     if not isinstance(found.dataType, T.StringType):
         return column.cast(wanted.dataType).alias(found.name)
-    parsed = parse_day(column) if wanted.dataType == _DAY else column.try_cast(wanted.dataType)
+    is_day = wanted.dataType == _DAY
+    parsed = parse_day_or_time(column) if is_day else column.try_cast(wanted.dataType)
     failure = F.raise_error(F.concat(F.lit(f"unreadable value in column {found.name}: "), column))
     return F.when(column != "", F.coalesce(parsed, failure)).alias(found.name)

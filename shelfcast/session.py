@@ -10,9 +10,6 @@ SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 # The JVM does not compile methods above this size, which generated code for wide rows can exceed.
 _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
-# Batch work on one machine cares about throughput, not about the length of collector pauses.
-_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,11 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     _METHOD_SIZE_SETTING: _LARGEST_COMPILED_METHOD,
-    # The streams remember every line id they have seen, which must not be limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Folds, blocks and batches repeat their plans, whose code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,7 +36,6 @@ def local_session(cores: int = 8, memory: str = "12g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": _THROUGHPUT_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",

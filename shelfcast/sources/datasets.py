@@ -30,7 +30,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder of Parquet files as they arrive, or a single file, as a stream."""
-    if not StoragePath(spark, path).is_folder():
+    if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so the file is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"

@@ -24,8 +24,8 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._files.isDirectory(self._path)
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
 
     def overlaps(self, other: "StoragePath") -> bool:
         """Tell whether the two paths are equal or one lies inside the other."""

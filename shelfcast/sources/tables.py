@@ -1,4 +1,4 @@
-"""Parquet tables in the Spark catalog, with the keys and updates that plain Parquet lacks.
+"""Tables in the Spark catalog, with the keys and updates that plain files lack.
 
 A table expects one writer at a time.
 """
@@ -58,13 +58,13 @@ class _CatalogTable:
             raise MissingTable(self.identifier)
         self.spark.sql(f"DROP TABLE {self.identifier}")
 
-    def _create(self, columns: Columns, key: Sequence[str], layout: str = "") -> None:
+    def _create(self, columns: Columns, key: Sequence[str], layout: str) -> None:
         types = _typed(columns)
         if unknown := set(key) - set(types):
             raise ValueError(f"key columns {sorted(unknown)} are not among {list(types)}")
         declared = ", ".join(f"{quoted(name)} {types[name].simpleString()}" for name in types)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({declared}) USING parquet {layout}"
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({declared}) {layout}"
             f" TBLPROPERTIES ('{_KEY_PROPERTY}' = {string_literal(json.dumps(list(key)))})"
         )
 
@@ -117,7 +117,7 @@ class Table(_CatalogTable):
 
     def create(self, columns: Columns, key: Sequence[str] = ()) -> Self:
         """Create the table if it is absent. An existing one keeps its rows and its definition."""
-        self._create(columns, key)
+        self._create(columns, key, "USING parquet")
         return self
 
     def append(self, rows: DataFrame, clean: bool = True) -> None:
@@ -199,10 +199,10 @@ class MonthlyTable(_CatalogTable):
         super().__init__(spark, schema, name)
         self._month = F.trunc(day, "month")
 
-    def create(self, columns: Columns, key: Sequence[str]) -> Self:
+    def create(self, columns: Columns, key: Sequence[str], file_format: str = "parquet") -> Self:
         """Create the table if it is absent."""
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_MONTH} DATE)"
-        self._create(columns, key, layout)
+        self._create(columns, key, f"USING {quoted(file_format)} {layout}")
         return self
 
     def read(self, months: Iterable[datetime.date] | None = None) -> DataFrame:

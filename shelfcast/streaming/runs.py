@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import SHUFFLE_WIDTH, set_default, task_count
 
+# The streams remember every key they have seen, which must not be limited by the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -27,11 +35,12 @@ class StreamRun:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
-        # A stream fixes the number of its state partitions when it first starts.
+        # A stream takes a copy of the settings when it starts, so they need not stay in force.
         spark = stream.sparkSession
-        width_was_unset = set_default(spark, SHUFFLE_WIDTH, task_count(spark))
+        defaults = {**_STATE_ON_DISK, SHUFFLE_WIDTH: task_count(spark)}
+        added = [name for name, value in defaults.items() if set_default(spark, name, value)]
         try:
             return writer.start(checkpointLocation=self.checkpoint)
         finally:
-            if width_was_unset:
-                spark.conf.unset(SHUFFLE_WIDTH)
+            for name in added:
+                spark.conf.unset(name)

@@ -128,6 +128,12 @@ def test_lines_without_an_id_count_in_file_order(spark, tmp_path, reading):
     assert tuples(rolled_up) == [("007", day(0), 600, "b299", 600)]
 
 
+def test_the_time_of_day_in_an_export_is_ignored(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("date\n2024-01-01 00:00:00\n2024-01-02T23:59\n2024-01-03\n")
+    days = read_csv(spark, str(tmp_path), schemas.HOLIDAYS)
+    assert tuples(days) == [(day(0),), (day(1),), (day(2),)]
+
+
 # Deliberately broken files, made up for this test.
 @pytest.mark.parametrize(
     ("content", "complaint"),

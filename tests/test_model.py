@@ -13,6 +13,7 @@ from shelfcast.operators.feature_spec import FeatureSpec
 from shelfcast.operators.features import add_date_features, demand_features
 from shelfcast.operators.model import Boosting, DemandModel, forecast_horizon, train_model
 from shelfcast.operators.model_data import ModelData
+from shelfcast.operators.rolling import add_lags
 from shelfcast.queries import forecasting
 from shelfcast.queries.demand import future_horizon, prepare_daily_demand
 from shelfcast.schemas import SchemaError
@@ -37,6 +38,13 @@ def test_vectors_hold_the_193_named_inputs(data):
     np.testing.assert_array_equal(vectors, wide.fillna(-1e300))
 
 
+@pytest.mark.parametrize("features", [FeatureSpec(), add_lags])
+def test_lost_examples_come_back_in_the_same_order(data, no_broadcast, features):
+    inputs = ModelData(data.observed, features=features).inputs(TargetEncodings.fit(data.training))
+    with inputs.examples() as examples:
+        assert examples._jdf.rdd().outputDeterministicLevel().toString() == "DETERMINATE"
+
+
 def test_the_model_fits_much_better_than_the_mean(spark, sample_dir):
     fitted = forecasting.train_demand_model(spark, sample_dir).toPandas()
     assert len(fitted) == prepare_daily_demand(spark, sample_dir).count()

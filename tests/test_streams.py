@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from shelfcast import schemas
 from shelfcast.queries import streams_sql, tables_sql
@@ -162,3 +162,9 @@ def test_copies_of_a_line_are_thinned_out_before_the_shuffle(spark, schema, inbo
     assert tuples(table.read()) == [("a", day(0), 2, "", 1)]
     operators = {state.operatorName: state for state in stream.recentProgress[0].stateOperators}
     assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert "rocksdbPutCount" in operators["dedupe"].customMetrics
+
+
+def test_a_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_parquet(spark, str(tmp_path / "misspelt"), schemas.ORDER_FEED)
