@@ -1,8 +1,7 @@
-"""All statistics of a rolling frame in one go, for the series of one task.
+"""Lags, exponential means and rolling statistics for the series of one task.
 
-The series lie end to end in one array, each behind a run of NaN that is as long as any frame
-looks back. A frame that reaches beyond its series thus holds NaN, as does one with a missing
-value, and all its statistics are NaN.
+The series lie end to end in one array of ``values``, and ``sizes`` gives their lengths. NaN stands
+for a missing value, and makes every statistic of a frame that holds it NaN.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,12 +15,9 @@ QUANTILES = {"quantile_25": 0.25, "median": 0.5, "quantile_75": 0.75}
 Merge = Callable[[np.ndarray, np.ndarray, int, int], np.ndarray]
 
 
-def spaced_out(values: np.ndarray, sizes: np.ndarray, space: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put ``space`` NaNs before each series. Returns that array and where the values went."""
-    places = np.arange(len(values)) + space * np.repeat(np.arange(1, len(sizes) + 1), sizes)
-    spaced = np.full(len(values) + space * len(sizes), np.nan)
-    spaced[places] = values
-    return spaced, places
+def lagged(values: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
+    """The value this many rows earlier in the same series."""
+    return np.where(_earlier_rows(sizes) >= rows, np.roll(values, rows), np.nan)
 
 
 def decayed_sums(values: np.ndarray, sizes: np.ndarray, decay: float) -> np.ndarray:
@@ -29,8 +25,7 @@ def decayed_sums(values: np.ndarray, sizes: np.ndarray, decay: float) -> np.ndar
 
     Each pass doubles the stretch that a sum covers, so long series need few passes.
     """
-    earlier = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    sums = values.astype(float)
+    earlier, sums = _earlier_rows(sizes), values.astype(float)
     for step in 2 ** np.arange(int(earlier.max()).bit_length()):
         sums[step:] += np.where(earlier[step:] >= step, decay**step * sums[:-step], 0.0)
     return sums
@@ -45,26 +40,31 @@ def exponential_mean(values: np.ndarray, sizes: np.ndarray, decay: float) -> np.
 
 
 def frame_statistics(
-    spaced: np.ndarray, ends: np.ndarray, lengths: Sequence[int], lags: Sequence[int]
+    values: np.ndarray, sizes: np.ndarray, rows: np.ndarray, n: int, gap: int, lags: Sequence[int]
 ) -> dict[str, np.ndarray]:
-    """The statistics, by name, of the frames of each length whose last values lie at ``ends``."""
+    """The statistics, by name, of the ``n`` values that end ``gap`` before each of ``rows``."""
+    # Lagged by the gap, each series begins with NaN, so no complete frame spans two of them.
+    variables = [lagged(values, sizes, gap + lag) for lag in (0, *lags)]
+    padded = np.pad(variables, ((0, 0), (n - 1, 0)), constant_values=np.nan)
     with np.errstate(all="ignore"):
-        return {
-            f"{name}_{n}": column
-            for n in lengths
-            for name, column in _statistics(spaced, ends - n + 1, n, lags).items()
-        }
+        columns = _statistics(padded, rows, n, lags)
+    return {f"{name}_{n}": column for name, column in columns.items()}
+
+
+def _earlier_rows(sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def _statistics(
-    spaced: np.ndarray, starts: np.ndarray, n: int, lags: Sequence[int]
+    variables: np.ndarray, starts: np.ndarray, n: int, lags: Sequence[int]
 ) -> dict[str, np.ndarray]:
-    total, tilt = _sums_and_tilts(spaced, n)[:, starts]
-    product = _over_frames(spaced, n, lambda left, right, *_: left * right)[starts]
-    ordered = sliding_window_view(spaced, n)[starts]
+    """``variables`` holds the values, and then their lagged copies."""
+    total, tilt = _sums_and_tilts(variables[0], n)[:, starts]
+    product = _over_frames(variables[0], n, lambda left, right, *_: left * right)[starts]
+    ordered = sliding_window_view(variables[0], n)[starts]
     ordered.sort(axis=1)
     ordered[np.isnan(total)] = np.nan
-    variances, *with_lags = _covariances([np.roll(spaced, lag) for lag in (0, *lags)], n)
+    variances, *with_lags = _covariances(variables, n)
 
     mean, variance = total / n, variances[starts]
     columns = {
@@ -87,7 +87,7 @@ def _statistics(
         low, high = ordered[:, int(below)], ordered[:, int(below) + 1]
         columns[name] = low + (high - low) * fraction
     for lag, covariances in zip(lags, with_lags):
-        spread = np.sqrt(variance * variances[starts - lag])
+        spread = np.sqrt(variance * np.roll(variances, lag)[starts])
         columns[f"cov_orders_lag{lag}"] = covariances[starts]
         columns[f"corr_orders_lag{lag}"] = covariances[starts] / spread
     return columns
@@ -118,7 +118,7 @@ def _sums_and_tilts(values: np.ndarray, n: int) -> np.ndarray:
     return _over_frames(np.stack([values, np.zeros_like(values)]), n, merge)
 
 
-def _covariances(variables: Sequence[np.ndarray], n: int) -> np.ndarray:
+def _covariances(variables: np.ndarray, n: int) -> np.ndarray:
     """For each frame, the sample covariances of the first variable with all of them.
 
     The merge (Chan, Golub and LeVeque, 1979) cancels no large numbers, and gives exactly 0 where
@@ -134,5 +134,4 @@ def _covariances(variables: Sequence[np.ndarray], n: int) -> np.ndarray:
         merged[1] += right[1]
         return merged
 
-    means = np.array(variables)
-    return _over_frames(np.stack([means, np.zeros_like(means)]), n, merge)[1] / (n - 1)
+    return _over_frames(np.stack([variables, np.zeros_like(variables)]), n, merge)[1] / (n - 1)

@@ -45,12 +45,12 @@ def series_features(
         for rows, sizes in whole_series(batches, "art"):
             orders = rows["orders"].to_numpy(zero_copy_only=False)
             chosen = rows["_wanted"].to_numpy(zero_copy_only=False)
-            spaced, places = frames.spaced_out(orders, sizes, spec.memory)
+            block_earlier = frames.lagged(orders, sizes, HORIZON_DAYS)
             means = {
-                name: frames.exponential_mean(spaced[places - HORIZON_DAYS], sizes, decay)[chosen]
+                name: frames.exponential_mean(block_earlier, sizes, decay)[chosen]
                 for name, decay in spec.ewm_decays.items()
             }
-            arrays = _feature_arrays(spaced, places[chosen], means, spec, limit)
+            arrays = _feature_arrays(orders, sizes, chosen, means, spec, limit)
             yield rows.select(columns).filter(chosen).append_column(PACKED, arrays)
 
     is_wanted = F.lit(True) if wanted is None else wanted.eqNullSafe(True)
@@ -68,12 +68,12 @@ def next_block_features(
     columns = ["art", "last_date", "category", *keep]
 
     def block_of(states: pa.RecordBatch) -> pa.RecordBatch:
-        spaced = np.pad(
-            as_matrix(states["recent"]), ((0, 0), (0, HORIZON_DAYS)), constant_values=np.nan
-        )
+        recent = as_matrix(states["recent"])
+        orders = np.pad(recent, ((0, 0), (0, HORIZON_DAYS)), constant_values=np.nan).ravel()
+        sizes = np.full(len(states), spec.memory + HORIZON_DAYS)
         owner, day = np.divmod(np.arange(len(states) * HORIZON_DAYS, dtype=np.int32), HORIZON_DAYS)
-        places = owner * spaced.shape[1] + spec.memory + day
-        arrays = _feature_arrays(spaced.ravel(), places, _carried_means(states, spec), spec, limit)
+        chosen = owner * sizes[0] + spec.memory + day
+        arrays = _feature_arrays(orders, sizes, chosen, _carried_means(states, spec), spec, limit)
         days = states.select(columns).take(owner).append_column("ahead", pa.array(day + 1))
         return days.append_column(PACKED, arrays)
 
@@ -105,15 +105,19 @@ def _carried_means(states: pa.RecordBatch, spec: FeatureSpec) -> dict[str, np.nd
 
 
 def _feature_arrays(
-    spaced: np.ndarray,
-    places: np.ndarray,
+    orders: np.ndarray,
+    sizes: np.ndarray,
+    chosen: np.ndarray,
     means: dict[str, np.ndarray],
     spec: FeatureSpec,
     limit: float | None,
 ) -> pa.Array:
-    lags = {name: spaced[places - lag] for name, lag in zip(spec.lag_names, spec.lags)}
-    rolling = frames.frame_statistics(spaced, places - spec.gap, spec.frames, spec.lags)
-    columns = lags | means | rolling
+    """For the ``chosen`` rows, their exponential ``means`` with their lags and rolling features."""
+    columns = dict(means)
+    for name, lag in zip(spec.lag_names, spec.lags):
+        columns[name] = frames.lagged(orders, sizes, lag)[chosen]
+    for n in spec.frames:
+        columns |= frames.frame_statistics(orders, sizes, chosen, n, spec.gap, spec.lags)
     matrix = np.array([columns[name] for name in spec.names])
     if limit is not None:
         matrix = np.fmin(np.fmax(matrix, -limit), limit)

@@ -163,6 +163,14 @@ def test_arrays_equal_windows_wherever_the_batches_are_cut(spark, batch_rows):
     assert_same_rows(found, features.demand_features(series))
 
 
+@pytest.mark.parametrize("spec", SPECS)
+def test_nothing_passes_between_many_short_series(spark, spec):
+    lengths = random.Random(0).choices([1, 1, 1, 2, 5, 33, 70], k=600)
+    series = series_of(spark, **{f"p{i}": random_values(n, i) for i, n in enumerate(lengths)})
+    found = series_features(series, spec).unpacked()
+    assert_same_rows(found, features.demand_features(series, spec))
+
+
 def test_a_limit_makes_missing_and_infinite_features_finite(spark):
     series = series_of(spark, a=[1e200, 1e200, 1, -1e200, 5])
     limited = series_features(series, SHORT, limit=1e300).unpacked()
