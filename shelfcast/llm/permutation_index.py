@@ -8,22 +8,30 @@ of queries are cut into blocks, so a task's memory is bounded however popular a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
+from operator import add
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.functions.batches import as_lists, as_matrix
+from shelfcast.llm.spans import running
 from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
 
 BLOCK_ENTRIES, BLOCK_QUERIES = 4096, 512
 
-_SCORED = "query_id long, vec_id long, score double"
+_SCORED = pa.schema(
+    dict(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64(), share_needed=pa.float64())
+)
 _PIVOT_ROUNDS = 5
 _TUNING_QUERIES = 256
+_MIN_RERANKED_PER_NEIGHBOUR = 4
 
 
 @dataclass(frozen=True)
@@ -57,30 +65,22 @@ class PermutationIndex:
         chosen = _fit_pivots(_unit(as_matrix(sample)), pivots) if common else np.zeros((0, 0))
         return cls(checkpointed(_with_order(usable, chosen, order_length)), chosen, postings)
 
-    def search(
-        self, queries: DataFrame, k: int, reach: float = 0.99, rerank_share: float = 0.25
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, reach: float = 0.99) -> DataFrame:
         """``query_id, rank, vec_id, score`` of each query's ``k`` best, never of its own id.
 
-        Queries read as many files as it takes to ``reach`` that share of the true neighbours, as
-        measured by brute force on a sample of them. ``rerank_share`` of each block, but at least
-        ``4 * k`` entries, get an exact score. Equal scores go to the smaller id.
+        The search tunes itself on a sample of the queries. It reads as many files as it takes to
+        ``reach`` that share of their true neighbours, and reranks as much of each block as it takes
+        to keep that share again. Equal scores go to the smaller id.
         """
-        queries = checkpointed(self._as_queries(queries))
-        probes = self._probes_for(_sample(queries, _TUNING_QUERIES), k, reach)
-        asking = checkpointed(_with_order(queries, self.pivots, len(self.pivots)))
-        asking = asking.withColumn("pivot", F.explode(F.slice("order", 1, probes)))
-        posted = self.entries.withColumn("pivot", F.explode(F.slice("order", 1, self.postings)))
-
-        def search_block(block_queries: pa.Table, entries: pa.Table) -> pa.Table:
-            return _search_block(block_queries, entries, k, rerank_share)
-
-        asking, posted = _in_blocks(asking, posted)
-        return _ranked(asking.cogroup(posted).applyInArrow(search_block, _SCORED).distinct(), k)
+        queries = checkpointed(_with_order(self._as_queries(queries), self.pivots, len(self.pivots)))
+        few = checkpointed(_sample(queries, _TUNING_QUERIES))
+        probes = self._probes_for(few, k, reach)
+        share = self._search(few, k, probes, 1).agg(F.percentile("share_needed", reach)).first()[0]
+        return self._search(queries, k, probes, share or 1).drop("share_needed")
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 1024) -> DataFrame:
         """The true result of ``search`` by brute force, for a sample of ``max_queries`` queries."""
-        return self._brute_force(_sample(self._as_queries(queries), max_queries), k)
+        return self._brute_force(_sample(self._as_queries(queries), max_queries), k).drop("share_needed")
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the neighbours of ``exact_search`` that ``found`` holds; 1 if there are none."""
@@ -89,6 +89,27 @@ class PermutationIndex:
         share = truth.join(found, truth.columns, "left").agg(F.avg(hit)).first()[0]
         return 1.0 if share is None else share
 
+    @property
+    def _posted(self) -> DataFrame:
+        return self.entries.withColumn("pivot", F.explode(F.slice("order", 1, self.postings)))
+
+    @cached_property
+    def _file_sizes(self) -> Column:
+        sizes = dict(self._posted.groupBy("pivot").count().collect())
+        return F.lit([sizes.get(pivot, 0) for pivot in range(len(self.pivots))]).cast("array<long>")
+
+    def _search(self, queries: DataFrame, k: int, probes: int, rerank_share: float) -> DataFrame:
+        def search_block(block_queries: pa.Table, entries: pa.Table) -> pa.Table:
+            return _search_block(block_queries, entries, k, rerank_share)
+
+        # A query in a sparse region reads on until its files must hold enough different vectors.
+        enough = (k + 1) * self.postings
+        held = running(F.transform("order", lambda p: F.least(self._file_sizes[p], F.lit(enough))), add)
+        files = F.greatest(F.size(F.filter(held, lambda total: total < enough)) + 1, F.lit(probes))
+        asking = queries.withColumn("pivot", F.explode(F.slice("order", 1, files)))
+        asking, posted = _in_blocks(asking, self._posted, self._file_sizes)
+        return _ranked(asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED)), k)
+
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(_usable(queries), self.pivots.shape[1])
 
@@ -99,13 +120,12 @@ class PermutationIndex:
             for batch in batches:
                 for first in range(0, len(batch), BLOCK_ENTRIES):
                     entries = pa.table(batch[first : first + BLOCK_ENTRIES])
-                    yield from _search_block(queries, entries, k, 1).to_batches()
+                    yield from _search_block(queries, entries, k, None).to_batches()
 
-        return _ranked(self.entries.drop("order").mapInArrow(best_of_blocks, _SCORED), k)
+        return _ranked(self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED)), k)
 
     def _probes_for(self, few_queries: DataFrame, k: int, reach: float) -> int:
-        orders = _with_order(few_queries, self.pivots, len(self.pivots))
-        orders = orders.selectExpr("vec_id AS query_id", "order AS query_order")
+        orders = few_queries.selectExpr("vec_id AS query_id", "order AS query_order")
         truth = self._brute_force(few_queries, k).join(F.broadcast(orders), "query_id")
         files = F.slice("order", 1, self.postings)
         needed = F.array_min(F.transform(files, lambda pivot: F.array_position("query_order", pivot)))
@@ -156,12 +176,9 @@ def _with_order(rows: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     return rows.withColumn("order", F.arrow_udf(nearest_pivots, "array<int>")("vector"))
 
 
-def _in_blocks(asking: DataFrame, posted: DataFrame) -> list:
+def _in_blocks(asking: DataFrame, posted: DataFrame, file_sizes: Column) -> list[GroupedData]:
     """Group both sides so that each block of a pivot's queries meets each block of its file."""
 
-    def block_counts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / size).alias(name))
-
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(blocks))
 
@@ -170,9 +187,10 @@ def _in_blocks(asking: DataFrame, posted: DataFrame) -> list:
 
     # One row for each pivot.
     blocks = checkpointed(
-        block_counts(asking, BLOCK_QUERIES, "query_blocks").join(
-            block_counts(posted, BLOCK_ENTRIES, "entry_blocks"), "pivot"
-        )
+        asking.groupBy("pivot")
+        .agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks"))
+        .withColumn("entry_blocks", F.ceil(file_sizes[F.col("pivot")] / BLOCK_ENTRIES))
+        .where("entry_blocks > 0")
     )
     sides = [(asking, own, every), (posted, every, own)]
     keys = ["pivot", "query_block", "entry_block"]
@@ -192,33 +210,38 @@ def footrule_distances(query_orders: np.ndarray, orders: np.ndarray) -> np.ndarr
     Both are cut to the same length, and a pivot beyond it counts as lying right behind it.
     """
     length = orders.shape[1]
-    lead = np.maximum(length - np.argsort(query_orders, axis=1), 0).T.astype(np.int32, order="C")
-    agreement = np.zeros((len(orders), len(query_orders)), np.int32)
+    narrow = np.min_scalar_type(length * (length + 1))
+    lead = np.maximum(length - np.argsort(query_orders, axis=1), 0).T.astype(narrow, order="C")
+    agreement = np.zeros((len(orders), len(query_orders)), narrow)
     for place in range(length):
         agreement += np.minimum(lead, length - place).take(orders[:, place], axis=0)
     return length * (length + 1) - 2 * agreement.T
 
 
-def _search_block(queries: pa.Table, entries: pa.Table, k: int, rerank_share: float) -> pa.Table:
-    """Each query's best entries of one block: one more than ``k``, since one may be itself."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(queries) and len(entries):
-        entries = entries.sort_by("vec_id")
-        ids, vectors = entries["vec_id"].to_numpy(), _unit(_matrix(entries, "vector"))
-        shortlists = [slice(None)] * len(queries)
-        if (length := max(int(rerank_share * len(entries)), 4 * k)) < len(entries):
-            distances = footrule_distances(_matrix(queries, "order"), _matrix(entries, "order"))
-            with_ties_by_id = distances.astype(np.int64) * len(entries) + np.arange(len(entries))
-            shortlists = np.sort(np.argpartition(with_ties_by_id, length)[:, :length])
-        asked = zip(queries["vec_id"].to_pylist(), _unit(_matrix(queries, "vector")), shortlists)
-        for query_id, query, shortlist in asked:
-            # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", vectors[shortlist], query)
-            best = np.argsort(-scores, kind="stable")[: k + 1]
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += ids[shortlist][best].tolist()
-            found["score"] += scores[best].tolist()
-    return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.float64()])))
+def _search_block(queries: pa.Table, entries: pa.Table, k: int, rerank_share: float | None) -> pa.Table:
+    """Each query's best entries of one block: one more than ``k``, since one may be itself.
+
+    ``share_needed`` is how far down the footrule ranking an entry was. Without a ``rerank_share``
+    there is no such ranking, and every entry is scored.
+    """
+    if not (len(queries) and len(entries)):
+        return _SCORED.empty_table()
+    entries = entries.sort_by("vec_id")
+    ids, vectors = entries["vec_id"].to_numpy(), _unit(_matrix(entries, "vector"))
+    shortlists = [np.arange(len(entries))] * len(queries)
+    if rerank_share is not None:
+        distances = footrule_distances(_matrix(queries, "order"), _matrix(entries, "order"))
+        length = max(ceil(rerank_share * len(entries)), _MIN_RERANKED_PER_NEIGHBOUR * k)
+        shortlists = np.argsort(distances, kind="stable")[:, :length]
+
+    found = []
+    for query, shortlist in zip(_unit(_matrix(queries, "vector")), shortlists):
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", vectors.take(shortlist, axis=0), query)
+        best = np.lexsort([shortlist, -scores])[: k + 1]
+        found.append([ids[shortlist[best]], scores[best], (best + 1) / len(entries)])
+    query_ids = queries["vec_id"].to_numpy().repeat(len(best))
+    return pa.table([query_ids, *map(np.concatenate, zip(*found))], schema=_SCORED)
 
 
 def _matrix(rows: pa.Table, name: str) -> np.ndarray:
@@ -227,5 +250,8 @@ def _matrix(rows: pa.Table, name: str) -> np.ndarray:
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    others = scored.where("query_id != vec_id")
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    # An entry that a query meets in several files has the same score in each.
+    others = scored.where("query_id != vec_id").groupBy("query_id", "vec_id")
+    once = others.agg(*(F.min(name).alias(name) for name in ["score", "share_needed"]))
+    ranked = once.select("query_id", rank.alias("rank"), "vec_id", "score", "share_needed")
+    return ranked.where(F.col("rank") <= k)
