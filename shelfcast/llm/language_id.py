@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise, product
 from typing import NamedTuple, Self
 
@@ -32,7 +33,7 @@ class LanguageModel:
     """A table of embeddings of fixed size, a linear softmax, and its calibration.
 
     The logits of a text with ``n`` subwords are scaled by ``sharpness * n / (n + doubt)``, which
-    makes the model less sure of short texts. Scores below ``min_score`` are rejected.
+    makes the model as unsure of short texts as held-out ones show that it should be.
     """
 
     languages: list[str]
@@ -40,7 +41,6 @@ class LanguageModel:
     weights: np.ndarray
     sharpness: float = 1.0
     doubt: float = 1.0
-    min_score: float = 0.0
 
     @classmethod
     def fit(
@@ -49,14 +49,12 @@ class LanguageModel:
         max_sample_bytes: int = 16 * 2**20,
         steps: int = 60_000,
         learning_rate: float = 0.5,
-        precision: float = 0.99,
         seed: int = 1,
     ) -> Self:
         """Learn from the ``text`` and ``lang`` of documents that have a language and a letter.
 
         The languages share ``max_sample_bytes`` of whole texts equally. Gradient descent takes
-        ``steps`` snippets of all lengths from nine tenths of them. The rest calibrates the scores
-        and sets the lowest score at which accepted snippets are right with ``precision``.
+        ``steps`` snippets of all lengths from nine tenths of them. The rest calibrates the scores.
         """
         labelled = docs.where(_has_letter(F.col("text"))).select(
             "doc_id", "text", text_size(), F.col("lang").cast("string").alias("label")
@@ -75,10 +73,10 @@ class LanguageModel:
         training = [example for example, is_held in zip(examples, held) if not is_held]
         calibration = [example for example, is_held in zip(examples, held) if is_held]
         model._descend(_snippets(training, steps, random), np.linspace(learning_rate, 0, steps))
-        return model._calibrated(list(_snippets(calibration, _CALIBRATION_SNIPPETS, random)), precision)
+        return model._calibrated(list(_snippets(calibration, _CALIBRATION_SNIPPETS, random)))
 
-    def predict(self, text: Column) -> Column:
-        """A struct of ``lang``, its ``score`` from 0 to 1, and whether that score is ``accepted``.
+    def predict(self, text: Column, min_score: float = 0.9) -> Column:
+        """A struct of ``lang``, its chance of being right as ``score``, and if it is ``accepted``.
 
         A null text, one without a letter, or a model without languages gives ``und`` with score 0.
         Of languages with equal scores, the first in the alphabet is named.
@@ -87,14 +85,14 @@ class LanguageModel:
         nothing = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(returns)
         if not self.languages:
             return nothing
-        predicted = text_function(self._predictions, returns)(text)
+        predicted = text_function(partial(self._predictions, min_score), returns)(text)
         return F.when(_has_letter(text), predicted).otherwise(nothing)
 
-    def _predictions(self, texts: pa.Array) -> pa.Array:
+    def _predictions(self, min_score: float, texts: pa.Array) -> pa.Array:
         probabilities = self._probabilities(*self._logits(_normalised(texts)))
         scores = probabilities.max(axis=1)
         names = pa.array(self.languages).take(probabilities.argmax(axis=1))
-        columns = [names, pa.array(scores), pa.array(scores >= self.min_score)]
+        columns = [names, pa.array(scores), pa.array(scores >= min_score)]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "accepted"])
 
     def _logits(self, texts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +121,7 @@ class LanguageModel:
             self.embeddings[buckets] = rows - np.outer(rate * shares, self.weights @ error)
             self.weights[:] -= np.outer(rate * mean, error)
 
-    def _calibrated(self, snippets: list[Example], precision: float) -> Self:
+    def _calibrated(self, snippets: list[Example]) -> Self:
         if not snippets:
             return self
         truth = np.array([snippet.language for snippet in snippets])
@@ -134,12 +132,7 @@ class LanguageModel:
             return -np.log(right + 1e-12).sum()
 
         grid = product(np.geomspace(0.25, 16, 13).tolist(), np.geomspace(1, 512, 10).tolist())
-        best = min((replace(self, sharpness=a, doubt=b) for a, b in grid), key=loss)
-        probabilities = best._probabilities(logits, counts)
-        order = np.argsort(-probabilities.max(axis=1))
-        is_right = (probabilities.argmax(axis=1) == truth)[order]
-        is_precise = np.cumsum(is_right) >= precision * np.arange(1, len(order) + 1)
-        return replace(best, min_score=probabilities.max(axis=1)[order][is_precise].min(initial=1))
+        return min((replace(self, sharpness=a, doubt=b) for a, b in grid), key=loss)
 
 
 def _has_letter(text: Column) -> Column:
