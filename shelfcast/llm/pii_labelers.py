@@ -37,9 +37,9 @@ _PLACEHOLDER = r"^\D*+(\d)(?:\D*+\1)++\D*+$|^(\S++)(?: \2)++$"
 class Shape:
     """A kind of candidate, with the knowledge that the labelers have about it.
 
-    A match that ``is_valid`` is personal data for certain if the shape ``is_base``. ``known`` and
-    ``impersonal`` are gazetteer patterns for the value, and ``cues`` are words that announce it.
-    Only texts in which the cheap pattern ``needs`` occurs are searched.
+    A match that ``is_valid`` is personal data for certain if the shape ``is_base``. ``layout`` is a
+    weaker check by pattern. ``known`` and ``impersonal`` are gazetteer patterns for the value, and
+    ``cues`` are words that announce it. Only texts with the cheap pattern ``needs`` are searched.
     """
 
     kind: str
@@ -47,6 +47,7 @@ class Shape:
     needs: str
     cues: str
     is_valid: Test | None = None
+    layout: str | None = None
     known: str | None = None
     impersonal: str | None = None
     is_base: bool = False
@@ -127,7 +128,7 @@ SHAPES = (
         r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
         needs=_DIGIT,
         cues=_PHONE_CUES,
-        is_valid=lambda value: _digits(value).rlike(r"^[2-9]\d\d[2-9]"),
+        layout=r"^\(?[2-9]\d\d\D+[2-9]",
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)",
     ),
     Shape(
@@ -135,7 +136,7 @@ SHAPES = (
         r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
         needs=_DIGIT,
         cues="security ssn taxpayer",
-        is_valid=lambda value: ~value.rlike(r"^(?:000|666|9)|-00-|0000$"),
+        layout=r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)",
     ),
     Shape(
         "bank_account",
@@ -165,17 +166,22 @@ def _is_listed(value: Column, gazetteer: str | None) -> Column:
     return value.rlike(gazetteer) if gazetteer else F.lit(False)
 
 
-def _strict_format(shape: Shape, match: Column) -> Column:
+def _validity(shape: Shape, match: Column) -> Column:
     return F.when(shape.is_valid(match["value"]), 1).otherwise(-1) if shape.is_valid else F.lit(0)
 
 
+def _layout(shape: Shape, match: Column) -> Column:
+    return F.when(match["value"].rlike(shape.layout), 1).otherwise(-1) if shape.layout else F.lit(0)
+
+
 def _vote(vote: int, condition: Column) -> Column:
     return F.when(condition, vote).otherwise(0)
 
 
 # Each labeler votes 1 (personal), -1 (not personal) or 0 (no opinion).
 LABELERS: dict[str, Callable[[Shape, Column], Column]] = {
-    "regex_format": _strict_format,
+    "regex_validity": _validity,
+    "regex_layout": _layout,
     "regex_placeholder": lambda shape, match: _vote(-1, match["value"].rlike(_PLACEHOLDER)),
     "gazetteer_known": lambda shape, match: _vote(1, _is_listed(match["value"], shape.known)),
     "gazetteer_other": lambda shape, match: _vote(-1, _is_listed(match["value"], shape.impersonal)),
