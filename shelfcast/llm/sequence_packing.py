@@ -2,10 +2,12 @@
 
 Only documents longer than a sequence are cut (Ding et al. 2024). Documents are dealt by a hash of
 their id into shards of bounded size, which spreads any hot source or cluster evenly, and each
-shard is packed on its own, longest piece first.
+shard is packed on its own, longest piece first. The pieces of its largest source and cluster go
+before all others: they need a bin each anyway, and would find none with room if they came last.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable
 from dataclasses import dataclass
 
@@ -125,6 +127,13 @@ def packed_sequences(pieces: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -
     )
 
 
+def _largest_group(keys: list[Hashable]) -> set[int]:
+    """The rows with the most frequent key, if any key is repeated."""
+    counts = Counter(key for key in keys if key is not None)
+    largest = {key for key, count in counts.most_common(1) if count > 1}
+    return {row for row, key in enumerate(keys) if key in largest}
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     sources, clusters = shard["source"].to_pylist(), shard["cluster_id"].to_pylist()
     pieces = [
@@ -132,7 +141,8 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
         for row, length in enumerate(shard["length"].to_pylist())
         for start in range(0, length, capacity)
     ]
-    pieces.sort(key=lambda piece: -piece[2])
+    crowded = _largest_group(sources) | _largest_group(clusters)
+    pieces.sort(key=lambda piece: (piece[0] not in crowded, -piece[2]))
     bins, first_bin = BestFit(capacity), shard["shard"][0].as_py() * _BINS_PER_SHARD
     placements = []
     for row, start, size in pieces:
