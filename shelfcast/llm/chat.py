@@ -72,7 +72,9 @@ class Budget:
             first = end
 
 
-def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()
+) -> DataFrame:
     """The windows of all ``(conv_id, turn, role, text)``.
 
     Returns ``conv_id``, ``first_turn`` (the number of turns in earlier windows), the formatted
@@ -89,31 +91,44 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [window for segment in batch.to_pylist() for window in _windows(budget, **segment)]
+            rows = [
+                window for segment in batch.to_pylist() for window in _windows(budget, **segment)
+            ]
             yield pa.RecordBatch.from_pylist(rows, _WINDOW)
 
     body = F.arrow_udf(bodies, "string")("role", "text")
     sized = _in_segments(turns, budget).withColumn("body", body)
-    turn = F.struct("number", "role", "body", (tokenizer.count("body") + MARKUP_TOKENS).alias("size"))
-    segments = sized.groupBy("conv_id", "start").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turn = F.struct(
+        "number", "role", "body", (tokenizer.count("body") + MARKUP_TOKENS).alias("size")
+    )
+    segments = sized.groupBy("conv_id", "start").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
     return segments.mapInArrow(windows, from_arrow_schema(_WINDOW))
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """Each turn with its ``number``, once for the ``start`` of every segment that needs it."""
     turns = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+        "bigint(conv_id) AS conv_id",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
     )
     ordered = number_rows(turns, ["conv_id", F.asc_nulls_last("turn"), "role", "text"]).rows
     ordered = checkpointed(ordered)
-    extents = ordered.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("turns"))
+    extents = ordered.groupBy("conv_id").agg(
+        F.min("position").alias("first"), F.count("*").alias("turns")
+    )
     numbered = Lookup.computed(extents, ["conv_id"], match_nulls=True).attach(ordered)
     numbered = numbered.withColumn("number", F.col("position") - F.col("first"))
 
     number, last = F.col("number"), F.col("turns") - 1
     is_opening = (number == 0) & (F.col("role") == "system")
     needed_until = F.when(is_opening, last).otherwise(F.least(number + budget.history_turns, last))
-    starts = F.sequence(number - number % budget.segment_turns, needed_until, F.lit(budget.segment_turns))
+    starts = F.sequence(
+        number - number % budget.segment_turns, needed_until, F.lit(budget.segment_turns)
+    )
     return numbered.select("conv_id", F.explode(starts).alias("start"), "number", "role", "text")
 
 
@@ -121,7 +136,9 @@ def _windows(budget: Budget, conv_id: int | None, start: int, turns: list[dict])
     system = turns[:1] if (turns[0]["number"], turns[0]["role"]) == (0, "system") else []
     rest = turns[len(system) :]
     first = sum(turn["number"] < start for turn in rest)
-    spans = budget.spans([turn["size"] for turn in rest], first, sum(turn["size"] for turn in system))
+    spans = budget.spans(
+        [turn["size"] for turn in rest], first, sum(turn["size"] for turn in system)
+    )
     for span in list(spans) or [Span(0, 0, 0)]:
         shown = system + rest[span.history : span.end]
         yield _render(shown, start) | {"conv_id": conv_id}

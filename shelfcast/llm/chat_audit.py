@@ -55,4 +55,6 @@ def _audit(conv_id: int | None, windows: Iterable[dict]) -> dict:
             target = unescape(window["text"][span["start"] : span["end"]])
             counts["loss_chars"] += len(target)
             loss.update(target.encode())
-    return counts | dict(conv_id=conv_id, turns_sha256=turns.hexdigest(), loss_sha256=loss.hexdigest())
+    return counts | dict(
+        conv_id=conv_id, turns_sha256=turns.hexdigest(), loss_sha256=loss.hexdigest()
+    )

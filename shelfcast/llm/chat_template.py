@@ -12,7 +12,7 @@ _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)
 
 
 def escape(text: str) -> str:
-    r"""Make ``<|`` impossible by adding a backslash to every ``<|``, ``<\|``, ``<\\|`` and so on."""
+    r"""Rule out ``<|`` by adding a backslash to every ``<|``, ``<\|``, ``<\\|`` and so on."""
     return re.sub(r"<(\\*\|)", r"<\\\1", text)
 
 

@@ -62,7 +62,9 @@ class Shingles(NamedTuple):
     def of(cls, texts: pa.Array, width: int) -> Self:
         words = plain_words(texts)
         lengths = np.concatenate([[0], np.cumsum(words.lengths)])
-        return cls(run_hashes(words.hashes, width), lengths[width:] - lengths[:-width], words.bounds)
+        return cls(
+            run_hashes(words.hashes, width), lengths[width:] - lengths[:-width], words.bounds
+        )
 
 
 class Passage(NamedTuple):
@@ -98,7 +100,9 @@ class PassageIndex:
         self._may_occur = np.zeros(_FILTER_SLOTS_PER_SHINGLE * shingle_count + 1, bool)
         self._indexes = {}
         for size, sized in self._passages.items():
-            self._may_occur[self._slots(np.concatenate([passage.hashes for passage in sized]))] = True
+            self._may_occur[
+                self._slots(np.concatenate([passage.hashes for passage in sized]))
+            ] = True
             stored = np.concatenate([passage.fingerprint() for passage in sized])
             self._indexes[size] = HammingIndex(stored, search.radius)
 
@@ -124,7 +128,9 @@ class PassageIndex:
                 prints = fingerprints(shingles.hashes, shingles.weights, some, size)
                 for window, number in zip(*self._indexes[size].search(prints)):
                     own = slice(some[window], some[window] + size)
-                    similarity = passages[number].similarity(shingles.hashes[own], shingles.weights[own])
+                    similarity = passages[number].similarity(
+                        shingles.hashes[own], shingles.weights[own]
+                    )
                     if similarity >= self._search.min_similarity:
                         yield similarity, size, own.start, passages[number].item_id
 
@@ -150,12 +156,14 @@ def _preference(match: tuple) -> tuple:
     return -similarity, -size, start
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """``doc_id, item_id, word_start, word_end, similarity`` for each item that a document holds.
 
-    ``benchmark`` has ``item_id`` and ``text``; for documents, see ``one_row_per_id``. Null and empty
-    texts neither leak nor hold leaks. A repeated item counts once, and items without an id count as
-    one item.
+    ``benchmark`` has ``item_id`` and ``text``; for documents, see ``one_row_per_id``. Null and
+    empty texts neither leak nor hold leaks. A repeated item counts once, and items without an id
+    count as one item.
     """
     return _leaks(one_row_per_id(docs.select("doc_id", "text")), benchmark, search)
 

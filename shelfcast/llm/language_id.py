@@ -69,7 +69,9 @@ class LanguageModel:
         weights = np.zeros((_DIMENSIONS, len(languages)), np.float32)
         model = cls(languages.tolist(), start.astype(np.float32), weights)
         # The first text of a language always serves for training.
-        held = (random.random(len(examples)) < _CALIBRATION_SHARE) & (np.diff(numbers, prepend=-1) == 0)
+        held = (
+            random.random(len(examples)) < _CALIBRATION_SHARE
+        ) & (np.diff(numbers, prepend=-1) == 0)
         training = [example for example, is_held in zip(examples, held) if not is_held]
         calibration = [example for example, is_held in zip(examples, held) if is_held]
         model._descend(_snippets(training, steps, random), np.linspace(learning_rate, 0, steps))
@@ -102,7 +104,8 @@ class LanguageModel:
         for row, data in enumerate(texts):
             for start in range(0, len(data), _BYTES_AT_ONCE):
                 buckets = _subwords(data[start:], _BYTES_AT_ONCE)
-                sums[row] += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+                embedded = self.embeddings.take(buckets, axis=0)
+                sums[row] += np.ones(len(buckets), np.float32) @ embedded
                 counts[row] += len(buckets)
         return sums / np.maximum(counts, 1) @ self.weights, counts
 
@@ -164,7 +167,9 @@ def _subwords(data: np.ndarray, starts: int) -> np.ndarray:
     return (np.concatenate(runs) * np.uint32(2654435761)) >> np.uint32(32 - _BUCKET_BITS)
 
 
-def _snippets(examples: list[Example], count: int, random: np.random.Generator) -> Iterator[Example]:
+def _snippets(
+    examples: list[Example], count: int, random: np.random.Generator
+) -> Iterator[Example]:
     """Random excerpts, of each language equally often and with log-uniform lengths."""
     if not examples:
         return

@@ -23,7 +23,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     """
     docs = one_row_per_id(docs)
     lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
-    keys = lines.select("doc_id", "position", F.btrim("line", F.lit(string.whitespace)).alias("key"))
+    keys = lines.select(
+        "doc_id", "position", F.btrim("line", F.lit(string.whitespace)).alias("key")
+    )
     hashed = checkpointed(keys.select("doc_id", "position", _key_hash(min_chars).alias("hash")))
     hashed = hashed.where(F.col("hash").isNotNull())
 

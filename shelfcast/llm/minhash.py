@@ -72,7 +72,7 @@ class MinHash:
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
     def groups(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """For each of a bounded number of non-empty sets, the first set that exact links lead to."""
+        """For each of a bounded number of non-empty sets, the first that exact links lead to."""
         sizes = np.array([len(shingles) for shingles in sets])
         common = _overlaps(sets, sizes)
         linked = 100 * common >= self.similarity_percent * (sizes[:, None] + sizes - common)
@@ -86,7 +86,7 @@ class MinHash:
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first permutation, and a view whose row ``i`` holds every shift of the second at i."""
+        """The first permutation, and a view with a column for each shift of the second."""
         random = np.random.RandomState(self.seed)
         first, second = (random.permutation(_UNIVERSE).astype(np.int32) for _ in range(2))
         coordinates = self.bands * self.band_width

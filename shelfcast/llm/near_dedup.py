@@ -70,7 +70,9 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
     )
     labelled = Lookup.computed(grouped, ["digest"]).attach(sketches.drop("buckets"))
     kept = component == F.col("doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return labelled.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
@@ -133,11 +135,16 @@ def _without_loners(members: DataFrame, texts: DataFrame, method: MinHash) -> Da
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": listed})
 
     involved = Lookup.computed(members.select("doc_id").distinct(), ["doc_id"])
-    sets = involved.attach(texts, "semi").mapInArrow(list_shingles, "doc_id long, shingles array<long>")
+    sets = involved.attach(texts, "semi").mapInArrow(
+        list_shingles, "doc_id long, shingles array<long>"
+    )
     unshared = (
         sets.selectExpr("doc_id", "bigint(size(shingles)) AS total", "explode(shingles) AS shingle")
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ["doc_id", "total"]))
+        .agg(
+            F.count("*").alias("holders"),
+            *(F.min(name).alias(name) for name in ["doc_id", "total"]),
+        )
         .where("holders = 1")
         .groupBy("doc_id", "total")
         .count()
@@ -147,7 +154,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, method: MinHash) -> Da
 
 
 def _verify(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Compare the texts in each of the members' ``tiles``; name the smallest id that each reaches."""
+    """Compare the texts in each of the members' ``tiles``; name the least id each reaches."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
@@ -159,7 +166,9 @@ def _verify(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
 
     # A document has at most one seat for each band.
     seats = F.collect_list(F.struct("centre", "load", "tiles")).alias("seats")
-    seated = Lookup.computed(members.groupBy("doc_id").agg(seats), ["doc_id"]).attach(texts, "inner")
+    seated = Lookup.computed(
+        members.groupBy("doc_id").agg(seats), ["doc_id"]
+    ).attach(texts, "inner")
     tiles = (
         seated.select("doc_id", "text", F.inline("seats"))
         .select("centre", F.explode("tiles").alias("tile"), "doc_id", "load", "text")

@@ -72,7 +72,9 @@ class PermutationIndex:
         ``reach`` that share of their true neighbours, and reranks as much of each block as it takes
         to keep that share again. Equal scores go to the smaller id.
         """
-        queries = checkpointed(_with_order(self._as_queries(queries), self.pivots, len(self.pivots)))
+        queries = checkpointed(
+            _with_order(self._as_queries(queries), self.pivots, len(self.pivots))
+        )
         few = checkpointed(_sample(queries, _TUNING_QUERIES))
         probes = self._probes_for(few, k, reach)
         share = self._search(few, k, probes, 1).agg(F.percentile("share_needed", reach)).first()[0]
@@ -80,10 +82,12 @@ class PermutationIndex:
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 1024) -> DataFrame:
         """The true result of ``search`` by brute force, for a sample of ``max_queries`` queries."""
-        return self._brute_force(_sample(self._as_queries(queries), max_queries), k).drop("share_needed")
+        return self._brute_force(
+            _sample(self._as_queries(queries), max_queries), k
+        ).drop("share_needed")
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
-        """The share of the neighbours of ``exact_search`` that ``found`` holds; 1 if there are none."""
+        """The share of ``exact_search`` that ``found`` holds; 1 if there are no neighbours."""
         truth = self.exact_search(queries, k).select("query_id", "vec_id")
         hit = F.col("rank").isNotNull().cast("double")
         share = truth.join(found, truth.columns, "left").agg(F.avg(hit)).first()[0]
@@ -104,11 +108,15 @@ class PermutationIndex:
 
         # A query in a sparse region reads on until its files must hold enough different vectors.
         enough = (k + 1) * self.postings
-        held = running(F.transform("order", lambda p: F.least(self._file_sizes[p], F.lit(enough))), add)
+        held = running(
+            F.transform("order", lambda p: F.least(self._file_sizes[p], F.lit(enough))), add
+        )
         files = F.greatest(F.size(F.filter(held, lambda total: total < enough)) + 1, F.lit(probes))
         asking = queries.withColumn("pivot", F.explode(F.slice("order", 1, files)))
         asking, posted = _in_blocks(asking, self._posted, self._file_sizes)
-        return _ranked(asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED)), k)
+        return _ranked(
+            asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED)), k
+        )
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(_usable(queries), self.pivots.shape[1])
@@ -122,25 +130,37 @@ class PermutationIndex:
                     entries = pa.table(batch[first : first + BLOCK_ENTRIES])
                     yield from _search_block(queries, entries, k, None).to_batches()
 
-        return _ranked(self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED)), k)
+        return _ranked(
+            self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED)), k
+        )
 
     def _probes_for(self, few_queries: DataFrame, k: int, reach: float) -> int:
         orders = few_queries.selectExpr("vec_id AS query_id", "order AS query_order")
         truth = self._brute_force(few_queries, k).join(F.broadcast(orders), "query_id")
         files = F.slice("order", 1, self.postings)
-        needed = F.array_min(F.transform(files, lambda pivot: F.array_position("query_order", pivot)))
+        needed = F.array_min(
+            F.transform(files, lambda pivot: F.array_position("query_order", pivot))
+        )
         neighbours = self.entries.join(F.broadcast(truth), "vec_id")
-        return max(neighbours.agg(F.ceil(F.percentile(needed, reach))).first()[0] or 0, self.postings)
+        return max(
+            neighbours.agg(F.ceil(F.percentile(needed, reach))).first()[0] or 0, self.postings
+        )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    rows = vectors.selectExpr(
+        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
+    )
     is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+    return rows.where(
+        F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
+    )
 
 
 def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
-    return rows.where(F.size("vector") == length).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return rows.where(F.size("vector") == length).groupBy("vec_id").agg(
+        F.max("vector").alias("vector")
+    )
 
 
 def _sample(rows: DataFrame, count: int) -> DataFrame:
@@ -218,7 +238,9 @@ def footrule_distances(query_orders: np.ndarray, orders: np.ndarray) -> np.ndarr
     return length * (length + 1) - 2 * agreement.T
 
 
-def _search_block(queries: pa.Table, entries: pa.Table, k: int, rerank_share: float | None) -> pa.Table:
+def _search_block(
+    queries: pa.Table, entries: pa.Table, k: int, rerank_share: float | None
+) -> pa.Table:
     """Each query's best entries of one block: one more than ``k``, since one may be itself.
 
     ``share_needed`` is how far down the footrule ranking an entry was. Without a ``rerank_share``

@@ -41,10 +41,12 @@ class SpanClassifier:
 
     @classmethod
     def fit(cls, candidates: DataFrame, kind_count: int) -> Self:
-        """Learn from the ``shape`` number and the ``signals`` (votes, then traits) of candidates."""
+        """Learn from the candidates' ``shape`` number and ``signals`` (votes, then traits)."""
         counted = sorted(candidates.groupBy("shape", "signals").count().collect())
         kinds = np.eye(kind_count)[[row["shape"] for row in counted]]
-        signals = np.reshape([row["signals"] for row in counted], (-1, len(LABELERS) + len(_TRAITS)))
+        signals = np.reshape(
+            [row["signals"] for row in counted], (-1, len(LABELERS) + len(_TRAITS))
+        )
         counts = np.array([row["count"] for row in counted], float)
         reliabilities, labels = estimate_reliabilities(signals[:, : len(LABELERS)], kinds, counts)
         weights = fit_logistic(np.hstack([kinds, signals]), labels, counts, ridge=0.05).tolist()
@@ -138,7 +140,9 @@ def _accepted(
     def outermost(spans: Column) -> Column:
         return bind(
             covered_until(spans),
-            lambda ends: F.filter(spans, lambda span, i: span["is_certain"] | (span["end"] > ends[i])),
+            lambda ends: F.filter(
+                spans, lambda span, i: span["is_certain"] | (span["end"] > ends[i])
+            ),
         )
 
     def reported(span: Column) -> Column:

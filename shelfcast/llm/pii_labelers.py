@@ -25,7 +25,9 @@ _GIVEN_NAMES = _any_of(
     Richard Robert Sarah Sophie Stefan Susan Thomas Ursula Wei William"""
 )
 _MAIL_PROVIDERS = _any_of("aol gmail gmx hotmail icloud mail orange outlook proton web yahoo")
-_BODIES = _any_of("Bank College Company Foundation Group Inc Institute License Ltd Public University")
+_BODIES = _any_of(
+    "Bank College Company Foundation Group Inc Institute License Ltd Public University"
+)
 _ROLE_ACCOUNTS = _any_of("admin contact info no-reply noreply sales support webmaster")
 # Words after which a number or a name usually identifies a thing.
 _THING_CUES = _any_of("build chapter invoice isbn item model order release serial sku version")

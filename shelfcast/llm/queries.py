@@ -82,7 +82,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_dataset(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_dataset(spark, data_dir, "benchmark"))
     by_document = leaks.groupBy("doc_id").agg(
-        F.max("similarity").alias("similarity"), F.sort_array(F.collect_list("item_id")).alias("items")
+        F.max("similarity").alias("similarity"),
+        F.sort_array(F.collect_list("item_id")).alias("items"),
     )
     return docs.select("doc_id").join(by_document, "doc_id", "left").selectExpr(
         "doc_id",

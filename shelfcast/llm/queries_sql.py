@@ -43,5 +43,6 @@ WITH RECURSIVE words AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """

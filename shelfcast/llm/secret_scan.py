@@ -89,7 +89,9 @@ class SecretLedger:
         """
         text = F.coalesce("text", F.lit(""))
         rows = versions.select(F.struct(*map(quoted, keys)).alias("key"), text.alias("text"))
-        rows = rows.withColumns({"blob": F.unhex(F.sha2("text", 256)), "row": F.xxhash64("key", "text")})
+        rows = rows.withColumns(
+            {"blob": F.unhex(F.sha2("text", 256)), "row": F.xxhash64("key", "text")}
+        )
         addresses = checkpointed(rows.drop("text"))
         for first in range(0, len(rules), _MAX_RULES_PER_PASS):
             self._record_unseen(rows, addresses, rules[first : first + _MAX_RULES_PER_PASS])

@@ -107,9 +107,11 @@ def pack_documents(
 
 
 def packed_sequences(pieces: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The content of each bin: ``bin_id``, ``tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each bin's ``bin_id`` and ``tokens``, with its pieces' ``doc_ids`` and ``offsets``."""
     tokens = F.array_append(tokenizer.encode("text"), tokenizer.end_of_text)
-    by_document = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACEMENT)).alias("pieces"))
+    by_document = pieces.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*_PLACEMENT)).alias("pieces")
+    )
     texts = one_row_per_id(docs.select("doc_id", "text"))
     cut = (
         Lookup.computed(by_document, ["doc_id"])

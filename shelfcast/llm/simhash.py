@@ -27,7 +27,7 @@ class HammingIndex:
     """Finds all stored fingerprints within ``radius`` bits of a query.
 
     A fingerprint has eight blocks of one byte. Two that differ in ``radius`` bits or fewer differ
-    in at most ``radius // 8`` bits of some block, so each block is filed under all values that near.
+    in at most ``radius // 8`` bits of some block, so a block is filed under all values that near.
     """
 
     def __init__(self, stored: np.ndarray, radius: int):

@@ -85,17 +85,22 @@ class ToxicityModel:
         """
         known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
         sized = docs.select("doc_id", "text", text_size())
-        sample = bounded_sample(Lookup.computed(known, ["doc_id"]).attach(sized, "inner"), max_sample_bytes)
+        sample = bounded_sample(
+            Lookup.computed(known, ["doc_id"]).attach(sized, "inner"), max_sample_bytes
+        )
         sample = checkpointed(
             sample.selectExpr(
-                "bigint(label) AS label", "text", "weight", f"pmod(xxhash64(text), {_FOLDS}) AS fold"
+                "bigint(label) AS label",
+                "text",
+                "weight",
+                f"pmod(xxhash64(text), {_FOLDS}) AS fold",
             )
         )
         *fold_models, models = _class_models(sample, _vocabularies(sample, max_expressions))
         return cls(models, *_calibration(sample, fold_models))
 
     def score(self, text: Column | str) -> Column:
-        """The probability of the toxic label. A null or wordless text has no evidence either way."""
+        """The probability of the toxic label. A null or wordless text gives no evidence."""
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(sigmoid(self.intercept + self.slope * _evidence(self.models, texts)))
@@ -103,7 +108,9 @@ class ToxicityModel:
         return text_function(scores, "double")(text)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = REJECTION_SCORE) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, min_score: float = REJECTION_SCORE
+) -> DataFrame:
     """The rows that score below ``min_score``, with all their columns."""
     return docs.where(model.score("text") < min_score)
 
@@ -138,7 +145,9 @@ def _vocabularies(sample: DataFrame, max_expressions: int) -> list[Vocabulary]:
             context = words.hashes
             for _ in range(_CONTEXT_WORDS - 1):
                 context = mix(words.previous(context)) + words.hashes
-            columns = dict(zip(["word", "pair"], _expressions(words)), context=context.astype(np.int16))
+            columns = dict(
+                zip(["word", "pair"], _expressions(words)), context=context.astype(np.int16)
+            )
             columns |= {name: rows[name].to_numpy()[words.owners] for name in ["label", "fold"]}
             yield pa.record_batch(columns)
 
@@ -163,7 +172,9 @@ def _vocabularies(sample: DataFrame, max_expressions: int) -> list[Vocabulary]:
         rate = (ordinary + toxic) / (all_ordinary + all_toxic)
         gain = _deviance(ordinary, rate * all_ordinary) + _deviance(toxic, rate * all_toxic)
         clearest = (
-            counts.where((toxic > 1) & (toxic / all_toxic >= _MIN_RATE_RATIO * ordinary / all_ordinary))
+            counts.where(
+                (toxic > 1) & (toxic / all_toxic >= _MIN_RATE_RATIO * ordinary / all_ordinary)
+            )
             .where(gain >= F.col("width") * math.log(all_ordinary + all_toxic))
             .orderBy(gain.desc(), "expression")
             .limit(max_expressions)

@@ -14,7 +14,9 @@ SLICE_BYTES = 2**20
 
 _BYTES = [bytes([value]) for value in range(256)]
 _SPACES_AND_ASCII_CASE = b"".join(b" " if byte.isspace() else byte.lower() for byte in _BYTES)
-_NO_PUNCTUATION = b"".join(b" " if byte.isascii() and not byte.isalnum() else byte for byte in _BYTES)
+_NO_PUNCTUATION = b"".join(
+    b" " if byte.isascii() and not byte.isalnum() else byte for byte in _BYTES
+)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -53,7 +55,7 @@ def text_function(
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, with null as empty. Only their last may exceed the bound."""
+    """Slices of whole texts, with null as empty. Each exceeds the bound by at most one text."""
     texts = texts.cast(pa.string()).fill_null("")
     sizes = pc.binary_length(texts).to_numpy()
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1

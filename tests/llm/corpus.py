@@ -12,9 +12,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "?!", "12 34", "é😀  ß", "\x00", "a" * 50_000]
 
 # Names that the operators use themselves, and names that need quoting.
-CLASHING_NAMES = """row key hash line lines position dropped n_lines n_dropped size label level score
-kept count digest sketch spans blob due candidates length shard _salt _shares _lookup_doc_id a.b
-`odd`""".split()
+CLASHING_NAMES = """row key hash line lines position dropped n_lines n_dropped size label level
+score kept count digest sketch spans blob due candidates length shard _salt _shares _lookup_doc_id
+a.b `odd`""".split()
 
 
 def prose(seed: int, words: int = 60, syllables: str = "ba de ki lo mu na po ri su te") -> str:

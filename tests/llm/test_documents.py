@@ -21,9 +21,13 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
 
 def test_a_sample_keeps_its_bound_and_all_of_a_rare_label(spark):
     label = "CASE WHEN id < 20 THEN 'rare' WHEN id > 30 THEN 'common' END AS label"
-    rows = spark.range(20_000).selectExpr("id AS doc_id", "lpad(string(id), 36, 'x') AS text", label)
+    rows = spark.range(20_000).selectExpr(
+        "id AS doc_id", "lpad(string(id), 36, 'x') AS text", label
+    )
     sample = bounded_sample(rows.select("*", text_size()), max_bytes=200_000)
-    common, rare = sample.groupBy("label").agg(F.count("*"), F.sum("weight")).sort("label").collect()
+    common, rare = sample.groupBy("label").agg(
+        F.count("*"), F.sum("weight")
+    ).sort("label").collect()
     assert tuple(rare) == ("rare", 20, 20)
     assert 900 < common[1] <= 1000 and common[2] == pytest.approx(20_000, rel=0.1)
 

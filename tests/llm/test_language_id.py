@@ -7,13 +7,17 @@ from shelfcast.session import small_table
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 # Made-up languages, of which the first two share most syllables.
-SYLLABLES = {"aa": "ba de ki lo mu na po ri", "ab": "ba de ki lo mu na su te", "ru": "да не по ри ка"}
+SYLLABLES = {
+    "aa": "ba de ki lo mu na po ri", "ab": "ba de ki lo mu na su te", "ru": "да не по ри ка"
+}
 LABELLED = "doc_id long, text string, lang string"
 
 
 def samples(count: int, words: int, first_seed: int = 0) -> list[tuple]:
     languages = list(SYLLABLES) * count
-    return [(i, prose(first_seed + i, words, SYLLABLES[lang]), lang) for i, lang in enumerate(languages)]
+    return [
+        (i, prose(first_seed + i, words, SYLLABLES[lang]), lang) for i, lang in enumerate(languages)
+    ]
 
 
 def predictions(spark, model, texts) -> list:
@@ -23,7 +27,9 @@ def predictions(spark, model, texts) -> list:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*samples(100, 60), *samples(2, 60), (None, "x", None), (900, None, "zz"), (901, "1", "zz")]
+    rows = [
+        *samples(100, 60), *samples(2, 60), (None, "x", None), (900, None, "zz"), (901, "1", "zz")
+    ]
     docs = with_clashing_columns(small_table(spark, rows, LABELLED))
     return LanguageModel.fit(docs, steps=20_000)
 

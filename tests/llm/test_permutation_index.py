@@ -32,7 +32,9 @@ def test_recall_and_scores_against_brute_force(spark, spread):
     recall = np.mean([row.vec_id in np.argsort(-exact[row.query_id])[:5] for row in rows])
     assert len(rows) == 600 and recall >= 0.9
     assert index.recall(queries, found, 5) == pytest.approx(recall)
-    assert [r.score for r in rows] == pytest.approx([exact[r.query_id][r.vec_id] for r in rows], 1e-12)
+    assert [r.score for r in rows] == pytest.approx(
+        [exact[r.query_id][r.vec_id] for r in rows], 1e-12
+    )
 
 
 def test_a_hot_vector_spans_blocks_and_ties_go_to_smaller_ids(spark, monkeypatch):

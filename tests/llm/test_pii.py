@@ -10,7 +10,9 @@ from shelfcast.llm.pii import estimate_reliabilities, find_personal_data
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, with_ids
 from tests.support import tuples
 
-FRAGMENTS = ["ann", "@", "b.org", ".", ".", "-", "_", " ", "+", "(", ")", "\n", "😀", "1", "0025", "256"]
+FRAGMENTS = [
+    "ann", "@", "b.org", ".", ".", "-", "_", " ", "+", "(", ")", "\n", "😀", "1", "0025", "256"
+]
 FRAGMENTS += ["4111 1111 1111 1111", "1.2.3.4", "+49 30 ", "555-0199", "x@y.z"]
 
 
@@ -86,7 +88,9 @@ def test_expectation_maximisation_recovers_planted_reliabilities():
     votes[chance.random(votes.shape) < 0.3] = 0
     reliabilities, labels = estimate_reliabilities(votes, np.ones((20_000, 1)), np.ones(20_000))
     assert reliabilities == pytest.approx(planted, abs=0.02)
-    majority, estimated = (np.mean((guess > 0) == (truth[:, 0] > 0)) for guess in [votes.sum(1), labels - 0.5])
+    majority, estimated = (
+        np.mean((guess > 0) == (truth[:, 0] > 0)) for guess in [votes.sum(1), labels - 0.5]
+    )
     assert estimated > majority
 
 

@@ -38,7 +38,9 @@ TEXTS = [
 def write_folder(spark, folder, rows: int | None) -> str:
     tables = {
         "documents": with_clashing_columns(documents(spark, TEXTS)).replace({"s3": None}),
-        "labels": small_table(spark, [(n, int(n % 5 == 0)) for n in range(200)], test_toxicity.LABELS),
+        "labels": small_table(
+            spark, [(n, int(n % 5 == 0)) for n in range(200)], test_toxicity.LABELS
+        ),
         "benchmark": small_table(spark, [(0, PASSAGE)], "item_id long, text string"),
         "embeddings": small_table(spark, [(0, [1.0])], "vec_id long, embedding array<float>"),
     }

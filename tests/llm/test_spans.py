@@ -10,7 +10,9 @@ def test_matches_have_the_positions_of_a_plain_search(spark):
     texts = [*ODD_TEXTS, "1", "1 22", "😀1é22😀333x", *("ab1" * n for n in (3, 4, 5, 8, 9, 30_000))]
     found = documents(spark, texts).withColumn("found", matches(F.col("text"), "[0-9]+"))
     for doc_id, own in by_id(found, "found").items():
-        expected = [(*match.span(), match[0]) for match in re.finditer("[0-9]+", texts[doc_id] or "")]
+        expected = [
+            (*match.span(), match[0]) for match in re.finditer("[0-9]+", texts[doc_id] or "")
+        ]
         assert [(match.start, match.end, match.value) for match in own] == expected
 
 

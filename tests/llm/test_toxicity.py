@@ -42,7 +42,9 @@ def model(spark):
 
 
 def test_probabilities_follow_the_formula_and_sum_to_one():
-    classes = [Counter({(0, 0): 5, (0, 1): 1, (1, 0): 2}), Counter({(0, 2): 3, (2, 0): 1}), Counter()]
+    classes = [
+        Counter({(0, 0): 5, (0, 1): 1, (1, 0): 2}), Counter({(0, 2): 3, (2, 0): 1}), Counter()
+    ]
     pairs = sorted(set().union(*classes))
     counts = np.array([[own[pair] for own in classes] for pair in pairs])
     logs = KneserNey(4, *np.array(pairs).T, counts).log_probabilities(*np.divmod(np.arange(16), 4))
