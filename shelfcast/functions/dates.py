@@ -1,9 +1,13 @@
 """Parsing of days, and the features that follow from a day alone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DAY = "yyyy-MM-dd"
+_DAY_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 _TIME_OF_DAY = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?\z"
 
 # Cycle lengths in days, the overtones taken of each, and the lead of the shifted waves in days.
@@ -38,14 +42,35 @@ PUBLIC_HOLIDAYS = (
 )
 
 
-def parse_day(text: Column) -> Column:
-    """The day written as ``yyyy-MM-dd``, or null if the text is anything else."""
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+def parse_day(text: Column, day_format: str = ISO_DAY) -> Column:
+    """The real day that the whole text spells in this format, or null.
+
+    A format has ``yyyy``, ``MM`` and ``dd`` once each, and any separators. Unlike ``to_date``, this
+    depends on no setting of the session and accepts only exactly that many ASCII digits.
+    """
+    pieces = re.split(f"({'|'.join(_DAY_FIELDS)})", day_format)
+    if sorted(pieces[1::2]) != sorted(_DAY_FIELDS) or re.search("[A-Za-z]", "".join(pieces[::2])):
+        raise ValueError(f"{day_format} is not a format of yyyy, MM, dd and separators")
+    pattern = "".join(_DAY_FIELDS.get(piece) or re.escape(piece) for piece in pieces)
+    fields = [F.substring(text, day_format.index(field) + 1, len(field)) for field in _DAY_FIELDS]
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.concat_ws("-", *fields).try_cast("date"))
+
+
+def first_reading(text: Column, day_formats: Sequence[str]) -> Column:
+    """A struct of the ``date`` and the first ``date_format`` in which the text is one, or null."""
+    days = {name: parse_day(text, name) for name in day_formats}
+    return F.coalesce(
+        *[
+            F.when(day.isNotNull(), F.struct(day.alias("date"), F.lit(name).alias("date_format")))
+            for name, day in days.items()
+        ]
+    )
 
 
-def parse_day_or_time(text: Column) -> Column:
-    """``parse_day`` for text in which a time of day may follow, as in exported timestamps."""
-    return F.coalesce(parse_day(text), parse_day(F.regexp_replace(text, _TIME_OF_DAY, "")))
+def parse_day_or_time(text: Column, day_formats: Sequence[str] = (ISO_DAY,)) -> Column:
+    """The day in the first format that fits. A time of day may follow, as in timestamps."""
+    texts = (text, F.regexp_replace(text, _TIME_OF_DAY, ""))
+    return F.coalesce(*[parse_day(either, name) for either in texts for name in day_formats])
 
 
 def month_and_day(day: Column | str) -> Column:

@@ -7,16 +7,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfcast import schemas
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators.numbering import number_rows
+from shelfcast.session import SHUFFLE_WIDTH
 from shelfcast.sources.csv_files import write_csv
 
 SORTED_ORDERS = StructType([StructField("position", LongType()), *schemas.ORDER_LINES])
 
+# Spark numbers files with five digits, so no more than this many sort rightly by name.
+_MOST_FILES = 100_000
+
 
 def export_sorted(lines: DataFrame, path: str) -> None:
     """Overwrite a folder with all lines as CSV, numbered from 1 by product, date and ``line_id``.
 
     Lines without a product or a date come last. Read by name, the files are in that order.
     """
+    if int(lines.sparkSession.conf.get(SHUFFLE_WIDTH)) > _MOST_FILES:
+        raise ValueError(f"a sorted export needs {SHUFFLE_WIDTH} of at most {_MOST_FILES}")
     lines = schemas.conform(lines, schemas.ORDER_LINES).withColumn("orders", nan_to_null("orders"))
     order = [F.asc_nulls_last(name) for name in ("art", "date", "line_id")]
     write_csv(number_rows(lines, order, start=1).rows.select(*SORTED_ORDERS.names), path)

@@ -1,5 +1,7 @@
 """CSV files coming in and going out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.datasets import read_dataset
 from shelfcast.workspace import scratch_folder
 
+DELIVERED_DAY_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy")
+
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file can be loaded, and if not, why and at which record."""
@@ -23,6 +27,13 @@ def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_columns(read_dataset(spark, data_dir, "csv_files"))
 
 
+def parse_file_dates(
+    spark: SparkSession, data_dir: str, day_formats: Sequence[str] = DELIVERED_DAY_FORMATS
+) -> DataFrame:
+    """The day of each delivered record in the first format that fits, to see which stay unread."""
+    return deliveries.record_dates(read_dataset(spark, data_dir, "csv_files"), day_formats)
+
+
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all faultless order files, numbered in file order."""
     return _ingest(spark, data_dir, "orders")

@@ -1,10 +1,12 @@
 """Declared schemas of the inputs and outputs, and the check that a DataFrame fits one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.dates import parse_day_or_time
+from shelfcast.functions.dates import ISO_DAY, parse_day_or_time
 from shelfcast.functions.text import quoted
 
 
@@ -24,6 +26,9 @@ ORDER_FEED = _struct(feed_id=_LONG, art=_TEXT, date=_DAY, orders=_DOUBLE, catego
 CATEGORY_HISTORY = _struct(period=_DAY, sales=_DOUBLE, category=_TEXT)
 HOLIDAYS = _struct(date=_DAY)
 FORECAST = _struct(date=_DAY, orders=_DOUBLE, art=_TEXT, category=_TEXT)
+BLOCK_FORECAST = _struct(
+    art=_TEXT, date=_DAY, block=T.IntegerType(), orders=_DOUBLE, category=_TEXT
+)
 ADJUSTED_FORECAST = _struct(
     date=_DAY,
     orders=_DOUBLE,
@@ -55,17 +60,23 @@ def require_columns(rows: DataFrame, names: list[str]) -> None:
         raise SchemaError(f"columns {missing} must be present exactly once in {rows.columns}")
 
 
-def conform(rows: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform(
+    rows: DataFrame,
+    schema: T.StructType,
+    keep: Sequence[str] = (),
+    day_formats: Sequence[str] = (ISO_DAY,),
+) -> DataFrame:
     """Select the columns of ``schema`` by name, in its types, and discard all but ``keep``.
 
     A missing column or an unusable type raises ``SchemaError`` at once. Text that is not a valid
     day or number fails the Spark job that reads it, whatever the session's ANSI setting.
     """
     require_columns(rows, [*schema.names, *keep])
-    return rows.select(*[_converted(rows.schema[field.name], field) for field in schema], *keep)
+    converted = [_converted(rows.schema[field.name], field, day_formats) for field in schema]
+    return rows.select(*converted, *map(quoted, keep))
 
 
-def _converted(found: T.StructField, wanted: T.StructField) -> Column:
+def _converted(found: T.StructField, wanted: T.StructField, day_formats: Sequence[str]) -> Column:
     column = F.col(quoted(found.name))
     found_type, wanted_type = found.dataType.simpleString(), wanted.dataType.simpleString()
     if found_type == wanted_type:
@@ -75,6 +86,6 @@ def _converted(found: T.StructField, wanted: T.StructField) -> Column:
     if not isinstance(found.dataType, T.StringType):
         return column.cast(wanted.dataType).alias(found.name)
     is_day = wanted.dataType == _DAY
-    parsed = parse_day_or_time(column) if is_day else column.try_cast(wanted.dataType)
+    parsed = parse_day_or_time(column, day_formats) if is_day else column.try_cast(wanted.dataType)
     failure = F.raise_error(F.concat(F.lit(f"unreadable value in column {found.name}: "), column))
     return F.when(column != "", F.coalesce(parsed, failure)).alias(found.name)

@@ -4,18 +4,24 @@ Record 0 is the header itself. A file without any record has one row in which al
 null. Fields are still in their quotes.
 """
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_text import header_names, split_fields, split_records
 from shelfcast.operators.lookup import Lookup
-from shelfcast.session import task_count
+from shelfcast.sources.paths import StoragePath
 from shelfcast.workspace import checkpointed
 
 # One task reads a file up to this size. Larger files are read in blocks.
 WHOLE_FILE_LIMIT_BYTES = 64 * 2**20
+# A longer record can only come from a stray quote. It is not gathered, and its file is faulty.
+RECORD_LIMIT_BYTES = 64 * 2**20
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE = "_metadata.file_path AS file"
@@ -39,7 +45,7 @@ def contents_of(scan: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file or of all files in a folder."""
     scan = scan_files(spark.read, path)
-    small = contents_of(scan).where("content IS NOT NULL").union(files_without_bytes(scan))
+    small = contents_of(scan).where("content IS NOT NULL").union(files_without_bytes(spark, path))
     if not has_large_file(scan):
         return records_of_contents(small)
     return records_of_contents(small).union(read_in_blocks(spark, path, _is_large()))
@@ -57,12 +63,23 @@ def records_of_batch(contents: DataFrame, path: str) -> DataFrame:
     return records.union(read_in_blocks(contents.sparkSession, path, in_batch))
 
 
-def files_without_bytes(scan: DataFrame) -> DataFrame:
-    """The ``file`` and empty ``content`` of the files that Spark has listed but passes over."""
-    names = pa.array([name.replace(":///", ":/", 1) for name in scan.inputFiles()], pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"file": names}))
-    scanned = scan.selectExpr(_FILE).coalesce(task_count(scan.sparkSession))
-    return checkpointed(listed.join(scanned, "file", "anti")).withColumn("content", F.lit(""))
+def files_without_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and empty ``content`` of the files that Spark's readers pass over.
+
+    An executor looks through the folder, and only the empty files leave it.
+    """
+    location = StoragePath(spark, path)
+    uri, (storage, root) = location.uri, location.for_executors()
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = storage.get_file_info(root)
+        entries = [own] if own.is_file else storage.get_file_info(FileSelector(root))
+        empty = [e.path for e in entries if e.size == 0 and not e.base_name.startswith((".", "_"))]
+        names = [uri + quote(name.removeprefix(root)) for name in empty]
+        yield pa.record_batch({"file": pa.array(names, pa.string())})
+
+    found = spark.range(1, numPartitions=1).mapInArrow(find, "file STRING")
+    return checkpointed(found).withColumn("content", F.lit(""))
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
@@ -87,12 +104,10 @@ def read_in_blocks(spark: SparkSession, path: str, chosen: Column | None = None)
     )
     pieces = placed.where("continues OR has_text")
     is_whole = F.expr("NOT continues AND flips = 0")
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    rejoined = pieces.where(~is_whole).groupBy("file", "record_no").agg(F.array_join(parts, "\n"))
     records = (
         pieces.where(is_whole)
         .select("file", "record_no", "line")
-        .union(rejoined)
+        .union(_rejoined(pieces.where(~is_whole)))
         .withColumn("record", F.regexp_replace("line", r"\r\z", ""))
     )
     first_records = records.where("record_no = 0").select(
@@ -107,6 +122,16 @@ def read_in_blocks(spark: SparkSession, path: str, chosen: Column | None = None)
     )
 
 
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """One ``line`` for each record of several lines; empty if it exceeds ``RECORD_LIMIT_BYTES``."""
+    record = ["file", "record_no"]
+    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    runaway = Lookup.computed(sizes.where(F.col("size") > RECORD_LIMIT_BYTES).drop("size"), record)
+    lines = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    joined = runaway.attach(pieces, "anti").groupBy(*record).agg(F.array_join(lines, "\n"))
+    return joined.union(runaway.rows.withColumn("line", F.lit("")))
+
+
 def _is_large() -> Column:
     # Spark settles a filter on this from the listing, without opening a file.
     return F.col("_metadata.file_size") > WHOLE_FILE_LIMIT_BYTES

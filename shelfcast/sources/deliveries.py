@@ -2,20 +2,18 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_, or_
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast import schemas
 from shelfcast.functions import csv_text
-from shelfcast.functions.dates import parse_day
+from shelfcast.functions.dates import first_reading, parse_day
 from shelfcast.functions.text import stored_name_of
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sources.csv_records import read_records, records_of_contents
@@ -40,6 +38,29 @@ def validate_contents(files: DataFrame) -> DataFrame:
     return file_verdicts(records_of_contents(known), F.coalesce(*faults), "file_id", "kind")
 
 
+def record_dates(files: DataFrame, day_formats: Sequence[str]) -> DataFrame:
+    """Each record's ``date_text``, with its ``date`` and the first ``date_format`` that reads it.
+
+    Files whose header or shape is faulty are left out. Text that no format reads gives nulls.
+    """
+    misshapen = validate_contents(files).where("status IN ('empty', 'bad_header', 'bad_shape')")
+    known = files.where(F.col("kind").isin(*KINDS)).select("file_id", "kind", "content")
+    readable = Lookup.computed(misshapen.select("file_id"), ["file_id"]).attach(known, "anti")
+    texts = [
+        F.when(F.col("kind") == kind, _text(field))
+        for kind, schema in KINDS.items()
+        for field in schema
+        if field.dataType == T.DateType()
+    ]
+    return (
+        records_of_contents(readable)
+        .where("record_no > 0")
+        .withColumn("date_text", F.coalesce(*texts))
+        .withColumn("reading", first_reading(F.col("date_text"), day_formats))
+        .select("file_id", "record_no", "date_text", "reading.*")
+    )
+
+
 def header_columns(files: DataFrame) -> DataFrame:
     """Each name in the header of each file, beside the name under which it would be stored."""
     header = csv_text.header_names(F.get(csv_text.split_records(F.col("content")), 0))
@@ -106,9 +127,7 @@ def unpack_contents(files: DataFrame, folder: str) -> None:
     The executors write the files. Each appears under its name only once it is complete, so a task
     may be run again and a stream may already be watching the folder.
     """
-    location = urlsplit(StoragePath(files.sparkSession, folder).uri)
-    uri = location._replace(scheme=location.scheme.replace("s3a", "s3")).geturl()
-    storage, root = pyarrow.fs.FileSystem.from_uri(uri)
+    storage, root = StoragePath(files.sparkSession, folder).for_executors()
     storage.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

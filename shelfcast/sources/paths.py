@@ -1,5 +1,8 @@
 """Paths on any file system that Spark can reach, for the few operations Spark has no API for."""
 
+from urllib.parse import urlsplit
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,12 @@ class StoragePath:
         """The path in the percent-encoded form in which Spark reports the files it reads."""
         return self._path.toUri().toString()
 
+    def for_executors(self) -> tuple[FileSystem, str]:
+        """The file system and path with which a Python task can reach this place."""
+        location = urlsplit(self.uri)
+        scheme = location.scheme.replace("s3a", "s3")
+        return FileSystem.from_uri(location._replace(scheme=scheme).geturl())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
