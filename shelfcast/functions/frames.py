@@ -89,7 +89,7 @@ def _statistics(
     for lag, covariances in zip(lags, with_lags):
         spread = np.sqrt(variance * np.roll(variances, lag)[starts])
         columns[f"cov_orders_lag{lag}"] = covariances[starts]
-        columns[f"corr_orders_lag{lag}"] = covariances[starts] / spread
+        columns[f"corr_orders_lag{lag}"] = np.clip(covariances[starts] / spread, -1, 1)
     return columns
 
 

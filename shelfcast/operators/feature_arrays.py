@@ -1,8 +1,8 @@
 """All features of a product's own past demand at once, packed into one array per row.
 
 ``rolling`` and ``ewm`` state the same features as window expressions, of which Catalyst computes
-only the selected ones. Models and the feature store always need every one. For them, a task turns
-its sorted Arrow batches into feature arrays, which takes about as long as reading stored features
+only the selected ones. Models and feature tables always need every one. For them, a task turns its
+sorted Arrow batches into feature arrays, which takes about as long as reading stored features
 would, so only the demand itself has to be kept.
 """
 

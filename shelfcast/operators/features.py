@@ -8,6 +8,7 @@ from shelfcast.functions import dates
 from shelfcast.functions.expressions import with_expressions
 from shelfcast.operators.demand import HORIZON_DAYS
 from shelfcast.operators.ewm import add_exponential_means
+from shelfcast.operators.feature_arrays import series_features
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
 from shelfcast.operators.packing import PACKED, Packed
 from shelfcast.operators.rolling import add_lags, add_rolling_statistics
@@ -45,7 +46,7 @@ def add_date_features(rows: DataFrame, holidays: DataFrame | None = None) -> Dat
 
 
 def demand_features(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """Derive ``spec.names`` from series of ``art, date, orders, category``."""
+    """``spec.names`` as window expressions, for callers who go on to select only a few of them."""
     rows = add_exponential_means(add_lags(series, spec), spec.ewm_decays, HORIZON_DAYS)
     return add_rolling_statistics(rows, spec).selectExpr(*schemas.ORDERS.names, *spec.names)
 
@@ -54,4 +55,5 @@ def feature_table(
     series: DataFrame, holidays: DataFrame | None = None, spec: FeatureSpec = DEFAULT_FEATURES
 ) -> DataFrame:
     """Derive every feature (191 by default) from series of ``art, date, orders, category``."""
-    return add_date_features(demand_features(series, spec), holidays)
+    own = series.select(*schemas.ORDERS.names)
+    return add_date_features(series_features(own, spec).unpacked(), holidays)

@@ -1,15 +1,16 @@
 """Lags and rolling statistics of each product's demand.
 
-Every statistic follows from a few summaries of its frame: sums, extremes, the product and the
-sorted values. Spark aggregates a sliding frame anew for every row, so the summaries are taken once
-over a short piece, and each long frame is put together from lagged pieces. Nothing is subtracted
-from a running total, so an outlier leaves no trace once it is out of the frame.
+Every statistic follows from a few summaries of its frame: sums, centred moments, extremes, the
+product and the sorted values. Spark aggregates a sliding frame anew for every row, so the summaries
+are taken once over a short piece, and each long frame is put together from lagged pieces. Nothing
+is subtracted from a running total, so an outlier leaves no trace once it is out of the frame.
 
 The expressions are SQL text, which is much faster to build than the same ``Column`` trees. Select
 the columns you need afterwards: Catalyst drops the work for the others.
 """
 
 from collections.abc import Callable
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,6 @@ from shelfcast.functions.expressions import with_expressions
 from shelfcast.functions.frames import QUANTILES
 from shelfcast.operators.demand import product_timeline
 from shelfcast.operators.feature_spec import DEFAULT_FEATURES, FeatureSpec
-from shelfcast.session import prepare_for_wide_rows
 
 TIMELINE = "PARTITION BY art ORDER BY date"
 
@@ -51,13 +51,11 @@ def add_rolling_statistics(series: DataFrame, spec: FeatureSpec = DEFAULT_FEATUR
 
     A statistic is null unless every value of its frame is present.
     """
-    prepare_for_wide_rows(series.sparkSession)
     rows = _add_frame_statistics(_add_summaries(series, spec), spec)
     earlier_frames = {
-        f"_earlier_{name}_{k}_{n}": _lagged(column, k)
+        f"_earlier_variance_{k}_{n}": _lagged(f"variance_{n}", k)
         for k in spec.lags
         for n in spec.frames
-        for name, column in (("sum", f"sum_{n}"), ("variance", f"variance_{n}"))
     }
     rows = _add_autocorrelations(with_expressions(rows, earlier_frames), spec)
     return rows.selectExpr(*series.columns, *spec.rolling_names)
@@ -69,8 +67,6 @@ def _add_summaries(series: DataFrame, spec: FeatureSpec) -> DataFrame:
         "count": _Summary(F.count("orders")),
         "sum": _Summary(F.sum("orders")),
         "moment": _Summary(F.expr("sum(orders * _row)")),
-        "squares": _Summary(F.expr("sum(orders * orders)")),
-        **{f"cross_{k}": _Summary(F.expr(f"sum(orders * lag_{k})")) for k in spec.lags},
         "min": _Summary(F.min("orders"), _call("least")),
         "max": _Summary(F.max("orders"), _call("greatest")),
         "product": _Summary(F.product("orders"), " * ".join),
@@ -84,19 +80,38 @@ def _add_summaries(series: DataFrame, spec: FeatureSpec) -> DataFrame:
         for name, summary in summaries.items():
             parts = [_lagged(f"_piece_{name}_{length}", offset) for offset, length in cuts.items()]
             frames[f"_{name}_{n}"] = summary.combine(parts)
+        frames |= {f"_comoment_{k}_{n}": _comoment(cuts, k) for k in (0, *spec.lags)}
+    aggregates = {
+        **{name: summary.aggregate for name, summary in summaries.items()},
+        "covariance_0": F.var_pop("orders"),
+        **{f"covariance_{k}": F.covar_pop("orders", f"lag_{k}") for k in spec.lags},
+    }
     pieces = {}
     for length in sorted(lengths):
         window = product_timeline().rowsBetween(1 - spec.gap - length, -spec.gap)
-        for name, summary in summaries.items():
-            pieces[f"_piece_{name}_{length}"] = summary.aggregate.over(window)
+        for name, aggregate in aggregates.items():
+            pieces[f"_piece_{name}_{length}"] = aggregate.over(window)
     numbered = with_expressions(series, {"_row": f"row_number() OVER ({TIMELINE})"})
     return with_expressions(numbered.withColumns(pieces), frames).drop(*pieces)
 
 
-def _variance(n: int) -> str:
-    """The sample variance, which is exactly 0 for a constant frame."""
-    spread = f"greatest({n} * _squares_{n} - _sum_{n} * _sum_{n}, 0D) / {n * (n - 1)}"
-    return f"if(_min_{n} = _max_{n}, 0D, {spread})"
+def _comoment(cuts: dict[int, int], lag: int) -> str:
+    """The sum of products of deviations of a frame's values and those ``lag`` rows earlier.
+
+    It is that within each piece plus that between their means (Chan, Golub and LeVeque 1979), so no
+    large numbers cancel. ``cuts`` gives the length of the piece at each offset.
+    """
+
+    def mean(offset: int, back: int) -> str:
+        return f"{_lagged(f'_piece_sum_{cuts[offset]}', offset + back)} / {cuts[offset]}"
+
+    terms = [
+        f"{size} * {_lagged(f'_piece_covariance_{lag}_{size}', at)}" for at, size in cuts.items()
+    ]
+    for a, b in combinations(cuts, 2):
+        steps = " * ".join(f"({mean(a, back)} - {mean(b, back)})" for back in (0, lag))
+        terms.append(f"{cuts[a] * cuts[b] / sum(cuts.values())}D * {steps}")
+    return " + ".join(terms)
 
 
 def _quantile(values: str, n: int, share: float) -> str:
@@ -112,7 +127,7 @@ def _add_frame_statistics(summaries: DataFrame, spec: FeatureSpec) -> DataFrame:
             f"sum_{n}": f"_sum_{n}",
             f"min_{n}": f"_min_{n}",
             f"max_{n}": f"_max_{n}",
-            f"variance_{n}": _variance(n),
+            f"variance_{n}": f"if(_min_{n} = _max_{n}, 0D, _comoment_0_{n} / {n - 1})",
             # NaN arises only when an overflow meets a zero; adding 0 turns -0 into 0.
             f"cumprod_{n}": f"nanvl(_product_{n}, 0D) + 0D",
             f"_sorted_{n}": f"sort_array(_values_{n})",
@@ -142,7 +157,11 @@ def _add_autocorrelations(statistics: DataFrame, spec: FeatureSpec) -> DataFrame
     for k in spec.lags:
         for n in spec.frames:
             spread = f"sqrt(variance_{n} * _earlier_variance_{k}_{n})"
-            covariance = f"({n} * _cross_{k}_{n} - sum_{n} * _earlier_sum_{k}_{n}) / {n * (n - 1)}"
-            columns[f"cov_orders_lag{k}_{n}"] = f"if({spread} = 0, 0D, {covariance})"
-            columns[f"corr_orders_lag{k}_{n}"] = f"try_divide({covariance}, {spread})"
+            covariance = f"_comoment_{k}_{n} / {n - 1}"
+            # Rounding can carry a perfect correlation just beyond 1.
+            correlation = f"least(greatest({covariance} / {spread}, -1D), 1D)"
+            columns[f"cov_orders_lag{k}_{n}"] = (
+                f"CASE WHEN {spread} > 0 THEN {covariance} WHEN {spread} = 0 THEN 0D END"
+            )
+            columns[f"corr_orders_lag{k}_{n}"] = f"if({spread} > 0, {correlation}, NULL)"
     return with_expressions(statistics, columns)

@@ -8,15 +8,14 @@ from pyspark.sql.types import StructType
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
-# The JVM does not compile methods above this size, which generated code for wide rows can exceed.
-_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    _METHOD_SIZE_SETTING: _LARGEST_COMPILED_METHOD,
+    # The JVM does not compile larger methods, which generated code for wide rows would have.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Folds, blocks and batches repeat their plans, whose code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down building wide plans.
@@ -66,11 +65,6 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), declared)
 
 
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session has its own limit."""
-    set_default(spark, _METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
-
-
 def set_default(spark: SparkSession, name: str, value: str | int) -> bool:
     """Change a setting only if the session has none of its own, and tell whether that happened."""
     is_unset = spark.conf.get(name, None) is None

@@ -1,5 +1,7 @@
 import random
+from itertools import product
 from math import inf
+from statistics import correlation, covariance, variance
 
 import numpy as np
 import pandas as pd
@@ -83,6 +85,26 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_sight(last_row):
     assert [disturbed[name] for name in names] == [calm[name] for name in names]
 
 
+@pytest.mark.parametrize("level", [1e6, 1e8, 1e9])
+def test_moments_of_a_large_steady_product_match_two_passes(last_row, level):
+    wobble = random.Random(0).choices([0, 0.25, 1, 2.5, 4], k=200)
+    row = last_row([level + value for value in [*wobble, 0]], DEFAULT_FEATURES)
+    for n, lag in product(DEFAULT_FEATURES.frames, DEFAULT_FEATURES.lags):
+        frame, earlier = wobble[-n:], wobble[-n - lag : -lag]
+        found = [
+            row[f"{name}_{n}"]
+            for name in ("variance", f"cov_orders_lag{lag}", f"corr_orders_lag{lag}")
+        ]
+        expected = [variance(frame), covariance(frame, earlier), correlation(frame, earlier)]
+        assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_no_correlation_exceeds_one(spark, derive):
+    rows = derive(series_of(spark, a=[1e8 + 0.1 * n for n in range(300)]), DEFAULT_FEATURES)
+    lowest, highest = rows.agg(F.min("corr_orders_lag31_60"), F.max("corr_orders_lag31_60")).first()
+    assert 1 - 1e-6 < lowest <= highest <= 1
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 1000),
