@@ -79,6 +79,20 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def combined_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Add up the ``daily_totals`` of two sources, all lines of the second counting as later."""
+    both = earlier.withColumn("arrival", F.lit(0)).union(later.withColumn("arrival", F.lit(1)))
+    return (
+        by_product(both)
+        .groupBy("art", "date")
+        .agg(
+            F.sum("orders").alias("orders"),
+            last_present("category", "arrival").alias("category"),
+            F.max("sold").alias("sold"),
+        )
+    )
+
+
 def trim_days(totals: DataFrame) -> DataFrame:
     """Drop each product's daily totals from before its first sale."""
     launched = F.max("sold").over(product_timeline().rowsBetween(Window.unboundedPreceding, 0))

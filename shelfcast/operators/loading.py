@@ -67,14 +67,19 @@ def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _stored_as(found: T.StructField, wanted: T.StructField) -> Column:
-    """Convert a column, failing the job on a value that does not fit, as a database would."""
+    """Convert a column, failing the job on a value that would not be stored unchanged."""
     column = F.col(quoted(found.name))
     if found.dataType.simpleString() == wanted.dataType.simpleString():
         return column
+    if found.dataType == T.NullType():
+        return column.cast(wanted.dataType).alias(wanted.name)
     problem = F.lit(f"column {wanted.name} ({wanted.dataType.simpleString()}) cannot hold ")
     failure = F.raise_error(F.concat(problem, column.cast("string")))
-    converted = F.coalesce(column.try_cast(wanted.dataType), failure)
-    return F.when(column.isNotNull(), converted).alias(wanted.name)
+    converted = column.try_cast(wanted.dataType)
+    # Text has many spellings of one value, and a float is approximate by declaration.
+    if found.dataType != T.StringType() and wanted.dataType not in (T.StringType(), T.FloatType()):
+        converted = F.when(converted.try_cast(found.dataType) == column, converted)
+    return F.when(column.isNotNull(), F.coalesce(converted, failure)).alias(wanted.name)
 
 
 def has_key(key: Sequence[str]) -> Column:

@@ -7,7 +7,8 @@ from shelfcast.operators.plan_updates import PLAN_KEY
 from shelfcast.queries.files import delivery_folders
 from shelfcast.queries.tables import PLAN_COLUMNS
 from shelfcast.sources.datasets import dataset_path, read_dataset, stream_parquet
-from shelfcast.sources.tables import MonthlyTable, Table, scratch_schema
+from shelfcast.sources.parted_tables import PartedTable
+from shelfcast.sources.tables import scratch_schema
 from shelfcast.streaming import order_feed
 from shelfcast.streaming.order_files import follow_order_files
 from shelfcast.streaming.plan_updates import follow_plan_updates
@@ -17,7 +18,7 @@ from shelfcast.workspace import scratch_folder
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per product from a feed that delivers lines late and more than once."""
-    table = MonthlyTable(spark, scratch_schema(spark, "stream"), "daily_totals")
+    table = PartedTable(spark, scratch_schema(spark, "stream"), "daily_totals")
     order_feed.follow_daily_totals(_feed(spark, data_dir), table, _run(spark)).awaitTermination()
     return table.read()
 
@@ -25,7 +26,7 @@ def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cleaned_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed and smoothed demand from the feed, with days revised as their neighbours arrive."""
     schema, feed = scratch_schema(spark, "stream"), _feed(spark, data_dir)
-    totals, cleaned = (MonthlyTable(spark, schema, name) for name in ("daily_totals", "demand"))
+    totals, cleaned = (PartedTable(spark, schema, name) for name in ("daily_totals", "demand"))
     order_feed.follow_cleaned_demand(feed, totals, cleaned, _run(spark)).awaitTermination()
     return cleaned.read()
 
@@ -33,7 +34,8 @@ def stream_cleaned_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current demand level from the feed, as moving and exponential means."""
     schema, feed = scratch_schema(spark, "stream"), _feed(spark, data_dir)
-    totals, levels = MonthlyTable(spark, schema, "daily_totals"), Table(spark, schema, "levels")
+    totals = PartedTable(spark, schema, "daily_totals")
+    levels = PartedTable(spark, schema, "levels", day=None)
     order_feed.follow_demand_levels(feed, totals, levels, _run(spark)).awaitTermination()
     return levels.read()
 
@@ -41,7 +43,7 @@ def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's error per category and week against the orders of the feed."""
     schema, feed = scratch_schema(spark, "stream"), _feed(spark, data_dir)
-    pairs, weeks = (MonthlyTable(spark, schema, name, "week_start") for name in ("pairs", "weeks"))
+    pairs, weeks = (PartedTable(spark, schema, name, "week_start") for name in ("pairs", "weeks"))
     forecast = read_dataset(spark, data_dir, "sku_forecasts")
     order_feed.follow_forecast_error(feed, forecast, pairs, weeks, _run(spark)).awaitTermination()
     return weeks.read()
@@ -49,9 +51,9 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_plan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plans after a stream of corrections, in which no older call undoes a newer one."""
-    plans = MonthlyTable(spark, scratch_schema(spark, "stream"), "sku_plans")
+    plans = PartedTable(spark, scratch_schema(spark, "stream"), "sku_plans")
     plans.create(PLAN_COLUMNS, PLAN_KEY)
-    plans.overwrite_months(read_dataset(spark, data_dir, "sku_plans"))
+    plans.replace_parts(read_dataset(spark, data_dir, "sku_plans"))
     calls = stream_parquet(spark, dataset_path(data_dir, "plan_updates"), schemas.PLAN_UPDATES)
     follow_plan_updates(calls, plans, _run(spark)).awaitTermination()
     return plans.read()
@@ -60,7 +62,7 @@ def stream_plan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per product from a watched folder of order files, each loaded exactly once."""
     folder, quarantine = delivery_folders(spark, data_dir, "orders")
-    table = MonthlyTable(spark, scratch_schema(spark, "stream"), "file_totals")
+    table = PartedTable(spark, scratch_schema(spark, "stream"), "file_totals")
     follow_order_files(folder, table, quarantine, _run(spark)).awaitTermination()
     return table.read().drop("last_batch")
 

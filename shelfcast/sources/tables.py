@@ -3,7 +3,6 @@
 A table expects one writer at a time.
 """
 
-import datetime
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, Self
@@ -20,7 +19,6 @@ from shelfcast.workspace import checkpointed, scratch_folder, unique_name
 
 _KEY_PROPERTY = "shelfcast.key"
 _VERSIONS = "/_versions/"
-_MONTH = "stored_month"
 
 Columns = Mapping[str, str] | StructType
 
@@ -29,7 +27,9 @@ class MissingTable(LookupError):
     """A table that was to be dropped does not exist."""
 
 
-class _CatalogTable:
+class CatalogTable:
+    """A table as Spark stores it, with a primary key among its properties."""
+
     def __init__(self, spark: SparkSession, schema: str, name: str):
         self.spark = spark
         self.identifier = f"{quoted(schema)}.{quoted(name)}"
@@ -46,7 +46,10 @@ class _CatalogTable:
 
     def key(self) -> list[str]:
         """The columns of the primary key; none if the table has no key."""
-        return json.loads(self._details().get("table_properties", {}).get(_KEY_PROPERTY, "[]"))
+        return json.loads(self.properties().get(_KEY_PROPERTY, "[]"))
+
+    def properties(self) -> dict[str, str]:
+        return self._details().get("table_properties", {})
 
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
@@ -58,20 +61,25 @@ class _CatalogTable:
             raise MissingTable(self.identifier)
         self.spark.sql(f"DROP TABLE {self.identifier}")
 
-    def _create(self, columns: Columns, key: Sequence[str], layout: str) -> None:
+    def declare(
+        self, columns: Columns, key: Sequence[str], layout: str, properties: Mapping[str, str]
+    ) -> None:
+        """Create the table, with the SQL clauses in ``layout``, if it is absent."""
         types = _typed(columns)
         if unknown := set(key) - set(types):
             raise ValueError(f"key columns {sorted(unknown)} are not among {list(types)}")
         declared = ", ".join(f"{quoted(name)} {types[name].simpleString()}" for name in types)
+        noted = {**properties, _KEY_PROPERTY: json.dumps(list(key))}
+        entries = ", ".join(" = ".join(map(string_literal, entry)) for entry in noted.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({declared}) {layout}"
-            f" TBLPROPERTIES ('{_KEY_PROPERTY}' = {string_literal(json.dumps(list(key)))})"
+            f" TBLPROPERTIES ({entries})"
         )
 
     def _details(self) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
 
-    def _required_key(self) -> list[str]:
+    def required_key(self) -> list[str]:
         if key := self.key():
             return key
         raise ValueError(f"{self.identifier} has no key to match rows by")
@@ -80,18 +88,19 @@ class _CatalogTable:
         if key := self.key():
             loading.require_key(rows, key, self.identifier, stored)
 
-    def _checked(self, changes: DataFrame) -> DataFrame:
+    def checked(self, changes: DataFrame) -> DataFrame:
         """Changes in the table's types, computed once, and known to have one row per key."""
-        given = dict.fromkeys([*self._required_key(), *map(stored_name, changes.columns)])
+        given = dict.fromkeys([*self.required_key(), *map(stored_name, changes.columns)])
         aligned = loading.align_by_name(changes, self.read().schema)
         changes = checkpointed(aligned.select(*map(quoted, given)))
         self._check_key(changes)
         return changes
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows by position, without any cleaning or check."""
         # The rows of a streaming batch belong to a session with its own view of the catalog.
         rows.sparkSession.catalog.refreshTable(self.identifier)
-        rows.write.insertInto(self.identifier, overwrite)
+        rows.write.insertInto(self.identifier)
         self.spark.catalog.refreshTable(self.identifier)
 
 
@@ -101,7 +110,7 @@ def _typed(columns: Columns) -> dict[str, DataType]:
     return {stored_name(name): DataType.fromDDL(kind) for name, kind in columns.items()}
 
 
-class Table(_CatalogTable):
+class Table(CatalogTable):
     """A table whose every change takes effect completely or not at all.
 
     A change other than an append writes the new rows to a new folder under the table's own, and
@@ -117,7 +126,7 @@ class Table(_CatalogTable):
 
     def create(self, columns: Columns, key: Sequence[str] = ()) -> Self:
         """Create the table if it is absent. An existing one keeps its rows and its definition."""
-        self._create(columns, key, "USING parquet")
+        self.declare(columns, key, "USING parquet", {})
         return self
 
     def append(self, rows: DataFrame, clean: bool = True) -> None:
@@ -125,7 +134,7 @@ class Table(_CatalogTable):
         stored = self.read()
         rows = loading.incoming_rows(rows, stored.schema, clean=clean)
         self._check_key(rows, stored)
-        self._insert(rows, overwrite=False)
+        self.insert(rows)
 
     def replace(self, rows: DataFrame, clean: bool = True) -> None:
         """Replace all rows, matching columns by position."""
@@ -152,11 +161,11 @@ class Table(_CatalogTable):
 
     def update_by_key(self, changes: DataFrame) -> None:
         """Set the non-null values of ``changes`` on the rows with their key. Insert nothing."""
-        self._rewrite(loading.updated_rows(self.read(), self._checked(changes), self.key()))
+        self._rewrite(loading.updated_rows(self.read(), self.checked(changes), self.key()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Set the given columns, nulls included, on the rows with their key. Insert the rest."""
-        self._rewrite(loading.upserted_rows(self.read(), self._checked(rows), self.key()))
+        self._rewrite(loading.upserted_rows(self.read(), self.checked(rows), self.key()))
 
     def drop(self) -> None:
         if self.exists():
@@ -188,71 +197,6 @@ class Table(_CatalogTable):
             replaced.remove_own_folder()
 
 
-class MonthlyTable(_CatalogTable):
-    """A keyed table partitioned by month, in which a change rewrites only the months it touches.
-
-    Rows with the same key must have the same ``day``. Spark swaps the months in once all of them
-    are written, so a job that fails before that changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, schema: str, name: str, day: str = "date"):
-        super().__init__(spark, schema, name)
-        self._month = F.trunc(day, "month")
-
-    def create(self, columns: Columns, key: Sequence[str], file_format: str = "parquet") -> Self:
-        """Create the table if it is absent."""
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_MONTH} DATE)"
-        self._create(columns, key, f"USING {quoted(file_format)} {layout}")
-        return self
-
-    def read(self, months: Iterable[datetime.date] | None = None) -> DataFrame:
-        rows = super().read()
-        return (rows if months is None else rows.where(F.col(_MONTH).isin(*months))).drop(_MONTH)
-
-    def months(self) -> set[datetime.date]:
-        """The first day of each stored month."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return {datetime.date.fromisoformat(row[0].split("=")[1]) for row in partitions}
-
-    def months_of(self, rows: DataFrame) -> set[datetime.date]:
-        """The months in which ``rows`` would be stored."""
-        return {row[0] for row in rows.select(self._month).distinct().collect()}
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store whole rows, unique by key, in place of any stored rows with the same key."""
-        rows = checkpointed(rows)
-        if months := self.months_of(rows):
-            kept = self.read(months).join(rows, self._required_key(), "anti")
-            self.overwrite_months(kept.unionByName(rows))
-
-    def upsert_changed(self, rows: DataFrame) -> None:
-        """``upsert`` for rows of which many are stored already. Their months are not rewritten."""
-        rows = checkpointed(rows)
-        stored = self.read(self.months_of(rows))
-        self.upsert(loading.changed_rows(rows, stored, self._required_key()))
-
-    def update_by_key(self, changes: DataFrame) -> None:
-        """Set the non-null values of ``changes`` on the rows with their key. Insert nothing."""
-        changes = self._checked(changes)
-        if months := self.months_of(changes):
-            self.overwrite_months(loading.updated_rows(self.read(months), changes, self.key()))
-
-    def overwrite_months(self, rows: DataFrame, arrange: bool = True) -> None:
-        """Replace each month that occurs in ``rows``. Skip ``arrange`` if they are ``by_month``."""
-        rows = loading.align_by_name(rows, self.read().schema)
-        rows = self.by_month(rows) if arrange else rows
-        self._insert(rows.withColumn(_MONTH, self._month), overwrite=True)
-
-    def by_month(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that they make few files. Spark splits a large month among tasks."""
-        balanced = rows.withColumn(_MONTH, self._month).hint("rebalance", _MONTH).drop(_MONTH)
-        return balanced.sortWithinPartitions(self._month)
-
-    def delete_months(self, months: Iterable[datetime.date]) -> None:
-        for month in months:
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP PARTITION ({_MONTH} = '{month}')")
-
-
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a schema if it is absent, and return its name."""
     place = f" LOCATION {string_literal(location)}" if location else ""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators import accuracy, demand
 from shelfcast.operators.feature_spec import EWM_ALPHAS
 from shelfcast.operators.lookup import Lookup
-from shelfcast.sources.tables import MonthlyTable, Table
+from shelfcast.sources.parted_tables import PartedTable, product_buckets
 from shelfcast.streaming.runs import StreamRun
 from shelfcast.workspace import checkpointed
 
@@ -19,7 +19,7 @@ _KEY = ["art", "date"]
 _LEVEL_ROWS = 31
 
 
-def follow_daily_totals(feed: DataFrame, table: MonthlyTable, run: StreamRun) -> StreamingQuery:
+def follow_daily_totals(feed: DataFrame, table: PartedTable, run: StreamRun) -> StreamingQuery:
     """Keep ``art, date, orders, category, lines`` current, untrimmed and unsmoothed."""
     totals = _running_totals(feed).drop("sold")
     table.create(totals.schema, _KEY)
@@ -28,8 +28,8 @@ def follow_daily_totals(feed: DataFrame, table: MonthlyTable, run: StreamRun) ->
 
 def follow_cleaned_demand(
     feed: DataFrame,
-    totals: MonthlyTable,
-    cleaned: MonthlyTable,
+    totals: PartedTable,
+    cleaned: PartedTable,
     run: StreamRun,
     threshold: float = demand.SPIKE_THRESHOLD,
 ) -> StreamingQuery:
@@ -40,28 +40,28 @@ def follow_cleaned_demand(
     """
 
     def store(days: DataFrame, _: int) -> None:
-        raw = _store_days(days, totals).attach(totals.read(), "inner")
+        raw = _updated_histories(days, totals)
         revised = demand.clean_since(raw.withColumn("total", F.col("orders")), threshold)
         cleaned.upsert_changed(revised)
 
     stream = _running_totals(feed).select(*_KEY, "orders", "sold")
-    totals.create(stream.schema, _KEY)
-    cleaned.create({"art": "STRING", "date": "DATE", "total": "DOUBLE", "orders": "DOUBLE"}, _KEY)
+    totals.create(stream.schema, _KEY, product_buckets(totals.spark))
+    columns = {"art": "STRING", "date": "DATE", "total": "DOUBLE", "orders": "DOUBLE"}
+    cleaned.create(columns, _KEY, totals.buckets)
     return run.start(stream, store)
 
 
 def follow_demand_levels(
-    feed: DataFrame, totals: MonthlyTable, levels: Table, run: StreamRun
+    feed: DataFrame, totals: PartedTable, levels: PartedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``demand_levels`` current in ``levels``, from the raw days kept in ``totals``."""
+    """Keep ``demand_levels`` current in ``levels``, which has no day, from the raw ``totals``."""
 
     def store(days: DataFrame, _: int) -> None:
-        products = _store_days(days, totals)
-        levels.upsert(demand_levels(products.attach(totals.read(), "semi")))
+        levels.upsert(demand_levels(_updated_histories(days, totals)))
 
     stream = _running_totals(feed).select(*_KEY, "orders")
-    totals.create(stream.schema, _KEY)
-    levels.create(demand_levels(totals.read()).schema, ["art"])
+    totals.create(stream.schema, _KEY, product_buckets(totals.spark))
+    levels.create(demand_levels(totals.read()).schema, ["art"], totals.buckets)
     return run.start(stream, store)
 
 
@@ -85,7 +85,7 @@ def demand_levels(days: DataFrame) -> DataFrame:
 
 
 def follow_forecast_error(
-    feed: DataFrame, forecast: DataFrame, pairs: MonthlyTable, weeks: MonthlyTable, run: StreamRun
+    feed: DataFrame, forecast: DataFrame, pairs: PartedTable, weeks: PartedTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``accuracy.weekly_accuracy`` of a fixed forecast current in ``weeks``.
 
@@ -102,8 +102,8 @@ def follow_forecast_error(
         first, last = days.agg(F.min("date"), F.max("date")).first()
         changed = checkpointed(paired(days, forecast.where(F.col("date").between(first, last))))
         pairs.upsert(changed)
-        reopened = pairs.read(pairs.months_of(changed))
-        weeks.overwrite_months(accuracy.weekly_accuracy(reopened))
+        reopened = pairs.read(pairs.parts_of(changed))
+        weeks.replace_parts(accuracy.weekly_accuracy(reopened))
 
     pairs.create(paired(forecast, forecast).schema, _KEY)
     weeks.create(accuracy.weekly_accuracy(pairs.read()).schema, ["category", "week_start"])
@@ -114,8 +114,9 @@ def _running_totals(feed: DataFrame) -> DataFrame:
     return demand.daily_totals(demand.feed_lines(feed))
 
 
-def _store_days(days: DataFrame, totals: MonthlyTable) -> Lookup:
-    """Upsert the changed days. Returns their products, each with its earliest as ``since``."""
+def _updated_histories(days: DataFrame, totals: PartedTable) -> DataFrame:
+    """Upsert changed days. Returns all days of their products, the first change as ``since``."""
     days = checkpointed(days)
     totals.upsert(days)
-    return Lookup.computed(days.groupBy("art").agg(F.min("date").alias("since")), ["art"])
+    products = Lookup.computed(days.groupBy("art").agg(F.min("date").alias("since")), ["art"])
+    return products.attach(totals.read(totals.histories_of(products.rows)), "inner")

@@ -8,7 +8,7 @@ from shelfcast import schemas
 from shelfcast.functions.aggregates import total
 from shelfcast.sources import csv_records, deliveries
 from shelfcast.sources.datasets import file_stream
-from shelfcast.sources.tables import MonthlyTable
+from shelfcast.sources.parted_tables import PartedTable
 from shelfcast.streaming.runs import StreamRun
 from shelfcast.workspace import checkpointed
 
@@ -25,7 +25,7 @@ _COLUMNS = {
 
 
 def follow_order_files(
-    folder: str, table: MonthlyTable, quarantine: str, run: StreamRun
+    folder: str, table: PartedTable, quarantine: str, run: StreamRun
 ) -> StreamingQuery:
     """Add each faultless file in ``folder`` to the totals per product and day, exactly once.
 
@@ -37,7 +37,7 @@ def follow_order_files(
         records = csv_records.records_of_batch(files, folder)
         accepted = deliveries.accept_files(records, schemas.ORDERS, f"{quarantine}/batch={batch}")
         # Files without a byte are in no batch, so they are listed under a number of their own.
-        blank = csv_records.files_without_bytes(csv_records.scan_files(table.spark.read, folder))
+        blank = csv_records.files_without_bytes(table.spark, folder)
         no_records = csv_records.records_of_contents(blank)
         deliveries.quarantine_files(no_records, schemas.ORDERS, f"{quarantine}/batch=-1")
         _add_once(table, _totals(accepted), batch)
@@ -59,10 +59,10 @@ def _totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _add_once(table: MonthlyTable, totals: DataFrame, batch: int) -> None:
+def _add_once(table: PartedTable, totals: DataFrame, batch: int) -> None:
     totals = checkpointed(totals.withColumn("last_batch", F.lit(batch).cast("long")))
-    stored = table.read(table.months_of(totals))
+    stored = table.read(table.parts_of(totals))
     unseen = totals.join(stored.where(F.col("last_batch") >= batch), _KEY, "anti")
     sums = [F.sum(name).alias(name) for name in _SUMS]
     last_batch = F.max("last_batch").alias("last_batch")
-    table.overwrite_months(stored.unionByName(unseen).groupBy(*_KEY).agg(*sums, last_batch))
+    table.replace_parts(stored.unionByName(unseen).groupBy(*_KEY).agg(*sums, last_batch))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.plan_updates import SETTABLE, winning_values
-from shelfcast.sources.tables import MonthlyTable, Table
+from shelfcast.sources.parted_tables import PartedTable
+from shelfcast.sources.tables import Table
 from shelfcast.streaming.runs import StreamRun
 
 
 def follow_plan_updates(
     calls: DataFrame,
-    plans: MonthlyTable | Table,
+    plans: PartedTable | Table,
     run: StreamRun,
     settable: Sequence[str] = SETTABLE,
 ) -> StreamingQuery:
-    """Apply calls as they arrive. In a ``MonthlyTable``, a batch rewrites only its own months.
+    """Apply calls as they arrive. In a ``PartedTable``, a batch rewrites only its own parts.
 
     The stream's state holds the highest ``update_id`` seen for each row and column, so an older
     call that arrives later undoes nothing, and applying a batch again changes nothing.

@@ -2,19 +2,22 @@
 
 import datetime
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.sources.parted_tables import PartedTable
 
 NAN = float("nan")
 
@@ -22,6 +25,8 @@ Rows = DataFrame | pa.Table
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -72,6 +77,26 @@ def stop_after(calls: int, owner: object, name: str) -> Iterator[None]:
         yield
 
 
+def files_of(table: PartedTable) -> set[Path]:
+    """The files that hold the current rows of a table."""
+    names = table.read().selectExpr("input_file_name()").distinct().collect()
+    return {Path(unquote(urlsplit(name).path)) for (name,) in names}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that any job that opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each dataset of a folder as a view."""
     with duckdb.connect() as connection:

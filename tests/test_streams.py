@@ -14,12 +14,12 @@ from shelfcast.queries import streams_sql, tables_sql
 from shelfcast.queries.tables import stored_plans
 from shelfcast.sources import csv_records
 from shelfcast.sources.datasets import read_dataset, stream_parquet
-from shelfcast.sources.tables import MonthlyTable, Table
+from shelfcast.sources.parted_tables import PartedTable
 from shelfcast.streaming import order_feed
 from shelfcast.streaming.order_files import follow_order_files
 from shelfcast.streaming.plan_updates import follow_plan_updates
 from shelfcast.streaming.runs import StreamRun
-from tests.support import assert_same_rows, day, run_sql, tuples
+from tests.support import assert_same_rows, day, files_of, run_sql, stop_after, tuples, unreadable
 
 
 class CrashingRun(StreamRun):
@@ -60,28 +60,69 @@ def deliver_in_pieces(data_dir: str, dataset: str, inbox: Path, follow: Callable
 
 
 def test_daily_totals(spark, odd_dir, schema, inbox, feed):
-    table = MonthlyTable(spark, schema, "totals")
+    table = PartedTable(spark, schema, "totals")
     follow = partial(order_feed.follow_daily_totals, feed, table)
     deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(table.read(), run_sql(odd_dir, streams_sql.FEED_TOTALS))
 
 
 def test_cleaned_demand(spark, odd_dir, schema, inbox, feed):
-    tables = [MonthlyTable(spark, schema, name) for name in ("totals", "cleaned")]
+    tables = [PartedTable(spark, schema, name) for name in ("totals", "cleaned")]
     follow = partial(order_feed.follow_cleaned_demand, feed, *tables)
     deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(tables[1].read(), run_sql(odd_dir, streams_sql.CLEANED_FEED))
 
 
 def test_demand_levels(spark, odd_dir, schema, inbox, feed):
-    tables = MonthlyTable(spark, schema, "totals"), Table(spark, schema, "levels")
+    tables = PartedTable(spark, schema, "totals"), PartedTable(spark, schema, "levels", day=None)
     follow = partial(order_feed.follow_demand_levels, feed, *tables)
     deliver_in_pieces(odd_dir, "order_feed", inbox, follow)
     assert_same_rows(tables[1].read(), run_sql(odd_dir, streams_sql.DEMAND_LEVELS))
 
 
+def test_a_batch_that_fails_after_its_write_changes_nothing(spark, odd_dir, schema, inbox, feed):
+    table, rows = PartedTable(spark, schema, "totals"), pq.read_table(
+        f"{odd_dir}/order_feed.parquet"
+    )
+    follow = partial(order_feed.follow_daily_totals, feed, table)
+    pq.write_table(rows[::2], inbox / "first.parquet")
+    work_off(inbox, follow)
+    before = table.read().toArrow()
+
+    pq.write_table(rows[1::2], inbox / "second.parquet")
+    with stop_after(0, table, "_publish"), pytest.raises(StreamingQueryException, match="stopped"):
+        work_off(inbox, follow)
+    assert_same_rows(table.read(), before)
+    work_off(inbox, follow)
+    assert_same_rows(table.read(), run_sql(odd_dir, streams_sql.FEED_TOTALS))
+
+
+@pytest.mark.parametrize(
+    ("stream", "result_day"),
+    [(order_feed.follow_cleaned_demand, "date"), (order_feed.follow_demand_levels, None)],
+)
+def test_a_batch_opens_only_the_buckets_of_its_products(
+    spark, schema, inbox, feed, stream, result_day
+):
+    tables = PartedTable(spark, schema, "totals"), PartedTable(spark, schema, "result", result_day)
+
+    def deliver(first_id: int, products: int):
+        rows = [(first_id + n, f"p{n}", day(first_id), 1.0, None) for n in range(products)]
+        lines = spark.createDataFrame(rows, schemas.ORDER_FEED)
+        lines.coalesce(1).write.mode("append").parquet(str(inbox))
+        return lines
+
+    deliver(0, products=40)
+    work_off(inbox, partial(stream, feed, *tables))
+    (own,) = tables[0].parts_of(deliver(50, products=1))
+    files = set().union(*map(files_of, tables))
+    with unreadable(file for file in files if f"={own.bucket}_" not in file.parent.name):
+        work_off(inbox, partial(stream, feed, *tables))
+    assert [row[0] for row in tuples(tables[1].read()) if day(50) in row] == ["p0"]
+
+
 def test_forecast_error(spark, odd_dir, schema, inbox, feed):
-    tables = [MonthlyTable(spark, schema, name, "week_start") for name in ("pairs", "weeks")]
+    tables = [PartedTable(spark, schema, name, "week_start") for name in ("pairs", "weeks")]
 
     def follow(run):
         forecast = read_dataset(spark, odd_dir, "sku_forecasts")
@@ -100,15 +141,15 @@ def test_plan_updates(spark, odd_dir, inbox):
 
 def test_plan_updates_by_month(spark, odd_dir, schema, inbox):
     stored = read_dataset(spark, odd_dir, "sku_plans")
-    plans = MonthlyTable(spark, schema, "plans").create(stored.schema, ["art", "date"])
-    plans.overwrite_months(stored)
+    plans = PartedTable(spark, schema, "plans").create(stored.schema, ["art", "date"])
+    plans.replace_parts(stored)
     calls = stream_parquet(spark, str(inbox), schemas.PLAN_UPDATES)
     deliver_in_pieces(odd_dir, "plan_updates", inbox, partial(follow_plan_updates, calls, plans))
     assert_same_rows(plans.read(), run_sql(odd_dir, tables_sql.CORRECTED_PLANS))
 
 
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, schema, inbox, feed):
-    tables = [MonthlyTable(spark, schema, name) for name in ("totals", "cleaned")]
+    tables = [PartedTable(spark, schema, name) for name in ("totals", "cleaned")]
     run = StreamRun(str(inbox.parent / "checkpoint"), interval="100 milliseconds")
     rows = pq.read_table(f"{odd_dir}/order_feed.parquet")
     stream = order_feed.follow_cleaned_demand(feed, *tables, run)
@@ -125,7 +166,7 @@ def test_a_running_stream_picks_up_new_files(spark, odd_dir, schema, inbox, feed
 @pytest.mark.parametrize("whole_file_limit", [2**20, 70])
 def test_each_order_file_counts_once(spark, schema, inbox, monkeypatch, whole_file_limit):
     monkeypatch.setattr(csv_records, "WHOLE_FILE_LIMIT_BYTES", whole_file_limit)
-    table, quarantine = MonthlyTable(spark, schema, "totals"), str(inbox.parent / "quarantine")
+    table, quarantine = PartedTable(spark, schema, "totals"), str(inbox.parent / "quarantine")
 
     def follow(run):
         return follow_order_files(str(inbox), table, quarantine, run)
@@ -155,7 +196,7 @@ def test_copies_of_a_line_are_thinned_out_before_the_shuffle(spark, schema, inbo
         "7L AS feed_id", "'a' AS art", "DATE '2024-01-01' AS date", "2D AS orders", "'' AS category"
     )
     copies.write.mode("append").parquet(str(inbox))
-    table, run = MonthlyTable(spark, schema, "totals"), StreamRun(str(inbox.parent / "checkpoint"))
+    table, run = PartedTable(spark, schema, "totals"), StreamRun(str(inbox.parent / "checkpoint"))
     stream = order_feed.follow_daily_totals(feed, table, run)
     stream.awaitTermination()
 
