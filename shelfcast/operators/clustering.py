@@ -1,17 +1,24 @@
 """Grouping curves of a similar shape with k-medoids under dynamic time warping."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.similarity import BAND, CurveSet, compare_tiles, distances_to
+from shelfcast.workspace import checkpointed
 
 CLUSTERS = 6
 
 # A medoid gives way only to a member whose total distance is lower by more than this.
 _LEAST_GAIN = 1e-7
 _SAME_CURVE = 1e-9
+# A curve this close to both its own and another cluster has no silhouette.
+_NO_DISTANCE = 1e-6
 
 Medoids = dict[str, list[float]]
 
@@ -22,15 +29,22 @@ def cluster_curves(curves: CurveSet, clusters: int = CLUSTERS, band: int = BAND)
     Assigning curves and moving centres alternate until nothing improves. There are fewer clusters
     only if every curve then coincides with its centre. Row order does not affect the result.
     """
-    if not curves.count:
-        return curves.rows.selectExpr("name", "name AS medoid", "0D AS distance")
-    medoids = _spread_out_seeds(curves, clusters, band)
-    while True:
-        assigned = _assign(curves, medoids, band)
-        improved = _most_central_members(CurveSet(assigned.drop("distance"), curves.count), band)
-        if improved.keys() == medoids.keys():
-            return assigned.drop("curve")
-        medoids = improved
+    return _cluster(curves, [clusters], band).select("name", "medoid", "distance")
+
+
+def compare_cluster_counts(curves: CurveSet, counts: Sequence[int], band: int = BAND) -> DataFrame:
+    """Cluster once for each count ``k``. Returns ``k, name, medoid, silhouette, score, is_best``.
+
+    The silhouette (Rousseeuw 1987) sets a curve's mean distance to its own cluster against that to
+    the nearest other, and is 0 for a lone member or a lone cluster. The ``score`` of a count is its
+    mean silhouette. The best count is the smallest with the highest score.
+    """
+    members = CurveSet(checkpointed(_cluster(curves, counts, band).drop("distance")), curves.count)
+    silhouettes = checkpointed(_silhouettes(members, band))
+    score = F.avg(F.col("silhouette").cast("decimal(14, 12)")).cast("double").alias("score")
+    scores = checkpointed(silhouettes.groupBy("k").agg(score))
+    best = scores.agg(F.min_by("k", F.struct(-F.col("score"), "k"))).first()[0]
+    return silhouettes.join(F.broadcast(scores), "k").withColumn("is_best", F.col("k") == best)
 
 
 def cluster_profiles(points: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -51,15 +65,33 @@ def cluster_profiles(points: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def _assign(curves: CurveSet, medoids: Medoids, band: int) -> DataFrame:
-    """Add each curve's nearest ``medoid`` and its ``distance``. A medoid is always its own."""
-    names = sorted(medoids)
-    nearest = F.element_at(F.lit(names), F.expr("int(array_position(distances, distance))"))
+def _cluster(curves: CurveSet, counts: Sequence[int], band: int) -> DataFrame:
+    """Solve for all counts in the same passes over the curves; see ``_assign`` for the result."""
+    if not curves.count:
+        return curves.rows.selectExpr("0 AS k", "name", "curve", "name AS medoid", "0D AS distance")
+    seeds = _spread_out_seeds(curves, max(counts), band)
+    moving = solutions = {k: dict(islice(seeds.items(), k)) for k in counts}
+    while moving:
+        members = CurveSet(_assign(curves, moving, band).drop("distance"), curves.count)
+        improved = _most_central_members(members, band)
+        moving = {k: own for k, own in improved.items() if own.keys() != solutions[k].keys()}
+        solutions |= moving
+    return _assign(curves, solutions, band)
+
+
+def _assign(curves: CurveSet, solutions: dict[int, Medoids], band: int) -> DataFrame:
+    """For each ``k``, each curve's nearest ``medoid`` and ``distance``. A medoid is its own."""
+    centres = {name: curve for medoids in solutions.values() for name, curve in medoids.items()}
+    distances = F.map_from_arrays(F.lit([*centres]), distances_to([*centres.values()], band))
+    choices = [
+        F.struct(F.lit(k).alias("k"), F.lit([*solutions[k]]).alias("own")) for k in solutions
+    ]
+    option = "named_struct('distance', distances[m], 'is_other', m != name, 'medoid', m)"
     return (
-        curves.rows.withColumn("distances", distances_to([medoids[name] for name in names], band))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn("medoid", F.when(F.col("name").isin(names), F.col("name")).otherwise(nearest))
-        .select("name", "curve", "medoid", "distance")
+        curves.rows.withColumn("distances", distances)
+        .select("*", F.inline(F.array(*choices)))
+        .withColumn("nearest", F.expr(f"array_min(transform(own, m -> {option}))"))
+        .select("k", "name", "curve", "nearest.medoid", "nearest.distance")
     )
 
 
@@ -78,24 +110,52 @@ def _spread_out_seeds(curves: CurveSet, clusters: int, band: int) -> Medoids:
         if winner is None:
             break
         medoids[winner.name] = winner.curve
-        candidates = _assign(curves, medoids, band)
+        candidates = _assign(curves, {clusters: medoids}, band)
     return medoids
 
 
-def _most_central_members(members: CurveSet, band: int) -> Medoids:
-    """The member of each cluster with the least total distance to the cluster."""
+def _most_central_members(members: CurveSet, band: int) -> dict[int, Medoids]:
+    """For each ``k``, the member of each cluster with the least total distance to the cluster."""
 
     def row_sums(ours: pd.DataFrame, _theirs: pd.DataFrame, distances: np.ndarray) -> pd.DataFrame:
-        return ours[["medoid", "name", "curve"]].assign(part=distances.sum(axis=1))
+        return ours[["k", "medoid", "name", "curve"]].assign(part=distances.sum(axis=1))
 
-    schema = "medoid STRING, name STRING, curve ARRAY<DOUBLE>, part DOUBLE"
-    parts = compare_tiles(members, members, row_sums, schema, band, within=["medoid"])
+    schema = "k INT, medoid STRING, name STRING, curve ARRAY<DOUBLE>, part DOUBLE"
+    parts = compare_tiles(members, members, row_sums, schema, band, within=["k", "medoid"])
     # Decimal sums do not depend on the order in which the parts arrive.
     total = f"sum(CAST(part AS DECIMAL(28, 12))) - if(name = medoid, {_LEAST_GAIN:.12f}, 0)"
     central = (
-        parts.groupBy("medoid", "name", "curve")
+        parts.groupBy("k", "medoid", "name", "curve")
         .agg(F.expr(total).alias("total"))
-        .groupBy("medoid")
+        .groupBy("k", "medoid")
         .agg(F.min(F.struct("total", "name", "curve")).alias("best"))
     )
-    return dict(central.select("best.name", "best.curve").collect())
+    solutions = defaultdict(dict)
+    for k, name, curve in central.select("k", "best.name", "best.curve").collect():
+        solutions[k][name] = curve
+    return solutions
+
+
+def _silhouettes(members: CurveSet, band: int) -> DataFrame:
+    def by_cluster(ours: pd.DataFrame, theirs: pd.DataFrame, distances: np.ndarray) -> pd.DataFrame:
+        own = ours[["k", "name", "medoid"]]
+        return pd.concat(
+            own.assign(cluster=medoid, part=distances[:, places].sum(axis=1), size=len(places))
+            for medoid, places in theirs.groupby("medoid").indices.items()
+        )
+
+    schema = "k INT, name STRING, medoid STRING, cluster STRING, part DOUBLE, size BIGINT"
+    total = "double(sum(CAST(part AS DECIMAL(28, 15))))"
+    farther = F.greatest("inside", "outside")
+    silhouette = F.when(farther >= _NO_DISTANCE, (F.col("outside") - F.col("inside")) / farther)
+    return (
+        compare_tiles(members, members, by_cluster, schema, band, within=["k"])
+        .groupBy("k", "name", "medoid", "cluster")
+        .agg(F.expr(f"try_divide({total}, sum(size) - int(cluster = medoid)) AS mean"))
+        .groupBy("k", "name", "medoid")
+        .agg(
+            F.expr("min(if(cluster = medoid, mean, NULL)) AS inside"),
+            F.expr("min(if(cluster != medoid, mean, NULL)) AS outside"),
+        )
+        .select("k", "name", "medoid", F.zeroifnull(silhouette).alias("silhouette"))
+    )

@@ -38,9 +38,14 @@ class Lookup:
         """Compute rows once, then measure them."""
         return cls.of(checkpointed(rows), keys, match_nulls)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every task."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join onto ``facts``; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
 
         shares = F.broadcast(self._frequent_keys(facts))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import dtw
 from shelfcast.functions.batches import as_lists, as_matrix
+from shelfcast.operators.lookup import Lookup
 from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
 
@@ -60,7 +61,9 @@ def compare_tiles(
     keys = [*within, "left_tile", "right_tile"]
 
     def dealt(curves: CurveSet, own: str, other: str, other_tiles: int):
-        rows = curves.rows.select(
+        # The curves are spread first, so that no single task makes all their copies.
+        tasks = min(curves.tiles * other_tiles, task_count(curves.rows.sparkSession))
+        rows = curves.rows.repartition(tasks, "name").select(
             *[F.col(name).alias(name) for name in curves.rows.columns],
             F.pmod(F.hash("name"), F.lit(curves.tiles)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))).alias(other),
@@ -109,6 +112,32 @@ def nearest_curves(
     return rank_neighbours(found, count, F.round("distance", TIE_DECIMALS))
 
 
+def closest_curve(curves: DataFrame, among: CurveSet, band: int = BAND) -> DataFrame:
+    """For each ``name`` and ``curve``, the nearest of ``among``, as ``NEIGHBOURS``.
+
+    If ``among`` is measured to be small, as a catalogue is, it travels to the tasks and the curves
+    are not shuffled. Otherwise both sides are compared in tiles, with the same result.
+    """
+    if not (among.count and Lookup.of(among.rows, ["name"]).is_small):
+        return nearest_curves(CurveSet.of(curves), 1, among, band).drop("rank")
+    targets = among.rows.toArrow().sort_by("name")
+    names, points = targets["name"].combine_chunks(), as_matrix(targets["curve"].combine_chunks())
+    at_once = TILE_CURVES**2 // among.count + 1
+
+    def closest_of(some: pa.Array) -> pa.Array:
+        distances = dtw.distance_matrix(as_matrix(some), points, band)
+        best = distances.round(TIE_DECIMALS).argmin(axis=1)
+        found = [names.take(best), pa.array(distances[np.arange(len(best)), best])]
+        return pa.StructArray.from_arrays(found, ["neighbour", "distance"])
+
+    @F.arrow_udf("neighbour STRING, distance DOUBLE")
+    def closest(batch: pa.Array) -> pa.Array:
+        firsts = range(0, len(batch), at_once)
+        return pa.concat_arrays([closest_of(batch.slice(first, at_once)) for first in firsts])
+
+    return curves.select("name", closest("curve").alias("found")).select("name", "found.*")
+
+
 def nearest_in_tile(count: int, exclude_self: bool) -> TileSummary:
     """A summary that keeps, as ``NEIGHBOURS``, the nearest few curves of the other tile."""
 

@@ -1,11 +1,13 @@
 """Comparing categories and products by the shape of their monthly demand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import curves
-from shelfcast.operators.clustering import cluster_curves, cluster_profiles
+from shelfcast.operators.clustering import cluster_curves, cluster_profiles, compare_cluster_counts
 from shelfcast.operators.neighbours import approximate_neighbours
-from shelfcast.operators.similarity import CurveSet, distance_table, nearest_curves
+from shelfcast.operators.similarity import CurveSet, closest_curve, distance_table, nearest_curves
 from shelfcast.sources.datasets import read_dataset
 from shelfcast.workspace import checkpointed
 
@@ -31,6 +33,14 @@ def category_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_curves(_categories(spark, data_dir)).withColumnRenamed("name", "category")
 
 
+def choose_cluster_count(
+    spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 11)
+) -> DataFrame:
+    """How well each category fits its group for every number of groups, and which is best."""
+    compared = compare_cluster_counts(_categories(spark, data_dir), counts)
+    return compared.withColumnRenamed("name", "category")
+
+
 def category_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly shape of each group of categories, which shows in which season it sells."""
     history = read_dataset(spark, data_dir, "category_history")
@@ -42,8 +52,7 @@ def sku_nearest_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market category whose curve each product follows most closely, however it is filed."""
     months = curves.month_axis(read_dataset(spark, data_dir, "category_history"), "period")
     products = curves.product_curves(read_dataset(spark, data_dir, "order_lines"), months)
-    nearest = nearest_curves(CurveSet.of(products), 1, among=_categories(spark, data_dir))
-    return nearest.drop("rank").toDF("art", "category", "distance")
+    return closest_curve(products, _categories(spark, data_dir)).toDF("art", "category", "distance")
 
 
 def approx_similar_skus(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.numbering import number_rows
-from shelfcast.queries import demand, features, files, seasonality
+from shelfcast.queries import demand, features, files, seasonality, shapes, validation
 from tests.support import assert_same_rows, setting
 
 
@@ -87,6 +87,21 @@ def test_one_family_of_features_pays_for_no_other(spark, sample_dir):
     assert scanned == {"struct<art:string,date:date,orders:double>"}
 
 
+def test_products_meet_a_small_catalogue_without_a_shuffle_of_their_own(spark, sample_dir):
+    assert not re.search(
+        "CoGroup|Window|Join", plan_of(shapes.sku_nearest_category(spark, sample_dir))
+    )
+
+
+@pytest.mark.parametrize("query", [features.rolling_dispersion, validation.model_input_matrix])
+def test_a_query_leaves_the_callers_settings_alone(spark, odd_dir, query):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    query(session, odd_dir)
+    assert session.conf.getAll == before
+
+
 def test_the_preview_sorts_nothing_in_full(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(files.forecast_preview(spark, sample_dir))
 

@@ -80,6 +80,22 @@ def test_nearest_category_of_each_product(spark, data_dir, tile_size):
     assert distances_by_key(shapes.sku_nearest_category(spark, data_dir)) == pytest.approx(expected)
 
 
+def test_a_catalogue_too_large_to_send_gives_the_same(spark, odd_dir, tile_size, request):
+    sent = shapes.sku_nearest_category(spark, odd_dir)
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(shapes.sku_nearest_category(spark, odd_dir), sent)
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 257, 1000])
+def test_the_search_in_runs_meets_its_bound_at_any_size(spark, count):
+    points = np.random.default_rng(count).normal(size=(count, 24)).cumsum(axis=1)
+    wanted = min(5, count - 1)
+    farthest = np.sort(dtw.distance_matrix(points, points, band=2), axis=1)[:, wanted]
+    found = approximate_neighbours(curve_set(spark, points), 5).collect()
+    assert len(found) == count * wanted
+    assert sum(row.distance <= 1.1 * farthest[int(row.name)] for row in found) >= 0.9 * len(found)
+
+
 def test_few_products_get_their_exact_neighbours(spark, data_dir):
     expected = nearest_by_hand(product_curves(data_dir), 5)
     found = distances_by_key(shapes.approx_similar_skus(spark, data_dir).drop("neighbour"))
@@ -120,6 +136,32 @@ def test_no_category_and_no_medoid_could_do_better(spark, data_dir, tile_size):
         assert totals[medoid] <= min(totals.values()) + 1e-6
 
 
+def test_every_cluster_count_has_valid_clusters_and_their_silhouettes(spark, data_dir, tile_size):
+    curves, _ = market_curves(data_dir)
+    apart = {(a, b): warped_distance(curves[a], curves[b]) for a in curves for b in curves}
+    rows, scores = shapes.choose_cluster_count(spark, data_dir).toPandas(), {}
+    for k, own in rows.groupby("k"):
+        clusters = own.groupby("medoid").category.agg(list).to_dict()
+        assert sorted(own.category) == sorted(curves)
+        assert len(clusters) == k or all(
+            apart[pair] < 1e-9 for pair in zip(own.category, own.medoid)
+        )
+        for name, medoid, found in zip(own.category, own.medoid, own.silhouette):
+            assert apart[name, medoid] <= min(apart[name, other] for other in clusters) + 1e-6
+            totals = {m: sum(apart[name, other] for other in clusters[m]) for m in clusters}
+            assert totals[medoid] >= sum(apart[medoid, other] for other in clusters[medoid]) - 1e-6
+            if len(clusters[medoid]) == 1:
+                assert found == 0
+                continue
+            inside = totals.pop(medoid) / (len(clusters[medoid]) - 1)
+            outside = min(total / len(clusters[m]) for m, total in totals.items())
+            assert found == pytest.approx((outside - inside) / max(inside, outside), abs=1e-9)
+        scores[k] = round(own.silhouette.mean(), 9)
+        assert list(own.score) == pytest.approx([scores[k]] * len(own))
+    assert list(scores) == list(range(2, 11))
+    assert (rows.is_best == (rows.k == max(scores, key=scores.get))).all()
+
+
 def test_a_profile_is_the_band_of_its_members_curves(spark, data_dir):
     curves, members = market_curves(data_dir)[0], defaultdict(list)
     for row in shapes.category_clustering_job(spark, data_dir).collect():
@@ -156,6 +198,7 @@ def test_equal_curves_make_fewer_clusters(spark):
         shapes.nearest_categories,
         shapes.category_clustering_job,
         shapes.category_cluster_profiles,
+        shapes.choose_cluster_count,
         shapes.sku_nearest_category,
         shapes.approx_similar_skus,
     ],
