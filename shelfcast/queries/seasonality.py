@@ -1,12 +1,15 @@
 """The seasonal correction of a forecast, as a whole and step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast import schemas
+from shelfcast.functions.aggregates import last_present
 from shelfcast.operators import seasonality
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.series import normalize_by_max
-from shelfcast.plans.seasonal_job import run_seasonal_correction
-from shelfcast.sources.csv_files import read_csv
+from shelfcast.plans.seasonal_job import CorrectionSettings, run_seasonal_correction
+from shelfcast.sources.csv_files import CsvStyle, read_csv, write_csv
 from shelfcast.sources.datasets import dataset_path, read_dataset
 from shelfcast.workspace import checkpointed, scratch_folder
 
@@ -20,6 +23,32 @@ def seasonal_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, output, schemas.ADJUSTED_FORECAST)
 
 
+def correct_delivered_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    period: int = 14,
+    history_days: str = "yyyy/MM/dd",
+    forecast_days: str = "dd.MM.yyyy",
+) -> DataFrame:
+    """The correction of files as they are delivered: with other day formats and product names."""
+    folder = scratch_folder(spark, "delivered")
+    history, forecast, output = (f"{folder}/{name}" for name in ("history", "forecast", "adjusted"))
+    name = last_present("nazvanie", "line_id").alias("nazvanie")
+    names = read_dataset(spark, data_dir, "order_lines").groupBy("art").agg(name)
+    named = Lookup.computed(names, ["art"]).attach(_forecast(spark, data_dir))
+    write_csv(named, forecast, forecast_days)
+    write_csv(_history(spark, data_dir), history, history_days)
+
+    styles = {"history_csv": CsvStyle((history_days,)), "forecast_csv": CsvStyle((forecast_days,))}
+    run_seasonal_correction(
+        spark, history, forecast, output, CorrectionSettings(period=period, **styles)
+    )
+    *known, day_of_week, adjusted = schemas.ADJUSTED_FORECAST
+    return read_csv(
+        spark, output, StructType([*known, named.schema["nazvanie"], day_of_week, adjusted])
+    )
+
+
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories occur in the market history, in the forecast, or in both."""
     return seasonality.category_coverage(_history(spark, data_dir), _forecast(spark, data_dir))

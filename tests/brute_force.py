@@ -39,24 +39,28 @@ def _smoothed(values, weights, span):
     return [value if fit is None else fit for fit, value in zip(fits, values)]
 
 
-def weekly_parts(positive_values: list[float]) -> tuple[list[float], list[float]]:
-    """Trend and seasonal factors by robust STL with period 7, one point at a time."""
+def seasonal_parts(
+    positive_values: list[float], period: int = 7, trend_span: int = 15, low_pass_span: int = 9
+) -> tuple[list[float], list[float]]:
+    """Trend and seasonal factors by robust STL, one point at a time."""
     logs, size = [log(value) for value in positive_values], len(positive_values)
     trend, weights = [0.0] * size, [1.0] * size
     for _ in range(16):
         for _ in range(2):
-            cycle = [0.0] * (size + 14)
-            for phase in range(7):
-                own = [logs[i] - trend[i] for i in range(phase, size, 7)]
-                inner = _smoothed(own, weights[phase::7], 7)
-                before, after = (_loess(own, weights[phase::7], 7, at) for at in (-1, len(own)))
+            cycle = [0.0] * (size + 2 * period)
+            for phase in range(period):
+                own = [logs[i] - trend[i] for i in range(phase, size, period)]
+                trust = weights[phase::period]
+                inner = _smoothed(own, trust, 7)
+                before, after = (_loess(own, trust, 7, at) for at in (-1, len(own)))
                 before = inner[0] if before is None else before
-                cycle[phase::7] = [before, *inner, inner[-1] if after is None else after]
+                cycle[phase::period] = [before, *inner, inner[-1] if after is None else after]
             drift = cycle
-            for width in (7, 7, 3):
+            for width in (period, period, 3):
                 drift = [fmean(drift[i : i + width]) for i in range(len(drift) - width + 1)]
-            seasonal = [c - d for c, d in zip(cycle[7:], _smoothed(drift, [1.0] * size, 9))]
-            trend = _smoothed([y - s for y, s in zip(logs, seasonal)], weights, 15)
+            drift = _smoothed(drift, [1.0] * size, low_pass_span)
+            seasonal = [c - d for c, d in zip(cycle[period:], drift)]
+            trend = _smoothed([y - s for y, s in zip(logs, seasonal)], weights, trend_span)
         errors = [abs(y - t - s) for y, t, s in zip(logs, trend, seasonal)]
         limit = 6 * median(errors)
         shares = [error / limit if limit else 0 for error in errors]

@@ -87,7 +87,9 @@ def _order_lines(dice: random.Random) -> pa.Table:
     lines += [("returned", day(5), 2.0, None), ("returned", day(5), -2.0, None)]
     lines += [("one spike", day(299), 99.0, "new"), ("sells later", day(250), 0.0, "Toys")]
     lines.sort(key=lambda line: (line[1] or day(0)) + datetime.timedelta(dice.choice([0, 0, 0, 9])))
-    return _table([(3 * i - 50, *line) for i, line in enumerate(lines)], line_id=_LONG, **_ORDER)
+    names = [None, "", " 007 ", 'TV 32", "new"', "two\r\nlines\n", "Чай 😀", None]
+    rows = [(3 * i - 50, *line, names[i % len(names)]) for i, line in enumerate(lines)]
+    return _table(rows, line_id=_LONG, **_ORDER, nazvanie=_TEXT)
 
 
 def _order_feed(dice: random.Random) -> pa.Table:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import seasonality
 from shelfcast.operators.decomposition import decompose
-from shelfcast.plans.seasonal_job import run_seasonal_correction
+from shelfcast.plans.seasonal_job import CorrectionSettings, run_seasonal_correction
 from shelfcast.queries import seasonality as queries
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.csv_files import CsvStyle, read_csv, read_csv_text, write_csv
 from tests import brute_force
 from tests.support import assert_same_rows, column, day, series_of, tuples
 
@@ -46,7 +46,7 @@ def test_many_series_in_one_task_equal_each_on_its_own(spark):
         for length in [*range(56, 90), 400]
     }
     for (art,), rows in grouped(parts_of(spark, **series), "art", order="date").items():
-        trend, seasonal = brute_force.weekly_parts(series[art])
+        trend, seasonal = brute_force.seasonal_parts(series[art])
         assert [row.trend for row in rows] == pytest.approx(trend, rel=1e-6)
         assert [row.seasonal_factor for row in rows] == pytest.approx(seasonal, rel=1e-6)
 
@@ -71,7 +71,7 @@ def test_category_factors_match_plain_stl(spark, odd_dir):
     assert factors.where("sales <= 0 AND trend IS NOT NULL").isEmpty()
     for rows in grouped(factors.where("sales > 0"), "category", order="period").values():
         sales = [row.sales for row in rows]
-        _, seasonal = brute_force.weekly_parts(sales)
+        _, seasonal = brute_force.seasonal_parts(sales)
         assert [row.seasonal_factor for row in rows] == pytest.approx(seasonal, rel=1e-5)
         products = [row.trend * row.seasonal_factor * row.residual for row in rows]
         assert products == pytest.approx(sales)
@@ -85,7 +85,7 @@ def test_own_factors_match_plain_stl(spark, data_dir):
         if len(rows) < 7:
             assert {(row.own_factor, row.deseasonalized) for row in rows} == {(None, None)}
         elif len(rows) >= 56:
-            _, seasonal = brute_force.weekly_parts([row.orders for row in rows])
+            _, seasonal = brute_force.seasonal_parts([row.orders for row in rows])
             factors = [row.orders / row.deseasonalized for row in rows]
             assert factors == pytest.approx(seasonal, rel=1e-5)
 
@@ -156,10 +156,51 @@ def test_the_job_swaps_the_pattern_and_reports_what_it_skips(spark, tmp_path):
     assert report.skipped_counts["product", "failed"] == 1
 
 
+def test_a_fortnightly_period_matches_plain_stl(spark):
+    dice = random.Random(2)
+    values = [dice.lognormvariate(0, 0.2) * factor for factor in (OWN_WEEK + MARKET_WEEK) * 9]
+    parts = decompose(series_of(spark, a=values, short=[1] * 13), ["art"], "date", "orders", 14)
+    _, seasonal = brute_force.seasonal_parts(values, period=14, trend_span=27, low_pass_span=15)
+    assert column(
+        parts, "seasonal_factor", "art", "date"
+    ) == pytest.approx([*seasonal, *[None] * 13])
+
+
+def test_the_job_takes_a_period_and_keeps_columns_of_any_name(spark, tmp_path):
+    history, forecast, output = (str(tmp_path / name) for name in ("history", "forecast", "output"))
+    fortnights = (OWN_WEEK + MARKET_WEEK) * 8
+    market = series_of(spark, a=fortnights).selectExpr(
+        "category", "orders AS sales", "date AS period"
+    )
+    write_csv(market, history, "yyyy/MM/dd")
+    further = {
+        "source": "007", "a.b `c`": ' "q",\r\n', "further_0": "", "day": None, "day_of_week": "x"
+    }
+    constants = [F.lit(text).cast("string").alias(name) for name, text in further.items()]
+    write_csv(series_of(spark, a=[10] * 112).select(*constants, "*"), forecast, "dd.MM.yyyy")
+
+    settings = CorrectionSettings(2024, 14, CsvStyle(("yyyy/MM/dd",)), CsvStyle(("dd.MM.yyyy",)))
+    run_seasonal_correction(spark, history, forecast, output, settings)
+
+    further["delivered_day_of_week"] = further.pop("day_of_week")
+    rows = read_csv_text(spark, output).orderBy("date").collect()
+    assert all({name: row[name] for name in further} == further for row in rows)
+    assert [float(row.adjusted_orders) / 10 for row in rows] == pytest.approx(fortnights)
+
+
+def test_neither_day_formats_nor_names_change_the_correction(spark, data_dir):
+    delivered = queries.correct_delivered_forecast_job(spark, data_dir, period=7)
+    assert_same_rows(delivered.drop("nazvanie"), queries.seasonal_correction_job(spark, data_dir))
+    lines = sorted(brute_force.dataset(data_dir, "order_lines"), key=lambda line: line["line_id"])
+    names = {line["art"]: line["nazvanie"] for line in lines if line["nazvanie"] is not None}
+    assert all(names.get(art) == name for art, name in tuples(delivered.select("art", "nazvanie")))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         queries.seasonal_correction_job,
+        queries.correct_delivered_forecast_job,
         queries.seasonal_correction_impact,
         queries.seasonal_skip_report,
         queries.deseasonalize_forecast,
