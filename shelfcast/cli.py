@@ -7,19 +7,21 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import queries
 from shelfcast.operators.feature_spec import FeatureSpec
 from shelfcast.operators.publishing import Publication
-from shelfcast.operators.seasonality import REFERENCE_YEAR
 from shelfcast.operators.tuning import SearchSpace
 from shelfcast.plans.forecast_job import ForecastSettings, run_forecast
+from shelfcast.plans.forecast_refresh import refresh_forecast
 from shelfcast.plans.scheduled_chain import run_chain
-from shelfcast.plans.seasonal_job import run_seasonal_correction
+from shelfcast.plans.seasonal_job import CorrectionSettings, run_seasonal_correction
 from shelfcast.session import build_session
-from shelfcast.sources.database import Database
+from shelfcast.sources.csv_files import CsvStyle
+from shelfcast.sources.database import Database, DatabaseTable
 from shelfcast.sources.tables import Table
 
 _INPUTS = "An input is headed CSV, a path ending in .parquet, or table:<name>."
@@ -42,18 +44,27 @@ def _parser() -> argparse.ArgumentParser:
     correct.set_defaults(run=_correct)
     chain = commands.add_parser("chain", help="forecast, correct, and store the result in a table")
     chain.set_defaults(run=_chain)
+    refresh = commands.add_parser("refresh", help="renew a stored forecast with a saved model")
+    refresh.set_defaults(run=_refresh)
 
+    for job in (forecast, chain, refresh):
+        _add_demand_options(job)
     for job in (forecast, chain):
-        _add_forecast_options(job)
+        _add_training_options(job)
     for job in (correct, chain):
         job.add_argument("--history", required=True, help="market sales by category and day")
-        job.add_argument("--reference-year", type=int, default=REFERENCE_YEAR)
+        job.add_argument("--reference-year", type=int, default=CorrectionSettings.reference_year)
+        job.add_argument("--period", type=int, default=CorrectionSettings.period, help="in days")
     correct.add_argument("--forecast", required=True, help="the forecast to correct")
+    refresh.add_argument("--model", required=True, help="folder of a saved model")
+    refresh.add_argument("--feed", required=True, help="order lines that came after the export")
     for job in (forecast, correct):
         job.add_argument("--output", required=True, help="folder to overwrite with CSV")
-    chain.add_argument("--table", required=True, nargs=2, metavar=("SCHEMA", "NAME"))
-    chain.add_argument("--database", help="JDBC URL; without it, the table is in Spark's catalog")
-    for job in (forecast, correct, chain):
+    for job in (chain, refresh):
+        job.add_argument("--table", required=True, nargs=2, metavar=("SCHEMA", "NAME"))
+        job.add_argument("--database", help="JDBC URL; without it, the table is in Spark's catalog")
+    for job in (forecast, correct, chain, refresh):
+        _add_input_options(job)
         job.add_argument("--work-dir", help="new shared folder; give it again to resume the run")
 
     purposes = [f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in _queries().items()]
@@ -70,21 +81,43 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_forecast_options(job: argparse.ArgumentParser) -> None:
+def _add_input_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument(
+        "--day-formats", nargs="+", default=CsvStyle.day_formats, help="such as dd.MM.yyyy"
+    )
+    job.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no CSV field holds a line break, so large files may be split among tasks",
+    )
+
+
+def _add_values(job: argparse.ArgumentParser, *options: tuple[str, float, str]) -> None:
+    for flag, value, meaning in options:
+        job.add_argument(flag, type=type(value), default=value, help=f"{meaning} ({value})")
+
+
+def _add_demand_options(job: argparse.ArgumentParser) -> None:
     default = ForecastSettings()
-    search, publication = default.search, default.publication
     job.add_argument("--orders", required=True, help="raw order lines")
     job.add_argument("--holidays", help="holiday dates; without them, the fixed public holidays")
-    job.add_argument("--end-date", type=datetime.date.fromisoformat, help="last day to publish")
-    for flag, value, meaning in [
+    _add_values(
+        job,
         ("--spike-threshold", default.spike_threshold, "daily orders above this are smoothed"),
         ("--frame-gap", default.features.gap, "how many rows back the rolling frames end"),
-        ("--trials", search.trials, "how many model sizes to try"),
         ("--blocks", default.blocks, "how many 31-day blocks to predict"),
+    )
+
+
+def _add_training_options(job: argparse.ArgumentParser) -> None:
+    search, publication = ForecastSettings.search, ForecastSettings.publication
+    job.add_argument("--end-date", type=datetime.date.fromisoformat, help="last day to publish")
+    _add_values(
+        job,
+        ("--trials", search.trials, "how many model sizes to try"),
         ("--uplift", publication.uplift, "factor on the published quantities"),
         ("--days-earlier", publication.days_earlier, "lead of the published dates"),
-    ]:
-        job.add_argument(flag, type=type(value), default=value, help=f"{meaning} ({value})")
+    )
     for flag, span, meaning in [
         ("--trees", search.trees, "number of trees"),
         ("--depth", search.depth, "depth of a tree"),
@@ -96,6 +129,31 @@ def _add_forecast_options(job: argparse.ArgumentParser) -> None:
         job.add_argument(flag, default=span, help=f"range of the {meaning} {span}", **ends)
 
 
+def _csv_style(options: argparse.Namespace) -> CsvStyle:
+    return CsvStyle(tuple(options.day_formats), multiline=not options.single_line)
+
+
+def _table(spark: SparkSession, options: argparse.Namespace) -> Table | DatabaseTable:
+    if options.database:
+        return Database(spark, options.database).table(*options.table)
+    return Table(spark, *options.table)
+
+
+def _correction(options: argparse.Namespace, forecast_csv: CsvStyle) -> CorrectionSettings:
+    return CorrectionSettings(
+        options.reference_year, options.period, _csv_style(options), forecast_csv
+    )
+
+
+def _demand_settings(options: argparse.Namespace) -> ForecastSettings:
+    return ForecastSettings(
+        spike_threshold=options.spike_threshold,
+        features=FeatureSpec(gap=options.frame_gap),
+        blocks=options.blocks,
+        csv=_csv_style(options),
+    )
+
+
 def _settings(options: argparse.Namespace) -> ForecastSettings:
     search = SearchSpace(
         trees=tuple(options.trees),
@@ -105,13 +163,8 @@ def _settings(options: argparse.Namespace) -> ForecastSettings:
         min_leaf_rows=tuple(options.min_leaf_rows),
         input_share_per_split=tuple(options.input_share),
     )
-    return ForecastSettings(
-        spike_threshold=options.spike_threshold,
-        features=FeatureSpec(gap=options.frame_gap),
-        search=search,
-        blocks=options.blocks,
-        publication=Publication(options.uplift, options.days_earlier, options.end_date),
-    )
+    publication = Publication(options.uplift, options.days_earlier, options.end_date)
+    return replace(_demand_settings(options), search=search, publication=publication)
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -143,24 +196,33 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
         options.history,
         options.forecast,
         options.output,
-        options.reference_year,
+        _correction(options, _csv_style(options)),
         options.work_dir,
     )
 
 
 def _chain(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.database:
-        table = Database(spark, options.database).table(*options.table)
-    else:
-        table = Table(spark, *options.table)
     run_chain(
         spark,
         options.orders,
         options.history,
-        table,
+        _table(spark, options),
         options.holidays,
         _settings(options),
-        options.reference_year,
+        _correction(options, forecast_csv=CsvStyle()),
+        options.work_dir,
+    )
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    refresh_forecast(
+        spark,
+        options.model,
+        options.orders,
+        options.feed,
+        _table(spark, options),
+        options.holidays,
+        _demand_settings(options),
         options.work_dir,
     )
 

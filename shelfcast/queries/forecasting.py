@@ -17,6 +17,7 @@ from shelfcast.operators.model import Boosting, DemandModel, forecast_horizon, t
 from shelfcast.operators.model_data import ModelData
 from shelfcast.operators.publishing import Publication
 from shelfcast.plans.forecast_job import ForecastSettings, run_forecast
+from shelfcast.plans.forecast_refresh import refresh_forecast
 from shelfcast.plans.scheduled_chain import run_chain
 from shelfcast.queries.demand import future_horizon, prepare_daily_demand
 from shelfcast.sources.csv_files import read_csv
@@ -51,6 +52,24 @@ def forecast_correct_and_store_job(
     return table.read()
 
 
+def refresh_forecast_job(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
+) -> DataFrame:
+    """The stored forecast after a saved model has renewed it from the export and the feed."""
+    data, saved = _model_data(spark, data_dir), scratch_folder(spark, "model")
+    model = train_model(data, boosting)
+    model.save(saved)
+    table = Table(
+        spark, scratch_schema(spark, "refresh"), "forecast"
+    ).create(schemas.BLOCK_FORECAST)
+    table.append(forecast_horizon(model, data).withColumn("block", F.lit(0)), clean=False)
+
+    names = ("order_lines", "order_feed", "holiday_dates")
+    orders, feed, holidays = (dataset_path(data_dir, name) for name in names)
+    refresh_forecast(spark, saved, orders, feed, table, holidays)
+    return table.read()
+
+
 def train_demand_model(
     spark: SparkSession, data_dir: str, boosting: Boosting = SMALL_MODEL
 ) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfcast import cli, schemas
 from shelfcast.operators import product_state, recursion
-from shelfcast.operators.model import Boosting
+from shelfcast.operators.model import Boosting, train_model
 from shelfcast.operators.model_data import ModelData
-from shelfcast.operators.tuning import SearchSpace
+from shelfcast.operators.tuning import SearchSpace, TooLittleHistory
 from shelfcast.plans import scheduled_chain
 from shelfcast.plans.forecast_job import ForecastSettings, run_forecast
 from shelfcast.queries import forecasting
 from shelfcast.queries.demand import future_horizon, spike_report
+from shelfcast.queries.incremental_sql import MERGED_DEMAND
 from shelfcast.queries.seasonality import seasonal_correction_job
 from shelfcast.queries.validation import time_split
 from shelfcast.sources.csv_files import read_csv, write_csv
@@ -22,7 +23,7 @@ from shelfcast.sources.database import embedded_database
 from shelfcast.sources.datasets import dataset_path, read_dataset
 from shelfcast.sources.tables import Table, copy_as_table
 from shelfcast.workspace import RunFolder
-from tests.support import assert_same_rows, day, series_of, stop_after, tuples
+from tests.support import assert_same_rows, day, run_sql, series_of, stop_after, tuples
 
 TINY_SEARCH = SearchSpace(trees=(1, 2), depth=(2, 2), trials=1)
 TINY = ForecastSettings(search=TINY_SEARCH, blocks=3)
@@ -55,6 +56,49 @@ def test_the_forecast_never_overwrites_its_input(spark, tmp_path, output):
         run_forecast(spark, str(tmp_path / "orders"), str(tmp_path / output))
 
 
+def test_a_history_too_short_to_tune_on_publishes_nothing(spark, tmp_path):
+    write_csv(series_of(spark, a=[3] * 31, b=[5] * 31), str(tmp_path / "orders"))
+    with pytest.raises(TooLittleHistory):
+        run_forecast(spark, str(tmp_path / "orders"), str(tmp_path / "output"), settings=TINY)
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_refreshed_forecast_follows_the_merged_demand(spark, sample_dir):
+    history = run_sql(sample_dir, MERGED_DEMAND).to_pandas().sort_values("date")
+    products, last_date = history.groupby("art"), history.date.max()
+    days = forecasting.refresh_forecast_job(spark, sample_dir).toPandas()
+    ahead = days.date.map(lambda date: (date - last_date).days - 1)
+
+    assert sorted(zip(days.art, ahead)) == [
+        (art, n) for art in sorted(products.groups) for n in range(403)
+    ]
+    assert (days.block == ahead // 31).all() and (days.orders >= 0).all()
+    assert dict(zip(days.art, days.category)) == products.category.last().to_dict()
+    recent = products.orders.agg(lambda orders: orders.tail(31).mean())[products.size() >= 31]
+    assert days[ahead == 0].set_index("art").orders[recent.index].rank().corr(recent.rank()) > 0.6
+
+
+def test_a_refresh_trains_nothing_and_replaces_all_rows_or_none(spark, odd_dir, schema, tmp_path):
+    train_model(
+        ModelData.build(future_horizon(spark, odd_dir)), Boosting(2, 2, 0.5)
+    ).save(str(tmp_path))
+    table = Table(spark, schema, "forecast").create(schemas.BLOCK_FORECAST)
+    table.append(series_of(spark, old=[1]))
+    command = ["refresh", "--table", schema, "forecast", "--model", str(tmp_path), "--blocks", "2"]
+    for flag, name in (("--orders", "order_lines"), ("--feed", "order_feed")):
+        command += [flag, dataset_path(odd_dir, name)]
+
+    with stop_after(0, Boosting, "fit"):
+        with stop_after(0, Table, "_point_at"), pytest.raises(InterruptedError):
+            cli.main(command)
+        assert tuples(table.read().select("art")) == [("old",)]
+        cli.main(command)
+        once = table.read().toArrow()
+        cli.main(command)
+    assert_same_rows(table.read(), once)
+    assert len(once) == 62 * len(set(run_sql(odd_dir, MERGED_DEMAND)["art"]))
+
+
 def test_the_published_forecast_covers_the_planning_year(spark, sample_dir):
     settings = replace(forecasting.SMALL_FORECAST, search=TINY_SEARCH)
     published = forecasting.demand_forecast_job(spark, sample_dir, settings)
@@ -77,8 +121,7 @@ def test_the_chain_stores_the_corrected_forecast_with_its_text_unchanged(spark,
 
 
 def test_a_stopped_chain_keeps_its_forecast_and_the_old_table(spark, schema, tmp_path):
-    # Twenty days are too few to tune on, so this also takes the way without tuning.
-    lines = series_of(spark, a=[3] * 20).withColumn("line_id", F.unix_date("date"))
+    lines = series_of(spark, a=[3] * 41).withColumn("line_id", F.unix_date("date"))
     history = lines.selectExpr("date AS period", "orders AS sales", "category")
     table = Table(spark, schema, "forecast").create(schemas.ADJUSTED_FORECAST)
     table.append(series_of(spark, old=[1]))
@@ -94,20 +137,20 @@ def test_a_stopped_chain_keeps_its_forecast_and_the_old_table(spark, schema, tmp
         cli.main(command)
 
     rows = table.read().orderBy("date").collect()
-    assert [(row.art, row.date) for row in rows] == [("a", day(20 + ahead)) for ahead in range(31)]
+    assert [(row.art, row.date) for row in rows] == [("a", day(41 + ahead)) for ahead in range(31)]
     assert [row.adjusted_orders for row in rows] == pytest.approx([3.9] * 31)
 
 
 def test_the_chain_stores_into_a_database(spark, tmp_path):
     orders, history = str(tmp_path / "orders"), str(tmp_path / "history")
-    lines = series_of(spark, a=[3] * 20)
+    lines = series_of(spark, a=[3] * 41)
     write_csv(lines, orders)
     write_csv(lines.selectExpr("date AS period", "orders AS sales", "category"), history)
     table = embedded_database(spark).table("APP", "forecast")
 
     scheduled_chain.run_chain(spark, orders, history, table, settings=replace(TINY, blocks=1))
 
-    assert tuples(table.read()) == [(day(19), 3 * 1.3, "a", "of a", 5, 3 * 1.3)]
+    assert tuples(table.read()) == [(day(40), 3 * 1.3, "a", "of a", 5, 3 * 1.3)]
 
 
 def test_the_command_line_corrects_a_forecast(spark, odd_dir, tmp_path):

@@ -80,6 +80,19 @@ def test_each_block_equals_a_forecast_from_the_whole_history(spark, odd_dir, tmp
         history = history.union(found)
 
 
+@pytest.mark.parametrize("features", [DEFAULT_FEATURES, with_running_total])
+def test_a_given_model_serves_each_block_with_fresh_encodings(spark, odd_dir, features):
+    data = ModelData.build(future_horizon(spark, odd_dir), features=features)
+    model, history = train_model(data, MODEL), data.observed
+    blocks = recursion.forecast_with_model(data, model, RunFolder(spark), blocks=2)
+    for block in (0, 1):
+        rebuilt = data.with_rows(demand.add_horizon(history, demand.last_date_of(history)))
+        inputs = rebuilt.inputs(TargetEncodings.fit(history), wanted=F.col("orders").isNull())
+        found = blocks.where(F.col("block") == block).drop("block")
+        assert_same_rows(found, model.forecast(inputs))
+        history = history.union(found)
+
+
 def test_every_product_gets_403_days(spark, sample_dir):
     products = prepare_daily_demand(spark, sample_dir).select("art").distinct().count()
     days = forecasting.recursive_forecast(spark, sample_dir, MODEL).toPandas()
