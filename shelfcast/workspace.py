@@ -1,7 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import json
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -21,7 +23,8 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir`` and make Spark checkpoint into it.
 
-    Only a session that runs on a single machine may leave the setting out.
+    Only a session that runs on a single machine may leave the setting out. It gets a temporary
+    folder that is removed when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -30,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
