@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import rmse
-from shelfcast.operators import demand, splits, tuning
+from shelfcast.operators import accuracy, demand, splits, tuning
 from shelfcast.operators.encoding import TargetEncodings
 from shelfcast.operators.feature_arrays import series_features
 from shelfcast.operators.feature_spec import FeatureSpec
@@ -45,8 +45,9 @@ def test_lost_examples_come_back_in_the_same_order(data, no_broadcast, features)
         assert examples._jdf.rdd().outputDeterministicLevel().toString() == "DETERMINATE"
 
 
-def test_the_model_fits_much_better_than_the_mean(spark, sample_dir):
-    fitted = forecasting.train_demand_model(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("boosting", [forecasting.SMALL_MODEL, *forecasting.SMALL_SEARCH.draw()])
+def test_any_model_that_tuning_can_choose_beats_the_mean_by_far(spark, sample_dir, boosting):
+    fitted = forecasting.train_demand_model(spark, sample_dir, boosting).toPandas()
     assert len(fitted) == prepare_daily_demand(spark, sample_dir).count()
     error, spread = fitted.prediction - fitted.orders, fitted.orders - fitted.orders.mean()
     assert error.abs().mean(skipna=False) <= 0.75 * spread.abs().mean()
@@ -89,6 +90,15 @@ def test_held_out_days_are_forecast_well_and_lagged_frames_help(spark):
     assert errors[0] < min(errors[1], usual.actual.var())
 
 
+def test_a_backtest_sets_withheld_demand_beside_the_mean_before_it(spark):
+    history = series_of(spark, long=range(71), brief=[5, 7]).union(
+        series_of(spark, brief=[9], new=[1]).withColumn("date", F.lit(day(50)))
+    )
+    found = accuracy.backtest(history, None, TINY).drop("prediction")
+    later = [("long", day(n), n, 24) for n in range(40, 71)]
+    assert found.orderBy("art", "date").collect() == [("brief", day(50), 9, 6), *later]
+
+
 def test_a_reloaded_model_scores_the_same(spark, odd_dir):
     scores = forecasting.score_with_saved_model(spark, odd_dir, TINY).toPandas()
     assert "one spike" in set(scores.art) and len(scores) == 31 * scores.art.nunique()
