@@ -9,7 +9,7 @@ of queries are cut into blocks, so a task's memory is bounded however popular a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from math import ceil
+from math import ceil, isqrt
 from operator import add
 from typing import Self
 
@@ -29,7 +29,10 @@ BLOCK_ENTRIES, BLOCK_QUERIES = 4096, 512
 _SCORED = pa.schema(
     dict(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64(), share_needed=pa.float64())
 )
-_PIVOT_ROUNDS = 5
+_DEFAULT_PIVOTS = (256, 4096)
+_SAMPLE_ROWS_PER_PIVOT = 32
+_K_MEANS_STEPS = 5
+_COSINES_AT_ONCE = 2**20
 _TUNING_QUERIES = 256
 _MIN_RERANKED_PER_NEIGHBOUR = 4
 
@@ -45,25 +48,33 @@ class PermutationIndex:
 
     entries: DataFrame
     pivots: np.ndarray
+    order_length: int
     postings: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
-        pivots: int = 256,
+        pivots: int | None = None,
         order_length: int = 64,
         postings: int = 4,
-        max_sample_rows: int = 8192,
+        max_sample_rows: int = 32_768,
     ) -> Self:
-        """Index every vector. The pivots are fitted on at most ``max_sample_rows`` of them."""
+        """Index every vector, with pivots fitted on at most ``max_sample_rows`` of them.
+
+        By default the ``pivots`` grow with the root of the vectors, from 256 to 4,096.
+        """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         common = lengths.orderBy(F.desc("count"), "length").first()
         usable = checkpointed(_one_per_id(usable, common["length"] if common else 0))
-        sample = _sample(usable, max_sample_rows).toArrow()["vector"].combine_chunks()
-        chosen = _fit_pivots(_unit(as_matrix(sample)), pivots) if common else np.zeros((0, 0))
-        return cls(checkpointed(_with_order(usable, chosen, order_length)), chosen, postings)
+        chosen = np.zeros((0, 0))
+        if common:
+            count = pivots or int(np.clip(isqrt(common["count"]), *_DEFAULT_PIVOTS))
+            sample = _sample(usable, min(max_sample_rows, _SAMPLE_ROWS_PER_PIVOT * count))
+            chosen = _fit_pivots(_unit(_matrix(sample.toArrow(), "vector")), count)
+        entries = checkpointed(_with_order(usable, chosen, order_length))
+        return cls(entries, chosen, order_length, postings)
 
     def search(self, queries: DataFrame, k: int, reach: float = 0.99) -> DataFrame:
         """``query_id, rank, vec_id, score`` of each query's ``k`` best, never of its own id.
@@ -113,6 +124,7 @@ class PermutationIndex:
         )
         files = F.greatest(F.size(F.filter(held, lambda total: total < enough)) + 1, F.lit(probes))
         asking = queries.withColumn("pivot", F.explode(F.slice("order", 1, files)))
+        asking = asking.withColumn("order", F.slice("order", 1, self.order_length))
         asking, posted = _in_blocks(asking, self._posted, self._file_sizes)
         return _ranked(
             asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED)), k
@@ -181,17 +193,21 @@ def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
         chosen.append(sample[closeness.argmin()])
         closeness = np.maximum(closeness, sample @ chosen[-1])
     pivots = np.array(chosen)
-    for _ in range(_PIVOT_ROUNDS):
+    for _ in range(_K_MEANS_STEPS):
         sums = 1e-6 * pivots
-        np.add.at(sums, (sample @ pivots.T).argmax(axis=1), sample)
+        np.add.at(sums, _nearest_pivots(sample, pivots, 1)[:, 0], sample)
         pivots = _unit(sums)
     return pivots
 
 
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    slabs = np.array_split(vectors, len(vectors) * len(pivots) // _COSINES_AT_ONCE + 1)
+    return np.vstack([np.argsort(-slab @ pivots.T)[:, :length].astype(np.int32) for slab in slabs])
+
+
 def _with_order(rows: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(-_unit(as_matrix(vectors)) @ pivots.T, axis=1)
-        return as_lists(order[:, :length].astype(np.int32))
+        return as_lists(_nearest_pivots(_unit(as_matrix(vectors)), pivots, length))
 
     return rows.withColumn("order", F.arrow_udf(nearest_pivots, "array<int>")("vector"))
 
@@ -225,13 +241,14 @@ def _in_blocks(asking: DataFrame, posted: DataFrame, file_sizes: Column) -> list
 
 
 def footrule_distances(query_orders: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    """Spearman's footrule between each full order of a query and each truncated order.
+    """Spearman's footrule from each of the first orders to each of the second.
 
-    Both are cut to the same length, and a pivot beyond it counts as lying right behind it.
+    All are cut to the same length, and a pivot beyond it counts as lying right behind it.
     """
     length = orders.shape[1]
     narrow = np.min_scalar_type(length * (length + 1))
-    lead = np.maximum(length - np.argsort(query_orders, axis=1), 0).T.astype(narrow, order="C")
+    lead = np.zeros((max(query_orders.max(), orders.max()) + 1, len(query_orders)), narrow)
+    np.put_along_axis(lead.T, query_orders, np.arange(length, 0, -1), axis=1)
     agreement = np.zeros((len(orders), len(query_orders)), narrow)
     for place in range(length):
         agreement += np.minimum(lead, length - place).take(orders[:, place], axis=0)

@@ -75,4 +75,4 @@ def test_footrule_distances_equal_their_definition():
     orders = np.random.default_rng(4).permuted(np.tile(np.arange(12), (9, 1)), axis=1)
     places = np.minimum(np.argsort(orders, axis=1), 5)
     expected = np.abs(places[:3, None] - places).sum(axis=2)
-    assert footrule_distances(orders[:3], orders[:, :5]).tolist() == expected.tolist()
+    assert footrule_distances(orders[:3, :5], orders[:, :5]).tolist() == expected.tolist()
