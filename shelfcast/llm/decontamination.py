@@ -62,9 +62,8 @@ class Shingles(NamedTuple):
     def of(cls, texts: pa.Array, width: int) -> Self:
         words = plain_words(texts)
         lengths = np.concatenate([[0], np.cumsum(words.lengths)])
-        return cls(
-            run_hashes(words.hashes, width), lengths[width:] - lengths[:-width], words.bounds
-        )
+        weights = lengths[width:] - lengths[:-width]
+        return cls(run_hashes(words.hashes, width), weights, words.bounds)
 
 
 class Passage(NamedTuple):
@@ -100,9 +99,8 @@ class PassageIndex:
         self._may_occur = np.zeros(_FILTER_SLOTS_PER_SHINGLE * shingle_count + 1, bool)
         self._indexes = {}
         for size, sized in self._passages.items():
-            self._may_occur[
-                self._slots(np.concatenate([passage.hashes for passage in sized]))
-            ] = True
+            hashes = np.concatenate([passage.hashes for passage in sized])
+            self._may_occur[self._slots(hashes)] = True
             stored = np.concatenate([passage.fingerprint() for passage in sized])
             self._indexes[size] = HammingIndex(stored, search.radius)
 

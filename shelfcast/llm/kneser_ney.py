@@ -36,9 +36,8 @@ class KneserNey:
 
     def log_probabilities(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
         """``log P(following | previous)``, with a row for each pair and a column for each class."""
-        direct = self._direct.take(
-            places_in(self._pairs, previous * self._size + following), axis=0
-        )
+        pairs = places_in(self._pairs, previous * self._size + following)
+        direct = self._direct.take(pairs, axis=0)
         backed_off = self._backoff.take(previous, axis=0) * self._lower.take(following, axis=0)
         return np.log(direct + backed_off)
 
@@ -46,6 +45,5 @@ class KneserNey:
 def _discounted(counts, totals: np.ndarray, kinds) -> tuple[np.ndarray, np.ndarray]:
     """Discounted frequencies, and the mass freed by so many kinds: all, if nothing was seen."""
     divisor = np.maximum(totals, 1)
-    return np.maximum(counts - DISCOUNT, 0) / divisor, np.where(
-        totals, DISCOUNT * kinds / divisor, 1
-    )
+    freed = np.where(totals, DISCOUNT * kinds / divisor, 1)
+    return np.maximum(counts - DISCOUNT, 0) / divisor, freed

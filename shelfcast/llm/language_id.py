@@ -68,10 +68,8 @@ class LanguageModel:
         start = random.uniform(-1, 1, (2**_BUCKET_BITS, _DIMENSIONS)) / _DIMENSIONS
         weights = np.zeros((_DIMENSIONS, len(languages)), np.float32)
         model = cls(languages.tolist(), start.astype(np.float32), weights)
-        # The first text of a language always serves for training.
-        held = (
-            random.random(len(examples)) < _CALIBRATION_SHARE
-        ) & (np.diff(numbers, prepend=-1) == 0)
+        is_first_of_language = np.diff(numbers, prepend=-1) != 0
+        held = (random.random(len(examples)) < _CALIBRATION_SHARE) & ~is_first_of_language
         training = [example for example, is_held in zip(examples, held) if not is_held]
         calibration = [example for example, is_held in zip(examples, held) if is_held]
         model._descend(_snippets(training, steps, random), np.linspace(learning_rate, 0, steps))

@@ -93,9 +93,8 @@ class PermutationIndex:
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 1024) -> DataFrame:
         """The true result of ``search`` by brute force, for a sample of ``max_queries`` queries."""
-        return self._brute_force(
-            _sample(self._as_queries(queries), max_queries), k
-        ).drop("share_needed")
+        few = _sample(self._as_queries(queries), max_queries)
+        return self._brute_force(few, k).drop("share_needed")
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of ``exact_search`` that ``found`` holds; 1 if there are no neighbours."""
@@ -119,16 +118,14 @@ class PermutationIndex:
 
         # A query in a sparse region reads on until its files must hold enough different vectors.
         enough = (k + 1) * self.postings
-        held = running(
-            F.transform("order", lambda p: F.least(self._file_sizes[p], F.lit(enough))), add
-        )
+        sizes = F.transform("order", lambda pivot: F.least(self._file_sizes[pivot], F.lit(enough)))
+        held = running(sizes, add)
         files = F.greatest(F.size(F.filter(held, lambda total: total < enough)) + 1, F.lit(probes))
         asking = queries.withColumn("pivot", F.explode(F.slice("order", 1, files)))
         asking = asking.withColumn("order", F.slice("order", 1, self.order_length))
         asking, posted = _in_blocks(asking, self._posted, self._file_sizes)
-        return _ranked(
-            asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED)), k
-        )
+        scored = asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED))
+        return _ranked(scored, k)
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(_usable(queries), self.pivots.shape[1])
@@ -142,21 +139,17 @@ class PermutationIndex:
                     entries = pa.table(batch[first : first + BLOCK_ENTRIES])
                     yield from _search_block(queries, entries, k, None).to_batches()
 
-        return _ranked(
-            self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED)), k
-        )
+        scored = self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED))
+        return _ranked(scored, k)
 
     def _probes_for(self, few_queries: DataFrame, k: int, reach: float) -> int:
         orders = few_queries.selectExpr("vec_id AS query_id", "order AS query_order")
         truth = self._brute_force(few_queries, k).join(F.broadcast(orders), "query_id")
         files = F.slice("order", 1, self.postings)
-        needed = F.array_min(
-            F.transform(files, lambda pivot: F.array_position("query_order", pivot))
-        )
+        places = F.transform(files, lambda pivot: F.array_position("query_order", pivot))
         neighbours = self.entries.join(F.broadcast(truth), "vec_id")
-        return max(
-            neighbours.agg(F.ceil(F.percentile(needed, reach))).first()[0] or 0, self.postings
-        )
+        needed = neighbours.agg(F.percentile(F.array_min(places), reach)).first()[0]
+        return max(ceil(needed or 0), self.postings)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -170,9 +163,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
-    return rows.where(F.size("vector") == length).groupBy("vec_id").agg(
-        F.max("vector").alias("vector")
-    )
+    comparable = rows.where(F.size("vector") == length)
+    return comparable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _sample(rows: DataFrame, count: int) -> DataFrame:

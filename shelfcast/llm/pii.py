@@ -138,12 +138,10 @@ def _accepted(
         return span["is_certain"] | has_support & (classifier.probability(span) >= min_probability)
 
     def outermost(spans: Column) -> Column:
-        return bind(
-            covered_until(spans),
-            lambda ends: F.filter(
-                spans, lambda span, i: span["is_certain"] | (span["end"] > ends[i])
-            ),
-        )
+        def reaching_beyond(ends: Column) -> Column:
+            return F.filter(spans, lambda span, i: span["is_certain"] | (span["end"] > ends[i]))
+
+        return bind(covered_until(spans), reaching_beyond)
 
     def reported(span: Column) -> Column:
         kinds = F.when(span["is_certain"], certain_kinds).otherwise(added_kinds)

@@ -85,11 +85,9 @@ class ToxicityModel:
         """
         known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
         sized = docs.select("doc_id", "text", text_size())
-        sample = bounded_sample(
-            Lookup.computed(known, ["doc_id"]).attach(sized, "inner"), max_sample_bytes
-        )
+        labelled = Lookup.computed(known, ["doc_id"]).attach(sized, "inner")
         sample = checkpointed(
-            sample.selectExpr(
+            bounded_sample(labelled, max_sample_bytes).selectExpr(
                 "bigint(label) AS label",
                 "text",
                 "weight",
@@ -171,10 +169,9 @@ def _vocabularies(sample: DataFrame, max_expressions: int) -> list[Vocabulary]:
         ordinary, toxic = F.col(f"n_0_{left_out}"), F.col(f"n_1_{left_out}")
         rate = (ordinary + toxic) / (all_ordinary + all_toxic)
         gain = _deviance(ordinary, rate * all_ordinary) + _deviance(toxic, rate * all_toxic)
+        leans_toxic = toxic / all_toxic >= _MIN_RATE_RATIO * ordinary / all_ordinary
         clearest = (
-            counts.where(
-                (toxic > 1) & (toxic / all_toxic >= _MIN_RATE_RATIO * ordinary / all_ordinary)
-            )
+            counts.where((toxic > 1) & leans_toxic)
             .where(gain >= F.col("width") * math.log(all_ordinary + all_toxic))
             .orderBy(gain.desc(), "expression")
             .limit(max_expressions)
