@@ -17,7 +17,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_COUNTED_AT_ONCE = 16 * 2**20
+_REMEMBERED_WORDS = 2**18
 
 
 class Tokenizer:
@@ -37,7 +37,7 @@ class Tokenizer:
 
     def count(self, text: Column | str) -> Column:
         """The exact number of tokens; 0 for null."""
-        return text_function(self._counts, "long", _COUNTED_AT_ONCE)(text)
+        return text_function(_WordSizes(self.encoding).of_texts, "long")(text)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids; none for null. Control strings in a text are ordinary text."""
@@ -46,8 +46,21 @@ class Tokenizer:
     def _ids(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self.encoding.encode_ordinary, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def _counts(self, texts: pa.Array) -> pa.Array:
-        """Encode each distinct word once: no token reaches back over the space before a word."""
+
+class _WordSizes(dict):
+    """The number of tokens of each word. A task remembers the first that it meets."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self._encoding = encoding
+
+    def __missing__(self, word: str) -> int:
+        size = len(self._encoding.encode_ordinary(word))
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = size
+        return size
+
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        """Sum over the words of each text: no token reaches back over the space before a word."""
         data, offsets = utf8_bytes(texts)
         values = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(values) + 1, bool)
@@ -57,6 +70,6 @@ class Tokenizer:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        sizes = np.fromiter(map(len, map(self.encoding.encode_ordinary, distinct)), np.int64)
+        sizes = np.fromiter(map(self.__getitem__, distinct), np.int64)
         totals = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
         return pa.array(np.diff(totals[np.searchsorted(cuts, offsets)]))

@@ -44,12 +44,12 @@ class Words(NamedTuple):
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    kernel: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that hands texts to ``kernel`` in slices of bounded size."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(texts, slice_bytes)])
+        return pa.concat_arrays([kernel(part) for part in slices(texts)])
 
     return F.arrow_udf(over_texts, returns)
 
