@@ -29,6 +29,8 @@ from shelfcast.workspace import checkpointed
 
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 4 * 2**20
+# The first blocks meet only their centre, so small ones cost no copies and spread a hot group.
+_FIRST_LOAD = 0.25
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -88,8 +90,9 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    block_counts = members.groupBy("centre").agg(F.ceil(F.sum("load")).alias("blocks"))
-    large = Lookup.computed(block_counts.where("blocks > 1"), ["centre"])
+    block_count = F.ceil(F.sum("load") / _FIRST_LOAD).alias("blocks")
+    neighbourhoods = members.groupBy("centre").agg(block_count)
+    large = Lookup.computed(neighbourhoods.where("blocks > 1"), ["centre"])
     blocks = F.coalesce("blocks", F.lit(1))
     is_centre = F.col("doc_id") == F.col("centre")
     tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
@@ -166,11 +169,10 @@ def _verify(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
 
     # A document has at most one seat for each band.
     seats = F.collect_list(F.struct("centre", "load", "tiles")).alias("seats")
-    seated = Lookup.computed(
-        members.groupBy("doc_id").agg(seats), ["doc_id"]
-    ).attach(texts, "inner")
+    seated = Lookup.computed(members.groupBy("doc_id").agg(seats), ["doc_id"])
     tiles = (
-        seated.select("doc_id", "text", F.inline("seats"))
+        seated.attach(texts, "inner")
+        .select("doc_id", "text", F.inline("seats"))
         .select("centre", F.explode("tiles").alias("tile"), "doc_id", "load", "text")
         .repartition(task_count(texts.sparkSession), "centre", "tile")
     )
