@@ -4,8 +4,8 @@ A window holds whole turns: the conversation's opening system turn, a few turns
 many new turns as fit. The loss mask covers the assistant texts among the new turns only, so each
 is trained on exactly once.
 
-A conversation may be of any length. Its turns are numbered by a distributed sort and cut into
-segments, which take their history along and are formatted independently.
+A conversation may be of any length. The turns of a long one are numbered by a distributed sort and
+cut into segments, which take their history along and are formatted independently.
 """
 
 from bisect import bisect_left, bisect_right
@@ -23,8 +23,8 @@ from shelfcast.llm.chat_template import MARKUP_TOKENS, TURN_START, marked, turn_
 from shelfcast.llm.tokens import Tokenizer
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.numbering import number_rows
-from shelfcast.workspace import checkpointed
 
+_ORDER = ("is_unnumbered", "turn", "role", "text")
 _WINDOW = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -33,6 +33,7 @@ _WINDOW = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
         "n_repeated": pa.int32(),
         "n_tokens": pa.int64(),
+        "is_last": pa.bool_(),
     }
 )
 
@@ -79,7 +80,7 @@ def format_conversations(
 
     Returns ``conv_id``, ``first_turn`` (the number of turns in earlier windows), the formatted
     ``text``, its ``loss_spans`` in code points, ``n_repeated`` (how many leading turns an earlier
-    window has brought) and ``n_tokens``.
+    window has brought), ``n_tokens`` and whether the window ``is_last`` in its conversation.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and text. A repeated row is a
     turn of its own, a null role or text is empty, and rows without ``conv_id`` form one
@@ -98,62 +99,73 @@ def format_conversations(
 
     body = F.arrow_udf(bodies, "string")("role", "text")
     sized = _in_segments(turns, budget).withColumn("body", body)
-    turn = F.struct(
-        "number", "role", "body", (tokenizer.count("body") + MARKUP_TOKENS).alias("size")
-    )
-    segments = sized.groupBy("conv_id", "start").agg(
+    size = tokenizer.count("body") + MARKUP_TOKENS
+    turn = F.struct(*_ORDER, "number", size.alias("size"))
+    segments = sized.groupBy("conv_id", "start", "total").agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
     return segments.mapInArrow(windows, from_arrow_schema(_WINDOW))
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn with its ``number``, once for the ``start`` of every segment that needs it."""
+    """Each turn, once for the ``start`` of every segment that needs it.
+
+    Where a conversation has several segments, turns also get their ``number`` and its ``total``.
+    """
     turns = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
+        "turn IS NULL AS is_unnumbered",
         "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    ordered = number_rows(turns, ["conv_id", F.asc_nulls_last("turn"), "role", "text"]).rows
-    ordered = checkpointed(ordered)
-    extents = ordered.groupBy("conv_id").agg(
-        F.min("position").alias("first"), F.count("*").alias("turns")
-    )
-    numbered = Lookup.computed(extents, ["conv_id"], match_nulls=True).attach(ordered)
-    numbered = numbered.withColumn("number", F.col("position") - F.col("first"))
+    totals = turns.groupBy("conv_id").agg(F.count("*").alias("total"))
+    long = _by_conversation(totals.where(F.col("total") > budget.segment_turns))
+    ordered = number_rows(long.attach(turns, "inner"), ["conv_id", *_ORDER]).rows
+    firsts = _by_conversation(ordered.groupBy("conv_id").agg(F.min("position").alias("first")))
 
-    number, last = F.col("number"), F.col("turns") - 1
+    number, last = F.col("position") - F.col("first"), F.col("total") - 1
     is_opening = (number == 0) & (F.col("role") == "system")
     needed_until = F.when(is_opening, last).otherwise(F.least(number + budget.history_turns, last))
-    starts = F.sequence(
-        number - number % budget.segment_turns, needed_until, F.lit(budget.segment_turns)
+    step = F.lit(budget.segment_turns)
+    starts = F.explode(F.sequence(number - number % step, needed_until, step)).alias("start")
+    split = firsts.attach(ordered).select(
+        "conv_id", *_ORDER, starts, "total", number.alias("number")
     )
-    return numbered.select("conv_id", F.explode(starts).alias("start"), "number", "role", "text")
+    whole = long.attach(turns, "anti").withColumn("start", F.lit(0))
+    return whole.unionByName(split, allowMissingColumns=True)
 
 
-def _windows(budget: Budget, conv_id: int | None, start: int, turns: list[dict]) -> Iterator[dict]:
+def _by_conversation(rows: DataFrame) -> Lookup:
+    return Lookup.computed(rows, ["conv_id"], match_nulls=True)
+
+
+def _windows(
+    budget: Budget, conv_id: int | None, start: int, total: int | None, turns: list[dict]
+) -> Iterator[dict]:
+    if total is None:
+        total, turns = len(turns), [turn | {"number": n} for n, turn in enumerate(turns)]
     system = turns[:1] if (turns[0]["number"], turns[0]["role"]) == (0, "system") else []
     rest = turns[len(system) :]
     first = sum(turn["number"] < start for turn in rest)
-    spans = budget.spans(
-        [turn["size"] for turn in rest], first, sum(turn["size"] for turn in system)
-    )
-    for span in list(spans) or [Span(0, 0, 0)]:
+    sizes, reserved = [turn["size"] for turn in rest], sum(turn["size"] for turn in system)
+    for span in list(budget.spans(sizes, first, reserved)) or [Span(0, 0, 0)]:
         shown = system + rest[span.history : span.end]
-        yield _render(shown, start) | {"conv_id": conv_id}
-        start = shown[-1]["number"] + 1
+        end = shown[-1]["number"] + 1
+        yield _render(shown, start) | {"conv_id": conv_id, "is_last": end == total}
+        start = end
 
 
 def _render(turns: list[dict], first_turn: int) -> dict:
-    pieces = [marked(turn["body"]) for turn in turns]
+    bodies = [turn_body(turn["role"], turn["text"]) for turn in turns]
+    pieces = list(map(marked, bodies))
     body_starts = accumulate(map(len, pieces), initial=len(TURN_START))
     return {
         "first_turn": first_turn,
         "text": "".join(pieces),
         "loss_spans": [
-            (start + turn["body"].index("\n") + 1, start + len(turn["body"]))
-            for turn, start in zip(turns, body_starts)
+            (start + body.index("\n") + 1, start + len(body))
+            for turn, body, start in zip(turns, bodies, body_starts)
             if turn["role"] == "assistant" and turn["number"] >= first_turn
         ],
         "n_repeated": sum(turn["number"] < first_turn for turn in turns),

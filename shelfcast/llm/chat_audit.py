@@ -2,12 +2,12 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from shelfcast.llm.chat_template import parse_turns, unescape
 
@@ -28,18 +28,42 @@ _AUDIT = pa.schema(
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of its turns and of the text under its masks.
 
-    A digest cannot be computed in parts, so a conversation's windows stream through it in order.
-    Only one batch of them is in memory at a time.
+    A conversation of one window is audited where it lies. A digest cannot be computed in parts, so
+    the windows of any other are brought together and stream through it, a batch at a time.
     """
+    window_type = pa.struct(to_arrow_schema(windows.schema.toNullable()))
+    either = pa.schema({"conv_id": pa.int64(), "window": window_type, "audit": pa.struct(_AUDIT)})
 
-    def audits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def audit_lone_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([*map(_audit_if_alone, batch.to_pylist())], either)
+
+    def audit_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        audited = (_audit(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        audited = (_finish(own) for _, own in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(audited, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _AUDIT)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(audits, from_arrow_schema(_AUDIT))
+    return (
+        windows.mapInArrow(audit_lone_windows, from_arrow_schema(either))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "window.first_turn")
+        .mapInArrow(audit_the_rest, from_arrow_schema(_AUDIT))
+    )
+
+
+def _audit_if_alone(window: dict) -> dict:
+    conv_id = window["conv_id"]
+    if window["first_turn"] == 0 and window["is_last"]:
+        return {"conv_id": conv_id, "audit": _audit(conv_id, [window])}
+    return {"conv_id": conv_id, "window": window}
+
+
+def _finish(rows: Iterator[dict]) -> dict:
+    first = next(rows)
+    return first["audit"] or _audit(
+        first["conv_id"], map(itemgetter("window"), chain([first], rows))
+    )
 
 
 def _audit(conv_id: int | None, windows: Iterable[dict]) -> dict:
