@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import one_row_per_id, without_ids
+from shelfcast.llm.documents import one_row_per_id, small_batches, without_ids
 from shelfcast.llm.simhash import HammingIndex, fingerprints
 from shelfcast.llm.words import plain_words, run_hashes, slices, text_function
 from shelfcast.workspace import checkpointed
@@ -176,10 +176,11 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     # Each part is finished before the next is built, so only one index is in memory at a time.
-    parts = [
-        checkpointed(docs.select("doc_id", F.inline(text_function(index.leaks, _LEAKS)("text"))))
-        for index in _indexes(benchmark, search)
-    ]
+    parts = []
+    for index in _indexes(benchmark, search):
+        leaks = text_function(index.leaks, _LEAKS)("text")
+        with small_batches(docs):
+            parts.append(checkpointed(docs.select("doc_id", F.inline(leaks))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -1,18 +1,27 @@
 """Steps on tables of documents that several operators need."""
 
 from collections import defaultdict
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import quoted
 from shelfcast.operators.lookup import Lookup
+from shelfcast.session import temporary_defaults
 
 # Charged for every text on top of its bytes, so that a bound on bytes also bounds the rows.
 _ROW_BYTES = 64
 _LEVELS_PER_HALVING = 16
 
 
+def small_batches(docs: DataFrame) -> AbstractContextManager:
+    """Hand texts to Python in small batches, since each is held several times off the heap."""
+    return temporary_defaults(
+        docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+    )
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole ``row`` as a struct, where its names cannot clash with others."""
     return docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.documents import one_row_per_id, text_size, without_ids
+from shelfcast.llm.documents import one_row_per_id, small_batches, text_size, without_ids
 from shelfcast.llm.minhash import SKETCH, MinHash
 from shelfcast.llm.words import text_function
 from shelfcast.operators.lookup import Lookup
@@ -52,7 +52,8 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = text_function(method.sketches, SKETCH)("text").alias("sketch")
     sketches = texts.select("doc_id", text_size(), sketch).select("doc_id", "size", "sketch.*")
-    sketches = checkpointed(sketches)
+    with small_batches(texts):
+        sketches = checkpointed(sketches)
     distinct = checkpointed(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "buckets")
@@ -153,7 +154,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, method: MinHash) -> Da
         .count()
     )
     loners = unshared.where(f"100 * (total - count) < {method.similarity_percent} * total")
-    return without_ids(members, loners)
+    with small_batches(texts):
+        return without_ids(members, loners)
 
 
 def _verify(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import one_row_per_id
+from shelfcast.llm.documents import one_row_per_id, small_batches
 from shelfcast.llm.tokens import Tokenizer
 from shelfcast.operators.lookup import Lookup
 from shelfcast.session import task_count
@@ -83,14 +83,14 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a bin must hold at least one token")
-    sized = checkpointed(
-        one_row_per_id(docs).select(
-            F.col("doc_id").cast("long"),
-            (F.col(source) if source else F.lit(None)).cast("string").alias("source"),
-            F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster_id"),
-            (tokenizer.count("text") + 1).alias("length"),
-        )
+    sized = one_row_per_id(docs).select(
+        F.col("doc_id").cast("long"),
+        (F.col(source) if source else F.lit(None)).cast("string").alias("source"),
+        F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster_id"),
+        (tokenizer.count("text") + 1).alias("length"),
     )
+    with small_batches(docs):
+        sized = checkpointed(sized)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard.sort_by("doc_id"), capacity)

@@ -59,10 +59,9 @@ def refresh_forecast_job(
     data, saved = _model_data(spark, data_dir), scratch_folder(spark, "model")
     model = train_model(data, boosting)
     model.save(saved)
-    table = Table(
-        spark, scratch_schema(spark, "refresh"), "forecast"
-    ).create(schemas.BLOCK_FORECAST)
-    table.append(forecast_horizon(model, data).withColumn("block", F.lit(0)), clean=False)
+    first_block = forecast_horizon(model, data).withColumn("block", F.lit(0))
+    table = Table(spark, scratch_schema(spark, "refresh"), "forecast")
+    table.create(schemas.BLOCK_FORECAST).append(first_block, clean=False)
 
     names = ("order_lines", "order_feed", "holiday_dates")
     orders, feed, holidays = (dataset_path(data_dir, name) for name in names)

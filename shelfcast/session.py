@@ -1,6 +1,7 @@
 """Spark sessions with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +72,14 @@ def set_default(spark: SparkSession, name: str, value: str | int) -> bool:
     if is_unset:
         spark.conf.set(name, value)
     return is_unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """``set_default`` for the jobs that start within this block."""
+    added = [name for name, value in defaults.items() if set_default(spark, name, value)]
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

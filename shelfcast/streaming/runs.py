@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import SHUFFLE_WIDTH, set_default, task_count
+from shelfcast.session import SHUFFLE_WIDTH, task_count, temporary_defaults
 
 # The streams remember every key they have seen, which must not be limited by the heap.
 _STATE_ON_DISK = {
@@ -37,10 +37,5 @@ class StreamRun:
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
         # A stream takes a copy of the settings when it starts, so they need not stay in force.
         spark = stream.sparkSession
-        defaults = {**_STATE_ON_DISK, SHUFFLE_WIDTH: task_count(spark)}
-        added = [name for name, value in defaults.items() if set_default(spark, name, value)]
-        try:
+        with temporary_defaults(spark, {**_STATE_ON_DISK, SHUFFLE_WIDTH: task_count(spark)}):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for name in added:
-                spark.conf.unset(name)

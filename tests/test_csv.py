@@ -181,9 +181,8 @@ def test_files_with_different_column_orders_fail_the_read(spark, tmp_path, multi
 def test_days_may_come_in_the_callers_formats(spark, tmp_path):
     (tmp_path / "days.csv").write_text("date\n02.01.2024\n2024/01/03 10:00\n")
     style = CsvStyle(day_formats=("dd.MM.yyyy", "yyyy/MM/dd"))
-    assert tuples(
-        read_csv(spark, str(tmp_path), schemas.HOLIDAYS, style=style)
-    ) == [(day(1),), (day(2),)]
+    found = read_csv(spark, str(tmp_path), schemas.HOLIDAYS, style=style)
+    assert tuples(found) == [(day(1),), (day(2),)]
     with pytest.raises(ValueError, match="not a format"):
         read_csv(spark, str(tmp_path), schemas.HOLIDAYS, style=CsvStyle(day_formats=("d.M.yy",)))
 

@@ -79,9 +79,8 @@ def test_a_refreshed_forecast_follows_the_merged_demand(spark, sample_dir):
 
 
 def test_a_refresh_trains_nothing_and_replaces_all_rows_or_none(spark, odd_dir, schema, tmp_path):
-    train_model(
-        ModelData.build(future_horizon(spark, odd_dir)), Boosting(2, 2, 0.5)
-    ).save(str(tmp_path))
+    data = ModelData.build(future_horizon(spark, odd_dir))
+    train_model(data, Boosting(2, 2, 0.5)).save(str(tmp_path))
     table = Table(spark, schema, "forecast").create(schemas.BLOCK_FORECAST)
     table.append(series_of(spark, old=[1]))
     command = ["refresh", "--table", schema, "forecast", "--model", str(tmp_path), "--blocks", "2"]

@@ -161,9 +161,8 @@ def test_a_fortnightly_period_matches_plain_stl(spark):
     values = [dice.lognormvariate(0, 0.2) * factor for factor in (OWN_WEEK + MARKET_WEEK) * 9]
     parts = decompose(series_of(spark, a=values, short=[1] * 13), ["art"], "date", "orders", 14)
     _, seasonal = brute_force.seasonal_parts(values, period=14, trend_span=27, low_pass_span=15)
-    assert column(
-        parts, "seasonal_factor", "art", "date"
-    ) == pytest.approx([*seasonal, *[None] * 13])
+    factors = column(parts, "seasonal_factor", "art", "date")
+    assert factors == pytest.approx([*seasonal, *[None] * 13])
 
 
 def test_the_job_takes_a_period_and_keeps_columns_of_any_name(spark, tmp_path):
