@@ -60,7 +60,7 @@ def bounded_sample(rows: DataFrame, max_bytes: int) -> DataFrame:
 
     A hash of the id gives each row a level, each level being a little rarer than the one below.
     A label keeps its highest levels for as long as their measured size fits its part, and at least
-    one. Returns the distinct ``(label, text)`` with the ``weight`` that undoes the sampling.
+    one. Returns the distinct ``(label, text)``.
     """
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2.0**53
     levelled = rows.where(F.col("label").isNotNull()).withColumn(
@@ -74,11 +74,7 @@ def bounded_sample(rows: DataFrame, max_bytes: int) -> DataFrame:
     own_lowest = F.lit(0)
     if lowest:
         own_lowest = F.map_from_arrays(F.lit([*lowest]), F.lit([*lowest.values()]))[F.col("label")]
-    # The first condition does not depend on the label, so it moves below a join that adds labels.
-    sampled = levelled.where(F.col("level") >= min(lowest.values(), default=0))
-    sampled = sampled.where(F.col("level") >= own_lowest)
-    weight = F.pow(2.0, own_lowest / _LEVELS_PER_HALVING)
-    return sampled.select("label", "text").distinct().withColumn("weight", weight)
+    return levelled.where(F.col("level") >= own_lowest).select("label", "text").distinct()
 
 
 def _lowest_level(size_by_level: dict[int, int], budget: float) -> int:

@@ -1,9 +1,8 @@
 """Scoring toxicity by how much better a toxic than an ordinary language model predicts a text.
 
-Both models are Kneser-Ney bigram models over one vocabulary. Words and word pairs that are clearly
-more frequent in toxic text have a symbol of their own. All rare and neutral words pool their
-counts in one shared symbol, which keeps topic, language and chance out of the comparison. The
-log-likelihood ratio per word is calibrated into a probability on cross-validated ratios.
+Both are Kneser-Ney bigram models over one ``Vocabulary``, counted on all labelled documents, and
+both back off to the counts that they share. The log-likelihood ratio per word is calibrated into a
+probability on cross-validated ratios.
 """
 
 import math
@@ -16,52 +15,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import bounded_sample, text_size
+from shelfcast.llm.documents import bounded_sample, small_batches, text_size
 from shelfcast.llm.kneser_ney import KneserNey
 from shelfcast.llm.logistic import fit_logistic, sigmoid
-from shelfcast.llm.words import Words, mix, places_in, plain_words, slices, text_function
+from shelfcast.llm.toxic_vocabulary import FOLDS, Expressions, Vocabulary, choose_vocabularies
+from shelfcast.llm.words import text_function
 from shelfcast.operators.lookup import Lookup
 from shelfcast.workspace import checkpointed
 
 REJECTION_SCORE = 0.3
 
-_FOLDS = 3
-_CONTEXT_WORDS = 5
-# How many times more frequent in toxic text an expression must be to get a symbol.
-_MIN_RATE_RATIO = 4
 # Ratios beyond this many nats per word are compressed, so that very short texts do not dominate.
 _RATIO_SCALE = 0.05
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the words and word pairs that have a symbol. Symbol 0 is the rest."""
-
-    expressions: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.expressions) + 1
-
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the symbol before it and that of the longest expression it completes."""
-        singles, pairs = (places_in(self.expressions, hashes) for hashes in _expressions(words))
-        symbols = np.where(pairs >= 0, pairs, singles) + 1
-        return words.previous(symbols), symbols
-
-
 @dataclass(frozen=True)
 class ClassModels:
     vocabulary: Vocabulary
     ordinary_and_toxic: KneserNey
 
-    def ratios(self, texts: pa.Array) -> np.ndarray:
+    def ratios(self, text: Expressions) -> np.ndarray:
         """Toxic minus ordinary log-likelihood, per word of each text; 0 without words."""
-        words = plain_words(texts)
-        logs = self.ordinary_and_toxic.log_probabilities(*self.vocabulary.bigrams(words))
-        sums = np.bincount(words.owners, logs[:, 1] - logs[:, 0], len(texts))
+        words = text.words
+        logs = self.ordinary_and_toxic.log_probabilities(*self.vocabulary.bigrams(text))
+        sums = np.bincount(words.owners, logs[:, 1] - logs[:, 0], len(words.counts))
         return sums / np.maximum(words.counts, 1)
 
+    def evidence(self, text: Expressions) -> np.ndarray:
+        return np.arcsinh(self.ratios(text) / _RATIO_SCALE)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,29 +61,26 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the documents that have a 0 or a 1 in ``labels(doc_id, toxic)``.
 
-        Training takes at most ``max_sample_bytes`` of whole texts, half from each class, and keeps
-        the ``max_expressions`` clearest expressions. Null labels are ignored, and of contradicting
-        labels the toxic one counts. Without any toxic example, every score is 0.
+        The ``max_expressions`` of the vocabulary are chosen on at most ``max_sample_bytes`` of
+        whole texts, half from each class. The counts and the calibration cover all of them. Null
+        labels are ignored, and of contradicting labels the toxic one counts. Without any toxic
+        example, every score is 0.
         """
-        known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-        sized = docs.select("doc_id", "text", text_size())
-        labelled = Lookup.computed(known, ["doc_id"]).attach(sized, "inner")
-        sample = checkpointed(
-            bounded_sample(labelled, max_sample_bytes).selectExpr(
-                "bigint(label) AS label",
-                "text",
-                "weight",
-                f"pmod(xxhash64(text), {_FOLDS}) AS fold",
-            )
-        )
-        *fold_models, models = _class_models(sample, _vocabularies(sample, max_expressions))
-        return cls(models, *_calibration(sample, fold_models))
+        known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
+        known = Lookup.computed(known.agg(F.max("toxic").cast("long").alias("label")), ["doc_id"])
+        labelled = checkpointed(known.attach(docs.select("doc_id", "text", text_size()), "inner"))
+        sample = _in_folds(bounded_sample(labelled, max_sample_bytes))
+        with small_batches(docs):
+            vocabularies = choose_vocabularies(sample, max_expressions)
+            *fold_models, models = _class_models(_in_folds(labelled), vocabularies)
+            return cls(models, *_calibration(_in_folds(labelled), fold_models))
 
     def score(self, text: Column | str) -> Column:
         """The probability of the toxic label. A null or wordless text gives no evidence."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.intercept + self.slope * _evidence(self.models, texts)))
+            evidence = self.models.evidence(Expressions.of(texts))
+            return pa.array(sigmoid(self.intercept + self.slope * evidence))
 
         return text_function(scores, "double")(text)
 
@@ -113,94 +92,30 @@ def drop_toxic(
     return docs.where(model.score("text") < min_score)
 
 
-def _evidence(models: ClassModels, texts: pa.Array) -> np.ndarray:
-    return np.arcsinh(models.ratios(texts) / _RATIO_SCALE)
-
-
-def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and that of the pair which it completes."""
-    pairs = mix(words.previous(words.hashes) + np.uint64(1)) + words.hashes
-    return words.hashes.view(np.int64), pairs.view(np.int64)
-
-
-def _sample_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            yield texts, batch[: len(texts)]
-            batch = batch[len(texts) :]
-
-
-def _vocabularies(sample: DataFrame, max_expressions: int) -> list[Vocabulary]:
-    """One vocabulary without each fold, and then one from all folds.
-
-    An expression counts once for each distinct context, so near copies and boilerplate add nothing.
-    It gets a symbol if its G statistic beats the BIC penalty for each of its words.
-    """
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _sample_slices(batches):
-            words = plain_words(texts)
-            context = words.hashes
-            for _ in range(_CONTEXT_WORDS - 1):
-                context = mix(words.previous(context)) + words.hashes
-            columns = dict(
-                zip(["word", "pair"], _expressions(words)), context=context.astype(np.int16)
-            )
-            columns |= {name: rows[name].to_numpy()[words.owners] for name in ["label", "fold"]}
-            yield pa.record_batch(columns)
-
-    cells = [(label, left_out) for label in (0, 1) for left_out in range(_FOLDS + 1)]
-    counts = checkpointed(
-        sample.mapInArrow(occurrences, "word long, pair long, context short, label long, fold long")
-        .groupBy("word", "pair", "context", "label")
-        .agg(F.min("fold").alias("fold"))
-        .selectExpr("label", "fold", "stack(3, 0, 0L, 1, word, 2, pair) AS (width, expression)")
-        .groupBy("width", "expression")
-        .agg(*(F.expr(f"count_if(label = {a} AND fold != {b}) AS n_{a}_{b}") for a, b in cells))
-        .where(f"width = 0 OR n_1_{_FOLDS} > 1")
+def _in_folds(labelled: DataFrame) -> DataFrame:
+    """Copies of a text share a ``digest`` and a ``fold``, so none is validated on another."""
+    digest = F.xxhash64("text")
+    return labelled.select(
+        "label", "text", digest.alias("digest"), F.pmod(digest, F.lit(FOLDS)).alias("fold")
     )
-    totals = counts.where("width = 0").agg(*(F.sum(f"n_{a}_{b}") for a, b in cells)).first()
-    totals = dict(zip(cells, totals))
-
-    def vocabulary(left_out: int) -> Vocabulary:
-        all_ordinary, all_toxic = totals[0, left_out], totals[1, left_out]
-        if not (all_ordinary and all_toxic):
-            return Vocabulary(np.empty(0, np.int64))
-        ordinary, toxic = F.col(f"n_0_{left_out}"), F.col(f"n_1_{left_out}")
-        rate = (ordinary + toxic) / (all_ordinary + all_toxic)
-        gain = _deviance(ordinary, rate * all_ordinary) + _deviance(toxic, rate * all_toxic)
-        leans_toxic = toxic / all_toxic >= _MIN_RATE_RATIO * ordinary / all_ordinary
-        clearest = (
-            counts.where((toxic > 1) & leans_toxic)
-            .where(gain >= F.col("width") * math.log(all_ordinary + all_toxic))
-            .orderBy(gain.desc(), "expression")
-            .limit(max_expressions)
-        )
-        return Vocabulary(np.sort(clearest.select("expression").toArrow()["expression"].to_numpy()))
-
-    return [vocabulary(left_out) for left_out in range(_FOLDS + 1)]
-
-
-def _deviance(observed: Column, expected: Column) -> Column:
-    return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
 
-def _class_models(sample: DataFrame, vocabularies: list[Vocabulary]) -> list[ClassModels]:
+def _class_models(examples: DataFrame, vocabularies: list[Vocabulary]) -> list[ClassModels]:
     """Count the bigrams of symbols for every vocabulary, leaving out the same fold as it did."""
 
     def bigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _sample_slices(batches):
-            words = plain_words(texts)
-            labels, folds = (rows[name].to_numpy()[words.owners] for name in ["label", "fold"])
+        for text, rows in Expressions.of_rows(batches):
+            owners = text.words.owners
+            labels, folds = (rows[name].to_numpy()[owners] for name in ["label", "fold"])
             for left_out, vocabulary in enumerate(vocabularies):
-                previous, following = vocabulary.bigrams(words)
+                previous, following = vocabulary.bigrams(text)
                 cells = 2 * (previous * vocabulary.size + following) + labels
                 cells, counts = np.unique(cells[folds != left_out], return_counts=True)
                 columns = [np.full(len(cells), left_out), cells // 2, cells % 2, counts]
                 yield pa.record_batch(columns, ["left_out", "bigram", "label", "n"])
 
     counted = (
-        sample.mapInArrow(bigram_counts, "left_out long, bigram long, label long, n long")
+        examples.mapInArrow(bigram_counts, "left_out long, bigram long, label long, n long")
         .groupBy("left_out", "bigram")
         .agg(F.expr("sum(n * (1 - label))"), F.expr("sum(n * label)"))
         .toArrow()
@@ -214,23 +129,22 @@ def _class_models(sample: DataFrame, vocabularies: list[Vocabulary]) -> list[Cla
     return models
 
 
-def _calibration(sample: DataFrame, fold_models: list[ClassModels]) -> tuple[float, float]:
-    """Platt scaling on the evidence that each text gets from the models that have not seen it."""
+def _calibration(examples: DataFrame, fold_models: list[ClassModels]) -> tuple[float, float]:
+    """Platt scaling on the evidence that each distinct text gets from models that never saw it."""
 
     def held_out_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _sample_slices(batches):
-            by_fold = [_evidence(models, texts) for models in fold_models]
+        for text, rows in Expressions.of_rows(batches):
+            by_fold = [models.evidence(text) for models in fold_models]
             evidence = np.choose(rows["fold"].to_numpy(), by_fold).round(2)
-            yield rows.select(["label", "weight"]).append_column("evidence", pa.array(evidence))
+            yield rows.select(["label", "digest"]).append_column("evidence", pa.array(evidence))
 
-    scored = sample.mapInArrow(held_out_evidence, "label long, weight double, evidence double")
-    histogram = sorted(scored.groupBy(*scored.columns).count().collect())
-    labels, weights, evidence, counts = np.reshape(histogram, (-1, 4)).T
+    scored = examples.mapInArrow(held_out_evidence, "label long, digest long, evidence double")
+    histogram = sorted(scored.distinct().groupBy("label", "evidence").count().collect())
+    labels, evidence, counts = np.reshape(histogram, (-1, 3)).T
     if not labels.any():
         return -math.inf, 0.0
     features = np.column_stack([np.ones(len(labels)), evidence])
-    weights = counts * weights / np.average(weights, weights=counts)
-    intercept, slope = fit_logistic(features, labels, weights, ridge=0.01)
+    intercept, slope = fit_logistic(features, labels, counts, ridge=0.01)
     if slope < 0:
-        (intercept,), slope = fit_logistic(features[:, :1], labels, weights, ridge=0.01), 0
+        (intercept,), slope = fit_logistic(features[:, :1], labels, counts, ridge=0.01), 0
     return float(intercept), float(slope)

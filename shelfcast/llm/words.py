@@ -18,6 +18,8 @@ _NO_PUNCTUATION = b"".join(
     b" " if byte.isascii() and not byte.isalnum() else byte for byte in _BYTES
 )
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The bytes of a letter in UTF-8, by its first byte. A space is no letter.
+_LETTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]) * (np.arange(256) != SPACE)
 
 
 class Words(NamedTuple):
@@ -81,6 +83,16 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(*plain_bytes(texts))
 
 
+def stemmed_words(texts: pa.Array, letters: int) -> tuple[Words, np.ndarray]:
+    """The ``plain_words``, and the hash of each one's first ``letters``."""
+    data, offsets = plain_bytes(texts)
+    starts, _ = _extents(data)
+    lengths = np.zeros_like(starts)
+    for _ in range(letters):
+        lengths += _LETTER_BYTES[data[starts + lengths]]
+    return _split(data, offsets), _hash(data, starts, lengths)
+
+
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case UTF-8 with spaces for punctuation and around each text, and the texts' offsets."""
     data, offsets = utf8_bytes(_between_spaces(pc.utf8_lower(texts)))
@@ -127,9 +139,14 @@ def _between_spaces(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise("", texts, "", " ")
 
 
-def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+def _extents(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each word."""
     edges = np.flatnonzero(np.diff(data != SPACE)) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+    starts, lengths = _extents(data)
     return Words(_hash(data, starts, lengths), lengths, np.searchsorted(starts, offsets))
 
 

@@ -25,9 +25,10 @@ def test_a_sample_keeps_its_bound_and_all_of_a_rare_label(spark):
         "id AS doc_id", "lpad(string(id), 36, 'x') AS text", label
     )
     sample = bounded_sample(rows.select("*", text_size()), max_bytes=200_000)
-    common, rare = tuples(sample.groupBy("label").agg(F.count("*"), F.sum("weight")))
-    assert rare == ("rare", 20, 20)
-    assert 900 < common[1] <= 1000 and common[2] == pytest.approx(20_000, rel=0.1)
+    mean_id = F.avg(F.btrim("text", F.lit("x")).cast("long"))
+    common, rare = tuples(sample.groupBy("label").agg(F.count("*"), mean_id))
+    assert rare == ("rare", 20, 9.5)
+    assert 900 < common[1] <= 1000 and common[2] == pytest.approx(10_000, rel=0.1)
 
 
 @settings(deadline=None)

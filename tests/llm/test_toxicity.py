@@ -70,6 +70,26 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert min(found[::5]) >= 0.3
 
 
+def test_an_unseen_inflection_backs_off_to_its_stem(spark):
+    texts = [sprinkled(n, *[f"Гробн{n}", f"гробник{n}"] * (n % 5 == 0)) for n in range(200)]
+    labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    unseen = [sprinkled(900, "гробнами", "гробнях"), sprinkled(900, "гробовой", "громко")]
+    same_stem, other_stem = scores(spark, model, unseen)
+    assert other_stem < 0.3 < same_stem
+
+
+def test_the_counts_cover_the_texts_beyond_the_sample(spark):
+    # Only the number of insults depends on the id, so any sample finds the same vocabulary.
+    texts = [f"w{n} " + " ".join(["grob"] * (n % 2) * (1 + n % 7)) for n in range(600)]
+    labels = small_table(spark, [(n, n % 2) for n in range(600)], LABELS)
+    sampled, whole = (
+        ToxicityModel.fit(documents(spark, texts), labels, max_sample_bytes=size)
+        for size in (20_000, 2**20)
+    )
+    assert scores(spark, sampled, texts[:20]) == pytest.approx(scores(spark, whole, texts[:20]))
+
+
 def test_odd_texts_are_clean_and_a_very_long_one_is_judged_whole(spark, model):
     long = " ".join([prose(1, 20_000), *(text_of(5 + 10 * n) for n in range(1500))])
     *odd, late_insults = scores(spark, model, [*ODD_TEXTS, long])
