@@ -9,11 +9,9 @@ No step lists the pairs of a bucket, and no task holds more than two blocks of t
    full sets and reports one link per member. That settles a neighbourhood of one block, and of any
    size if all its members reach the centre, as near copies do.
 4. Members that do not reach the centre meet all other blocks, unless so many of their shingles
-   occur nowhere else that no link is possible. So every pair that shares a bucket is decided.
+   occur in no other member that no link is possible. So every pair that shares a bucket is decided.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import one_row_per_id, small_batches, text_size, without_ids
 from shelfcast.llm.minhash import SKETCH, MinHash
-from shelfcast.llm.words import text_function
+from shelfcast.llm.words import places_in, text_function
 from shelfcast.operators.lookup import Lookup
 from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
@@ -31,6 +29,10 @@ BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 4 * 2**20
 # The first blocks meet only their centre, so small ones cost no copies and spread a hot group.
 _FIRST_LOAD = 0.25
+_VERIFIED = (
+    "centre long, doc_id long, load double, linked_id long, reaches_centre boolean,"
+    " n_shingles long, beyond_centre array<long>"
+)
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -97,14 +99,15 @@ def _verified_links(members: DataFrame, texts: DataFrame, method: MinHash) -> Da
     blocks = F.coalesce("blocks", F.lit(1))
     is_centre = F.col("doc_id") == F.col("centre")
     tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    found = _verify(large.attach(members).withColumn("tiles", tiles), texts, method)
+    seated = large.attach(members).withColumns({"tiles": tiles, "is_open": blocks > 1})
+    found = _verify(seated, texts, method)
 
     strays = large.attach(found, "semi").where("NOT reaches_centre")
     unsettled = Lookup.computed(strays.select("centre").distinct(), ["centre"])
     if unsettled.size_bytes:
         rest = unsettled.attach(found, "semi").where(~is_centre)
-        rest = _without_loners(rest, texts, method)
-        found = found.unionByName(_verify(_tiles_for_strays(rest), texts, method))
+        rest = _tiles_for_strays(_without_loners(rest, method))
+        found = found.unionByName(_verify(rest.withColumn("is_open", F.lit(False)), texts, method))
     return found.select("doc_id", "linked_id")
 
 
@@ -126,57 +129,60 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame:
     return counts.attach(members, "inner").withColumn("tiles", tiles)
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Leave out members who cannot reach the similarity even if all their shared shingles match.
+def _without_loners(members: DataFrame, method: MinHash) -> DataFrame:
+    """Leave out members who would miss the similarity even with the best imaginable partner.
 
-    This exact bound costs linear time, and empties the large buckets that a common passage fills.
+    That partner holds every shingle that the member shares with anyone in the neighbourhood, and is
+    as small as the smallest there. The bound is exact and costs linear time. It empties the buckets
+    that a common passage fills, and sheds the heavily edited copies of a text.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles.view(np.int64) for shingles in method.shingle_sets(batch["text"])]
-            listed = pa.array(sets, pa.list_(pa.int64()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": listed})
-
-    involved = Lookup.computed(members.select("doc_id").distinct(), ["doc_id"])
-    sets = involved.attach(texts, "semi").mapInArrow(
-        list_shingles, "doc_id long, shingles array<long>"
-    )
     unshared = (
-        sets.selectExpr("doc_id", "bigint(size(shingles)) AS total", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(
-            F.count("*").alias("holders"),
-            *(F.min(name).alias(name) for name in ["doc_id", "total"]),
-        )
+        members.select("centre", "doc_id", F.explode("beyond_centre").alias("shingle"))
+        .groupBy("centre", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
-        .groupBy("doc_id", "total")
-        .count()
+        .groupBy("centre", "doc_id")
+        .agg(F.count("*").alias("unshared"))
     )
-    loners = unshared.where(f"100 * (total - count) < {method.similarity_percent} * total")
-    with small_batches(texts):
-        return without_ids(members, loners)
+    smallest = members.groupBy("centre").agg(F.min("n_shingles").alias("smallest"))
+    sized = Lookup.computed(smallest, ["centre"]).attach(members.drop("beyond_centre"))
+    overlap = F.col("n_shingles") - F.zeroifnull("unshared")
+    union = F.greatest(overlap, "smallest") + F.zeroifnull("unshared")
+    can_link = 100 * overlap >= method.similarity_percent * union
+    return checkpointed(sized.join(unshared, ["centre", "doc_id"], "left").where(can_link))
 
 
 def _verify(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Compare the texts in each of the members' ``tiles``; name the least id each reaches."""
+    """Compare the texts in each of the members' ``tiles``; name the least id each reaches.
+
+    Where a neighbourhood ``is_open`` after this pass, members also list their shingles that lie
+    ``beyond_centre``. For near copies these are few.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids = tile["doc_id"].to_numpy()
-        linked = ids[method.groups(list(method.shingle_sets(tile["text"].combine_chunks())))]
-        reaches = np.isin(linked, linked[ids == tile["centre"][0].as_py()])
-        result = tile.select(["centre", "doc_id", "load"]).append_column("linked_id", [linked])
-        return result.append_column("reaches_centre", [reaches])
+        sets = list(method.shingle_sets(tile["text"].combine_chunks()))
+        linked, is_centre = ids[method.groups(sets)], ids == tile["centre"][0].as_py()
+        beyond = [None] * len(sets)
+        if tile["is_open"][0].as_py():
+            central = sets[is_centre.argmax()]
+            beyond = [own[places_in(central, own) < 0].view(np.int64) for own in sets]
+        found = {
+            "linked_id": linked,
+            "reaches_centre": np.isin(linked, linked[is_centre]),
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "beyond_centre": pa.array(beyond, pa.list_(pa.int64())),
+        }
+        return pa.table({name: tile[name] for name in ["centre", "doc_id", "load"]} | found)
 
     # A document has at most one seat for each band.
-    seats = F.collect_list(F.struct("centre", "load", "tiles")).alias("seats")
+    seats = F.collect_list(F.struct("centre", "load", "is_open", "tiles")).alias("seats")
     seated = Lookup.computed(members.groupBy("doc_id").agg(seats), ["doc_id"])
     tiles = (
         seated.attach(texts, "inner")
         .select("doc_id", "text", F.inline("seats"))
-        .select("centre", F.explode("tiles").alias("tile"), "doc_id", "load", "text")
+        .select("centre", F.explode("tiles").alias("tile"), "doc_id", "load", "is_open", "text")
         .repartition(task_count(texts.sparkSession), "centre", "tile")
     )
-    schema = "centre long, doc_id long, load double, linked_id long, reaches_centre boolean"
-    return checkpointed(tiles.groupBy("centre", "tile").applyInArrow(link, schema))
+    return checkpointed(tiles.groupBy("centre", "tile").applyInArrow(link, _VERIFIED))
