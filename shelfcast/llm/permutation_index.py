@@ -7,7 +7,7 @@ of queries are cut into blocks, so a task's memory is bounded however popular a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil, isqrt
 from operator import add
@@ -81,15 +81,12 @@ class PermutationIndex:
 
         The search tunes itself on a sample of the queries. It reads as many files as it takes to
         ``reach`` that share of their true neighbours, and reranks as much of each block as it takes
-        to keep that share again. Equal scores go to the smaller id.
+        to keep that share again. Equal scores go to the smaller id, so of the copies of a vector
+        only the first ``k + 1`` can be anyone's neighbours, and the others are not read.
         """
-        queries = checkpointed(
-            _with_order(self._as_queries(queries), self.pivots, len(self.pivots))
-        )
-        few = checkpointed(_sample(queries, _TUNING_QUERIES))
-        probes = self._probes_for(few, k, reach)
-        share = self._search(few, k, probes, 1).agg(F.percentile("share_needed", reach)).first()[0]
-        return self._search(queries, k, probes, share or 1).drop("share_needed")
+        ordered = _with_order(self._as_queries(queries), self.pivots, len(self.pivots))
+        contenders = replace(self, entries=checkpointed(_first_copies(self.entries, k + 1)))
+        return contenders._tuned_search(checkpointed(ordered), k, reach)
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 1024) -> DataFrame:
         """The true result of ``search`` by brute force, for a sample of ``max_queries`` queries."""
@@ -112,6 +109,12 @@ class PermutationIndex:
         sizes = dict(self._posted.groupBy("pivot").count().collect())
         return F.lit([sizes.get(pivot, 0) for pivot in range(len(self.pivots))]).cast("array<long>")
 
+    def _tuned_search(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
+        few = checkpointed(_sample(queries, _TUNING_QUERIES))
+        probes = self._probes_for(few, k, reach)
+        share = self._search(few, k, probes, 1).agg(F.percentile("share_needed", reach)).first()[0]
+        return self._search(queries, k, probes, share or 1).drop("share_needed")
+
     def _search(self, queries: DataFrame, k: int, probes: int, rerank_share: float) -> DataFrame:
         def search_block(block_queries: pa.Table, entries: pa.Table) -> pa.Table:
             return _search_block(block_queries, entries, k, rerank_share)
@@ -153,9 +156,9 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
-    )
+    # Single-precision vectors travel as they are, and are widened only within a task.
+    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS {kind}) AS vector")
     is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return rows.where(
         F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
@@ -167,6 +170,12 @@ def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
     return comparable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def _first_copies(entries: DataFrame, count: int) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so a hot vector overloads no task."""
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return entries.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+
+
 def _sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("vec_id")).limit(count)
 
@@ -174,7 +183,7 @@ def _sample(rows: DataFrame, count: int) -> DataFrame:
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaling by a power of two is exact and keeps the squares from overflowing.
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    scaled = np.ldexp(vectors, -exponents)
+    scaled = np.ldexp(vectors.astype(np.float64), -exponents)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

@@ -48,6 +48,18 @@ def test_a_hot_vector_spans_blocks_and_ties_go_to_smaller_ids(spark, monkeypatch
     assert tuples(found.drop("score")) == expected
 
 
+def test_near_copies_span_blocks_and_floats_are_scored_in_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "BLOCK_ENTRIES", 100)
+    matrix = np.random.default_rng(5).normal(size=(900, 7)).astype(np.float32)
+    matrix[::3] = matrix[0] + matrix[::3] / 100
+    vectors = table_of(spark, matrix).selectExpr("vec_id", "cast(embedding AS array<float>)")
+    found = PermutationIndex.build(vectors, pivots=8).search(vectors.where("vec_id = 3"), 3, 1)
+    exact = cosines(matrix.astype(float), 3)
+    best = np.argsort(-exact)[:3].tolist()
+    expected = [(3, rank + 1, n, pytest.approx(exact[n], 1e-14)) for rank, n in enumerate(best)]
+    assert tuples(found) == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
