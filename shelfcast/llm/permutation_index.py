@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil, isqrt
 from operator import add
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,9 +27,7 @@ from shelfcast.workspace import checkpointed
 
 BLOCK_ENTRIES, BLOCK_QUERIES = 4096, 512
 
-_SCORED = pa.schema(
-    dict(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64(), share_needed=pa.float64())
-)
+_SCORED = pa.schema(dict(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64()))
 _DEFAULT_PIVOTS = (256, 4096)
 _SAMPLE_ROWS_PER_PIVOT = 32
 _K_MEANS_STEPS = 5
@@ -37,6 +36,13 @@ _TUNING_QUERIES = 256
 _MIN_RERANKED_PER_NEIGHBOUR = 4
 
 
+class _Effort(NamedTuple):
+    """How many files a query reads, and which share of their entries it scores exactly."""
+
+    probes: int
+    rerank_share: float
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """``entries`` holds ``vec_id``, ``vector`` and ``order``, the numbers of its nearest pivots.
@@ -86,12 +92,14 @@ class PermutationIndex:
         """
         ordered = _with_order(self._as_queries(queries), self.pivots, len(self.pivots))
         contenders = replace(self, entries=checkpointed(_first_copies(self.entries, k + 1)))
-        return contenders._tuned_search(checkpointed(ordered), k, reach)
+        ordered = checkpointed(ordered)
+        effort = contenders._effort_for(_sample(ordered, _TUNING_QUERIES).toArrow(), k, reach)
+        return contenders._search(ordered, k, effort)
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int = 1024) -> DataFrame:
         """The true result of ``search`` by brute force, for a sample of ``max_queries`` queries."""
         few = _sample(self._as_queries(queries), max_queries)
-        return self._brute_force(few, k).drop("share_needed")
+        return self._brute_force(few.toArrow(), k)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of ``exact_search`` that ``found`` holds; 1 if there are no neighbours."""
@@ -105,54 +113,76 @@ class PermutationIndex:
         return self.entries.withColumn("pivot", F.explode(F.slice("order", 1, self.postings)))
 
     @cached_property
-    def _file_sizes(self) -> Column:
+    def _file_sizes(self) -> list[int]:
         sizes = dict(self._posted.groupBy("pivot").count().collect())
-        return F.lit([sizes.get(pivot, 0) for pivot in range(len(self.pivots))]).cast("array<long>")
+        return [sizes.get(pivot, 0) for pivot in range(len(self.pivots))]
 
-    def _tuned_search(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
-        few = checkpointed(_sample(queries, _TUNING_QUERIES))
-        probes = self._probes_for(few, k, reach)
-        share = self._search(few, k, probes, 1).agg(F.percentile("share_needed", reach)).first()[0]
-        return self._search(queries, k, probes, share or 1).drop("share_needed")
+    def _search(self, queries: DataFrame, k: int, effort: _Effort) -> DataFrame:
+        probes, rerank_share = effort
 
-    def _search(self, queries: DataFrame, k: int, probes: int, rerank_share: float) -> DataFrame:
         def search_block(block_queries: pa.Table, entries: pa.Table) -> pa.Table:
             return _search_block(block_queries, entries, k, rerank_share)
 
         # A query in a sparse region reads on until its files must hold enough different vectors.
-        enough = (k + 1) * self.postings
-        sizes = F.transform("order", lambda pivot: F.least(self._file_sizes[pivot], F.lit(enough)))
+        enough, file_sizes = (k + 1) * self.postings, F.lit(self._file_sizes).cast("array<long>")
+        sizes = F.transform("order", lambda pivot: F.least(file_sizes[pivot], F.lit(enough)))
         held = running(sizes, add)
         files = F.greatest(F.size(F.filter(held, lambda total: total < enough)) + 1, F.lit(probes))
         asking = queries.withColumn("pivot", F.explode(F.slice("order", 1, files)))
         asking = asking.withColumn("order", F.slice("order", 1, self.order_length))
-        asking, posted = _in_blocks(asking, self._posted, self._file_sizes)
+        asking, posted = _in_blocks(asking, self._posted, file_sizes)
         scored = asking.cogroup(posted).applyInArrow(search_block, from_arrow_schema(_SCORED))
         return _ranked(scored, k)
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(_usable(queries), self.pivots.shape[1])
 
-    def _brute_force(self, few_queries: DataFrame, k: int) -> DataFrame:
-        queries = few_queries.toArrow()
-
+    def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first in range(0, len(batch), BLOCK_ENTRIES):
-                    entries = pa.table(batch[first : first + BLOCK_ENTRIES])
-                    yield from _search_block(queries, entries, k, None).to_batches()
+            for entries in _blocks_of(batches):
+                yield from _search_block(queries, entries, k, None).to_batches()
 
         scored = self.entries.drop("order").mapInArrow(best_of_blocks, from_arrow_schema(_SCORED))
         return _ranked(scored, k)
 
-    def _probes_for(self, few_queries: DataFrame, k: int, reach: float) -> int:
-        orders = few_queries.selectExpr("vec_id AS query_id", "order AS query_order")
-        truth = self._brute_force(few_queries, k).join(F.broadcast(orders), "query_id")
-        files = F.slice("order", 1, self.postings)
-        places = F.transform(files, lambda pivot: F.array_position("query_order", pivot))
-        neighbours = self.entries.join(F.broadcast(truth), "vec_id")
-        needed = neighbours.agg(F.percentile(F.array_min(places), reach)).first()[0]
-        return max(ceil(needed or 0), self.postings)
+    def _effort_for(self, queries: pa.Table, k: int, reach: float) -> _Effort:
+        """Tune on a few queries. They travel to the entries, so no file is shuffled for this."""
+        truth = F.broadcast(self._brute_force(queries, k))
+        neighbours = self.entries.join(truth, "vec_id").select("query_id", "order").toArrow()
+        if not len(neighbours):
+            return _Effort(self.postings, 1.0)
+        query_orders, orders = _matrix(queries, "order"), _matrix(neighbours, "order")
+        askers = pc.index_in(neighbours["query_id"], queries["vec_id"]).to_numpy()
+
+        # For each file of each neighbour, how many files its query has to read to get there.
+        turns = np.argsort(query_orders)[askers[:, None], orders[:, : self.postings]] + 1
+        probes = max(ceil(np.quantile(turns.min(axis=1), reach)), self.postings)
+        depths = self._depths(query_orders[:, : self.order_length], askers, orders)
+        needed = depths.min(axis=1, where=turns <= probes, initial=np.inf)
+        return _Effort(probes, float(np.quantile(needed[np.isfinite(needed)], reach)))
+
+    def _depths(
+        self, query_orders: np.ndarray, askers: np.ndarray, orders: np.ndarray
+    ) -> np.ndarray:
+        """For each file of each neighbour, the share that its query ranks at least as high."""
+        postings, pivot_count = self.postings, len(self.pivots)
+        files = orders[:, :postings]
+        limits = footrule_distances(query_orders, orders)[askers, np.arange(len(orders)), None]
+
+        def count_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(files.shape, np.int64)
+            for entries in _blocks_of(batches):
+                others = _matrix(entries, "order")
+                is_ahead = footrule_distances(query_orders, others)[askers] <= limits
+                is_filed = np.zeros((pivot_count, len(others)), bool)
+                np.put_along_axis(is_filed.T, others[:, :postings], True, axis=1)
+                counts += np.transpose([(is_ahead & is_filed[own]).sum(axis=1) for own in files.T])
+            yield pa.record_batch([np.arange(counts.size), counts.ravel()], ["place", "ahead"])
+
+        counted = self.entries.select("order").mapInArrow(count_ahead, "place long, ahead long")
+        totals = counted.groupBy("place").agg(F.sum("ahead").alias("ahead")).toArrow()
+        ahead = totals.sort_by("place")["ahead"].to_numpy().reshape(files.shape)
+        return ahead / np.take(self._file_sizes, files)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -261,8 +291,7 @@ def _search_block(
 ) -> pa.Table:
     """Each query's best entries of one block: one more than ``k``, since one may be itself.
 
-    ``share_needed`` is how far down the footrule ranking an entry was. Without a ``rerank_share``
-    there is no such ranking, and every entry is scored.
+    Without a ``rerank_share`` there is no footrule ranking, and every entry is scored.
     """
     if not (len(queries) and len(entries)):
         return _SCORED.empty_table()
@@ -279,11 +308,17 @@ def _search_block(
         # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors.take(shortlist, axis=0), query)
         best = np.lexsort([shortlist, -scores])[: k + 1]
-        found.append([ids[shortlist[best]], scores[best], (best + 1) / len(entries)])
+        found.append([ids[shortlist[best]], scores[best]])
     query_ids = queries["vec_id"].to_numpy().repeat(len(best))
     return pa.table([query_ids, *map(np.concatenate, zip(*found))], schema=_SCORED)
 
 
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        for first in range(0, len(batch), BLOCK_ENTRIES):
+            yield pa.table(batch[first : first + BLOCK_ENTRIES])
+
+
 def _matrix(rows: pa.Table, name: str) -> np.ndarray:
     return as_matrix(rows[name].combine_chunks())
 
@@ -292,6 +327,6 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     # An entry that a query meets in several files has the same score in each.
     others = scored.where("query_id != vec_id").groupBy("query_id", "vec_id")
-    once = others.agg(*(F.min(name).alias(name) for name in ["score", "share_needed"]))
-    ranked = once.select("query_id", rank.alias("rank"), "vec_id", "score", "share_needed")
+    once = others.agg(F.min("score").alias("score"))
+    ranked = once.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
