@@ -1,9 +1,10 @@
 """Finding the documents into which a benchmark has leaked.
 
-A window of an item's size slides over every text. Its SimHash is looked up among those of the
-items, and each hit is verified by the exact weighted Jaccard similarity of their shingles. A
-shingle weighs as much as its words have bytes, so runs of short, common words count less. A window
-is not fingerprinted if too little of its weight occurs in the benchmark to pass that verification.
+A window of an item's size slides over every text; a shorter text is one window as a whole. Its
+SimHash is looked up among those of the items, and each hit is verified by the exact weighted
+Jaccard similarity of their shingles. A shingle weighs as much as its words have bytes, so runs of
+short, common words count less. A window is not fingerprinted if too little of its weight occurs in
+the benchmark to pass that verification.
 
 The search shuffles no text: the index travels to the tasks, in parts of measured size.
 """
@@ -82,6 +83,14 @@ class Passage(NamedTuple):
         return common / int(self.weights.sum() + weights.sum() - common)
 
 
+class Windows(NamedTuple):
+    """Runs of ``width`` shingles that are to be compared with the passages of ``size`` shingles."""
+
+    size: int
+    width: int
+    starts: np.ndarray
+
+
 class PassageIndex:
     """The passages of a part of the benchmark, with one Hamming index for each of their sizes."""
 
@@ -97,21 +106,22 @@ class PassageIndex:
 
         shingle_count = sum(size * len(sized) for size, sized in self._passages.items())
         self._may_occur = np.zeros(_FILTER_SLOTS_PER_SHINGLE * shingle_count + 1, bool)
-        self._indexes = {}
+        self._indexes, self._least_weights = {}, {}
         for size, sized in self._passages.items():
             hashes = np.concatenate([passage.hashes for passage in sized])
             self._may_occur[self._slots(hashes)] = True
             stored = np.concatenate([passage.fingerprint() for passage in sized])
             self._indexes[size] = HammingIndex(stored, search.radius)
+            self._least_weights[size] = min(passage.weights.sum() for passage in sized)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text and item, the most similar window; then the longest, then the first."""
         shingles = Shingles.of(texts, self._search.shingle_words)
         best = [{} for _ in range(len(texts))]
-        for similarity, size, start, item_id in sorted(self._matches(shingles), key=_preference):
+        for similarity, width, start, item_id in sorted(self._matches(shingles), key=_preference):
             text = np.searchsorted(shingles.bounds, start, "right") - 1
             first = start - shingles.bounds[text]
-            end = first + size + self._search.shingle_words - 1
+            end = first + width + self._search.shingle_words - 1
             best[text].setdefault(item_id, (item_id, first, end, similarity))
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
@@ -119,24 +129,28 @@ class PassageIndex:
         return (hashes % np.uint64(len(self._may_occur))).view(np.int64)
 
     def _matches(self, shingles: Shingles) -> Iterator[tuple[float, int, int, int | None]]:
-        for size, starts in self._possible_windows(shingles):
+        for size, width, starts in self._possible_windows(shingles):
             passages = self._passages[size]
-            at_once = _COMPARISONS_AT_ONCE // max(size, len(passages)) + 1
+            at_once = _COMPARISONS_AT_ONCE // max(width, len(passages)) + 1
             for some in np.split(starts, range(at_once, len(starts), at_once)):
-                prints = fingerprints(shingles.hashes, shingles.weights, some, size)
+                prints = fingerprints(shingles.hashes, shingles.weights, some, width)
                 for window, number in zip(*self._indexes[size].search(prints)):
-                    own = slice(some[window], some[window] + size)
+                    own = slice(some[window], some[window] + width)
                     similarity = passages[number].similarity(
                         shingles.hashes[own], shingles.weights[own]
                     )
                     if similarity >= self._search.min_similarity:
-                        yield similarity, size, own.start, passages[number].item_id
+                        yield similarity, width, own.start, passages[number].item_id
 
-    def _possible_windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray]]:
-        """By size, the starts of the windows within a text whose known shingles weigh enough."""
+    def _possible_windows(self, shingles: Shingles) -> Iterator[Windows]:
+        """The windows whose known shingles weigh enough: over them the surplus does not fall."""
         percent = int(100 * self._search.min_similarity)
         surplus = shingles.weights * (100 * self._may_occur[self._slots(shingles.hashes)] - percent)
         surplus = np.concatenate([[0], np.cumsum(surplus)])
+        yield from self._windows_within_texts(shingles, surplus)
+        yield from self._short_texts(shingles, surplus)
+
+    def _windows_within_texts(self, shingles: Shingles, surplus: np.ndarray) -> Iterator[Windows]:
         # A window can only start where the running surplus is reached again later.
         highest_later = np.maximum.accumulate(surplus[::-1])[::-1]
         hopeful = np.flatnonzero(highest_later[1:] >= surplus[:-1])
@@ -146,12 +160,24 @@ class PassageIndex:
             starts = hopeful[room >= size]
             starts = starts[surplus[starts + size] >= surplus[starts]]
             if len(starts):
-                yield size, starts
+                yield Windows(size, size, starts)
+
+    def _short_texts(self, shingles: Shingles, surplus: np.ndarray) -> Iterator[Windows]:
+        """Whole texts, for the longer passages of which they may be an abridged copy."""
+        widths = np.diff(shingles.bounds) - self._search.shingle_words + 1
+        firsts, widths = shingles.bounds[:-1][widths > 0], widths[widths > 0]
+        is_hopeful = surplus[firsts + widths] >= surplus[firsts]
+        for width in np.unique(widths[is_hopeful]).tolist():
+            starts = firsts[is_hopeful & (widths == width)]
+            heaviest = shingles.weights[starts[:, None] + np.arange(width)].sum(axis=1).max()
+            for size, least_weight in self._least_weights.items():
+                if size > width and heaviest / least_weight >= self._search.min_similarity:
+                    yield Windows(size, width, starts)
 
 
 def _preference(match: tuple) -> tuple:
-    similarity, size, start, _ = match
-    return -similarity, -size, start
+    similarity, width, start, _ = match
+    return -similarity, -width, start
 
 
 def find_leaks(
