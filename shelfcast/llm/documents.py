@@ -33,6 +33,11 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return unwanted.attach(boxed(docs), "anti").select("row.*")
 
 
+def repeated_ids(rows: DataFrame, key: str) -> Lookup:
+    """The values of ``key`` that several rows share."""
+    return Lookup.computed(rows.groupBy(key).count().where("count > 1").select(key), [key])
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, shuffling no text but that of repeated ids.
 
@@ -40,8 +45,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     without an id is no document and is left out.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    repeats = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = Lookup.computed(repeats, ["doc_id"])
+    repeated = repeated_ids(docs, "doc_id")
     if not repeated.size_bytes:
         return docs
     rows = boxed(docs)

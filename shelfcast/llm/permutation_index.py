@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.functions.batches import as_lists, as_matrix
+from shelfcast.llm.documents import repeated_ids
 from shelfcast.llm.spans import running
+from shelfcast.operators.lookup import Lookup
 from shelfcast.session import task_count
 from shelfcast.workspace import checkpointed
 
@@ -73,7 +75,7 @@ class PermutationIndex:
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         common = lengths.orderBy(F.desc("count"), "length").first()
-        usable = checkpointed(_one_per_id(usable, common["length"] if common else 0))
+        usable = _one_per_id(usable, common["length"] if common else 0)
         chosen = np.zeros((0, 0))
         if common:
             count = pivots or int(np.clip(isqrt(common["count"]), *_DEFAULT_PIVOTS))
@@ -91,8 +93,8 @@ class PermutationIndex:
         only the first ``k + 1`` can be anyone's neighbours, and the others are not read.
         """
         ordered = _with_order(self._as_queries(queries), self.pivots, len(self.pivots))
-        contenders = replace(self, entries=checkpointed(_first_copies(self.entries, k + 1)))
         ordered = checkpointed(ordered)
+        contenders = replace(self, entries=_first_copies(self.entries, k + 1))
         effort = contenders._effort_for(_sample(ordered, _TUNING_QUERIES).toArrow(), k, reach)
         return contenders._search(ordered, k, effort)
 
@@ -196,14 +198,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
-    comparable = rows.where(F.size("vector") == length)
-    return comparable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    """Only the vectors of repeated ids are shuffled."""
+    comparable = checkpointed(rows.where(F.size("vector") == length))
+    repeated = repeated_ids(comparable, "vec_id")
+    if not repeated.size_bytes:
+        return comparable
+    rivals = repeated.attach(comparable, "semi").groupBy("vec_id")
+    greatest = rivals.agg(F.max("vector").alias("vector"))
+    return repeated.attach(comparable, "anti").unionByName(greatest)
 
 
 def _first_copies(entries: DataFrame, count: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so a hot vector overloads no task."""
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return entries.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+    """Of equal vectors, those with the ``count`` smallest ids. They travel as 128-bit digests.
+
+    Spark applies the limit before the shuffle too, so a hot vector overloads no task.
+    """
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
+    digested = entries.withColumns(digest)
+    copy = F.row_number().over(Window.partitionBy(*digest).orderBy("vec_id"))
+    numbered = digested.select(*digest, F.col("vec_id").alias("surplus_from"), copy.alias("copy"))
+    surplus = Lookup.computed(numbered.where(F.col("copy") == count + 1).drop("copy"), [*digest])
+    if not surplus.size_bytes:
+        return entries
+    kept = surplus.attach(digested).where("surplus_from IS NULL OR vec_id < surplus_from")
+    kept = kept.select(*entries.columns)
+    return kept if surplus.is_small else checkpointed(kept)
 
 
 def _sample(rows: DataFrame, count: int) -> DataFrame:

@@ -83,6 +83,28 @@ def test_no_candidates_give_no_rows(spark, rows):
     assert PermutationIndex.build(vectors).search(vectors, 5).collect() == []
 
 
+def test_tuning_counts_the_entries_that_rank_ahead_of_a_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "BLOCK_ENTRIES", 16)
+    vectors = table_of(spark, np.random.default_rng(6).normal(size=(300, 5)))
+    index = PermutationIndex.build(vectors, pivots=12, order_length=6, postings=2)
+    orders = np.array([row.order for row in index.entries.collect()])
+    askers, distances = np.array([0, 0, 1]), footrule_distances(orders[:2], orders)
+
+    def depth(query, neighbour, pivot):
+        in_file = distances[query, (orders[:, :2] == pivot).any(axis=1)]
+        return np.mean(in_file <= distances[query, neighbour])
+
+    expected = [[depth(q, n, pivot) for pivot in orders[n, :2]] for n, q in enumerate(askers, 5)]
+    np.testing.assert_allclose(index._depths(orders[:2], askers, orders[5:8]), expected)
+
+
+def test_repeated_ids_and_surplus_copies_are_found_without_broadcasts(spark, no_broadcast):
+    rows = [*((n, [1.0, 0.0]) for n in range(1, 30)), (0, [-1.0, 0.0]), (0, [2.0, 0.0])]
+    vectors = small_table(spark, rows, VECTORS)
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id = 1"), 3)
+    assert tuples(found) == [(1, 1, 0, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]
+
+
 def test_footrule_distances_equal_their_definition():
     orders = np.random.default_rng(4).permuted(np.tile(np.arange(12), (9, 1)), axis=1)
     places = np.minimum(np.argsort(orders, axis=1), 5)
