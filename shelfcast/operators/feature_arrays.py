@@ -33,13 +33,14 @@ def series_features(
     wanted: Column | None = None,
     limit: float | None = None,
     cut_lineage: bool = False,
+    names: Sequence[str] | None = None,
 ) -> Packed:
-    """Add ``spec.names`` to series with at most one row per ``art`` and ``date``.
+    """Add ``spec.names``, or some ``names`` of them, to series with one row per product and day.
 
     Only the ``wanted`` rows are returned; the others serve as their history. For ``limit``, see
     ``packing.array_of``. ``cut_lineage`` checkpoints the sorted rows while they are still narrow.
     """
-    columns = series.columns
+    columns, names = series.columns, list(names or spec.names)
 
     def derive(batches: Batches) -> Batches:
         for rows, sizes in whole_series(batches, "art"):
@@ -50,7 +51,7 @@ def series_features(
                 name: frames.exponential_mean(block_earlier, sizes, decay)[chosen]
                 for name, decay in spec.ewm_decays.items()
             }
-            arrays = _feature_arrays(orders, sizes, chosen, means, spec, limit)
+            arrays = _arrays(means | _framed(orders, sizes, chosen, spec), names, limit)
             yield rows.select(columns).filter(chosen).append_column(PACKED, arrays)
 
     is_wanted = F.lit(True) if wanted is None else wanted.eqNullSafe(True)
@@ -58,7 +59,7 @@ def series_features(
     if cut_lineage:
         ordered = checkpointed(ordered)
     derived = ordered.withColumn("_wanted", is_wanted).mapInArrow(derive, _packed(series.schema))
-    return Packed(derived, spec.names)
+    return Packed(derived, names)
 
 
 def next_block_features(
@@ -73,7 +74,8 @@ def next_block_features(
         sizes = np.full(len(states), spec.memory + HORIZON_DAYS)
         owner, day = np.divmod(np.arange(len(states) * HORIZON_DAYS, dtype=np.int32), HORIZON_DAYS)
         chosen = owner * sizes[0] + spec.memory + day
-        arrays = _feature_arrays(orders, sizes, chosen, _carried_means(states, spec), spec, limit)
+        derived = _carried_means(states, spec) | _framed(orders, sizes, chosen, spec)
+        arrays = _arrays(derived, spec.names, limit)
         days = states.select(columns).take(owner).append_column("ahead", pa.array(day + 1))
         return days.append_column(PACKED, arrays)
 
@@ -104,21 +106,21 @@ def _carried_means(states: pa.RecordBatch, spec: FeatureSpec) -> dict[str, np.nd
     return means
 
 
-def _feature_arrays(
-    orders: np.ndarray,
-    sizes: np.ndarray,
-    chosen: np.ndarray,
-    means: dict[str, np.ndarray],
-    spec: FeatureSpec,
-    limit: float | None,
-) -> pa.Array:
-    """For the ``chosen`` rows, their exponential ``means`` with their lags and rolling features."""
-    columns = dict(means)
-    for name, lag in zip(spec.lag_names, spec.lags):
-        columns[name] = frames.lagged(orders, sizes, lag)[chosen]
+def _framed(
+    orders: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, spec: FeatureSpec
+) -> dict[str, np.ndarray]:
+    """The lags and rolling features of the ``chosen`` rows."""
+    columns = {
+        name: frames.lagged(orders, sizes, lag)[chosen]
+        for name, lag in zip(spec.lag_names, spec.lags)
+    }
     for n in spec.frames:
         columns |= frames.frame_statistics(orders, sizes, chosen, n, spec.gap, spec.lags)
-    matrix = np.array([columns[name] for name in spec.names])
+    return columns
+
+
+def _arrays(columns: dict[str, np.ndarray], names: Sequence[str], limit: float | None) -> pa.Array:
+    matrix = np.array([columns[name] for name in names])
     if limit is not None:
         matrix = np.fmin(np.fmax(matrix, -limit), limit)
     return as_lists(matrix.T)
