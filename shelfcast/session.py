@@ -40,8 +40,6 @@ def local_session(cores: int = 8, memory: str = "12g") -> SparkSession:
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-            # A local disk lists a folder faster than Spark starts a task to do so.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }
     )
 
