@@ -13,7 +13,7 @@ from shelfcast.operators.model_data import FeatureBuilder, ModelData
 from shelfcast.operators.publishing import first_date_of
 from shelfcast.operators.splits import find_folds
 from shelfcast.session import small_table
-from shelfcast.workspace import checkpointed
+from shelfcast.workspace import checkpointed, materialized
 
 
 def naive_fold_scores(training: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def backtest(
     Beside each ``actual`` and ``prediction`` stands a ``baseline``: the mean of the product's last
     31 rows before the withheld days.
     """
-    demand = checkpointed(demand)
+    demand = materialized(demand)
     cutoff = F.date_sub(last_date_of(demand), HORIZON_DAYS)
     known = demand.where(F.col("date") <= cutoff)
     data = ModelData.build(add_horizon(known, cutoff), holidays, features)
