@@ -15,6 +15,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_generated_method(spark, query, data_dir) -> int:
+    """Its size in bytes. The JVM interprets a method of over 8,000 instead of compiling it."""
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        stages = query(spark, data_dir)._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+
+
 @pytest.fixture
 def facts(spark):
     """A third of these rows share one key, and another third have none."""
@@ -109,3 +116,10 @@ def test_the_preview_sorts_nothing_in_full(spark, sample_dir):
 def test_the_seasonal_correction_shuffles_the_forecast_once(spark, sample_dir):
     plan = plan_of(seasonality.seasonal_correction_impact(spark, sample_dir))
     assert plan.count("hashpartitioning(art") == 1
+
+
+def test_the_feature_table_is_compiled_and_keeps_equal_dates_together(spark, odd_dir):
+    assert largest_generated_method(spark, features.build_feature_table, odd_dir) <= 8000
+    table = features.build_feature_table(spark, odd_dir)
+    days = table.select(F.spark_partition_id(), "date").collect()
+    assert days == sorted(days)
