@@ -123,3 +123,10 @@ def test_the_feature_table_is_compiled_and_keeps_equal_dates_together(spark, odd
     table = features.build_feature_table(spark, odd_dir)
     days = table.select(F.spark_partition_id(), "date").collect()
     assert days == sorted(days)
+
+
+def test_the_input_matrix_is_compiled_and_keeps_equal_dates_together(spark, odd_dir):
+    assert largest_generated_method(spark, validation.model_input_matrix, odd_dir) <= 8000
+    matrix = validation.model_input_matrix(spark, odd_dir)
+    days = matrix.select(F.spark_partition_id(), "date").collect()
+    assert days == sorted(days)
