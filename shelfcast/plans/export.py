@@ -1,5 +1,7 @@
 """Exporting order lines in the order in which a product's history is read."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -7,13 +9,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfcast import schemas
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators.numbering import number_rows
-from shelfcast.session import SHUFFLE_WIDTH
+from shelfcast.session import SHUFFLE_WIDTH, task_count
 from shelfcast.sources.csv_files import write_csv
 
 SORTED_ORDERS = StructType([StructField("position", LongType()), *schemas.ORDER_LINES])
 
 # Spark numbers files with five digits, so no more than this many sort rightly by name.
 _MOST_FILES = 100_000
+# Fields may span lines, so one task has to read a whole file. Files are about this large at most.
+FILE_BYTES = 64 * 2**20
+# What the numbers, the date and the separators of a line take, at a generous estimate.
+_BYTES_BESIDE_TEXT = 48
 
 
 def export_sorted(lines: DataFrame, path: str) -> None:
@@ -25,4 +31,11 @@ def export_sorted(lines: DataFrame, path: str) -> None:
         raise ValueError(f"a sorted export needs {SHUFFLE_WIDTH} of at most {_MOST_FILES}")
     lines = schemas.conform(lines, schemas.ORDER_LINES).withColumn("orders", nan_to_null("orders"))
     order = [F.asc_nulls_last(name) for name in ("art", "date", "line_id")]
-    write_csv(number_rows(lines, order, start=1).rows.select(*SORTED_ORDERS.names), path)
+    numbered = number_rows(lines, order, start=1, ranges=_file_count(lines))
+    write_csv(numbered.rows.select(*SORTED_ORDERS.names), path)
+
+
+def _file_count(lines: DataFrame) -> int:
+    line_bytes = F.octet_length(F.concat_ws("", "art", "category")) + _BYTES_BESIDE_TEXT
+    needed = ceil((lines.agg(F.sum(line_bytes)).first()[0] or 0) / FILE_BYTES)
+    return min(max(needed, task_count(lines.sparkSession)), _MOST_FILES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import demand
+from shelfcast.plans import export
 from shelfcast.plans.export import export_sorted
 from shelfcast.queries import files, streams
 from shelfcast.sources import csv_records, deliveries
@@ -210,3 +211,17 @@ def test_exported_files_are_in_order_by_name(spark, tmp_path):
     assert 1 < len(parts) <= 8
     assert [int(row["position"]) for row in rows] == list(range(1, 60_001))
     assert [row["art"] for row in rows] == sorted(row["art"] for row in rows)
+
+
+def test_a_larger_export_has_more_files_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "FILE_BYTES", 20_000)
+    lines = spark.range(5000).selectExpr(
+        "id AS line_id", "'a' AS art", "DATE'2024-01-01' AS date", "1D AS orders"
+    )
+    export_sorted(lines.selectExpr("*", "repeat('c', 80) AS category"), str(tmp_path))
+    parts = sorted(tmp_path.glob("*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert max(part.stat().st_size for part in parts) < 2 * export.FILE_BYTES
+    assert [(int(row["position"]), int(row["line_id"])) for row in rows] == [
+        (number + 1, number) for number in range(5000)
+    ]
