@@ -36,8 +36,9 @@ def correct_delivered_forecast_job(
     name = last_present("nazvanie", "line_id").alias("nazvanie")
     names = read_dataset(spark, data_dir, "order_lines").groupBy("art").agg(name)
     named = Lookup.computed(names, ["art"]).attach(_forecast(spark, data_dir))
-    write_csv(named, forecast, forecast_days)
-    write_csv(_history(spark, data_dir), history, history_days)
+    # Names repeat on every line. Files whose fields may span lines are read whole in any case.
+    write_csv(named, forecast, forecast_days, compression="gzip")
+    write_csv(_history(spark, data_dir), history, history_days, compression="gzip")
 
     styles = {"history_csv": CsvStyle((history_days,)), "forecast_csv": CsvStyle((forecast_days,))}
     run_seasonal_correction(

@@ -1,6 +1,9 @@
 """The building blocks that keep work spread out, and the plans that rely on them."""
 
+import gzip
 import re
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +133,12 @@ def test_the_input_matrix_is_compiled_and_keeps_equal_dates_together(spark, odd_
     matrix = validation.model_input_matrix(spark, odd_dir)
     days = matrix.select(F.spark_partition_id(), "date").collect()
     assert days == sorted(days)
+
+
+def test_delivered_files_are_laid_out_compressed_and_corrected_into_plain_csv(spark, odd_dir):
+    written = seasonality.correct_delivered_forecast_job(spark, odd_dir).inputFiles()
+    assert all(name.endswith(".csv") for name in written)
+    folder = Path(urlsplit(written[0]).path).parent.parent
+    for name in ("forecast", "history"):
+        headers = {gzip.decompress(p.read_bytes()).split()[0] for p in folder.glob(f"{name}/part*")}
+        assert len(headers) == 1 and b"category" in headers.pop().split(b",")
