@@ -1,6 +1,6 @@
 import pytest
 
-from shelfcast.operators import lookup
+from shelfcast.operators import lookup, model_inputs
 from shelfcast.session import local_session
 from shelfcast.sources.tables import scratch_schema
 from tests import odd_data
@@ -44,3 +44,9 @@ def schema(spark):
 def no_broadcast(monkeypatch):
     """Treat every lookup as too large to broadcast."""
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)
+
+
+@pytest.fixture
+def no_wide_vectors(monkeypatch):
+    """Fail if the inputs of a model are ever gathered at their full width."""
+    monkeypatch.setattr(model_inputs, "array_to_vector", lambda _: pytest.fail("wide vectors"))

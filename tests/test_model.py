@@ -78,6 +78,7 @@ def test_the_first_predicted_day_follows_recent_demand(spark, sample_dir):
     assert first_day.rank().corr(recent.rank()) > 0.6
 
 
+@pytest.mark.usefixtures("no_wide_vectors")
 def test_held_out_days_are_forecast_well_and_lagged_frames_help(spark):
     folder = sample_folder("sf0.01")
     usual = forecasting.holdout_backtest(spark, folder).toPandas()
