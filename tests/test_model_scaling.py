@@ -1,5 +1,7 @@
 """What training and forecasting shuffle, keep on disk and compute more than once."""
 
+import time
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -8,14 +10,21 @@ from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shelfcast import schemas, workspace
 from shelfcast.functions import trees
 from shelfcast.operators import boosting
 from shelfcast.operators.boosting import Boosting
-from tests.support import stop_after
+from shelfcast.operators.model_data import ModelData
+from shelfcast.queries.demand import future_horizon
+from tests.support import assert_same_rows, stop_after
 
 TINY = Boosting(trees=1, depth=1, learning_rate=0.5)
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def spy_on(owner, name):
     return mock.patch.object(owner, name, wraps=getattr(owner, name))
 
@@ -45,3 +54,27 @@ def test_rows_reach_the_leaves_of_a_deep_tree():
     tree[place] = trees.Node(5.0)
     columns = trees.Columns(np.arange(11)[None], np.empty((0, 1)), np.zeros(11, int))
     assert list(trees.predictions([tree], columns)) == [value / 2 for value in range(11)]
+
+
+def test_a_stored_stage_lets_go_of_its_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in folders.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 30
+    stored = workspace.RunFolder(spark).table("numbers", lambda: spark.range(100).repartition(2))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and stored.count() == 100
+
+
+def test_large_demand_is_prepared_in_turns_that_filter_before_any_shuffle(
+    spark, odd_dir, monkeypatch
+):
+    monkeypatch.setattr(workspace, "TURN_BYTES", 1)
+    series = future_horizon(spark, odd_dir).select(*schemas.ORDERS.names)
+    plans = [plan_of(turn) for turn in workspace._turns(series, "art")]
+    assert len(plans) == workspace.MOST_TURNS
+    assert all(plan.index("xxhash64") > plan.rindex("Exchange") for plan in plans)
+    assert_same_rows(ModelData.build(series).rows, series)
