@@ -15,7 +15,9 @@ from shelfcast.functions import trees
 from shelfcast.operators import boosting
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.model_data import ModelData
-from shelfcast.queries.demand import future_horizon
+from shelfcast.plans import forecast_job
+from shelfcast.queries import forecasting
+from shelfcast.queries.demand import future_horizon, prepare_daily_demand
 from tests.support import assert_same_rows, stop_after
 
 TINY = Boosting(trees=1, depth=1, learning_rate=0.5)
@@ -78,3 +80,11 @@ def test_large_demand_is_prepared_in_turns_that_filter_before_any_shuffle(
     assert len(plans) == workspace.MOST_TURNS
     assert all(plan.index("xxhash64") > plan.rindex("Exchange") for plan in plans)
     assert_same_rows(ModelData.build(series).rows, series)
+
+
+def test_the_chain_cleans_large_order_files_in_turns(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "TURN_BYTES", 1)
+    with spy_on(workspace, "_turns") as turns, stop_after(0, forecast_job.ModelData, "build"):
+        with pytest.raises(InterruptedError):
+            forecasting.forecast_correct_and_store_job(spark, odd_dir)
+    assert_same_rows(turns.call_args.args[0], prepare_daily_demand(spark, odd_dir))
