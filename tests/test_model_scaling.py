@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfcast import schemas, workspace
-from shelfcast.functions import trees
+from shelfcast.functions import frames, trees
 from shelfcast.operators import boosting
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.model_data import ModelData
@@ -88,3 +88,14 @@ def test_the_chain_cleans_large_order_files_in_turns(spark, odd_dir, monkeypatch
         with pytest.raises(InterruptedError):
             forecasting.forecast_correct_and_store_job(spark, odd_dir)
     assert_same_rows(turns.call_args.args[0], prepare_daily_demand(spark, odd_dir))
+
+
+@pytest.mark.parametrize("n", [2, 31, 60])
+def test_few_frames_are_summarised_alone_and_to_the_same_digits(n):
+    values, sizes = np.random.default_rng(0).poisson(3, 600) / 7, np.array([20, 380, 200])
+    values[[250, 590]] = np.inf, np.nan
+    rows = np.array([0, 19, 90, 200, 260, 399, 589, 599])
+    every = frames.frame_statistics(values, sizes, np.arange(600), n, 1, (31, 90))
+    with stop_after(0, frames, "_over_frames"):
+        few = frames.frame_statistics(values, sizes, rows, n, 1, (31, 90))
+    np.testing.assert_equal(few, {name: line[rows] for name, line in every.items()})
