@@ -1,5 +1,6 @@
 """What training and forecasting shuffle, keep on disk and compute more than once."""
 
+import re
 import time
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas, workspace
 from shelfcast.functions import frames, trees
-from shelfcast.operators import boosting
+from shelfcast.operators import boosting, model_inputs, tuning
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.model_data import ModelData
 from shelfcast.plans import forecast_job
@@ -99,3 +100,16 @@ def test_few_frames_are_summarised_alone_and_to_the_same_digits(n):
     with stop_after(0, frames, "_over_frames"):
         few = frames.frame_statistics(values, sizes, rows, n, 1, (31, 90))
     np.testing.assert_equal(few, {name: line[rows] for name, line in every.items()})
+
+
+def test_no_fold_shuffles_or_sorts_the_series_again(spark, odd_dir, monkeypatch):
+    plans, binned = [], model_inputs.binned
+
+    def recorded(own, *others):
+        plans.append(plan_of(own.source.select("*")))
+        return binned(own, *others)
+
+    monkeypatch.setattr(model_inputs, "binned", recorded)
+    forecasting.tune_demand_model(spark, odd_dir, tuning.SearchSpace((1, 1), (1, 1), trials=1))
+    assert len(plans) == 6
+    assert not any(re.search("Exchange|Sort", plan.split("InMemory")[0]) for plan in plans)
