@@ -2,6 +2,7 @@
 
 import re
 import time
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -113,3 +114,19 @@ def test_no_fold_shuffles_or_sorts_the_series_again(spark, odd_dir, monkeypatch)
     forecasting.tune_demand_model(spark, odd_dir, tuning.SearchSpace((1, 1), (1, 1), trials=1))
     assert len(plans) == 6
     assert not any(re.search("Exchange|Sort", plan.split("InMemory")[0]) for plan in plans)
+
+
+def test_large_folds_are_on_disk_one_at_a_time(spark, odd_dir, monkeypatch):
+    changes, binned = [], model_inputs.binned
+
+    @contextmanager
+    def counted(*arguments):
+        changes.append(1)
+        with binned(*arguments) as examples:
+            yield examples
+        changes.append(-1)
+
+    monkeypatch.setattr(model_inputs, "binned", counted)
+    monkeypatch.setattr(tuning, "CONCURRENT_FOLD_ROWS", 1)
+    forecasting.early_stopping_curve(spark, odd_dir, TINY)
+    assert changes == [1, 1, -1, -1] * 3
