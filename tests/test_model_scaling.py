@@ -130,3 +130,11 @@ def test_large_folds_are_on_disk_one_at_a_time(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tuning, "CONCURRENT_FOLD_ROWS", 1)
     forecasting.early_stopping_curve(spark, odd_dir, TINY)
     assert changes == [1, 1, -1, -1] * 3
+
+
+def test_a_fit_neither_shuffles_nor_caches_the_names_of_categories(spark, odd_dir):
+    with spy_on(model_inputs, "binned") as binned:
+        forecasting.model_input_importance(spark, odd_dir, TINY)
+    source = binned.call_args.args[0].source
+    assert source.where("category IS NOT NULL").isEmpty()
+    assert source.select("category_encoded").distinct().count() > 1
