@@ -138,3 +138,9 @@ def test_a_fit_neither_shuffles_nor_caches_the_names_of_categories(spark, odd_di
     source = binned.call_args.args[0].source
     assert source.where("category IS NOT NULL").isEmpty()
     assert source.select("category_encoded").distinct().count() > 1
+
+
+def test_fitted_values_are_scored_without_the_names_of_categories(spark, odd_dir):
+    plan = plan_of(forecasting.train_demand_model(spark, odd_dir, TINY))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(art.*\n(.*)", plan)
+    assert "category_encoded#" in shuffled and "category#" not in shuffled
