@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas, workspace
 from shelfcast.functions import frames, trees
-from shelfcast.operators import boosting, model_inputs, tuning
+from shelfcast.operators import boosting, model_data, model_inputs, tuning
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.model_data import ModelData
 from shelfcast.plans import forecast_job
@@ -144,3 +144,9 @@ def test_fitted_values_are_scored_without_the_names_of_categories(spark, odd_dir
     plan = plan_of(forecasting.train_demand_model(spark, odd_dir, TINY))
     (shuffled,) = re.findall(r"Exchange hashpartitioning\(art.*\n(.*)", plan)
     assert "category_encoded#" in shuffled and "category#" not in shuffled
+
+
+def test_the_history_is_summarised_once_however_often_it_is_scored(spark, odd_dir):
+    with spy_on(model_data, "initial_state") as summaries:
+        scores = forecasting.score_with_saved_model(spark, odd_dir, TINY)
+    assert summaries.call_count == 1 and "Window" not in plan_of(scores)
