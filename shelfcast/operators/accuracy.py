@@ -2,7 +2,7 @@
 
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import rmse
@@ -13,7 +13,7 @@ from shelfcast.operators.model_data import FeatureBuilder, ModelData
 from shelfcast.operators.publishing import first_date_of
 from shelfcast.operators.splits import find_folds
 from shelfcast.session import small_table
-from shelfcast.workspace import checkpointed, materialized
+from shelfcast.workspace import RunFolder, checkpointed
 
 
 def naive_fold_scores(training: DataFrame) -> DataFrame:
@@ -79,19 +79,15 @@ def backtest(
     Beside each ``actual`` and ``prediction`` stands a ``baseline``: the mean of the product's last
     31 rows before the withheld days.
     """
-    demand = materialized(demand)
+    run = RunFolder(demand.sparkSession)
+    demand = run.table("demand", lambda: demand, split_by="art")
     cutoff = F.date_sub(last_date_of(demand), HORIZON_DAYS)
     known = demand.where(F.col("date") <= cutoff)
-    data = ModelData.build(add_horizon(known, cutoff), holidays, features)
+    data = ModelData.build(add_horizon(known, cutoff), holidays, features, run)
     predicted = forecast_horizon(train_model(data, boosting), data)
 
-    age = F.row_number().over(Window.partitionBy("art").orderBy(F.desc("date")))
-    baselines = (
-        known.withColumn("age", age)
-        .where(F.col("age") <= HORIZON_DAYS)
-        .groupBy("art")
-        .agg(F.avg("orders").alias("baseline"))
-    )
+    recent = data.product_states().select("art", F.explode(F.reverse("latest")).alias("orders"))
+    baselines = recent.groupBy("art").agg(F.avg("orders").alias("baseline"))
     pairs = pair_with_actuals(predicted, demand.where(F.col("date") > cutoff))
     return pairs.join(baselines, "art").select(
         "art", "date", "actual", "baseline", F.col("forecast").alias("prediction")
