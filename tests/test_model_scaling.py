@@ -17,7 +17,7 @@ from shelfcast.functions import frames, trees
 from shelfcast.operators import boosting, model_data, model_inputs, tuning
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.model_data import ModelData
-from shelfcast.plans import forecast_job
+from shelfcast.plans import forecast_job, forecast_refresh
 from shelfcast.queries import forecasting
 from shelfcast.queries.demand import future_horizon, prepare_daily_demand
 from tests.support import assert_same_rows, stop_after
@@ -154,3 +154,11 @@ def test_the_history_is_summarised_once_however_often_it_is_scored(spark, odd_di
 
 def test_the_baseline_of_a_backtest_does_not_sort_the_history_again(spark, odd_dir):
     assert "Window" not in plan_of(forecasting.lagged_frames_backtest(spark, odd_dir, TINY))
+
+
+def test_a_refresh_extends_its_demand_once_for_all_blocks(spark, odd_dir):
+    stopped = mock.Mock(side_effect=InterruptedError)
+    with mock.patch.object(forecast_refresh, "forecast_with_model", stopped):
+        with pytest.raises(InterruptedError):
+            forecasting.refresh_forecast_job(spark, odd_dir, TINY)
+    assert "Exchange" not in plan_of(stopped.call_args.args[0].rows)
